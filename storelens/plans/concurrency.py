@@ -1,0 +1,20 @@
+"""Running independent Spark actions at the same time, so that one's last tasks leave no cores idle."""
+
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Key = TypeVar("Key", bound=Hashable)
+Result = TypeVar("Result")
+
+
+def map_concurrently(action: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+    """Call `action` on each of a few keys in a thread that inherits the caller's job group and pool."""
+    keys = list(keys)
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(max_workers=max(len(keys), 1)) as pool:
+        pending = {key: pool.submit(inheriting(action), key) for key in keys}
+        return {key: future.result() for key, future in pending.items()}

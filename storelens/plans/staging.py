@@ -1,0 +1,49 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="storelens-", ignore_cleanup_errors=True)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names. MLlib's own checkpoints are pointed at it too.
+
+    Only a session that runs on a single machine may leave the setting out.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        folder = _single_machine_folder().name
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing else uses, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/storelens-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once, store them, and carry on from the stored table.
+
+    Besides cutting lineage, this gives Spark the table's real size. A join against it is broadcast
+    only if it is small, and is otherwise a plain shuffle join, which Spark can split on a hot key.
+    A join straight onto an aggregate cannot be split.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,0 +1,29 @@
+"""The Spark session that the jobs are tuned for. Every operator also runs on a session of your own."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # One store can hold a large share of all rows, so a join on it is worth splitting at any price.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No row is ever too late, so streaming state never expires and has to live off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording a Python call site for every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with `SETTINGS`, overridden by `settings`. Under spark-submit, leave `master` out."""
+    builder = SparkSession.builder.appName("storelens").config(map={**SETTINGS, **(settings or {})})
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
