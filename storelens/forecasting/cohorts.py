@@ -9,7 +9,7 @@ from datetime import date
 from functools import reduce
 from math import ceil
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from storelens.forecasting.features import FULL_HISTORY, feature_names
 from storelens.functions.codes import COHORTS, translate
 from storelens.plans.concurrency import map_concurrently
-from storelens.plans.staging import shared_folder, stage
+from storelens.plans.staging import checkpoint, stage
 from storelens.sources.sinks import write_json
 from storelens.sources.tables import small_table
 
 CohortModels = Mapping[str, PipelineModel]
 
 # Every tree level is one Spark job, so tasks must be neither too small to be worth starting nor too large.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 20_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 10_000, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -92,8 +92,6 @@ def trainable_cohorts(rows: DataFrame, split: Split = Split()) -> list[str]:
 
 def fit(training_rows: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:
     """Learn `sales_amount` from the features of some model rows."""
-    spark = training_rows.sparkSession
-    shared_folder(spark)
     trees = GBTRegressor(
         labelCol="sales_amount",
         lossType="squared",
@@ -108,7 +106,8 @@ def fit(training_rows: DataFrame, boosting: Boosting = Boosting()) -> PipelineMo
     # Row sampling depends on the layout. Fixing it makes a fit repeatable, also after a lost executor.
     laid_out = training_rows.repartition(_n_tasks(training_rows), "store", "seq").sortWithinPartitions("store", "seq")
     assembler = VectorAssembler(inputCols=feature_names(training_rows), outputCol="features")
-    return Pipeline(stages=[assembler, trees]).fit(laid_out)
+    points = checkpoint(assembler.transform(laid_out).select("sales_amount", "features"))
+    return PipelineModel([assembler, trees.fit(points)])
 
 
 def fit_cohorts(rows: DataFrame, split: Split = Split(), boosting: Boosting = Boosting()) -> CohortModels:

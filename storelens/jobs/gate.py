@@ -1,5 +1,7 @@
 """The quality gate: from delivered CSV files to a saved report and the clean table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresh
     return publish_report(rows, output_dir, thresholds)
 
 
-def publish_clean_table(sales: DataFrame, output_dir: str) -> DataFrame:
+def publish_clean_table(sales: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite the clean table. Columns that the gate does not know pass through."""
-    return write_table(cleaning.clean_table(sales), f"{output_dir}/{CLEAN}")
+    return write_table(cleaning.clean_table(sales), f"{output_dir}/{CLEAN}", partition_by)
 
 
 def read_clean_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,9 +66,7 @@ def publish_routing(sales: DataFrame, output_dir: str, thresholds: Thresholds =
     return routes
 
 
-def _read_delivered(
-    spark: SparkSession, input_dir: str, name: str, fields: tuple[csv_files.Field, ...]
-) -> DataFrame:
+def _read_delivered(spark: SparkSession, input_dir: str, name: str, fields: Sequence[csv_files.Field]) -> DataFrame:
     if folders.exists(spark, tables.table_path(input_dir, name)):
         lines = csv_files.read_deliveries(tables.read_table(spark, input_dir, name), fields)
     else:

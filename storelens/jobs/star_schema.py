@@ -43,6 +43,12 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (_audit(name, stored) for name in stored))
 
 
+def register_views(spark: SparkSession, folder: str) -> None:
+    """Offer a published model to `spark.sql`, each table under its own name."""
+    for name in (*FACT_LINKS, *DIMENSION_KEYS):
+        spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+
+
 def check_unique_keys(tables: Mapping[str, DataFrame]) -> None:
     """Fail if a dimension repeats a key, since every report would then count its facts twice."""
     for name, key in DIMENSION_KEYS.items():

@@ -13,7 +13,7 @@ from storelens.operators.cleaning import trading_rows
 from storelens.operators.kpi import DECIMALS, INDEX_DECIMALS, monthly_sales
 from storelens.operators.star import dim_store, store_types
 from storelens.plans.ranking import POSITION, with_position
-from storelens.plans.staging import stage
+from storelens.plans.staging import lookup_side, stage
 
 
 def tier_benchmark(tiers: DataFrame, conversion: DataFrame, index: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def store_vs_type(sales: DataFrame, stores: DataFrame) -> DataFrame:
         (F.sum("revenue") / F.sum("n_rows")).alias("type_avg_daily_sales"),
         F.try_divide(F.sum("revenue"), F.sum("customers")).alias("type_sales_per_customer"),
     )
-    return ranked.join(stage(peers, "type-peers"), "store_type").select(
+    return ranked.join(lookup_side(peers, "type-peers"), "store_type").select(
         "store",
         "store_type",
         "avg_daily_sales",

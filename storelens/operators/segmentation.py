@@ -55,7 +55,7 @@ def segment_stores(profiles: DataFrame, n_segments: int = 6, seed: int = 42) ->
 
 def _with_segment(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
-        return profiles.withColumn("segment_no", F.lit(1))
+        return profiles.limit(0).withColumn("segment_no", F.lit(1))
     coordinates = {**_standard_scores(profiles), **_format_flags()}
     points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(
         profiles.withColumns(coordinates)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import ColumnOrName, whole_quotient
-from storelens.plans.staging import stage
+from storelens.plans.staging import lookup_side, stage
 
 POSITION, GROUP_SIZE = "position", "group_size"
 
@@ -41,8 +41,7 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[s
             F.sum("n_rows").over(whole_group).alias(GROUP_SIZE),
         )
     )
-    # Without groups there is one row per shuffle partition, however large the data is.
-    numbered = sliced.join(slices if by else F.broadcast(slices), [*by, "_slice"])
+    numbered = sliced.join(lookup_side(slices, "slices"), [*by, "_slice"])
     position = F.col("_row_id") + F.col("_id_to_position")
     return numbered.select(*rows.columns, position.alias(POSITION), GROUP_SIZE)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import whole_quotient
 from storelens.plans.ranking import POSITION, with_position
-from storelens.plans.staging import stage
+from storelens.plans.staging import lookup_side
 
 MAX_STORE_ROWS = 200_000
 _BLOCKS_PER_LIMIT = 8
@@ -31,7 +31,7 @@ def with_look_back(
     than `max_store_rows` rows are split, which changes the plan but never the result.
     """
     long_stores = rows.groupBy("store").count().where(F.col("count") > max_store_rows)
-    long_stores = stage(long_stores.select("store"), "long-stores")
+    long_stores = lookup_side(long_stores.select("store"), "long-stores")
     if long_stores.isEmpty():
         window = Window.partitionBy("store").orderBy(*order)
         return rows.withColumns({"seq": F.row_number().over(window).cast("long"), **columns(window)})

@@ -1,39 +1,43 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from storelens.sources import folders
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 200_000
 
-@cache
-def _single_machine_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="storelens-", ignore_cleanup_errors=True)
+_own_paths: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that `spark.checkpoint.dir` names. MLlib's own checkpoints are pointed at it too.
-
-    Only a session that runs on a single machine may leave the setting out.
-    """
+    """The folder that `spark.checkpoint.dir` names. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = _single_machine_folder().name
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _single_machine_folder().name
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing else uses, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/storelens-{application}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder, which lasts until `discard_scratch`."""
+    path = f"{shared_folder(spark)}/storelens-{label}-{uuid.uuid4().hex}"
+    _own_paths.append(path)
+    return path
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that were not yet read go with them."""
+    while _own_paths:
+        file_system, location = folders.locate(spark, _own_paths.pop())
+        file_system.delete(location, True)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -47,3 +51,24 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def lookup_side(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow table that is usually tiny, made ready to join: broadcast if it proves to be, else staged."""
+    fetched = rows.limit(max_rows + 1).toArrow()
+    if fetched.num_rows > max_rows:
+        return stage(rows, label)
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `stage`, for readers that need the same partitions in the same order and not a size."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return rows.checkpoint()
+
+
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="storelens-", ignore_cleanup_errors=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans.staging import scratch_path
-from storelens.sources.tables import read_sales, read_table, read_tables
+from storelens.sources.tables import read_sales
 from storelens.streaming.ingest import CsvIngest
 from storelens.streaming.live_kpis import ForecastAccuracy, WeeklyRevenueIndex
 from storelens.streaming.merges import CurrentForecasts, MonthlyGrowth, StoreDays
@@ -14,39 +14,33 @@ from storelens.streaming.replay import in_loads, replay
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded and rejected rows per store-month, once all delivered sales files have streamed in."""
-    files = read_table(spark, data_dir, "sales_files")
-    return replay(CsvIngest(spark, scratch_path(spark, "ingest")), {"delivered_at": files})
+    return replay(CsvIngest(spark, scratch_path(spark, "ingest")), data_dir)
 
 
 def stream_store_week_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live routing table, once all sales have streamed in."""
-    job = StoreWeekRouting(spark, scratch_path(spark, "routing"))
-    return replay(job, {"loaded_at": read_sales(spark, data_dir)})
+    return replay(StoreWeekRouting(spark, scratch_path(spark, "routing")), data_dir)
 
 
 def stream_duplicate_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count of each store's repeated and missing days, once all sales have streamed in."""
-    job = DuplicateMonitor(spark, scratch_path(spark, "duplicates"))
-    return replay(job, {"loaded_at": read_sales(spark, data_dir)})
+    return replay(DuplicateMonitor(spark, scratch_path(spark, "duplicates")), data_dir)
 
 
 def stream_weekly_revenue_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live weekly revenue index and its band, once all sales have streamed in."""
-    job = WeeklyRevenueIndex(spark, scratch_path(spark, "index"))
-    return replay(job, {"loaded_at": read_sales(spark, data_dir)})
+    return replay(WeeklyRevenueIndex(spark, scratch_path(spark, "index")), data_dir)
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monthly forecast accuracy, once all sales and forecasts have streamed in."""
-    sales, forecasts = read_tables(spark, data_dir, "store_sales", "forecasts")
-    job = ForecastAccuracy(spark, scratch_path(spark, "accuracy"))
-    return replay(job, {"loaded_at": sales, "issued_at": forecasts})
+    return replay(ForecastAccuracy(spark, scratch_path(spark, "accuracy")), data_dir)
 
 
 def store_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid report of every store-day, merged load by load."""
     table = StoreDays(spark, scratch_path(spark, "store-days"))
-    for load_id, load in in_loads(read_sales(spark, data_dir), "loaded_at").items():
+    for load_id, load in in_loads(spark, data_dir, "store_sales").items():
         table.merge(load, load_id)
     return table.read()
 
@@ -54,7 +48,7 @@ def store_day_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest issued forecast of every store-day, merged load by load."""
     table = CurrentForecasts(spark, scratch_path(spark, "current-forecasts"))
-    for load_id, load in in_loads(read_table(spark, data_dir, "forecasts"), "issued_at").items():
+    for load_id, load in in_loads(spark, data_dir, "forecasts").items():
         table.merge(load, load_id)
     return table.read()
 

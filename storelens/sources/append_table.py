@@ -18,6 +18,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load unless it is already there, and return its rows as stored."""
+        folders.check_load_id(load_id)
         folder = f"{self.path}/{_folder_name(load_id)}"
         if not folders.is_complete(self.spark, folder):
             write_table(rows.select(StructType.fromDDL(self.schema).fieldNames()), folder)

@@ -108,9 +108,9 @@ def read_folder(spark: SparkSession, path: str, fields: Sequence[Field]) -> Data
 
 
 def _spread(chunks: DataFrame) -> DataFrame:
-    """Deal the text out to all cores if it lies in too few files to keep them busy."""
+    """Deal the text out to all cores if it lies in too few files to keep them busy, as a stream's batches do."""
     cores = chunks.sparkSession.sparkContext.defaultParallelism
-    if chunks.isStreaming or len(chunks.inputFiles()) >= cores:
+    if not chunks.isStreaming and len(chunks.inputFiles()) >= cores:
         return chunks
     return chunks.repartition(cores, "file_id", "chunk_no")
 

@@ -1,18 +1,22 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,24 +27,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path`."""
-    file_system, pattern = _locate(spark, f"{path}/*")
+    file_system, pattern = locate(spark, f"{path}/*")
     return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern) if entry.isDirectory())
 
 
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path` that were written to their end."""
-    file_system, pattern = _locate(spark, f"{path}/*/{SUCCESS_MARKER}")
+    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
 
 
 def create(spark: SparkSession, path: str) -> None:
     """Make a folder and its parents."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a folder within one file system."""
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def check_load_id(load_id: str) -> None:
+    """Load ids become part of folder names, so they must not be able to point anywhere else."""
+    if not re.fullmatch(r"[\w.-]+", load_id):
+        raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")

@@ -6,7 +6,6 @@ rewrite the whole table for each load. A folder counts once Spark has marked its
 which makes a load all-or-nothing and safe to repeat. A table has one writer at a time.
 """
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -54,10 +53,6 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} int"
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load was applied to its end."""
-        return any(load.load_id == load_id for load in self._loads())
-
     def read(self, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were after load `as_of`.
 
@@ -78,8 +73,7 @@ class KeyedTable:
 
         Nothing happens if `load_id` was applied before.
         """
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"a load id may hold only letters, digits, '_', '.' and '-': {load_id!r}")
+        folders.check_load_id(load_id)
         loads = self._loads()
         if any(load.load_id == load_id for load in loads):
             return

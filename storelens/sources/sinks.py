@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from storelens.plans.concurrency import map_concurrently
 
+# Whatever the cluster's defaults are: no stale partition survives, and finished output is marked as such.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _overwriting(rows: DataFrame) -> DataFrameWriter:
-    # Restarts tell finished output by its success marker, whatever the cluster's default is.
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -31,6 +31,9 @@ SCHEMAS = {
     ),
 }
 
+# The column that says when a row arrived, for the tables that grow day by day.
+ARRIVAL_COLUMNS = {"store_sales": "loaded_at", "forecasts": "issued_at", "sales_files": "delivered_at"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
@@ -52,6 +55,11 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_sales")
 
 
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stream of the files that land in an input table's folder."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
+
+
 def read_with_extra_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with every column that its files hold, declared or not."""
     return conform(spark.read.parquet(table_path(data_dir, name)), name)

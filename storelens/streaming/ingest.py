@@ -16,6 +16,7 @@ _LINE_SCHEMA = f"file_id bigint, line_no bigint, {_FIELDS}, loaded_at timestamp_
 class CsvIngest(StreamJob):
     """Appends each file's clean rows to the clean table, and the others to a quarantine with the reason."""
 
+    inputs = ("sales_files",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -13,6 +13,7 @@ class StreamJob(ABC):
     the load id and ignores a load that it already has, which makes the job exactly-once.
     """
 
+    inputs = ("store_sales",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,7 +31,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the plan."""
+        """The streaming part of the plan, from one stream for each of the job's `inputs`."""
 
     @abstractmethod
     def store(self, batch: DataFrame, load_id: str) -> None:

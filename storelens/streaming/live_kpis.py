@@ -56,6 +56,7 @@ class ForecastAccuracy(StreamJob):
     wait in a Parquet ledger instead, and each batch adds the errors of the pairs that it completes.
     """
 
+    inputs = ("store_sales", "forecasts")
     output_mode = "append"
     _SUMS = ("paired_sales", "abs_error", "signed_error")
 

@@ -1,46 +1,44 @@
 """Backfills: feeding stored history to an incremental job in the order in which it arrived."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans.staging import scratch_path
 from storelens.sources import folders
+from storelens.sources.tables import ARRIVAL_COLUMNS, read_table, table_path, watch_table
 from storelens.streaming.job import StreamJob
 
 DEFAULT_LOADS = 3
 
 
-def in_loads(rows: DataFrame, arrived_at: str, n_loads: int = DEFAULT_LOADS) -> dict[str, DataFrame]:
-    """Cut a table into equal spans of arrival time. The loads come oldest first, keyed by a load id."""
-    load_no = _load_number(rows, arrived_at, n_loads)
+def in_loads(spark: SparkSession, data_dir: str, name: str, n_loads: int = DEFAULT_LOADS) -> dict[str, DataFrame]:
+    """An input table cut into equal spans of arrival time. The loads come oldest first, keyed by a load id."""
+    rows = read_table(spark, data_dir, name)
+    load_no = _load_number(rows, ARRIVAL_COLUMNS[name], n_loads)
     return {f"backfill-{n + 1}-of-{n_loads}": rows.where(load_no == n) for n in range(n_loads)}
 
 
-def replay(job: StreamJob, tables: Mapping[str, DataFrame], n_loads: int = DEFAULT_LOADS) -> DataFrame:
-    """Run a new streaming job over whole tables, each keyed by its arrival column, and return its result.
+def replay(job: StreamJob, data_dir: str, n_loads: int = DEFAULT_LOADS) -> DataFrame:
+    """Run a new streaming job over the whole of its input tables, and return its result.
 
     Each table is written out once, cut into loads. These then land one by one in a folder that the job
     watches, as they would in production.
     """
     spark = job.spark
-    root = scratch_path(spark, "replay")
-    streams = []
-    for arrived_at, rows in tables.items():
-        numbered = rows.withColumn("load_no", _load_number(rows, arrived_at, n_loads))
-        numbered.write.parquet(f"{root}/{arrived_at}/waiting", partitionBy="load_no")
-        folders.create(spark, f"{root}/{arrived_at}/inbox")
-        reader = spark.readStream.schema(rows.schema)
-        streams.append(reader.parquet(f"{root}/{arrived_at}/inbox", recursiveFileLookup=True))
-
-    query = job.writer(*streams).start()
+    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+    for name in job.inputs:
+        rows = read_table(spark, data_dir, name)
+        numbered = rows.withColumn("load_no", _load_number(rows, ARRIVAL_COLUMNS[name], n_loads))
+        numbered.write.parquet(table_path(waiting, name), partitionBy="load_no")
+        folders.create(spark, table_path(inbox, name))
+
+    query = job.writer(*(watch_table(spark, inbox, name) for name in job.inputs)).start()
     try:
         for n in range(n_loads):
-            for arrived_at in tables:
-                waiting = f"{root}/{arrived_at}/waiting/load_no={n}"
-                if folders.exists(spark, waiting):
-                    folders.move(spark, waiting, f"{root}/{arrived_at}/inbox/{n}")
+            for name in job.inputs:
+                load = f"{table_path(waiting, name)}/load_no={n}"
+                if folders.exists(spark, load):
+                    folders.move(spark, load, f"{table_path(inbox, name)}/{n}")
             query.processAllAvailable()
     finally:
         query.stop()
@@ -53,6 +51,6 @@ def _load_number(rows: DataFrame, arrived_at: str, n_loads: int) -> Column:
     if first is None:
         return number
     for n in range(1, n_loads):
-        start = F.lit(str(first + (last - first) * n / n_loads)).cast(rows.schema[arrived_at].dataType)
+        start = F.lit(str(first + (last - first) * n / n_loads)).cast("timestamp_ntz")
         number = F.when(F.col(arrived_at) >= start, n).otherwise(number)
     return number
