@@ -27,7 +27,7 @@ def analyses(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
         "seasonality_profile": trends.seasonality_profile(clean),
         "promo_lift_summary": promotions.lift_summary(lift),
         "promo_lift_histogram": promotions.lift_histogram(lift),
-        "tier_benchmark": benchmarks.tier_benchmark(kpis["store_tiers"], kpis["customer_conversion"], index),
+        "tier_benchmark": benchmarks.tier_benchmark_from_kpis(kpis["store_tiers"], kpis["customer_conversion"], index),
         "mom_volatility": trends.growth_volatility(kpis["mom_growth"]),
         "top_stores_by_index": trends.top_stores_by_index(index),
         "index_heatmap": trends.index_heatmap(index),

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import kpi, star
+from storelens.operators import kpi, star, tiers
 from storelens.operators.cleaning import clean_rows
 from storelens.sources.sinks import write_tables
 from storelens.sources.tables import read_tables
@@ -34,7 +34,7 @@ def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
         "fact_kpi_index": kpi.weekly_revenue_index(sales),
         "fact_kpi_lift": kpi.promo_lift(sales),
         "fact_kpi_conversion": kpi.customer_conversion(sales),
-        "dim_store": star.dim_store(sales, stores),
+        "dim_store": star.dim_store(stores, tiers.store_tiers(sales)),
         "dim_date": star.dim_date(sales, forecasts),
         "dim_promo": star.dim_promo(spark),
     }

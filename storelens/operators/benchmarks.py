@@ -1,43 +1,60 @@
 """Stores against their peers: the company, their tier and their type.
 
 A peer group can hold most of the chain, so its figures are aggregated and joined back rather than
-computed in a window. Where the join is broadcast, the calendar bounds the number of groups.
+computed in a window. Where that join is always broadcast, the calendar bounds the number of groups.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.arithmetic import mean_of_rounded, percent, percent_change
+from storelens.functions.arithmetic import percent, percent_change
 from storelens.functions.codes import TIERS
+from storelens.functions.dates import week_start
+from storelens.operators import kpi, tiers
 from storelens.operators.cleaning import trading_rows
-from storelens.operators.kpi import DECIMALS, INDEX_DECIMALS, monthly_sales
-from storelens.operators.star import dim_store, store_types
+from storelens.operators.star import store_types
 from storelens.plans.ranking import POSITION, with_position
 from storelens.plans.staging import lookup_side, stage
+from storelens.sources.tables import small_table
 
+# The weekly figures that tiers are compared on, and the names of their means.
+_TIER_MEANS = {
+    "total_sales": "avg_weekly_sales",
+    "sales_per_customer": "avg_sales_per_customer",
+    "weekly_revenue_index": "avg_revenue_index",
+}
 
-def tier_benchmark(tiers: DataFrame, conversion: DataFrame, index: DataFrame) -> DataFrame:
-    """The three tiers' means over their store-weeks, from the KPI tables. An incomplete tier shows zeros."""
-    weeks = conversion.select("store", "total_sales", "sales_per_customer").unionByName(
-        index.select("store", "weekly_revenue_index"), allowMissingColumns=True
-    )
-    means = (
-        weeks.join(tiers.select("store", "tier"), "store")
-        .groupBy("tier")
+
+def tier_benchmark(sales: DataFrame) -> DataFrame:
+    """The three tiers' means over their store-weeks, from one scan. A tier that lacks a mean shows zeros."""
+    # Undated rows count towards a store's tier, but belong to no week.
+    is_dated = F.col("sales_date").isNotNull()
+    had_customers = is_dated & kpi.has_customers()
+    weeks = (
+        tiers.tiering_rows(sales)
+        .groupBy("store", week_start())
         .agg(
-            F.avg("total_sales").alias("avg_weekly_sales"),
-            mean_of_rounded("sales_per_customer", DECIMALS).alias("avg_sales_per_customer"),
-            mean_of_rounded("weekly_revenue_index", INDEX_DECIMALS).alias("avg_revenue_index"),
+            F.sum("sales_amount").alias("all_sales"),
+            F.sum(F.when(is_dated, F.col("sales_amount"))).alias("weekly_sales"),
+            F.sum(F.when(had_customers, F.col("sales_amount"))).alias("total_sales"),
+            F.sum(F.when(had_customers, F.col("customers"))).alias("total_customers"),
         )
+        .transform(kpi.with_sales_per_customer)
+        .transform(kpi.with_revenue_index)
     )
-    tier_names = F.explode(F.lit(list(TIERS.values()))).alias("tier")
-    every_tier = tiers.sparkSession.range(1, numPartitions=1).select(tier_names)
-    return every_tier.join(F.broadcast(means.dropna()), "tier", "left").fillna(0.0)
+    stores = weeks.groupBy("store").agg(F.sum("all_sales").alias("total_sales"), *_sums_and_counts())
+    return _tier_means(tiers.with_tier(stores))
+
+
+def tier_benchmark_from_kpis(store_tiers: DataFrame, conversion: DataFrame, index: DataFrame) -> DataFrame:
+    """The same benchmark from KPI tables that are already stored."""
+    weeks = conversion.unionByName(index, allowMissingColumns=True)
+    return _tier_means(weeks.groupBy("store").agg(*_sums_and_counts()).join(store_tiers, "store"))
 
 
 def revenue_share(sales: DataFrame) -> DataFrame:
     """Each store's share of the company's revenue, month by month."""
-    months = monthly_sales(trading_rows(sales))
+    months = kpi.monthly_sales(trading_rows(sales))
     company = months.groupBy("month_start").agg(F.sum("monthly_sales").alias("company_sales"))
     return months.join(F.broadcast(company), "month_start").select(
         "store",
@@ -50,8 +67,9 @@ def revenue_share(sales: DataFrame) -> DataFrame:
 
 def revenue_vs_tier(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each listed store's monthly revenue against the mean of the stores of its tier that traded then."""
-    tiers = dim_store(sales, stores).select("store", "tier")
-    months = stage(monthly_sales(trading_rows(sales)).join(tiers, "store"), "tiered-months")
+    months = stage(kpi.monthly_sales(tiers.tiering_rows(sales)), "store-months")
+    listed_tiers = tiers.tiers_by(months, "monthly_sales").join(stores, "store", "left_semi")
+    months = months.where(F.col("month_start").isNotNull()).join(listed_tiers, "store")
     peers = months.groupBy("month_start", "tier").agg(F.avg("monthly_sales").alias("tier_avg_sales"))
     return months.join(F.broadcast(peers), ["month_start", "tier"]).select(
         "store",
@@ -90,3 +108,16 @@ def store_vs_type(sales: DataFrame, stores: DataFrame) -> DataFrame:
         "type_sales_per_customer",
         F.col(POSITION).alias("rank_in_type"),
     )
+
+
+def _sums_and_counts() -> list[Column]:
+    sums = [F.sum(figure).alias(f"sum_{figure}") for figure in _TIER_MEANS]
+    return sums + [F.count(figure).alias(f"n_{figure}") for figure in _TIER_MEANS]
+
+
+def _tier_means(stores: DataFrame) -> DataFrame:
+    means = stores.groupBy("tier").agg(
+        *(F.try_divide(F.sum(f"sum_{figure}"), F.sum(f"n_{figure}")).alias(to) for figure, to in _TIER_MEANS.items())
+    )
+    every_tier = small_table(stores.sparkSession, [(tier,) for tier in TIERS.values()], "tier string")
+    return every_tier.join(F.broadcast(means.dropna()), "tier", "left").fillna(0.0)

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from storelens.functions import bands
 from storelens.functions.dates import month_start
 from storelens.operators import measures, periods
-from storelens.operators.cleaning import facts, trading_rows, usable_forecasts
+from storelens.operators.cleaning import clean_rows, facts, trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_wape
 from storelens.operators.periods import PER_STORE
 from storelens.operators.star import dim_store
+from storelens.operators.tiers import tiers_by
 from storelens.plans.pairing import paired_errors
 from storelens.plans.ranking import POSITION, with_position
+from storelens.plans.staging import stage
 
 
 def kpi_cards(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -39,11 +41,16 @@ def kpi_cards(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def store_action_list(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Every store that traded in the latest month, ranked with the worst revenue index first."""
-    latest = _latest_month(sales)
-    months = periods.with_prior_month(_store_months_since(sales, latest), PER_STORE)
+    summary = measures.monthly_summary(clean_rows(sales).where(F.col("store").isNotNull()), PER_STORE)
+    months = stage(summary, "store-months")
+    has_traded = F.col("total_sales").isNotNull()
+    latest = months.where(has_traded).select(F.max("month_start")).scalar()
     listed = (
-        months.where((F.col("month_start") == latest) & F.col("total_sales").isNotNull())
-        .join(dim_store(sales, stores), "store", "left")
+        months.where(F.col("month_start") >= F.add_months(latest, -1))
+        .transform(periods.with_monthly_index, PER_STORE)
+        .transform(periods.with_prior_month, PER_STORE)
+        .where((F.col("month_start") == latest) & has_traded)
+        .join(dim_store(stores, tiers_by(months, "total_sales")), "store", "left")
         .select(
             "store",
             "month_start",
@@ -60,7 +67,9 @@ def store_action_list(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
     """Each store's drill-through page: sales, index and lift in the chain's latest months, gaps included."""
-    first_month = F.add_months(_latest_month(sales), 1 - n_months)
+    first_month = trading_rows(sales).select(F.add_months(month_start(F.max("sales_date")), 1 - n_months)).scalar()
+    # The first month's index looks back into the month before it.
+    recent = facts(sales).where(F.col("sales_date") >= F.add_months(first_month, -1))
     figures = F.struct(
         F.col("total_sales").alias("monthly_sales"),
         "revenue_index",
@@ -68,7 +77,7 @@ def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
         measures.monthly_lift().alias("promo_lift_pct"),
     )
     pages = (
-        _store_months_since(sales, first_month)
+        periods.with_monthly_index(measures.monthly_summary(recent, PER_STORE), PER_STORE)
         .where((F.col("month_start") >= first_month) & F.col("total_sales").isNotNull())
         .groupBy("store")
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", figures))).alias("page"))
@@ -79,13 +88,3 @@ def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
         .withColumn("figures", F.try_element_at("page", "month_start"))
         .select("store", "month_start", "figures.*")
     )
-
-
-def _latest_month(sales: DataFrame) -> Column:
-    return trading_rows(sales).select(month_start(F.max("sales_date"))).scalar()
-
-
-def _store_months_since(sales: DataFrame, first_month: Column) -> DataFrame:
-    """Indexed store-months. One more month is read, because the first one's measures look back into it."""
-    recent = facts(sales).where(F.col("sales_date") >= F.add_months(first_month, -1))
-    return periods.with_monthly_index(measures.monthly_summary(recent, PER_STORE), PER_STORE)

@@ -7,7 +7,7 @@ Rows are added up per store and period before any window, so a window holds one
 month however often a store reports.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import percent_change, round_half_even
@@ -47,13 +47,12 @@ def warehouse_promo_lift(sales: DataFrame) -> DataFrame:
 
 def customer_conversion(sales: DataFrame) -> DataFrame:
     """Sales per customer visit for each store-week, over the days that had customers."""
-    per_customer = round_half_even(F.try_divide("total_sales", "total_customers"), DECIMALS)
     return (
         trading_rows(sales)
-        .where(F.col("customers") > 0)
+        .where(has_customers())
         .groupBy("store", week_start())
         .agg(F.sum("sales_amount").alias("total_sales"), F.sum("customers").alias("total_customers"))
-        .withColumn("sales_per_customer", per_customer)
+        .transform(with_sales_per_customer)
     )
 
 
@@ -67,6 +66,11 @@ def warehouse_mom_growth(sales: DataFrame) -> DataFrame:
     return with_mom_growth(monthly_sales(_ungated_dated_rows(sales)))
 
 
+def has_customers() -> Column:
+    """Selects the days that count towards sales per customer."""
+    return F.col("customers") > 0
+
+
 def weekly_sales(rows: DataFrame) -> DataFrame:
     """Turnover per store and week. Works on streams too."""
     return rows.groupBy("store", week_start()).agg(F.sum("sales_amount").alias("weekly_sales"))
@@ -85,6 +89,12 @@ def with_revenue_index(weeks: DataFrame, min_weeks: int = MIN_TREND_WEEKS) -> Da
     return weeks.withColumn("rolling_4wk_avg", trend).withColumn("weekly_revenue_index", index)
 
 
+def with_sales_per_customer(totals: DataFrame) -> DataFrame:
+    """Add the ratio of `total_sales` to `total_customers`. A mean of daily ratios would overweight quiet days."""
+    ratio = round_half_even(F.try_divide("total_sales", "total_customers"), DECIMALS)
+    return totals.withColumn("sales_per_customer", ratio)
+
+
 def with_mom_growth(months: DataFrame) -> DataFrame:
     """Add the previous trading month and the growth on it to `monthly_sales`."""
     previous = F.lag("monthly_sales").over(Window.partitionBy("store").orderBy("month_start"))

@@ -71,8 +71,8 @@ def monthly_summary(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def roll_up(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A `monthly_summary` at coarser keys. Store attributes can thus be joined to months instead of facts."""
     return months.groupBy(*by, "month_start").agg(
-        *(F.sum(name).alias(name) for name in (*TOTALS, *_TRAILING_PARTS)),
-        *(F.bit_or(name).alias(name) for name in _SETS),
+        *(F.sum(name).alias(name) for name in (*TOTALS, *_TRAILING_PARTS) if name in months.columns),
+        *(F.bit_or(name).alias(name) for name in _SETS if name in months.columns),
     )
 
 

@@ -15,6 +15,7 @@ from storelens.functions.bands import AMBER, GREEN, RED
 from storelens.functions.codes import translate
 from storelens.functions.dates import week_start
 from storelens.operators import cleaning, continuity
+from storelens.plans.staging import lookup_side
 
 # The columns that every sales row should fill.
 REQUIRED_COLUMNS = ("store", "sales_date", "sales_amount", "customers", "is_open", "promo")
@@ -70,7 +71,8 @@ def with_route(sales: DataFrame, routes: DataFrame) -> DataFrame:
         F.col("store").alias("_store"), F.col("week_start").alias("_week"), "route"
     )
     same_week = F.col("store").eqNullSafe(F.col("_store")) & week_start().eqNullSafe(F.col("_week"))
-    return sales.join(held, same_week, "left").drop("_store", "_week").fillna({"route": ROUTES[GREEN]})
+    routed = sales.join(lookup_side(held, "held-weeks"), same_week, "left")
+    return routed.drop("_store", "_week").fillna({"route": ROUTES[GREEN]})
 
 
 def file_routes(files: DataFrame, lines: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

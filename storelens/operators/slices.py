@@ -13,16 +13,25 @@ from pyspark.sql import functions as F
 from storelens.functions.arithmetic import percent, percent_change, whole_quotient
 from storelens.functions.dates import calendar_columns
 from storelens.operators import measures
+from storelens.operators.cleaning import clean_rows
+from storelens.operators.star import dim_store
+from storelens.operators.tiers import tiers_by
+from storelens.plans.staging import stage
 
 SLICERS = ("year_no", "month_no", "store_type", "tier", "promo")
 STORE_SLICERS = ("store_type", "tier")
 _OTHER_SLICERS = ("year_no", "month_no", "promo")
 
 
-def store_month_cells(facts: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """The monthly summary per store and promotion flag, with the store's type and tier."""
-    months = measures.monthly_summary(facts, ["store", "promo"])
-    return months.join(dim_store.select("store", *STORE_SLICERS), "store", "left")
+def store_month_cells(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """The totals and weeks per store, month and promotion flag, with the store's type and tier.
+
+    Sales are scanned once. Tiers come from the stored totals, which is why these include undated rows.
+    """
+    summary = measures.monthly_summary(clean_rows(sales).where(F.col("store").isNotNull()), ["store", "promo"])
+    months = stage(summary.select("store", "promo", "month_start", "weeks", *measures.TOTALS), "store-months")
+    dimension = dim_store(stores, tiers_by(months, "total_sales")).select("store", *STORE_SLICERS)
+    return months.where(F.col("month_start").isNotNull()).join(dimension, "store", "left")
 
 
 def slice_totals(cells: DataFrame) -> DataFrame:
@@ -41,7 +50,7 @@ def slice_totals(cells: DataFrame) -> DataFrame:
 
 
 def slice_measures(cells: DataFrame) -> DataFrame:
-    """`slice_totals` with `n_stores` and the ratios. It reads `cells` twice, so pass a stored table."""
+    """`slice_totals` with `n_stores` and the ratios."""
     totals = slice_totals(cells).withColumn("slice", _slice_key())
     counts = _trading_stores(cells).select(_slice_key().alias("slice"), "n_stores")
     return measures.with_ratios(totals.join(counts, "slice", "left").drop("slice"))

@@ -20,9 +20,9 @@ def store_types(stores: DataFrame) -> DataFrame:
     return stores.select("store", F.upper("store_type").alias("store_type"))
 
 
-def dim_store(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """Every listed store with its attributes and tier. Unlisted stores help to set the tier cuts."""
-    return stores.join(store_tiers(sales), "store", "left").select(
+def dim_store(stores: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Every listed store with its attributes and its governed tier, which is null if it never traded."""
+    return stores.join(tiers, "store", "left").select(
         "store",
         F.upper("store_type").alias("store_type"),
         "assortment",
@@ -52,7 +52,7 @@ def sales_star(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
     Date and promotion attributes follow from the row itself, so only the store dimension is joined.
     """
-    dimension = stage(dim_store(sales, stores).drop("competition_distance"), "dim-store")
+    dimension = stage(dim_store(stores, store_tiers(sales)).drop("competition_distance"), "dim-store")
     calendar = calendar_columns("sales_date", "year_no", "quarter_no", "month_no", "week_start", "is_weekend")
     fact = clean_rows(sales).select(*FACT_COLUMNS)
     return with_store_attributes(fact, dimension).withColumns(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.codes import TIERS, translate
@@ -14,22 +14,36 @@ NO_TIER = "No Tier"
 
 def store_tiers(sales: DataFrame) -> DataFrame:
     """The governed tiers: all-history totals cut at their exact terciles. Equal totals share a tier."""
-    ranked = ranking.with_position(_governed_totals(sales), ["total_sales", "store"])
-    terciles = F.array(*(ranking.lower_quantile("total_sales", third, 3) for third in (1, 2)))
-    return _cut(ranked, ranked.select(terciles)).select("store", "total_sales", "tier", "tier_rank")
+    return tiers_by(tiering_rows(sales), "sales_amount")
+
+
+def tiering_rows(sales: DataFrame) -> DataFrame:
+    """The rows that count towards a governed tier: a known store's clean open days, dated or not."""
+    return open_rows(sales).where(F.col("store").isNotNull())
+
+
+def tiers_by(subtotals: DataFrame, amount: str) -> DataFrame:
+    """The governed tiers from any subtotals of the `tiering_rows`, which saves a report a second scan."""
+    return with_tier(_store_totals(subtotals, amount).where(F.col("total_sales").isNotNull()))
+
+
+def with_tier(totals: DataFrame) -> DataFrame:
+    """Add `tier` and `tier_rank` to one row per store with its `total_sales`."""
+    ranked = ranking.with_position(totals, ["total_sales", "store"])
+    terciles = ranked.select(*(ranking.lower_quantile("total_sales", third, 3) for third in (1, 2))).first()
+    return _cut(ranked, F.lit(list(terciles))).select(*totals.columns, "tier", "tier_rank")
 
 
 def approximate_tiers(sales: DataFrame, rank_error: float = 0.0001) -> DataFrame:
     """Tiers from sketched terciles, which spares sorting the stores. The cuts are shown on every row."""
-    totals = _governed_totals(sales)
+    totals = _store_totals(tiering_rows(sales), "sales_amount")
     terciles = F.percentile_approx("total_sales", [1 / 3, 2 / 3], round(1 / rank_error))
-    return _cut(totals, totals.select(terciles)).select("store", "total_sales", "low_cut", "high_cut", "tier")
+    return _cut(totals, totals.select(terciles).scalar()).select("store", "total_sales", "low_cut", "high_cut", "tier")
 
 
 def equal_count_tiers(sales: DataFrame) -> DataFrame:
     """The warehouse edition: three groups of equal size by ungated totals. Ties go by store number."""
-    totals = ungated_open_rows(sales).groupBy("store").agg(F.sum("sales_amount").alias("total_sales"))
-    return _deal(totals, "total_sales")
+    return _deal(_store_totals(ungated_open_rows(sales), "sales_amount"), "total_sales")
 
 
 def yearly_tiers(sales: DataFrame) -> DataFrame:
@@ -70,17 +84,16 @@ def tier_migration(yearly: DataFrame) -> DataFrame:
     )
 
 
-def _governed_totals(sales: DataFrame) -> DataFrame:
-    rows = open_rows(sales).where(F.col("store").isNotNull())
-    return rows.groupBy("store").agg(F.sum("sales_amount").alias("total_sales"))
+def _store_totals(rows: DataFrame, amount: str) -> DataFrame:
+    return rows.groupBy("store").agg(F.sum(amount).alias("total_sales"))
 
 
-def _cut(totals: DataFrame, terciles: DataFrame) -> DataFrame:
-    """Tier by the two cuts in the single cell of `terciles`. A total on a cut takes the lower tier."""
+def _cut(totals: DataFrame, terciles: Column) -> DataFrame:
+    """Tier by an array of two cuts. A total on a cut takes the lower tier."""
     total = F.col("total_sales")
     rank = F.when(total <= F.col("low_cut"), 1).when(total <= F.col("high_cut"), 2).otherwise(3)
     return (
-        totals.withColumn("cuts", terciles.scalar())
+        totals.withColumn("cuts", terciles)
         .withColumns({"low_cut": F.col("cuts")[0], "high_cut": F.col("cuts")[1]})
         .withColumn("tier_rank", rank)
         .withColumn("tier", translate("tier_rank", TIERS))

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import benchmarks, diagnostics, promotions, segmentation, trends
 from storelens.operators.star import store_types
-from storelens.queries.kpis import (
-    customer_conversion,
-    mom_growth,
-    promo_lift,
-    store_tiers,
-    weekly_revenue_index,
-)
+from storelens.queries.kpis import mom_growth, promo_lift, weekly_revenue_index
 from storelens.sources.tables import read_sales, read_table, read_tables
 
 
@@ -68,8 +62,7 @@ def promo_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly revenue, sales per customer and revenue index of the three tiers."""
-    tables = (query(spark, data_dir) for query in (store_tiers, customer_conversion, weekly_revenue_index))
-    return benchmarks.tier_benchmark(*tables)
+    return benchmarks.tier_benchmark(read_sales(spark, data_dir))
 
 
 def store_vs_type_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import benchmarks, dashboard, forecast_errors, measures, periods, slices, star
+from storelens.operators import benchmarks, dashboard, forecast_errors, measures, periods, slices, star, tiers
 from storelens.operators.cleaning import facts
-from storelens.plans.staging import stage
 from storelens.sources.tables import read_sales, read_table, read_tables
 
 
@@ -15,7 +14,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed stores with their attributes and performance tiers."""
-    return star.dim_store(*read_tables(spark, data_dir, "store_sales", "stores"))
+    return star.dim_store(read_table(spark, data_dir, "stores"), tiers.store_tiers(read_sales(spark, data_dir)))
 
 
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +24,19 @@ def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core measures for every combination of year, month, store type, tier and promotion flag."""
-    return _slice_measures(spark, data_dir).select("sliced_by", *slices.SLICERS, *measures.TOTALS, *measures.RATIOS)
+    every_slice = slices.slice_measures(_cells(spark, data_dir))
+    return every_slice.select("sliced_by", *slices.SLICERS, *measures.TOTALS, *measures.RATIOS)
 
 
 def preset_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals, company share and title of each saved slicer setting."""
-    return slices.preset_measures(_slice_measures(spark, data_dir), read_table(spark, data_dir, "slicer_presets"))
+    every_slice = slices.slice_measures(_cells(spark, data_dir))
+    return slices.preset_measures(every_slice, read_table(spark, data_dir, "slicer_presets"))
 
 
 def preset_time_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved setting's period against the month before and the year before."""
-    totals = slices.slice_totals(_store_month_cells(spark, data_dir))
+    totals = slices.slice_totals(_cells(spark, data_dir))
     return slices.preset_time_comparison(totals, read_table(spark, data_dir, "slicer_presets"))
 
 
@@ -127,9 +128,5 @@ def _store_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.store_types(read_table(spark, data_dir, "stores"))
 
 
-def _store_month_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slices.store_month_cells(_facts(spark, data_dir), dim_store(spark, data_dir))
-
-
-def _slice_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return slices.slice_measures(stage(_store_month_cells(spark, data_dir), "store-months"))
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slices.store_month_cells(*read_tables(spark, data_dir, "store_sales", "stores"))

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.plans.staging import lookup_side
+
 
 class Field(NamedTuple):
     """A CSV column: its exact header, and the name and type that it gets in the table."""
@@ -100,8 +102,9 @@ def read_folder(spark: SparkSession, path: str, fields: Sequence[Field]) -> Data
             F.first("first_line").over(in_file).alias("header"),
         )
         .withColumn("layout", _layout(F.col("header"), fields))
+        .drop("header")
     )
-    numbered = lines.join(splits, ["file_path", "split"]).withColumns(
+    numbered = lines.join(lookup_side(splits, "csv-splits"), ["file_path", "split"]).withColumns(
         {"file_id": F.xxhash64("file_path"), "line_no": F.col("line_id") + F.col("id_to_number")}
     )
     return _typed_rows(numbered, fields)
@@ -117,7 +120,7 @@ def _spread(chunks: DataFrame) -> DataFrame:
 
 def _layout(header: Column, fields: Sequence[Field]) -> Column:
     """How many cells a file's lines should have, and where each field stands (0 if it is absent)."""
-    names = F.transform(_cells(F.regexp_replace(header, _BYTE_ORDER_MARK, "")), _unquoted)
+    names = _cells(F.regexp_replace(header, _BYTE_ORDER_MARK, ""))
     places = (F.array_position(names, field.header).cast("int").alias(field.name) for field in fields)
     return F.struct(F.size(names).alias("width"), *places)
 
@@ -129,7 +132,7 @@ def _typed_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     def text(field: Field) -> Column:
         cell = F.get("cells", F.col("layout")[field.name] - 1)
-        return F.when(~F.col("is_malformed"), F.trim(_unquoted(cell)))
+        return F.when(~F.col("is_malformed"), F.trim(cell))
 
     return checked.withColumns({field.name: text(field) for field in fields}).select(
         "file_id",
@@ -142,7 +145,7 @@ def _typed_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _cells(line: Column) -> Column:
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted_cells).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(F.split(line, ","))
 
 
 def _unquoted(cell: Column) -> Column:

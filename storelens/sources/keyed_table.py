@@ -43,9 +43,7 @@ class KeyedTable:
     Every `snapshot_every`-th load writes the whole table, which bounds the versions that a reader merges.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
@@ -53,20 +51,26 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} int"
 
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load was applied to its end."""
+        return any(load.load_id == load_id for load in self._loads())
+
     def read(self, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were after load `as_of`.
 
         `matching` holds some or all of the key columns. Only rows that share its values are read.
         """
-        loads = self._loads()
-        if as_of is not None:
-            loads = loads[: [load.load_id for load in loads].index(as_of) + 1]
-        loads = _since_snapshot(loads)
+        loads = _since_snapshot(self._loads(up_to=as_of))
         versions = self._versions(loads)
         if matching is not None:
-            same_key = [versions[name].eqNullSafe(matching[name]) for name in matching.columns]
-            versions = versions.join(matching, same_key, "left_semi")
-        return self._newest(versions) if len(loads) > 1 else versions.select(self.columns)
+            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
+            versions = versions.alias("stored").join(matching.distinct().alias("wanted"), same_key, "left_semi")
+        return (self._newest(versions) if len(loads) > 1 else versions).select(self.columns)
+
+    def written_by(self, load_id: str) -> DataFrame:
+        """The rows that a load inserted or replaced."""
+        load = self._loads(up_to=load_id)[-1]
+        return self._versions([load]).where((F.col(_VERSION) == load.version) & ~F.col(DELETED)).select(self.columns)
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Insert or replace one row per key, or delete the key where an `is_deleted` column says so.
@@ -74,22 +78,22 @@ class KeyedTable:
         Nothing happens if `load_id` was applied before.
         """
         folders.check_load_id(load_id)
-        loads = self._loads()
-        if any(load.load_id == load_id for load in loads):
+        if self.has_load(load_id):
             return
+        loads = self._loads()
         version = loads[-1].version + 1 if loads else 0
+        kind = _CHANGES if version % self.snapshot_every else _SNAPSHOT
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         rows = changes.select(*self.columns, is_deleted.alias(DELETED), F.lit(version).alias(_VERSION))
-        kind = _CHANGES if version % self.snapshot_every else _SNAPSHOT
-        if kind == _SNAPSHOT and loads:
-            whole = self._newest(self._versions(_since_snapshot(loads)).unionByName(rows))
-            rows = whole.withColumns({DELETED: F.lit(False), _VERSION: F.lit(version)})
-        elif kind == _SNAPSHOT:
+        if not loads:
             rows = rows.where(~F.col(DELETED))
+        elif kind == _SNAPSHOT:
+            rows = self._newest(self._versions(_since_snapshot(loads)).unionByName(rows))
         write_table(rows, f"{self.path}/{_Load(version, kind, load_id).folder}")
 
-    def _loads(self) -> list[_Load]:
-        return [_Load.from_folder(name) for name in folders.complete_subfolders(self.spark, self.path)]
+    def _loads(self, up_to: str | None = None) -> list[_Load]:
+        loads = [_Load.from_folder(name) for name in folders.complete_subfolders(self.spark, self.path)]
+        return loads if up_to is None else loads[: [load.load_id for load in loads].index(up_to) + 1]
 
     def _versions(self, loads: Sequence[_Load]) -> DataFrame:
         if not loads:
@@ -98,9 +102,9 @@ class KeyedTable:
         return self.spark.read.schema(self._stored_schema).parquet(*paths)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in (*self.columns, DELETED) if name not in self.keys]
+        values = [name for name in versions.columns if name not in self.keys]
         newest = versions.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
-        return newest.where(~F.col(DELETED)).select(self.columns)
+        return newest.where(~F.col(DELETED))
 
 
 def _since_snapshot(loads: list[_Load]) -> list[_Load]:

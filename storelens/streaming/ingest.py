@@ -30,8 +30,12 @@ class CsvIngest(StreamJob):
         return read_deliveries(files, SALES_FIELDS)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        self.clean.append(clean_rows(batch), load_id)
-        self.quarantine.append(rejected_rows(batch), load_id)
+        batch.persist()
+        try:
+            self.clean.append(clean_rows(batch), load_id)
+            self.quarantine.append(rejected_rows(batch), load_id)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         """How many rows of each store-month were loaded and rejected, and what the loaded ones sold."""

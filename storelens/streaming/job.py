@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from storelens.sources.keyed_table import KeyedTable
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together under one folder.
@@ -26,7 +28,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda batch, batch_no: self.store(batch, f"batch-{batch_no}"))
         )
 
     @abstractmethod
@@ -41,11 +43,14 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current result, read from the job's tables."""
 
-    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            # Streaming state only advances if the batch is computed in full, even when it is a repeat.
-            batch.count()
-            self.store(batch, f"batch-{batch_no}")
-        finally:
-            batch.unpersist()
+
+def store_updates(table: KeyedTable, batch: DataFrame, load_id: str) -> DataFrame:
+    """Upsert the groups that a streaming aggregation changed, and return them as stored.
+
+    Spark's state only advances when a batch is computed, so that happens once even if the batch is a repeat.
+    """
+    if table.has_load(load_id):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, load_id)
+    return table.written_by(load_id)

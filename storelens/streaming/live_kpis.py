@@ -10,8 +10,8 @@ from storelens.operators.cleaning import trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_bias, paired_wape
 from storelens.plans.pairing import STORE_DAY, paired_errors, within_dates_of
 from storelens.sources.append_table import AppendTable
-from storelens.sources.keyed_table import KeyedTable
-from storelens.streaming.job import StreamJob
+from storelens.sources.keyed_table import DELETED, KeyedTable
+from storelens.streaming.job import StreamJob, store_updates
 
 
 class WeeklyRevenueIndex(StreamJob):
@@ -19,34 +19,30 @@ class WeeklyRevenueIndex(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.weeks = KeyedTable(
-            spark,
-            f"{folder}/weekly_index",
-            "store bigint, week_start date, weekly_sales double, rolling_4wk_avg double, "
-            "weekly_revenue_index double, index_status string",
-            keys=["store", "week_start"],
-        )
+        keys, totals_schema = ["store", "week_start"], "store bigint, week_start date, weekly_sales double"
+        index_schema = f"{totals_schema}, rolling_4wk_avg double, weekly_revenue_index double, index_status string"
+        self.totals = KeyedTable(spark, f"{folder}/weekly_sales", totals_schema, keys)
+        self.index = KeyedTable(spark, f"{folder}/weekly_revenue_index", index_schema, keys)
 
     def transform(self, sales: DataFrame) -> DataFrame:
         return kpi.weekly_sales(trading_rows(sales))
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        stored = self.weeks.read(matching=batch.select("store").distinct())
-        revised = batch.withColumnRenamed("weekly_sales", "revised_sales")
-        with_trend = Window.partitionBy("store").orderBy("week_start").rowsBetween(-kpi.TREND_WEEKS, 0)
+        revised = store_updates(self.totals, batch, load_id).select(*self.totals.keys, F.lit(True).alias("is_revised"))
+        week_and_trend = Window.partitionBy("store").orderBy("week_start").rowsBetween(-kpi.TREND_WEEKS, 0)
         changes = (
-            stored.join(revised, self.weeks.keys, "full")
-            .withColumn("weekly_sales", F.coalesce("revised_sales", "weekly_sales"))
+            self.totals.read(matching=revised.select("store"))
+            .join(revised, self.totals.keys, "left")
             .transform(kpi.with_revenue_index)
-            .withColumn("is_affected", F.count("revised_sales").over(with_trend) > 0)
+            .withColumn("is_affected", F.bool_or("is_revised").over(week_and_trend))
             .where("is_affected")
             .withColumn("index_status", bands.index_status("weekly_revenue_index"))
+            .withColumn(DELETED, F.col("weekly_revenue_index").isNull())
         )
-        self.weeks.upsert(changes, load_id)
+        self.index.upsert(changes, load_id)
 
     def result(self) -> DataFrame:
-        """The weeks that have an index. The others are stored too, because later trends build on them."""
-        return self.weeks.read().dropna(subset="weekly_revenue_index")
+        return self.index.read()
 
 
 class ForecastAccuracy(StreamJob):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.arithmetic import nan_to_null
+from storelens.functions.arithmetic import add_present, nan_to_null
 from storelens.operators import kpi
 from storelens.operators.cleaning import facts, trading_rows, usable_forecasts
 from storelens.plans.pairing import STORE_DAY
@@ -62,12 +62,12 @@ class MonthlyGrowth(KeyedTable):
         A late row restates its own month and the next. If it opens a month that sold nothing, the next
         month loses its base, and its row is deleted.
         """
-        added = kpi.monthly_sales(trading_rows(sales))
-        known = self.totals.read(matching=added.select(self.keys))
-        totals = added.unionByName(known).groupBy(self.keys).agg(F.sum("monthly_sales").alias("monthly_sales"))
-        self.totals.upsert(totals, load_id)
+        known = self.totals.read().withColumnRenamed("monthly_sales", "known_sales")
+        added = kpi.monthly_sales(trading_rows(sales)).join(known, self.keys, "left")
+        total = add_present(F.col("known_sales"), F.col("monthly_sales"))
+        self.totals.upsert(added.withColumn("monthly_sales", total), load_id)
 
-        stores = added.select("store").distinct()
+        stores = self.totals.written_by(load_id).select("store")
         current = kpi.with_mom_growth(self.totals.read(matching=stores)).dropna(subset="mom_growth_pct")
         changed = self._compare(self.read(matching=stores), current).where(F.col("change_kind") != "unchanged")
         self.upsert(changed.select(*self.keys, "new.*", F.col("new").isNull().alias(DELETED)), load_id)
@@ -94,7 +94,7 @@ class MonthlyGrowth(KeyedTable):
 
 def _winners(table: KeyedTable, load: DataFrame, precedence: Sequence[str], *aggregates: Column) -> DataFrame:
     """For each key in a load, the row that ranks highest among the load's rows and the stored one."""
-    stored = table.read(matching=load.select(table.keys).distinct())
+    stored = table.read(matching=load.select(table.keys))
     return (
         load.select(table.columns)
         .unionByName(stored)

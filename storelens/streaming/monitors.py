@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storelens.operators import continuity, quality
 from storelens.operators.cleaning import has_store_day
 from storelens.sources.keyed_table import KeyedTable
-from storelens.streaming.job import StreamJob
+from storelens.streaming.job import StreamJob, store_updates
 
 
 class StoreWeekRouting(StreamJob):
@@ -25,7 +25,7 @@ class StoreWeekRouting(StreamJob):
         return quality.store_week_routes(sales)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        self.routes.upsert(batch, load_id)
+        store_updates(self.routes, batch, load_id)
 
     def result(self) -> DataFrame:
         return self.routes.read()
@@ -54,8 +54,8 @@ class DuplicateMonitor(StreamJob):
         return continuity.day_blocks(sales.where(has_store_day()))
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        self.blocks.upsert(batch, load_id)
-        stores = continuity.store_coverage(self.blocks.read(matching=batch.select("store")))
+        changed = store_updates(self.blocks, batch, load_id)
+        stores = continuity.store_coverage(self.blocks.read(matching=changed.select("store")))
         own_span = continuity.days_spanned(F.col("first_date"), F.col("last_date"))
         counts = {
             "duplicate_rows": F.col("n_rows") - F.col("days_present"),

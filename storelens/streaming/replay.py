@@ -1,5 +1,8 @@
 """Backfills: feeding stored history to an incremental job in the order in which it arrived."""
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,8 @@ DEFAULT_LOADS = 3
 def in_loads(spark: SparkSession, data_dir: str, name: str, n_loads: int = DEFAULT_LOADS) -> dict[str, DataFrame]:
     """An input table cut into equal spans of arrival time. The loads come oldest first, keyed by a load id."""
     rows = read_table(spark, data_dir, name)
-    load_no = _load_number(rows, ARRIVAL_COLUMNS[name], n_loads)
-    return {f"backfill-{n + 1}-of-{n_loads}": rows.where(load_no == n) for n in range(n_loads)}
+    spans = _arrival_spans(rows, ARRIVAL_COLUMNS[name], n_loads)
+    return {f"backfill-{n}-of-{n_loads}": rows.where(span) for n, span in enumerate(spans, start=1)}
 
 
 def replay(job: StreamJob, data_dir: str, n_loads: int = DEFAULT_LOADS) -> DataFrame:
@@ -28,7 +31,8 @@ def replay(job: StreamJob, data_dir: str, n_loads: int = DEFAULT_LOADS) -> DataF
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
     for name in job.inputs:
         rows = read_table(spark, data_dir, name)
-        numbered = rows.withColumn("load_no", _load_number(rows, ARRIVAL_COLUMNS[name], n_loads))
+        spans = _arrival_spans(rows, ARRIVAL_COLUMNS[name], n_loads)
+        numbered = rows.withColumn("load_no", F.coalesce(*(F.when(span, n) for n, span in enumerate(spans))))
         numbered.write.parquet(table_path(waiting, name), partitionBy="load_no")
         folders.create(spark, table_path(inbox, name))
 
@@ -45,12 +49,11 @@ def replay(job: StreamJob, data_dir: str, n_loads: int = DEFAULT_LOADS) -> DataF
     return job.result()
 
 
-def _load_number(rows: DataFrame, arrived_at: str, n_loads: int) -> Column:
+def _arrival_spans(rows: DataFrame, arrived_at: str, n_loads: int) -> list[Column]:
+    """One condition per load. Every row meets exactly one."""
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
-    number = F.lit(0)
     if first is None:
-        return number
-    for n in range(1, n_loads):
-        start = F.lit(str(first + (last - first) * n / n_loads)).cast("timestamp_ntz")
-        number = F.when(F.col(arrived_at) >= start, n).otherwise(number)
-    return number
+        return [F.lit(True)]
+    duration = last - first + timedelta(microseconds=1)
+    edges = (F.lit(str(first + duration * n / n_loads)).cast("timestamp_ntz") for n in range(n_loads + 1))
+    return [(F.col(arrived_at) >= start) & (F.col(arrived_at) < end) for start, end in pairwise(edges)]

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 
 from storelens.operators import benchmarks, diagnostics, kpi, promotions, tiers, trends
-from storelens.sources.tables import small_table
+from storelens.sources.tables import read_sales, small_table
 from tests.builders import day, sale, table, values
+from tests.comparison import assert_same_rows
 
 
 def weeks(spark, *totals):
@@ -67,9 +68,13 @@ def test_tercile_tiers_keep_ties_together_and_equal_counts_do_not(spark, totals,
 
 
 def test_a_tier_without_an_index_shows_zeros(spark):
-    sales = stores_with(spark, 10.0)
+    assert values(benchmarks.tier_benchmark(stores_with(spark, 10.0)), "avg_weekly_sales") == [0, 0, 0]
+
+
+def test_the_tier_benchmark_is_the_same_from_sales_and_from_kpi_tables(spark, messy_dir):
+    sales = read_sales(spark, messy_dir)
     tables = tiers.store_tiers(sales), kpi.customer_conversion(sales), kpi.weekly_revenue_index(sales)
-    assert values(benchmarks.tier_benchmark(*tables), "avg_weekly_sales") == [0, 0, 0]
+    assert_same_rows(benchmarks.tier_benchmark_from_kpis(*tables), benchmarks.tier_benchmark(sales))
 
 
 def test_trimming_includes_both_limits(spark):

@@ -41,6 +41,7 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, snapshot_every):
     stored.upsert(rows(spark, (3, "ignored")), "second")
 
     assert values(stored.read(), "store", "label") == [(None, "e"), (2, None), (3, "d")]
+    assert values(stored.written_by("second"), "store") == [None, 2, 3]
     assert values(stored.read(as_of="second"), "store") == [None, 1, 2, 3]
     assert values(stored.read(matching=rows(spark, (None, ""), (1, "")).select("store")), "label") == ["e"]
 

@@ -54,7 +54,7 @@ def test_a_late_row_rewrites_its_week_and_the_next_four_only(spark, tmp_path):
     revised = catch_up(job, tmp_path, store_sales=[sale(100.0, day(21))])
     statuses = [status for _, status in values(revised, "week_start", "index_status")]
     assert statuses == ["AMBER", "GREEN", "RED", "RED", "RED", "RED", "AMBER", "AMBER"]
-    assert spark.read.parquet(f"{job.weeks.path}/*batch-1").count() == 5
+    assert values(job.index.written_by("batch-1"), "week_start") == [day(7 * n) for n in range(3, 8)]
 
 
 def test_late_rows_can_unblock_a_week(spark, tmp_path):
