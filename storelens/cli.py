@@ -3,11 +3,13 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.forecasting.cohorts import Boosting, Split
 from storelens.functions.bands import RED
-from storelens.jobs import demand, exploration, gate, kpis, refresh, star_schema
+from storelens.jobs import demand, exploration, gate, kpis, load, refresh, star_schema
 from storelens.plans.staging import discard_scratch
 from storelens.queries.catalog import all_queries
 from storelens.session import build_session
@@ -18,15 +20,16 @@ from storelens.streaming import ingest, live_kpis, merges, monitors
 EXIT_RED_GATE = 3
 
 BATCH_JOBS = {
+    "load": load.run,
     "gate": gate.run,
     "kpis": kpis.run,
     "explore": exploration.run,
-    "forecast": demand.run,
     "plan": demand.run_plan,
     "star": star_schema.run,
-    "refresh": refresh.run,
 }
 
+TRAINING_JOBS = {"forecast": demand.run, "refresh": refresh.run}
+
 STREAM_JOBS = {
     "ingest": ingest.CsvIngest,
     "routing": monitors.StoreWeekRouting,
@@ -71,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         add(name, _run_batch, job)
+    for name, job in TRAINING_JOBS.items():
+        training = add(name, _run_training, job)
+        training.add_argument("--cutoff", type=date.fromisoformat, default=Split.cutoff, help="the first test day")
+        training.add_argument("--trees", type=int, default=Boosting.trees, help="the size of each cohort model")
     add("query", _run_query).add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     stream = add("stream", _run_stream)
     stream.add_argument("name", choices=STREAM_JOBS)
@@ -85,6 +92,11 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return BATCH_JOBS[options.command](spark, options.input, options.output)
 
 
+def _run_training(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    split, boosting = Split(options.cutoff), Boosting(options.trees)
+    return TRAINING_JOBS[options.command](spark, options.input, options.output, split=split, boosting=boosting)
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the result of one ready-made query as a Parquet table."""
     return write_table(all_queries()[options.name](spark, options.input), f"{options.output}/{options.name}")

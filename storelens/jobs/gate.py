@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import cleaning, quality
 from storelens.operators.quality import NULL_PCT_COLUMNS, REQUIRED_COLUMNS, Thresholds
 from storelens.plans.staging import stage
-from storelens.sources import csv_files, folders, tables
+from storelens.sources.deliveries import LINE_COLUMNS, read_lines
 from storelens.sources.sinks import write_json, write_table
 
 REPORT, CLEAN, QUARANTINE, ROUTES, ROUTED = "dq_report", "clean", "quarantine", "routes", "routed"
@@ -20,9 +20,9 @@ def run(spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresh
     `input_dir` holds either the tables `sales_files` and `store_files`, or folders of CSV files by those names.
     """
     # Both outputs read the typed rows, and reading them back is far cheaper than parsing them again.
-    sales = stage(_read_delivered(spark, input_dir, "sales_files", csv_files.SALES_FIELDS), "typed-sales")
-    stores = stage(_read_delivered(spark, input_dir, "store_files", csv_files.STORE_FIELDS), "typed-stores")
-    rows = cleaning.with_store_attributes(sales, stores.drop("loaded_at"))
+    sales = stage(read_lines(spark, input_dir, "sales_files").drop(*LINE_COLUMNS), "typed-sales")
+    stores = stage(read_lines(spark, input_dir, "store_files").drop(*LINE_COLUMNS, "loaded_at"), "typed-stores")
+    rows = cleaning.with_store_attributes(sales, stores)
     publish_clean_table(rows, output_dir)
     return publish_report(rows, output_dir, thresholds)
 
@@ -64,11 +64,3 @@ def publish_routing(sales: DataFrame, output_dir: str, thresholds: Thresholds =
     routes = write_table(quality.store_week_routes(sales, thresholds), f"{output_dir}/{ROUTES}")
     write_table(quality.with_route(sales, routes), f"{output_dir}/{ROUTED}", partition_by=["route"])
     return routes
-
-
-def _read_delivered(spark: SparkSession, input_dir: str, name: str, fields: Sequence[csv_files.Field]) -> DataFrame:
-    if folders.exists(spark, tables.table_path(input_dir, name)):
-        lines = csv_files.read_deliveries(tables.read_table(spark, input_dir, name), fields)
-    else:
-        lines = csv_files.read_folder(spark, f"{input_dir}/{name}", fields)
-    return lines.select(*(field.name for field in fields), "loaded_at")

@@ -1,7 +1,7 @@
 """The whole chain from delivered files to forecasts: gate, KPIs, analyses, models.
 
 A stage ends by writing a receipt that lists its datasets. A restart skips the stages whose receipt and
-datasets are complete, so one output folder holds one refresh. Use a new folder for new input.
+datasets are complete, unless the delivered files or the settings have changed since.
 """
 
 import uuid
@@ -16,7 +16,7 @@ from storelens.forecasting.features import forecast_features
 from storelens.functions.bands import RED
 from storelens.jobs import demand, exploration, gate, kpis
 from storelens.operators.quality import Thresholds
-from storelens.sources import folders
+from storelens.sources import deliveries, folders
 from storelens.sources.sinks import write_table, write_tables
 from storelens.sources.tables import small_table
 
@@ -49,7 +49,9 @@ def run(
         "analysis": partial(_publish_analyses, spark, output_dir),
         "forecast": partial(_publish_forecasts, spark, output_dir, split, boosting),
     }
-    receipts = _run_stage(spark, output_dir, "gate", partial(_publish_gate, spark, input_dir, output_dir, thresholds))
+    inputs = repr((deliveries.fingerprint(spark, input_dir), thresholds, split, boosting))
+    publish_gate = partial(_publish_gate, spark, input_dir, output_dir, thresholds)
+    receipts = _run_stage(spark, output_dir, "gate", publish_gate, built_on=inputs)
     status = spark.read.schema("gate_status string").json(f"{output_dir}/{gate.REPORT}").first().gate_status
     if status != RED:
         for stage, publish in later_stages.items():
@@ -58,7 +60,7 @@ def run(
     return small_table(spark, listing, "stage string, dataset string, n_rows bigint, gate_status string")
 
 
-def _run_stage(spark: SparkSession, folder: str, stage: str, publish: Publisher, built_on: str = "") -> list[Row]:
+def _run_stage(spark: SparkSession, folder: str, stage: str, publish: Publisher, built_on: str) -> list[Row]:
     """A stage's receipt, one entry per dataset, after running the stage if need be.
 
     A receipt names the attempt of the stage before that it was built on. Redoing a stage therefore

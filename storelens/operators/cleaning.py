@@ -85,6 +85,18 @@ def usable_forecasts(forecasts: DataFrame) -> DataFrame:
     return forecasts.where(has_store_day() & F.col("forecast_sales").isNotNull() & ~F.isnan("forecast_sales"))
 
 
+def latest_listings(store_lines: DataFrame) -> DataFrame:
+    """One row per store from the lines of delivered store lists. The last line of the latest delivery wins."""
+    attributes = F.struct("store_type", "assortment", "competition_distance", "site_notes")
+    latest = F.max_by(attributes, F.struct("loaded_at", "file_id", "line_no"))
+    return (
+        store_lines.where(F.col("store").isNotNull())
+        .groupBy("store")
+        .agg(latest.alias("latest"), F.count("*").alias("n_listings"))
+        .select("store", "latest.*", "n_listings")
+    )
+
+
 def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Attach the store list's columns. Rows of null and unlisted stores stay, without attributes.
 

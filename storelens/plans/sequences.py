@@ -50,9 +50,9 @@ def with_look_back(
 
 def _in_blocks(rows: DataFrame, order: Sequence[str], reach: int, block_rows: int) -> DataFrame:
     """Number the rows, and lend the last `reach` rows of every block to the next one."""
-    # Exact copies are interchangeable. Telling them apart lets a flood of them span several slices.
-    told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
-    numbered = with_position(told_apart, [*order, "_copy"], by=["store"])
+    # Salting lets a flood of exact copies span several slices. This salt is the same when a task is rerun.
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    numbered = with_position(salted, [*order, "_salt"], by=["store"])
     own_block = whole_quotient(F.col(POSITION) - 1, block_rows)
     last_block_in_reach = whole_quotient(F.col(POSITION) - 1 + reach, block_rows)
     blocks = F.explode(F.sequence(own_block, last_block_in_reach)).alias("_block")

@@ -67,6 +67,13 @@ def store_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.seasonal_forecast(read_sales(spark, data_dir))
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """WAPE, bias and MAPE of the rolling mean, the seasonal models and the cohort models on the same test days."""
+    rows = _model_rows(spark, data_dir)
+    predicted = cohorts.predict_cohorts(rows.where(cohorts.Split().is_test()), cohorts.fit_cohorts(rows))
+    return evaluation.method_comparison(predicted, store_seasonal_forecast(spark, data_dir))
+
+
 def planned_days_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling mean carried forward over the planned days."""
     return planning.plan_baseline(*read_tables(spark, data_dir, "store_sales", "planned_days"))

@@ -5,18 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.jobs import gate
 from storelens.operators import cleaning, continuity, quality
 from storelens.plans.staging import scratch_path
-from storelens.sources.csv_files import SALES_FIELDS, STORE_FIELDS, read_deliveries
+from storelens.sources.deliveries import read_lines
 from storelens.sources.tables import read_sales, read_table, read_with_extra_columns
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered sales files as a typed row. Broken lines are marked, not dropped."""
-    return read_deliveries(read_table(spark, data_dir, "sales_files"), SALES_FIELDS).drop("loaded_at")
+    return read_lines(spark, data_dir, "sales_files").drop("loaded_at")
 
 
 def read_store_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the delivered store lists as a typed row, with quoted free text intact."""
-    return read_deliveries(read_table(spark, data_dir, "store_files"), STORE_FIELDS).drop("loaded_at")
+    return read_lines(spark, data_dir, "store_files").drop("loaded_at")
+
+
+def current_store_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered store's latest listing, and how often it is listed. Repeats multiply its sales in the gate."""
+    return cleaning.latest_listings(read_lines(spark, data_dir, "store_files"))
 
 
 def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +69,4 @@ def dq_store_week_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered sales file's score and route, to decide on before it is loaded."""
     files = read_table(spark, data_dir, "sales_files")
-    return quality.file_routes(files, read_deliveries(files, SALES_FIELDS))
+    return quality.file_routes(files, read_lines(spark, data_dir, "sales_files"))

@@ -77,6 +77,12 @@ SELECT file_id, line_no,
     is_malformed
 FROM ({_csv_lines("store_files")})"""
 
+CURRENT_STORE_LIST = f"""
+SELECT store, store_type, assortment, competition_distance, site_notes, count(*) OVER listings AS n_listings
+FROM ({READ_STORE_CSV}) JOIN store_files USING (file_id) WHERE store IS NOT NULL
+WINDOW listings AS (PARTITION BY store)
+QUALIFY row_number() OVER (listings ORDER BY delivered_at DESC, file_id DESC, line_no DESC) = 1"""
+
 CLEAN_SALES_TABLE = f"""
 SELECT *, {WEEK} AS week_start, {MONTH} AS month_start, year(sales_date)::INTEGER AS year_no
 FROM {CLEAN} LEFT JOIN stores USING (store)"""

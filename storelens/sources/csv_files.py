@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.plans.staging import lookup_side
+from storelens.plans.staging import lookup_side, stage
 
 
 class Field(NamedTuple):
@@ -82,10 +82,11 @@ def read_folder(spark: SparkSession, path: str, fields: Sequence[Field]) -> Data
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
-        # Consecutive within a split, and the same on every read of the same files.
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    # Ids are consecutive within a split. Splits depend on the number of executors, so they are fixed by storing.
+    lines = stage(lines, "csv-lines")
     in_file = Window.partitionBy("file_path").orderBy("split")
     lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
     splits = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.plans.staging import scratch_path
 from storelens.sources import folders
+from storelens.sources.sinks import write_tables
 from storelens.sources.tables import ARRIVAL_COLUMNS, read_table, table_path, watch_table
 from storelens.streaming.job import StreamJob
 
@@ -18,42 +19,41 @@ def in_loads(spark: SparkSession, data_dir: str, name: str, n_loads: int = DEFAU
     """An input table cut into equal spans of arrival time. The loads come oldest first, keyed by a load id."""
     rows = read_table(spark, data_dir, name)
     spans = _arrival_spans(rows, ARRIVAL_COLUMNS[name], n_loads)
-    return {f"backfill-{n}-of-{n_loads}": rows.where(span) for n, span in enumerate(spans, start=1)}
+    return {load_id: rows.where(span) for load_id, span in zip(_load_ids(n_loads), spans, strict=True)}
 
 
 def replay(job: StreamJob, data_dir: str, n_loads: int = DEFAULT_LOADS) -> DataFrame:
     """Run a new streaming job over the whole of its input tables, and return its result.
 
-    Each table is written out once, cut into loads. These then land one by one in a folder that the job
-    watches, as they would in production.
+    The tables are written out as loads, which then land one by one in a folder that the job watches, as
+    they would in production.
     """
     spark = job.spark
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
     for name in job.inputs:
-        rows = read_table(spark, data_dir, name)
-        spans = _arrival_spans(rows, ARRIVAL_COLUMNS[name], n_loads)
-        numbered = rows.withColumn("load_no", F.coalesce(*(F.when(span, n) for n, span in enumerate(spans))))
-        numbered.write.parquet(table_path(waiting, name), partitionBy="load_no")
+        write_tables(in_loads(spark, data_dir, name, n_loads), table_path(waiting, name))
         folders.create(spark, table_path(inbox, name))
 
     query = job.writer(*(watch_table(spark, inbox, name) for name in job.inputs)).start()
     try:
-        for n in range(n_loads):
+        for load_id in _load_ids(n_loads):
             for name in job.inputs:
-                load = f"{table_path(waiting, name)}/load_no={n}"
-                if folders.exists(spark, load):
-                    folders.move(spark, load, f"{table_path(inbox, name)}/{n}")
+                folders.move(spark, f"{table_path(waiting, name)}/{load_id}", f"{table_path(inbox, name)}/{load_id}")
             query.processAllAvailable()
     finally:
         query.stop()
     return job.result()
 
 
+def _load_ids(n_loads: int) -> list[str]:
+    return [f"backfill-{n + 1}-of-{n_loads}" for n in range(n_loads)]
+
+
 def _arrival_spans(rows: DataFrame, arrived_at: str, n_loads: int) -> list[Column]:
     """One condition per load. Every row meets exactly one."""
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
     if first is None:
-        return [F.lit(True)]
+        return [F.lit(False)] * n_loads
     duration = last - first + timedelta(microseconds=1)
     edges = (F.lit(str(first + duration * n / n_loads)).cast("timestamp_ntz") for n in range(n_loads + 1))
     return [(F.col(arrived_at) >= start) & (F.col(arrived_at) < end) for start, end in pairwise(edges)]

@@ -31,7 +31,8 @@ def assert_is_near_quantile(estimate, figures, p):
 
 
 def test_approximate_tiers_cut_near_the_terciles(spark, messy_dir):
-    for result in (kpis.store_tiers_approx(spark, messy_dir), tiers.approximate_tiers(large_chain(spark, 200_000, 90_000))):
+    many = tiers.approximate_tiers(large_chain(spark, 200_000, 90_000))
+    for result in (kpis.store_tiers_approx(spark, messy_dir), many):
         stores = result.toPandas()
         [(low, high)] = set(zip(stores["low_cut"], stores["high_cut"]))
         totals = stores["total_sales"]
@@ -80,7 +81,8 @@ def test_segments_recover_planted_kinds_of_store(spark):
     sales = []
     for store, store_type in type_of.items():
         size, customers, lift = kinds[store_type]
-        sales += [sale((size + store) * lift ** (n % 2), day(n), store, promo=n % 2, customers=customers) for n in range(28)]
+        for n, promo in enumerate([0, 1] * 14):
+            sales.append(sale((size + store) * lift**promo, day(n), store, promo=promo, customers=customers))
     stores = table(spark, [listing(store, store_type) for store, store_type in type_of.items()], "stores")
 
     segments = segmentation.segment_stores(segmentation.store_profiles(table(spark, sales), stores), n_segments=3)

@@ -3,13 +3,14 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storelens import cli
 from storelens.forecasting.cohorts import Boosting
-from storelens.jobs import demand, exploration, gate, kpis, refresh, star_schema
+from storelens.jobs import demand, exploration, gate, kpis, load, refresh, star_schema
 from storelens.operators.cleaning import with_store_attributes
-from storelens.queries import forecasts_sql, job_runs_sql, kpis_sql
+from storelens.queries import analysis, forecasts_sql, job_runs_sql, kpis_sql
 from storelens.sources.tables import read_sales, read_tables
 from tests.builders import SALES_HEADER, STORE_HEADER, listing, sale, table, values, write_data_folder
 from tests.comparison import assert_same_rows, run_sql
@@ -21,7 +22,7 @@ def csv_folder(folder, *sales_lines):
     """Made-up CSV files. Store 2 is listed twice."""
     files = {"sales_files": [SALES_HEADER, *sales_lines], "store_files": [STORE_HEADER, "2,a,a,10,", "2,b,a,10,"]}
     for name, lines in files.items():
-        (folder / name).mkdir(parents=True)
+        (folder / name).mkdir(parents=True, exist_ok=True)
         (folder / name / "north.csv").write_text("\n".join(lines))
     return str(folder)
 
@@ -129,13 +130,24 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_it_must(spark, tmp_path,
     assert [before == after for before, after in zip(finished, files())] == [True, False, False]
 
 
-def test_a_red_gate_blocks_the_refresh_and_fails_the_command(spark, tmp_path):
+def test_a_red_gate_blocks_the_refresh_until_the_files_are_corrected(spark, tmp_path):
     source, output = csv_folder(tmp_path / "in", "1,2024-01-01,5,1,1,0,0", "broken"), tmp_path / "out"
     assert cli.main(["refresh", "--input", source, "--output", str(output)]) == cli.EXIT_RED_GATE
     assert sorted(path.name for path in output.iterdir()) == ["clean", "dq_report", "receipts"]
     listed = refresh.run(spark, source, str(output))
     assert values(listed, "dataset", "n_rows", "gate_status") == [("clean", 1, "RED"), ("dq_report", 1, "RED")]
 
+    csv_folder(tmp_path / "in", "1,2024-01-01,5,1,1,0,0")
+    assert values(refresh.run(spark, source, str(output)), "gate_status") == ["GREEN"] * 14
+
+
+def test_loaded_files_answer_queries_and_are_never_overwritten(spark, tmp_path):
+    source, output = csv_folder(tmp_path / "in", "2,2024-01-01,5,1,1,0,0", "broken"), str(tmp_path / "out")
+    assert load.run(spark, source, output).first().n_rows == 1
+    assert values(analysis.revenue_by_store_type(spark, output), "store_type", "total_revenue") == [("B", 5)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        load.run(spark, source, output)
+
 
 @pytest.mark.parametrize(
     ("command", "shown"),

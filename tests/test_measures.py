@@ -48,7 +48,8 @@ def test_year_to_date_against_both_bases(spark):
 
 def test_a_silent_month_keeps_its_year_to_date(spark):
     facts = table(spark, [sale(100.0, date(2023, 11, 5)), sale(7.0, date(2024, 2, 5))])
-    assert [total for _, total in values(periods.year_to_date(facts), "month_start", "sales_ytd")] == [100, 100, None, 7]
+    months = values(periods.year_to_date(facts), "month_start", "sales_ytd")
+    assert [total for _, total in months] == [100, 100, None, 7]
 
 
 def test_february_meets_the_leap_day_of_the_year_before(spark):

@@ -9,7 +9,7 @@ from storelens.queries.catalog import all_queries
 from storelens.sources.tables import SCHEMAS
 from tests.builders import write_data_folder
 
-RUN_PYTHON_IN_TASKS = {"store_seasonal_forecast", "planned_days_baseline"}
+RUN_PYTHON_IN_TASKS = {"store_seasonal_forecast", "planned_days_baseline", "model_comparison"}
 
 # How many rows a query returns for empty tables, where that is not none.
 SUMMARY_ROWS = {
@@ -48,7 +48,7 @@ def test_no_query_pairs_all_rows_leaves_the_jvm_or_fails_on_empty_tables(spark,
     result = all_queries()[name](spark, empty_dir)
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
-    assert name in RUN_PYTHON_IN_TASKS or "InPandas" not in plan
+    assert name in RUN_PYTHON_IN_TASKS or not re.search("InPandas|InArrow", plan)
     assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
 
 

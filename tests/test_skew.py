@@ -8,6 +8,7 @@ from storelens.forecasting.baseline import baseline_forecast
 from storelens.forecasting.features import forecast_features
 from storelens.plans import ranking
 from storelens.plans.pairing import paired_errors
+from storelens.plans.staging import lookup_side
 from storelens.queries import forecasts_sql
 from storelens.sources.tables import read_sales, read_tables
 from tests.builders import MONDAY, sale, table
@@ -28,11 +29,12 @@ def test_positions_buckets_and_medians_match_a_plain_window(spark, by, n_rows):
     figure = F.when(number % 3 == 0, 0).when(number % 11 > 0, number * 37 % 101)
     rows = spark.range(n_rows).withColumns({"figure": figure, "kind": F.least(number % 9, F.lit(3))})
     window = Window.partitionBy(*by).orderBy(F.desc("figure"), "id")
+    position = F.row_number().over(window).cast("long").alias("position")
 
     ranked = ranking.with_position(rows, [F.desc("figure"), "id"], by)
     assert_same_rows(
         ranked.select("id", "position", ranking.equal_count_bucket(4).alias("bucket")),
-        rows.select("id", F.row_number().over(window).cast("long").alias("position"), F.ntile(4).over(window).alias("bucket")),
+        rows.select("id", position, F.ntile(4).over(window).alias("bucket")),
     )
     ranked = ranking.with_position(rows.dropna(), ["figure", "id"], by)
     assert_same_rows(
@@ -41,6 +43,14 @@ def test_positions_buckets_and_medians_match_a_plain_window(spark, by, n_rows):
     )
 
 
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit_and_stays_whole(spark, capsys, n_rows, is_broadcast):
+    joined = spark.range(100).join(lookup_side(spark.range(n_rows), "example", max_rows=10), "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == n_rows
+
+
 def test_features_of_split_stores_are_unchanged(spark, messy_dir):
     features = forecast_features(*read_tables(spark, messy_dir, "store_sales", "stores"), max_store_rows=100)
     assert_same_rows(features, run_sql(forecasts_sql.FORECAST_FEATURES, messy_dir))
