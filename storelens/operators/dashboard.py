@@ -76,6 +76,7 @@ def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
         "index_status",
         measures.monthly_lift().alias("promo_lift_pct"),
     )
+    # A page holds at most `n_months` entries, and is built without another shuffle.
     pages = (
         periods.with_monthly_index(measures.monthly_summary(recent, PER_STORE), PER_STORE)
         .where((F.col("month_start") >= first_month) & F.col("total_sales").isNotNull())

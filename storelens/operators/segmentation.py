@@ -60,7 +60,8 @@ def _with_segment(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
     points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(
         profiles.withColumns(coordinates)
     )
-    model = KMeans(k=n_segments, seed=seed).fit(points)
+    # The default solver fails if there are fewer distinct stores than segments.
+    model = KMeans(k=n_segments, seed=seed, solver="row").fit(points)
     centres = model.clusterCenters()
     smallest_first = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     numbers = {cluster: number for number, cluster in enumerate(smallest_first, start=1)}

@@ -37,6 +37,7 @@ def store_month_cells(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def slice_totals(cells: DataFrame) -> DataFrame:
     """The additive measures and `n_weeks` of every slice. `sliced_by` names the slicers that are set."""
     finest = _with_year_and_month(measures.roll_up(cells, [*STORE_SLICERS, "promo"]))
+    # Rows of a month share a handful of distinct week lists, so the calendar bounds what is collected.
     n_weeks = F.size(F.array_distinct(F.flatten(F.collect_set("week_starts"))))
     return (
         finest.withColumn("week_starts", measures.week_starts())

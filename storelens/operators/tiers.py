@@ -58,12 +58,11 @@ def yearly_tiers(sales: DataFrame) -> DataFrame:
 
 def tier_migration(yearly: DataFrame) -> DataFrame:
     """How many stores went from each tier to each other between consecutive years of `yearly_tiers`."""
-    none = F.lit(None).cast("int")
-    as_arrival_and_departure = F.stack(
-        F.lit(2), "year_no", none, "tier_rank", F.col("year_no") + 1, "tier_rank", none
-    ).alias("year_no", "from_rank", "to_rank")
+    # A store's tier is where it arrives in its own year, and where it departs from in the next.
+    arrival = ("year_no", F.lit(None), "tier_rank")
+    departure = (F.col("year_no") + 1, "tier_rank", F.lit(None))
     moves = (
-        yearly.select("store", as_arrival_and_departure)
+        yearly.select("store", F.stack(F.lit(2), *arrival, *departure).alias("year_no", "from_rank", "to_rank"))
         .groupBy("year_no", "store")
         .agg(F.max("from_rank").alias("from_rank"), F.max("to_rank").alias("to_rank"))
         .groupBy("year_no", "from_rank", "to_rank")

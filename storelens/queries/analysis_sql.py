@@ -1,6 +1,6 @@
 """What the queries in `analysis` return, as DuckDB SQL."""
 
-from storelens.queries.common_sql import CLEAN, MONTH, TRADING, TYPES, band
+from storelens.queries.common_sql import CLEAN, MONTH, TRADING, TYPES, band, change, percent
 from storelens.queries.kpis_sql import (
     CUSTOMER_CONVERSION,
     MOM_GROWTH,
@@ -155,3 +155,22 @@ SELECT store, min(week_start) AS first_week, max(week_start) AS last_week, count
     min(weekly_revenue_index) AS min_index, sum(rolling_4wk_avg - weekly_sales) AS shortfall
 FROM (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY store ORDER BY week_start) AS streak FROM red)
 GROUP BY store, streak HAVING count(*) >= 2"""
+
+# The counts that `active_stores_approx` estimates.
+EXACT_ACTIVE_STORES = f"""
+SELECT period_label, count(*) AS n_rows, sum(sales_amount) AS total_sales,
+    count(DISTINCT store) AS approx_stores, count(DISTINCT (store, sales_date)) AS approx_store_days,
+    total_sales / approx_stores AS sales_per_store
+FROM (
+    SELECT *, unnest([strftime(sales_date, '%Y-%m'), strftime(sales_date, '%Y'), 'all']) AS period_label
+    FROM {TRADING}
+) GROUP BY period_label"""
+
+# The figures that `store_segmentation` clusters.
+STORE_PROFILES = f"""
+SELECT store, upper(trim(store_type)) AS store_type, upper(trim(assortment)) AS assortment,
+    avg(sales_amount) AS avg_daily_sales, sum(sales_amount) / nullif(sum(customers), 0) AS sales_per_customer,
+    {change("avg(sales_amount) FILTER (promo = 1)", "avg(sales_amount) FILTER (promo = 0)")} AS promo_lift_pct,
+    {percent("sum(if(isodow(sales_date) >= 6, sales_amount, 0))", "sum(sales_amount)")} AS weekend_share_pct,
+    {percent("stddev_samp(sales_amount)", "avg(sales_amount)")} AS variation_pct
+FROM {TRADING} LEFT JOIN stores USING (store) GROUP BY ALL"""

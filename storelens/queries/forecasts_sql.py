@@ -73,3 +73,10 @@ SELECT cohort, count(*) FILTER (part = 'dropped') AS n_dropped,
     n_train >= 500 AND n_test >= 100 AS is_trained
 FROM (VALUES (0, 'Non-Promo'), (1, 'Promo')) cohorts (promo, cohort) LEFT JOIN parts USING (promo)
 GROUP BY cohort"""
+
+# The rows of `store_seasonal_forecast`, without the forecasts.
+SEASONAL_TEST_DAYS = f"""
+SELECT *, avg(actual_sales) FILTER (sales_date < DATE '2015-01-01') OVER history AS train_mean
+FROM (SELECT store, sales_date, sum(sales_amount) AS actual_sales FROM {TRADING} GROUP BY ALL)
+WINDOW history AS (PARTITION BY store)
+QUALIFY sales_date >= DATE '2015-01-01' AND count_if(sales_date < DATE '2015-01-01') OVER history >= 56"""

@@ -112,7 +112,7 @@ DQ_DATE_CONTINUITY = """
 SELECT *, missing_days > 0 AS has_gaps FROM (
     SELECT store, min(sales_date) AS first_date, max(sales_date) AS last_date,
         count(DISTINCT sales_date) AS days_present,
-        (SELECT max(sales_date) - min(sales_date) + 1 FROM store_sales) - days_present AS missing_days
+        (SELECT coalesce(max(sales_date) - min(sales_date) + 1, 0) FROM store_sales) - days_present AS missing_days
     FROM store_sales WHERE store IS NOT NULL GROUP BY store
 )"""
 

@@ -60,13 +60,9 @@ def read_deliveries(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     files = files.select("file_id", "delivered_at", F.split("content", "\r?\n").alias("lines"))
     chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK))
+    in_chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))
     chunks = files.withColumn("layout", _layout(F.col("lines")[0], fields)).select(
-        "file_id",
-        "delivered_at",
-        "layout",
-        F.posexplode(F.transform(chunk_starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))).alias(
-            "chunk_no", "lines"
-        ),
+        "file_id", "delivered_at", "layout", F.posexplode(in_chunks).alias("chunk_no", "lines")
     )
     lines = _spread(chunks).select("*", F.posexplode("lines").alias("offset", "line"))
     line_no = F.col("chunk_no").cast("long") * _LINES_PER_CHUNK + F.col("offset") + 1
@@ -145,6 +141,7 @@ def _typed_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 
 def _cells(line: Column) -> Column:
+    """A line's unquoted cells. Unquoting field by field would generate a method too large for the JVM to compile."""
     quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
     return F.when(line.contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(F.split(line, ","))
 

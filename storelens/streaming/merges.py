@@ -48,8 +48,6 @@ class CurrentForecasts(KeyedTable):
 class MonthlyGrowth(KeyedTable):
     """The growth KPI, kept current from stored monthly totals without reading earlier loads again."""
 
-    _TERMS = ("monthly_sales", "prev_month_sales")
-
     def __init__(self, spark: SparkSession, folder: str):
         totals_schema = "store bigint, month_start date, monthly_sales double"
         schema = f"{totals_schema}, prev_month_sales double, mom_growth_pct double"
@@ -82,7 +80,7 @@ class MonthlyGrowth(KeyedTable):
         )
 
     def _compare(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        figures = F.struct(*self._TERMS, "mom_growth_pct")
+        figures = F.struct("monthly_sales", "prev_month_sales", "mom_growth_pct")
         old, new = F.col("old"), F.col("new")
         kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(old != new, "updated")
         return (

@@ -1,6 +1,5 @@
 """Backfills: feeding stored history to an incremental job in the order in which it arrived."""
 
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +53,6 @@ def _arrival_spans(rows: DataFrame, arrived_at: str, n_loads: int) -> list[Colum
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
     if first is None:
         return [F.lit(False)] * n_loads
-    duration = last - first + timedelta(microseconds=1)
-    edges = (F.lit(str(first + duration * n / n_loads)).cast("timestamp_ntz") for n in range(n_loads + 1))
-    return [(F.col(arrived_at) >= start) & (F.col(arrived_at) < end) for start, end in pairwise(edges)]
+    cuts = (F.lit(str(first + (last - first) / n_loads * n)).cast("timestamp_ntz") for n in range(1, n_loads))
+    has_reached = [F.lit(True), *(F.col(arrived_at) >= cut for cut in cuts), F.lit(False)]
+    return [own_start & ~next_start for own_start, next_start in pairwise(has_reached)]

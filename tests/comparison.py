@@ -18,7 +18,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             path = Path(table_path(data_dir, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         return connection.sql(statement).to_arrow_table()
 
 

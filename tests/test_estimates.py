@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import promotions, segmentation, tiers, trends
 from storelens.queries import analysis, kpis
-from storelens.queries.common_sql import TRADING
+from storelens.queries.analysis_sql import EXACT_ACTIVE_STORES, STORE_PROFILES
 from tests.builders import MONDAY, day, listing, sale, table, values
 from tests.comparison import assert_same_rows, run_sql
 
@@ -56,15 +56,7 @@ def test_monthly_lift_quartiles_are_near_the_true_ones(spark, messy_dir):
 
 
 def test_small_store_counts_are_exact(spark, messy_dir):
-    exact = f"""
-        SELECT period_label, count(*) AS n_rows, sum(sales_amount) AS total_sales,
-            count(DISTINCT store) AS approx_stores, count(DISTINCT (store, sales_date)) AS approx_store_days,
-            total_sales / approx_stores AS sales_per_store
-        FROM (
-            SELECT *, unnest([strftime(sales_date, '%Y-%m'), strftime(sales_date, '%Y'), 'all']) AS period_label
-            FROM {TRADING}
-        ) GROUP BY period_label"""
-    assert_same_rows(analysis.active_stores_approx(spark, messy_dir), run_sql(exact, messy_dir))
+    assert_same_rows(analysis.active_stores_approx(spark, messy_dir), run_sql(EXACT_ACTIVE_STORES, messy_dir))
 
 
 def test_large_store_counts_are_close_and_ignore_repeats_and_order(spark):
@@ -92,10 +84,15 @@ def test_segments_recover_planted_kinds_of_store(spark):
     assert found == {1: {"a"}, 2: {"b"}, 3: {"d"}}
 
 
+def test_identical_stores_share_a_single_segment(spark):
+    profiles = segmentation.store_profiles(table(spark, [sale(store=n) for n in range(9)]), table(spark, [], "stores"))
+    assert values(segmentation.segment_stores(profiles), "segment_no") == [1] * 9
+
+
 def test_every_trading_store_gets_one_segment_and_its_mean(spark, messy_dir):
-    stores = analysis.store_segmentation(spark, messy_dir).toPandas()
-    trading = run_sql(f"SELECT DISTINCT store FROM {TRADING} ORDER BY store", messy_dir)
-    assert sorted(stores["store"]) == trading["store"].to_pylist()
+    result, profiles = analysis.store_segmentation(spark, messy_dir), run_sql(STORE_PROFILES, messy_dir)
+    assert_same_rows(result.select(profiles.column_names), profiles)
+    stores = result.toPandas()
     segments = stores.groupby("segment_no")["avg_daily_sales"]
     assert list(stores["segment_stores"]) == list(segments.transform("size"))
     assert np.allclose(stores["segment_avg_daily_sales"], segments.transform("mean"))

@@ -1,12 +1,13 @@
 """Tables that take loads end up the same whatever the order, and however often a load is repeated."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from storelens.queries import incremental_sql, kpis_sql
 from storelens.streaming.merges import CurrentForecasts, MonthlyGrowth, StoreDays
-from tests.builders import sale, table, values
+from storelens.streaming.replay import in_loads
+from tests.builders import sale, table, values, write_data_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy_chain import messy_tables
 
@@ -26,6 +27,15 @@ def test_shuffled_and_repeated_loads(spark, tmp_path, messy_dir, table_type, sou
     assert_same_rows(stored.read(), run_sql(statement, messy_dir))
 
 
+@pytest.mark.parametrize(
+    ("arrivals", "sizes"),
+    [([datetime.min, datetime(5000, 1, 1), datetime.max], [1, 1, 1]), ([datetime(2024, 1, 1)] * 2, [0, 0, 2])],
+)
+def test_backfill_loads_hold_every_row_once(spark, tmp_path, arrivals, sizes):
+    folder = write_data_folder(tmp_path, store_sales=[sale(loaded_at=arrival) for arrival in arrivals])
+    assert [load.count() for load in in_loads(spark, folder, "store_sales").values()] == sizes
+
+
 def months(spark, totals):
     return table(spark, [sale(total, date(2024, month, 1)) for month, total in totals.items()])
 
