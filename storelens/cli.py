@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.forecasting.cohorts import Boosting, Split
 from storelens.functions.bands import RED
 from storelens.jobs import demand, exploration, gate, kpis, load, refresh, star_schema
-from storelens.plans.staging import discard_scratch
 from storelens.queries.catalog import all_queries
-from storelens.session import build_session
+from storelens.runtime.session import build_session
+from storelens.runtime.staging import discard_scratch
 from storelens.sources.sinks import write_table
 from storelens.sources.tables import read_table, watch_table
 from storelens.streaming import ingest, live_kpis, merges, monitors
@@ -49,6 +50,8 @@ MERGES = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command, show the start of its result, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("storelens").setLevel(logging.INFO)
     spark = build_session(options.master)
     try:
         result = options.action(spark, options)

@@ -3,6 +3,7 @@
 MLlib grows each tree from histograms summed over all partitions, so no task ever holds a whole cohort.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from storelens.forecasting.features import FULL_HISTORY, feature_names
 from storelens.functions.codes import COHORTS, translate
-from storelens.plans.concurrency import map_concurrently
-from storelens.plans.staging import checkpoint, stage
+from storelens.runtime.concurrency import map_concurrently
+from storelens.runtime.staging import checkpoint, stage
 from storelens.sources.sinks import write_json
 from storelens.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 CohortModels = Mapping[str, PipelineModel]
 
 # Every tree level is one Spark job, so tasks must be neither too small to be worth starting nor too large.
@@ -51,9 +54,11 @@ class Split:
     min_test_rows: int = 100
 
     def is_train(self) -> Column:
+        """Selects the training rows."""
         return F.col("sales_date") < self.cutoff
 
     def is_test(self) -> Column:
+        """Selects the test rows."""
         if self.test_months is None:
             return ~self.is_train()
         return ~self.is_train() & (F.col("sales_date") < F.add_months(F.lit(self.cutoff), self.test_months))
@@ -87,7 +92,11 @@ def in_cohorts(*cohorts: str) -> Column:
 
 def trainable_cohorts(rows: DataFrame, split: Split = Split()) -> list[str]:
     """The names of the cohorts that reach the split's minimum sizes."""
-    return sorted(row.cohort for row in cohort_split(rows, split).where("is_trained").collect())
+    sizes = cohort_split(rows, split).collect()
+    for size in sizes:
+        if not size.is_trained:
+            logger.warning("%s gets no model: %d training and %d test rows.", size.cohort, size.n_train, size.n_test)
+    return sorted(size.cohort for size in sizes if size.is_trained)
 
 
 def fit(training_rows: DataFrame, boosting: Boosting = Boosting()) -> PipelineModel:

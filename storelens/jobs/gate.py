@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, quality
 from storelens.operators.quality import NULL_PCT_COLUMNS, REQUIRED_COLUMNS, Thresholds
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 from storelens.sources.deliveries import LINE_COLUMNS, read_lines
 from storelens.sources.sinks import write_json, write_table
 

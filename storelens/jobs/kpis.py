@@ -11,7 +11,7 @@ from storelens.functions.codes import TIERS
 from storelens.jobs.gate import CLEAN, read_clean_table
 from storelens.operators import kpi, tiers
 from storelens.plans import ranking
-from storelens.plans.concurrency import map_concurrently
+from storelens.runtime.concurrency import map_concurrently
 from storelens.sources.sinks import write_table
 
 KPIS = {

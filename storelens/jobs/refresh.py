@@ -4,6 +4,7 @@ A stage ends by writing a receipt that lists its datasets. A restart skips the s
 datasets are complete, unless the delivered files or the settings have changed since.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
@@ -16,10 +17,13 @@ from storelens.forecasting.features import forecast_features
 from storelens.functions.bands import RED
 from storelens.jobs import demand, exploration, gate, kpis
 from storelens.operators.quality import Thresholds
-from storelens.sources import deliveries, folders
+from storelens.runtime import folders
+from storelens.sources import deliveries
 from storelens.sources.sinks import write_table, write_tables
 from storelens.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 RECEIPTS = "receipts"
 
 # The analyses that the dashboard charts. The exploration job publishes their companions as well.
@@ -53,7 +57,9 @@ def run(
     publish_gate = partial(_publish_gate, spark, input_dir, output_dir, thresholds)
     receipts = _run_stage(spark, output_dir, "gate", publish_gate, built_on=inputs)
     status = spark.read.schema("gate_status string").json(f"{output_dir}/{gate.REPORT}").first().gate_status
-    if status != RED:
+    if status == RED:
+        logger.warning("The gate is red, so the later stages do not run. See %s/%s.", output_dir, gate.REPORT)
+    else:
         for stage, publish in later_stages.items():
             receipts += _run_stage(spark, output_dir, stage, publish, built_on=receipts[-1].attempt)
     listing = [(entry.stage, entry.dataset, entry.n_rows, status) for entry in receipts]
@@ -68,12 +74,15 @@ def _run_stage(spark: SparkSession, folder: str, stage: str, publish: Publisher,
     """
     path = f"{folder}/{RECEIPTS}/{stage}"
     if folders.is_complete(spark, path):
-        receipt = spark.read.parquet(path).collect()
-        if all(
-            entry.built_on == built_on and folders.is_complete(spark, f"{folder}/{entry.dataset}")
-            for entry in receipt
-        ):
+        stored = spark.read.parquet(path)
+        receipt = stored.collect()
+        is_intact = all(folders.is_complete(spark, f"{folder}/{entry.dataset}") for entry in receipt)
+        if receipt and is_intact and receipt[0].built_on == built_on:
+            logger.info("Stage %s is already finished.", stage)
             return receipt
+        # Emptied first, so that it cannot vouch for datasets that this run replaces only in part.
+        write_table(small_table(spark, [], stored.schema.toDDL()), path)
+    logger.info("Running stage %s.", stage)
     sizes = (
         table.agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows")) for name, table in publish().items()
     )

@@ -26,7 +26,7 @@ FACT_LINKS = {
 
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Publish the model, and return each table's size and how many of its rows find no dimension row."""
+    """Publish the star schema, and return each table's size and how many of its rows find no dimension row."""
     sales, stores, forecasts = read_tables(spark, input_dir, "store_sales", "stores", "forecasts")
     model = {
         "fact_sales": clean_rows(sales).select(*star.FACT_COLUMNS),

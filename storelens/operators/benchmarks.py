@@ -14,7 +14,7 @@ from storelens.operators import kpi, tiers
 from storelens.operators.cleaning import trading_rows
 from storelens.operators.star import store_types
 from storelens.plans.ranking import POSITION, with_position
-from storelens.plans.staging import lookup_side, stage
+from storelens.runtime.staging import lookup_side, stage
 from storelens.sources.tables import small_table
 
 # The weekly figures that tiers are compared on, and the names of their means.

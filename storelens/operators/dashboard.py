@@ -13,7 +13,7 @@ from storelens.operators.star import dim_store
 from storelens.operators.tiers import tiers_by
 from storelens.plans.pairing import paired_errors
 from storelens.plans.ranking import POSITION, with_position
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 
 
 def kpi_cards(sales: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from storelens.operators.cleaning import facts, ungated_open_rows, usable_foreca
 from storelens.operators.kpi import DECIMALS
 from storelens.operators.measures import when_open
 from storelens.plans.pairing import STORE_DAY, paired_errors
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 
 
 def paired_wape() -> Column:

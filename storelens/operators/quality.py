@@ -15,7 +15,7 @@ from storelens.functions.bands import AMBER, GREEN, RED
 from storelens.functions.codes import translate
 from storelens.functions.dates import week_start
 from storelens.operators import cleaning, continuity
-from storelens.plans.staging import lookup_side
+from storelens.runtime.staging import lookup_side
 
 # The columns that every sales row should fill.
 REQUIRED_COLUMNS = ("store", "sales_date", "sales_amount", "customers", "is_open", "promo")

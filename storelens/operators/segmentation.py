@@ -9,7 +9,7 @@ from storelens.functions.arithmetic import percent, percent_change
 from storelens.functions.codes import ASSORTMENTS, STORE_TYPES, translate, when_promo
 from storelens.functions.dates import SATURDAY
 from storelens.operators.cleaning import trading_rows
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 
 BEHAVIOUR = ("avg_daily_sales", "sales_per_customer", "promo_lift_pct", "weekend_share_pct", "variation_pct")
 

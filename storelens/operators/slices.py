@@ -16,7 +16,7 @@ from storelens.operators import measures
 from storelens.operators.cleaning import clean_rows
 from storelens.operators.star import dim_store
 from storelens.operators.tiers import tiers_by
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 
 SLICERS = ("year_no", "month_no", "store_type", "tier", "promo")
 STORE_SLICERS = ("store_type", "tier")

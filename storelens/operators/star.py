@@ -10,7 +10,7 @@ from storelens.functions.codes import PROMO_LABELS, translate
 from storelens.functions.dates import calendar_columns
 from storelens.operators.cleaning import clean_rows, with_store_attributes
 from storelens.operators.tiers import store_tiers
-from storelens.plans.staging import stage
+from storelens.runtime.staging import stage
 
 FACT_COLUMNS = ("store", "sales_date", "sales_amount", "customers", "is_open", "promo")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import ColumnOrName, whole_quotient
-from storelens.plans.staging import lookup_side, stage
+from storelens.runtime.staging import lookup_side, stage
 
 POSITION, GROUP_SIZE = "position", "group_size"
 

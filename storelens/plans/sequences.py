@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import whole_quotient
 from storelens.plans.ranking import POSITION, with_position
-from storelens.plans.staging import lookup_side
+from storelens.runtime.staging import lookup_side
 
 MAX_STORE_ROWS = 200_000
 _BLOCKS_PER_LIMIT = 8
@@ -27,8 +27,8 @@ def with_look_back(
 ) -> DataFrame:
     """Add `seq`, which numbers each store's rows from 1 in `order`, and the window `columns`.
 
-    `columns` is given the ordered window and may look up to `reach` rows back. Stores with more
-    than `max_store_rows` rows are split, which changes the plan but never the result.
+    `columns` is given the ordered window. It may read and count up to `reach` earlier rows. Stores with
+    more than `max_store_rows` rows are split, which changes the plan but never the result.
     """
     long_stores = rows.groupBy("store").count().where(F.col("count") > max_store_rows)
     long_stores = lookup_side(long_stores.select("store"), "long-stores")
@@ -55,7 +55,5 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], reach: int, block_rows: in
     numbered = with_position(salted, [*order, "_salt"], by=["store"])
     own_block = whole_quotient(F.col(POSITION) - 1, block_rows)
     last_block_in_reach = whole_quotient(F.col(POSITION) - 1 + reach, block_rows)
-    blocks = F.explode(F.sequence(own_block, last_block_in_reach)).alias("_block")
-    return numbered.select(*rows.columns, POSITION, blocks).withColumn(
-        "_is_borrowed", F.col("_block") != own_block
-    )
+    block = F.explode(F.sequence(own_block, last_block_in_reach)).alias("_block")
+    return numbered.select(*rows.columns, POSITION, block).withColumn("_is_borrowed", F.col("_block") != own_block)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.forecasting import baseline, cohorts, evaluation, features, planning, seasonal
 from storelens.jobs import demand
-from storelens.plans.staging import scratch_path
 from storelens.queries.analysis import mom_volatility
+from storelens.runtime.staging import scratch_path
 from storelens.sources.tables import read_sales, read_table, read_tables
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.plans.staging import scratch_path
+from storelens.runtime.staging import scratch_path
 from storelens.sources.tables import read_sales
 from storelens.streaming.ingest import CsvIngest
 from storelens.streaming.live_kpis import ForecastAccuracy, WeeklyRevenueIndex

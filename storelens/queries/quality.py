@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.jobs import gate
 from storelens.operators import cleaning, continuity, quality
-from storelens.plans.staging import scratch_path
+from storelens.runtime.staging import scratch_path
 from storelens.sources.deliveries import read_lines
 from storelens.sources.tables import read_sales, read_table, read_with_extra_columns
 

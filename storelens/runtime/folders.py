@@ -25,12 +25,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly under `path`."""
-    file_system, pattern = locate(spark, f"{path}/*")
-    return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern) if entry.isDirectory())
-
-
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path` that were written to their end."""
     file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")

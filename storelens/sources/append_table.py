@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from storelens.sources import folders
+from storelens.runtime import folders
 from storelens.sources.sinks import write_table
 from storelens.sources.tables import small_table
 

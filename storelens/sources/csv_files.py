@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.plans.staging import lookup_side, stage
+from storelens.runtime.staging import lookup_side, stage
 
 
 class Field(NamedTuple):

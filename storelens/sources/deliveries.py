@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.sources import csv_files, folders
+from storelens.runtime import folders
+from storelens.sources import csv_files
 from storelens.sources.tables import read_table, table_path
 
 FIELDS = {"sales_files": csv_files.SALES_FIELDS, "store_files": csv_files.STORE_FIELDS}

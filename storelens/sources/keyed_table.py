@@ -6,6 +6,7 @@ rewrite the whole table for each load. A folder counts once Spark has marked its
 which makes a load all-or-nothing and safe to repeat. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.sources import folders
+from storelens.runtime import folders
 from storelens.sources.sinks import write_table
 from storelens.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 DELETED = "is_deleted"
 _VERSION = "version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -79,6 +82,7 @@ class KeyedTable:
         """
         folders.check_load_id(load_id)
         if self.has_load(load_id):
+            logger.info("%s already has load %s.", self.path, load_id)
             return
         loads = self._loads()
         version = loads[-1].version + 1 if loads else 0

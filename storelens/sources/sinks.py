@@ -1,10 +1,13 @@
 """Writers. Each returns the rows as read back, so that later steps describe what was really stored."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from storelens.plans.concurrency import map_concurrently
+from storelens.runtime.concurrency import map_concurrently
+
+logger = logging.getLogger(__name__)
 
 # Whatever the cluster's defaults are: no stale partition survives, and finished output is marked as such.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -16,6 +19,7 @@ def _overwriting(rows: DataFrame) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table."""
+    logger.info("Writing %s.", path)
     _overwriting(rows).parquet(path, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
@@ -28,5 +32,6 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a JSON Lines dataset. Null fields are spelled out, so every record has the same shape."""
+    logger.info("Writing %s.", path)
     _overwriting(rows).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)

@@ -5,8 +5,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.plans.staging import scratch_path
-from storelens.sources import folders
+from storelens.runtime import folders
+from storelens.runtime.staging import scratch_path
 from storelens.sources.sinks import write_tables
 from storelens.sources.tables import ARRIVAL_COLUMNS, read_table, table_path, watch_table
 from storelens.streaming.job import StreamJob

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from storelens.session import build_session
+from storelens.runtime.session import build_session
 from tests.builders import write_data_folder
 from tests.messy_chain import messy_tables
 

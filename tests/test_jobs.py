@@ -27,6 +27,10 @@ def csv_folder(folder, *sales_lines):
     return str(folder)
 
 
+def fail(*_):
+    raise RuntimeError("power cut")
+
+
 def data_files(folder):
     """Spark names its files afresh on every write, so equal names mean an untouched dataset."""
     return sorted(path.name for path in folder.glob("part-*"))
@@ -107,9 +111,6 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_it_must(spark, tmp_path,
         return refresh.run(spark, sample_dir, str(tmp_path), boosting=FEW_TREES)
 
     def run_until_the_analyses_fail():
-        def fail(*_):
-            raise RuntimeError("power cut")
-
         with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
             patch.setattr(exploration, "analyses", fail)
             run()
@@ -141,6 +142,17 @@ def test_a_red_gate_blocks_the_refresh_until_the_files_are_corrected(spark, tmp_
     assert values(refresh.run(spark, source, str(output)), "gate_status") == ["GREEN"] * 14
 
 
+def test_an_old_receipt_does_not_vouch_for_a_half_replaced_stage(spark, tmp_path, monkeypatch):
+    first, other = csv_folder(tmp_path / "a", "broken"), csv_folder(tmp_path / "b", "1,2024-01-01,5,1,1,0,0")
+    output = str(tmp_path / "out")
+    refresh.run(spark, first, output)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(gate, "publish_report", fail)
+        refresh.run(spark, other, output)
+    refresh.run(spark, first, output)
+    assert gate.read_clean_table(spark, output).isEmpty()
+
+
 def test_loaded_files_answer_queries_and_are_never_overwritten(spark, tmp_path):
     source, output = csv_folder(tmp_path / "in", "2,2024-01-01,5,1,1,0,0", "broken"), str(tmp_path / "out")
     assert load.run(spark, source, output).first().n_rows == 1

@@ -8,8 +8,8 @@ from storelens.forecasting.baseline import baseline_forecast
 from storelens.forecasting.features import forecast_features
 from storelens.plans import ranking
 from storelens.plans.pairing import paired_errors
-from storelens.plans.staging import lookup_side
 from storelens.queries import forecasts_sql
+from storelens.runtime.staging import lookup_side
 from storelens.sources.tables import read_sales, read_tables
 from tests.builders import MONDAY, sale, table
 from tests.comparison import assert_same_rows, run_sql

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from storelens.plans import staging
+from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
 from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.sinks import write_table
