@@ -16,18 +16,19 @@ from storelens.runtime.staging import lookup_side, stage
 POSITION, GROUP_SIZE = "position", "group_size"
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), n_slices: int | None = None
+) -> DataFrame:
     """Add each row's `position` in its group, counted from 1, and the `group_size`.
 
     Rows that are equal in `order` share a slice, so end the order with a column that breaks ties.
-    The `by` columns must not be null.
+    The `by` columns must not be null. Without `n_slices`, Spark sizes the slices by their bytes.
     """
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    keys = [*by, *order]
+    ranged = rows.repartitionByRange(n_slices, *keys) if n_slices else rows.repartitionByRange(*keys)
+    place = {"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
     # Range bounds come from a sample. Storing the slices makes both reads below see the same ones.
-    sliced = stage(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}),
-        "ranking",
-    )
+    sliced = stage(ranged.sortWithinPartitions(*keys).withColumns(place), "ranking")
     in_group = Window.partitionBy(*by).orderBy("_slice")
     whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows_before = F.sum("n_rows").over(in_group) - F.col("n_rows")

@@ -6,6 +6,7 @@ sort and cut into blocks. Each block borrows the rows just before it, so its fra
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from storelens.plans.ranking import POSITION, with_position
 from storelens.runtime.staging import lookup_side
 
 MAX_STORE_ROWS = 200_000
-_BLOCKS_PER_LIMIT = 8
+_BLOCKS_PER_LIMIT, _BLOCKS_PER_SLICE = 8, 3
+_MAX_SLICES = 50_000
 
 
 def with_look_back(
@@ -31,14 +33,13 @@ def with_look_back(
     more than `max_store_rows` rows are split, which changes the plan but never the result.
     """
     long_stores = rows.groupBy("store").count().where(F.col("count") > max_store_rows)
-    long_stores = lookup_side(long_stores.select("store"), "long-stores")
+    long_stores = lookup_side(long_stores, "long-stores")
     if long_stores.isEmpty():
         window = Window.partitionBy("store").orderBy(*order)
         return rows.withColumns({"seq": F.row_number().over(window).cast("long"), **columns(window)})
 
     short_rows = rows.join(long_stores, "store", "left_anti").withColumn("_is_borrowed", F.lit(False))
-    long_rows = rows.join(long_stores, "store", "left_semi")
-    blocks = _in_blocks(long_rows, order, reach, block_rows=max(max_store_rows // _BLOCKS_PER_LIMIT, reach))
+    blocks = _in_blocks(rows, long_stores, order, reach, block_rows=max(max_store_rows // _BLOCKS_PER_LIMIT, reach))
     window = Window.partitionBy("store", "_block").orderBy(POSITION, *order)
     return (
         blocks.unionByName(short_rows, allowMissingColumns=True)
@@ -48,11 +49,13 @@ def with_look_back(
     )
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str], reach: int, block_rows: int) -> DataFrame:
-    """Number the rows, and lend the last `reach` rows of every block to the next one."""
+def _in_blocks(rows: DataFrame, stores: DataFrame, order: Sequence[str], reach: int, block_rows: int) -> DataFrame:
+    """Number these stores' rows, and lend the last `reach` rows of every block to the next one."""
     # Salting lets a flood of exact copies span several slices. This salt is the same when a task is rerun.
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    numbered = with_position(salted, [*order, "_salt"], by=["store"])
+    salted = rows.join(stores, "store", "left_semi").withColumn("_salt", F.spark_partition_id())
+    # Copies compress to almost nothing, so slices sized by their bytes would gather them again.
+    n_slices = min(ceil(stores.agg(F.sum("count")).first()[0] / (_BLOCKS_PER_SLICE * block_rows)), _MAX_SLICES)
+    numbered = with_position(salted, [*order, "_salt"], ["store"], n_slices)
     own_block = whole_quotient(F.col(POSITION) - 1, block_rows)
     last_block_in_reach = whole_quotient(F.col(POSITION) - 1 + reach, block_rows)
     block = F.explode(F.sequence(own_block, last_block_in_reach)).alias("_block")

@@ -59,7 +59,7 @@ def read_deliveries(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     Returns `file_id`, `line_no`, the fields, `is_malformed`, and the delivery time as `loaded_at`.
     """
     files = files.select("file_id", "delivered_at", F.split("content", "\r?\n").alias("lines"))
-    chunk_starts = F.sequence(F.lit(1), F.size("lines"), F.lit(_LINES_PER_CHUNK))
+    chunk_starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_CHUNK))
     in_chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))
     chunks = files.withColumn("layout", _layout(F.col("lines")[0], fields)).select(
         "file_id", "delivered_at", "layout", F.posexplode(in_chunks).alias("chunk_no", "lines")

@@ -1,6 +1,7 @@
-"""Short ways to write down test rows."""
+"""Short ways to write down test rows and settings, and to read results."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -74,3 +75,16 @@ def values(rows: DataFrame, *columns: str) -> list:
     """Some columns' values in sorted order, nulls first: tuples for several columns, bare values for one."""
     ordered = rows.select(*columns).orderBy(*columns).collect()
     return [tuple(row) if len(columns) > 1 else row[0] for row in ordered]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from storelens.runtime.session import build_session
-from tests.builders import write_data_folder
+from tests.builders import session_settings, write_data_folder
 from tests.messy_chain import messy_tables
 
 
@@ -38,8 +38,5 @@ def messy_dir(tmp_path_factory):
 def many_partitions(spark):
     """Plans as on a cluster: shuffles keep all their partitions, and nothing is broadcast unasked."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storelens.sources.csv_files import MISSING_VALUES, SALES_FIELDS, STORE_FIELDS, read_deliveries, read_folder
-from tests.builders import SALES_HEADER, deliveries, table, values
+from tests.builders import SALES_HEADER, deliveries, session_settings, table, values
 from tests.comparison import assert_same_rows
 from tests.messy_chain import messy_tables
 
@@ -49,6 +49,11 @@ def test_values_that_do_not_fit_their_type_are_null(spark, header, column, accep
     assert [value for _, value in values(rows, "line_no", column)] == [*accepted.values(), *[None] * len(refused)]
 
 
+def test_a_file_without_content_is_harmless_outside_ansi_mode_too(spark):
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert values(read(spark, None, "Store\n1"), "store") == [1]
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(spark):
     rows = read(spark, 'Store,Sales\n"1,5,6\n2,7')
     assert values(rows, "line_no", "is_malformed", "store") == [(2, True, None), (3, False, 2)]
@@ -73,9 +78,6 @@ def test_files_read_in_splits_give_the_same_rows_as_delivered_texts(spark, tmp_p
     for number, content in enumerate(contents):
         (tmp_path / f"district {number}").mkdir()
         (tmp_path / f"district {number}" / "trade.csv").write_bytes(content.encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
         from_files = read_folder(spark, str(tmp_path), SALES_FIELDS).drop("file_id", "loaded_at").toArrow()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert_same_rows(from_files, read(spark, *contents).drop("file_id", "loaded_at"))

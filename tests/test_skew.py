@@ -9,9 +9,9 @@ from storelens.forecasting.features import forecast_features
 from storelens.plans import ranking
 from storelens.plans.pairing import paired_errors
 from storelens.queries import forecasts_sql
-from storelens.runtime.staging import lookup_side
+from storelens.runtime.staging import lookup_side, stage
 from storelens.sources.tables import read_sales, read_tables
-from tests.builders import MONDAY, sale, table
+from tests.builders import MONDAY, sale, session_settings, table, values
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -61,8 +61,17 @@ def test_the_baseline_of_split_stores_is_unchanged(spark, sample_dir):
     assert_same_rows(baseline, run_sql(forecasts_sql.BASELINE_FORECAST, sample_dir))
 
 
-def test_a_flood_of_copies_of_one_row_is_spread_over_tasks(spark):
-    baseline = baseline_forecast(table(spark, [sale()] * 20_000), max_store_rows=1600)
+def test_a_flood_of_copies_of_one_row_is_spread_over_tasks(spark, monkeypatch):
+    slices = []
+
+    def stage_and_keep(rows, label):
+        slices.append(stage(rows, label))
+        return slices[-1]
+
+    monkeypatch.setattr(ranking, "stage", stage_and_keep)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        baseline = baseline_forecast(table(spark, [sale()] * 20_000).repartition(8), max_store_rows=1600)
+    assert max(values(slices[0].groupBy("_slice").count(), "count")) < 0.25 * 20_000
     assert largest_task_share(baseline) < 0.25
     assert baseline.agg(F.count("*"), F.count_distinct("seq"), F.max("seq")).first() == (20_000,) * 3
 
