@@ -53,8 +53,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """Narrow rows marked for broadcast, or None if there are too many. The check stops reading once it knows."""
+    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else None
+
+
 def lookup_side(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow table that is usually tiny, made ready to join: broadcast if it proves to be, else staged."""
+    """A narrow aggregate that is usually tiny, computed ahead of a join: broadcast if it is, else staged."""
     fetched = rows.limit(max_rows + 1).toArrow()
     if fetched.num_rows > max_rows:
         return stage(rows, label)

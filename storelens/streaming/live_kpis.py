@@ -9,6 +9,7 @@ from storelens.operators import kpi
 from storelens.operators.cleaning import trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_bias, paired_wape
 from storelens.plans.pairing import STORE_DAY, paired_errors, within_dates_of
+from storelens.runtime.staging import broadcast_if_small
 from storelens.sources.append_table import AppendTable
 from storelens.sources.keyed_table import DELETED, KeyedTable
 from storelens.streaming.job import StreamJob, store_updates
@@ -78,6 +79,9 @@ class ForecastAccuracy(StreamJob):
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         new, old = self.ledger.append(batch, load_id), self.ledger.read(without=load_id)
+        touched_days = broadcast_if_small(new.select(*STORE_DAY))
+        if touched_days is not None:
+            old = old.join(touched_days, list(STORE_DAY), "left_semi")
         completed = _errors(new, old.unionByName(new)).unionByName(_errors(old, new))
         totals = (
             completed.unionByName(self.accuracy.read(), allowMissingColumns=True)

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import add_present, nan_to_null
 from storelens.operators import kpi
 from storelens.operators.cleaning import facts, trading_rows, usable_forecasts
 from storelens.plans.pairing import STORE_DAY
+from storelens.runtime.staging import broadcast_if_small
 from storelens.sources.keyed_table import DELETED, KeyedTable
 from storelens.sources.tables import SCHEMAS
 
@@ -27,8 +28,8 @@ class StoreDays(KeyedTable):
 
     def merge(self, sales: DataFrame, load_id: str) -> None:
         """Take in a load of sales rows. Loads may come in any order."""
-        reports = facts(sales).withColumn("n_reports", F.lit(1))
-        self.upsert(_winners(self, reports, self._PRECEDENCE, F.sum("n_reports").alias("n_reports")), load_id)
+        n_reports = add_present(F.col("stored.n_reports"), F.col("n_rows"))
+        self.upsert(_winners(self, facts(sales), self._PRECEDENCE).withColumn("n_reports", n_reports), load_id)
 
 
 class CurrentForecasts(KeyedTable):
@@ -60,7 +61,7 @@ class MonthlyGrowth(KeyedTable):
         A late row restates its own month and the next. If it opens a month that sold nothing, the next
         month loses its base, and its row is deleted.
         """
-        known = self.totals.read().withColumnRenamed("monthly_sales", "known_sales")
+        known = _rivals(self.totals, sales, ["store"]).withColumnRenamed("monthly_sales", "known_sales")
         added = kpi.monthly_sales(trading_rows(sales)).join(known, self.keys, "left")
         total = add_present(F.col("known_sales"), F.col("monthly_sales"))
         self.totals.upsert(added.withColumn("monthly_sales", total), load_id)
@@ -90,13 +91,20 @@ class MonthlyGrowth(KeyedTable):
         )
 
 
-def _winners(table: KeyedTable, load: DataFrame, precedence: Sequence[str], *aggregates: Column) -> DataFrame:
-    """For each key in a load, the row that ranks highest among the load's rows and the stored one."""
-    stored = table.read(matching=load.select(table.keys))
+def _rivals(table: KeyedTable, load: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that a load may collide with. A small load's keys spare the rest of the table a shuffle."""
+    return table.read(matching=broadcast_if_small(load.select(*keys)))
+
+
+def _winners(table: KeyedTable, load: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """For each key in a load: the values that rank highest, the load's `n_rows`, and the `stored` row."""
+    values = [name for name in table.columns if name not in table.keys]
+    rank = F.struct(*precedence)
+    stored = _rivals(table, load, table.keys).select(*table.keys, rank.alias("old"), F.struct(*values).alias("stored"))
     return (
-        load.select(table.columns)
-        .unionByName(stored)
-        .groupBy(table.keys)
-        .agg(F.max(F.struct(*precedence)).alias("winner"), *aggregates)
-        .select("*", "winner.*")
+        load.groupBy(table.keys)
+        .agg(F.max(rank).alias("new"), F.count("*").alias("n_rows"))
+        .join(stored, table.keys, "left")
+        .withColumn("winner", F.greatest("old", "new"))
+        .select(*table.keys, "winner.*", "n_rows", "stored")
     )

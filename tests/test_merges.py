@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from storelens.queries import incremental_sql, kpis_sql
+from storelens.runtime import staging
 from storelens.streaming.merges import CurrentForecasts, MonthlyGrowth, StoreDays
 from storelens.streaming.replay import in_loads
 from tests.builders import sale, table, values, write_data_folder
@@ -20,7 +21,9 @@ from tests.messy_chain import messy_tables
         pytest.param(MonthlyGrowth, "store_sales", kpis_sql.MOM_GROWTH, id="growth"),
     ],
 )
-def test_shuffled_and_repeated_loads(spark, tmp_path, messy_dir, table_type, source, statement):
+@pytest.mark.parametrize("max_rows", [0, 100_000], ids=["large loads", "small loads"])
+def test_shuffled_and_repeated_loads(spark, tmp_path, messy_dir, monkeypatch, max_rows, table_type, source, statement):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", max_rows)
     rows, stored = messy_tables()[source], table_type(spark, str(tmp_path))
     for part in (2, 0, 2, 1, 0):
         stored.merge(table(spark, rows[part::3], source), f"part-{part}")
