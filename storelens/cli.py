@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,16 +81,23 @@ def _parser() -> argparse.ArgumentParser:
         training = add(name, _run_training, job)
         training.add_argument("--cutoff", type=date.fromisoformat, default=Split.cutoff, help="the first test day")
         training.add_argument("--trees", type=int, default=Boosting.trees, help="the size of each cohort model")
-    add("query", _run_query).add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    _add_name(add("query", _run_query), all_queries())
     stream = add("stream", _run_stream)
-    stream.add_argument("name", choices=STREAM_JOBS)
+    _add_name(stream, STREAM_JOBS)
     stream.add_argument("--follow", action="store_true", help="keep running, instead of stopping once caught up")
     merge = add("merge", _run_merge)
-    merge.add_argument("name", choices=MERGES)
+    _add_name(merge, {name: table_type for name, (table_type, _) in MERGES.items()})
     merge.add_argument("--load-id", required=True, help="names the load, so that repeating it changes nothing")
     return parser
 
 
+def _add_name(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Let a command take one of several names, and have its help say what each is for."""
+    command.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name}: {inspect.getdoc(choice).splitlines()[0]}" for name, choice in choices.items())
+
+
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return BATCH_JOBS[options.command](spark, options.input, options.output)
 
