@@ -80,8 +80,16 @@ def test_scratch_lies_in_the_configured_folder_and_only_it_is_discarded(spark):
     assert [path.name for path in shared.glob("storelens-*")] == ["storelens-of-another-run"]
 
 
+def session_without_shared_folder(master):
+    return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+
+def test_a_single_machine_falls_back_on_one_temporary_folder():
+    [folder] = {staging.shared_folder(session_without_shared_folder(master)) for master in ("local", "local[8]")}
+    assert Path(folder).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        staging.shared_folder(session)
+        staging.shared_folder(session_without_shared_folder(master))
