@@ -2,16 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.runtime import folders
+from storelens.runtime.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 200_000
 
+Stager = Callable[[DataFrame, str], DataFrame]
+
+_WORKSPACE_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 _own_paths: list[str] = []
 
 
@@ -35,9 +44,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Results that were not yet read go with them."""
-    while _own_paths:
-        file_system, location = folders.locate(spark, _own_paths.pop())
-        file_system.delete(location, True)
+    for path in list(_own_paths):
+        _discard(spark, path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -47,10 +55,22 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     only if it is small, and is otherwise a plain shuffle join, which Spark can split on a hot key.
     A join straight onto an aggregate cannot be split.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
+    """A `stage` function for the inner steps of a job, whose tables are removed when the block ends.
+
+    Within the block, Spark splits every skewed join and frees each shuffle as soon as its result is
+    stored. The job's own result must be stored with `stage` before the block ends.
+    """
+    root = scratch_path(spark, label)
+    try:
+        with session_settings(spark, _WORKSPACE_SETTINGS):
+            yield lambda rows, name: _store(rows, f"{root}/{name}-{uuid.uuid4().hex}")
+    finally:
+        _discard(spark, root)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -74,6 +94,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _discard(spark: SparkSession, own_path: str) -> None:
+    _own_paths.remove(own_path)
+    file_system, location = folders.locate(spark, own_path)
+    file_system.delete(location, True)
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="storelens-", ignore_cleanup_errors=True)

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from storelens.runtime.session import build_session
-from tests.builders import session_settings, write_data_folder
+from storelens.runtime.session import build_session, session_settings
+from tests.builders import write_data_folder
 from tests.messy_chain import messy_tables
 
 

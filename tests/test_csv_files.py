@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from storelens.runtime.session import session_settings
 from storelens.sources.csv_files import MISSING_VALUES, SALES_FIELDS, STORE_FIELDS, read_deliveries, read_folder
-from tests.builders import SALES_HEADER, deliveries, session_settings, table, values
+from tests.builders import SALES_HEADER, deliveries, table, values
 from tests.comparison import assert_same_rows
 from tests.messy_chain import messy_tables
 

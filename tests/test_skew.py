@@ -9,9 +9,10 @@ from storelens.forecasting.features import forecast_features
 from storelens.plans import ranking
 from storelens.plans.pairing import paired_errors
 from storelens.queries import forecasts_sql
+from storelens.runtime.session import session_settings
 from storelens.runtime.staging import lookup_side, stage
 from storelens.sources.tables import read_sales, read_tables
-from tests.builders import MONDAY, sale, session_settings, table, values
+from tests.builders import MONDAY, sale, table, values
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
