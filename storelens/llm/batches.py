@@ -1,15 +1,22 @@
 """Moving texts, arrays and models between Spark and the NumPy code inside its tasks."""
 
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+Item = TypeVar("Item")
 
 CHUNK_BYTES = 1 << 19
+KEY_COUNTS = "key long, n long"
+
+_KEYS_COUNTED_AT_ONCE = 1 << 22
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -31,6 +38,15 @@ def text_chunks(
             yield batch[part].drop_columns(["text"]), batch["text"][part].to_pylist()
 
 
+def text_udf(compute: Callable[[list[bytes]], pa.Array], schema: str) -> Callable[[Column], Column]:
+    """A column function over binary texts, from a function that takes them a bounded chunk at a time."""
+
+    def apply(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts) for _, texts in text_chunks([pa.record_batch({"text": column})])])
+
+    return F.arrow_udf(apply, schema)
+
+
 def with_columns(rows: pa.RecordBatch, **columns) -> pa.RecordBatch:
     """A batch with further columns after its own."""
     return pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | columns)
@@ -54,6 +70,37 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The raw bytes of `values[bounds[i] : bounds[i + 1]]` as row `i`, without a copy."""
+    byte_bounds = (np.asarray(bounds) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(byte_bounds), pa.py_buffer(values)])
+
+
+def binary_values(column: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
+    """The values of all rows of a `binary_column`, end to end."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def count_keys(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of 64-bit keys, as `KEY_COUNTS`, so that a frequent key is shuffled only a few times."""
+    for group in gather(arrays, len, _KEYS_COUNTED_AT_ONCE):
+        keys, counts = np.unique(np.concatenate(group), return_counts=True)
+        yield pa.record_batch({"key": keys.view(np.int64), "n": counts})
+
+
+def gather(items: Iterable[Item], size: Callable[[Item], int], enough: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists, each closed as soon as its sizes add up to `enough`."""
+    group, total = [], 0
+    for item in items:
+        group.append(item)
+        total += size(item)
+        if total >= enough:
+            yield group
+            group, total = [], 0
+    if group:
+        yield group
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast an object of bounded size along with its class. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_PickledWithClass(model))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import text_chunks
+from storelens.llm.batches import text_udf
 from storelens.llm.rows import carry, release, text_bytes
 from storelens.llm.words import WHITESPACE, Words
 from storelens.plans.lookups import look_up
@@ -113,22 +113,18 @@ def beta_prior(tallies: DataFrame) -> tuple[float, float]:
 
 
 def _measured(docs: DataFrame, host: str) -> DataFrame:
-    measure = F.arrow_udf(_measure_column, ", ".join(f"{name} long" for name in MEASURES))
+    measure = text_udf(_measure, ", ".join(f"{name} long" for name in MEASURES))
     rows = carry(docs, F.col("doc_id"), F.col(host).alias("host"), measure(text_bytes()).alias("measures"))
     return rows.select("*", "measures.*").drop("measures")
 
 
-def _measure_column(column: pa.Array) -> pa.Array:
-    chunks = [_measure(texts) for _, texts in text_chunks([pa.record_batch({"text": column})])]
-    return pa.StructArray.from_arrays(list(np.concatenate(chunks, axis=1)), MEASURES)
-
-
-def _measure(texts: list[bytes]) -> np.ndarray:
+def _measure(texts: list[bytes]) -> pa.Array:
     words = Words(texts)
     word_chars = [len(text.translate(None, WHITESPACE + _UTF8_CONTINUATIONS)) for text in texts]
     n_symbols = [len(text) - len(text.translate(None, _SYMBOLS)) for text in texts]
     n_dup_lines = [_count_dup_lines(text) for text in texts]
-    return np.array([words.counts, word_chars, n_symbols, n_dup_lines, _count_repeat_words(words)], np.int64)
+    columns = [words.counts, word_chars, n_symbols, n_dup_lines, _count_repeat_words(words)]
+    return pa.StructArray.from_arrays(columns, MEASURES)
 
 
 def _count_dup_lines(text: bytes) -> int:

@@ -1,12 +1,66 @@
 """Each corpus operator applied to a whole data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.decontamination import flag_contamination
 from storelens.llm.host_quality import judge_documents
 from storelens.llm.jaccard_join import jaccard_join
+from storelens.llm.language_id import fit_language_model, identify_languages
+from storelens.llm.lm_scoring import cross_entropy_difference
+from storelens.llm.packing import pack_documents
 from storelens.llm.repeats import remove_repeats
 from storelens.llm.tables import read_corpus_table
+from storelens.llm.toxicity import fit_toxicity_model, score_toxicity
+from storelens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, url_path
+from storelens.plans.lookups import look_up
+from storelens.runtime.staging import stage
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by its path template.
+
+    A page whose last path segment is the number of a reviewed document takes that document's label.
+    """
+    number = F.regexp_extract(url_path(F.col("url")), r"/([0-9]+)(\.\w+|/)?$", 1).try_cast("long")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", number.alias("doc_id"))
+    labelled = look_up(pages, _reviews(spark, data_dir), ["doc_id"], F.col("page_id"))
+    return filter_urls(labelled, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents are held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes a benchmark item, and which one most closely."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth of the documents are held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _in_fold(0, of=5)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +68,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_documents(docs, capacity=2048, end_id=0, keep_of_ids=F.crc32).withColumnRenamed("ids", "ids_crc32")
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's cross-entropy under the documents reviewed as good, minus that under the whole corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    reviewed = look_up(docs, _reviews(spark, data_dir), ["doc_id"], F.col("text"))
+    return cross_entropy_difference(reviewed.withColumn("in_target", ~F.col("is_bad")))
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, with a digest of what remains."""
     return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
@@ -29,3 +96,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it passes the base rules and the verdict on its source."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return judge_documents(docs, host="source").drop("text", "source")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewed `doc_id`, whether it `is_bad`: of low quality, or toxic."""
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
+    return stage(read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad), "reviews")
