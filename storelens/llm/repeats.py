@@ -84,7 +84,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, index_bytes: int) -> DataFr
             excerpts = store(_excerpts(texts, min_bytes, anchor_bytes), "excerpts")
             copied, contested = _sort_out(excerpts, texts, store)
             crowded = (F.col("anchor_load") > index_bytes) & F.lit(anchor_bytes < min_bytes)
-            found.append(store(copied.union(_long_matches(contested.where(~crowded), min_bytes, index_bytes)), "spans"))
+            found += [copied, store(_long_matches(contested.where(~crowded), min_bytes, index_bytes), "matched")]
             texts = contested.where(crowded).select(*_PLACE, "text")
             if texts.isEmpty():
                 break
@@ -153,7 +153,7 @@ def _sort_out(excerpts: DataFrame, texts: DataFrame, store: Stager) -> tuple[Dat
     contested = distinct.join(store(anchors, "anchors"), "anchor").join(texts, _PLACE)
     text = F.substring("text", F.col("skip") + 1, F.col("length"))
     contested = contested.select("anchor", "anchor_load", *ROW_KEY, start.alias("origin"), text.alias("text"))
-    return copied, store(contested.distinct(), "contested")
+    return store(copied, "copied"), store(contested.distinct(), "contested")
 
 
 def _long_matches(excerpts: DataFrame, min_bytes: int, index_bytes: int) -> DataFrame:
