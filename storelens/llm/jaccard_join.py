@@ -10,20 +10,17 @@ filters the group pairs, expands them to members, verifies those, and returns on
 Counting every link of a family takes time in the square of its size, spread evenly over its tiles.
 """
 
-from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import offsets, share, text_chunks, with_columns
 from storelens.llm.components import connected_components
+from storelens.llm.prefixes import set_profiles
 from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carry, doc_id_of, release, row_key, text_bytes
-from storelens.llm.shingle_sets import SKETCH_BITS, ShingleSets, frequency_levels, overlaps
+from storelens.llm.shingle_sets import ShingleSets, overlaps
 from storelens.runtime.staging import Stager, stage, workspace
 
 BLOCK_MEMBERS = 512
@@ -33,11 +30,7 @@ _SHINGLES_PER_PLACE = 512
 
 
 def jaccard_join(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    block_members: int = BLOCK_MEMBERS,
-    sketch_bits: int = SKETCH_BITS,
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
@@ -48,16 +41,16 @@ def jaccard_join(
     A text with fewer words than a shingle is one shingle, and long texts count whole. A null or blank
     text has no shingles and no links. Repeated rows each come back and link to each other. Rows that
     share only an id are separate documents. A null id is the component's id only if it has no other.
-    Other columns are ignored, and no rows give no rows. The last two arguments affect speed only.
+    Other columns are ignored, and no rows give no rows. `block_members` does not affect the result.
     """
-    classes = _classes(docs, shingle_words, threshold, block_members, sketch_bits)
+    classes = _classes(docs, shingle_words, threshold, block_members)
     component_id = doc_id_of(F.col("root.row_id")).alias("component_id")
     return classes.select(doc_id_of(F.col("row_id")).alias("doc_id"), "n_shingles", component_id, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of `jaccard_join`, the one with the least id, with all its columns."""
-    classes = _classes(docs, shingle_words, threshold, BLOCK_MEMBERS, SKETCH_BITS)
+    classes = _classes(docs, shingle_words, threshold, BLOCK_MEMBERS)
     roots = classes.where(F.col("root") == F.struct(*ROW_KEY)).groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"))
     roots = stage(roots, "representatives")
     kept = carry(docs, *row_key()).join(roots, ROW_KEY, "left_semi")
@@ -65,23 +58,21 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return release(kept.dropDuplicates(ROW_KEY) if has_repeated_rows else kept)
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, block_members: int, sketch_bits: int) -> DataFrame:
+def _classes(docs: DataFrame, width: int, threshold: float, block_members: int) -> DataFrame:
     """Per row: its key, `n_shingles`, `n_links`, and the key of its component's `root`."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
-    spark = docs.sparkSession
+    scheme = ShingleSets(width, Fraction(threshold).limit_denominator(10**6))
     texts = docs.select(*row_key(), text_bytes())
-    with workspace(spark, "jaccard-join") as store:
-        exact_threshold = Fraction(threshold).limit_denominator(10**6)
-        scheme = share(spark, ShingleSets(width, exact_threshold, frequency_levels(texts, width, sketch_bits)))
-        profiles = store(_profiles(texts, scheme), "profiles")
-        filled = profiles.where(F.col("n_shingles") > 0)
+    with workspace(docs.sparkSession, "jaccard-join") as store:
+        profiles = set_profiles(texts, scheme, store)
+        filled = profiles.where(F.col("n_shingles") > 0).withColumn("group", F.xxhash64("n_shingles", "prefix"))
         # Rows with equal sets are one member, named after the least of them.
-        members = filled.groupBy("set_key", "group", "n_shingles").agg(
+        members = filled.groupBy("set_key", "group", "n_shingles", "prefix").agg(
             F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("node")
         )
         members = store(members, "members")
-        visits = _visits(filled.select("group", "n_shingles", "prefix").distinct(), scheme.value, store)
+        visits = _visits(members, scheme, store)
         links = store(_verify(_tiles(members, visits, block_members, store), texts, scheme), "links")
 
         roots = connected_components(links, store)
@@ -100,28 +91,14 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_members: int,
         return stage(classes, "jaccard-classes")
 
 
-def _profiles(texts: DataFrame, scheme: Broadcast) -> DataFrame:
-    def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, chunk in text_chunks(batches):
-            sets = scheme.value.of(chunk)
-            prefixes = [scheme.value.prefix(shingles).view(np.int64) for shingles in sets]
-            yield with_columns(
-                keys,
-                n_shingles=[len(shingles) for shingles in sets],
-                set_key=[xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                prefix=pa.ListArray.from_arrays(offsets(list(map(len, prefixes))), np.concatenate(prefixes)),
-            )
-
-    profiles = texts.mapInArrow(profile, f"{ROW_KEY_SCHEMA}, n_shingles long, set_key binary, prefix array<long>")
-    return profiles.withColumn("group", F.xxhash64("n_shingles", "prefix"))
-
-
-def _visits(groups: DataFrame, scheme: ShingleSets, store: Stager) -> DataFrame:
+def _visits(members: DataFrame, scheme: ShingleSets, store: Stager) -> DataFrame:
     """Each `group` that shares a prefix shingle, its `home`, and every home `visited` for partners, its own too."""
-    postings = groups.select("group", "n_shingles", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("n_groups")).where(F.col("n_groups") > 1)
+    groups = members.where(F.size("prefix") > 0).groupBy("group", "n_shingles", "prefix").count()
+    postings = groups.select("group", "n_shingles", "count", F.explode("prefix").alias("shingle"))
+    # Members are counted, not groups, because the members of one group must be compared too.
+    shared = postings.groupBy("shingle").agg(F.sum("count").alias("n_members")).where(F.col("n_members") > 1)
     postings = store(postings.join(store(shared, "shared-shingles"), "shingle"), "postings")
-    most_shared = F.max(F.struct("n_groups", "shingle"))["shingle"]
+    most_shared = F.max(F.struct("n_members", "shingle"))["shingle"]
     homes = store(postings.groupBy("group").agg(most_shared.alias("home")), "homes")
 
     # A home is at least as widely shared as any shingle that leads to it, so a hot shingle leads to few.
@@ -148,6 +125,7 @@ def _tiles(members: DataFrame, visits: DataFrame, block_members: int, store: Sta
     return paired.select(
         "node.*",
         "copies",
+        "prefix",
         F.least(own, other).alias("low"),
         F.greatest(own, other).alias("high"),
         (own <= other).alias("in_low"),
@@ -155,11 +133,11 @@ def _tiles(members: DataFrame, visits: DataFrame, block_members: int, store: Sta
     )
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, scheme: Broadcast) -> DataFrame:
+def _verify(tiles: DataFrame, texts: DataFrame, scheme: ShingleSets) -> DataFrame:
     """Per tile and linked member: its `node`, its `n_links` there, and the least `other` node that they lead to."""
     schema = f"{ROW_KEY_SCHEMA}, other_id long, other_hash long, n_links long"
-    filled = tiles.join(texts.dropDuplicates(ROW_KEY), ROW_KEY)
-    links = filled.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, scheme.value), schema)
+    filled = tiles.join(texts, ROW_KEY).distinct()
+    links = filled.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, scheme), schema)
     other = F.struct(F.col("other_id").alias("row_id"), F.col("other_hash").alias("text_hash"))
     return links.select(F.struct(*ROW_KEY).alias("node"), other.alias("other"), "n_links")
 
@@ -170,7 +148,8 @@ def _link_tile(tile: pa.Table, scheme: ShingleSets) -> pa.Table:
     sets = scheme.of(tile["text"].to_pylist())
     sizes = np.array([len(shingles) for shingles in sets])
 
-    linked = _candidates(sets, sizes, scheme) & (np.outer(in_low, in_high) | np.outer(in_high, in_low))
+    prefixes = list(tile["prefix"].to_numpy())
+    linked = _candidates(prefixes, sizes, scheme) & (np.outer(in_low, in_high) | np.outer(in_high, in_low))
     involved = np.flatnonzero(linked.any(axis=1))
     if len(involved):
         shared = overlaps([sets[member] for member in involved])
@@ -183,13 +162,13 @@ def _link_tile(tile: pa.Table, scheme: ShingleSets) -> pa.Table:
     return pa.table(columns, names=[*ROW_KEY, "other_id", "other_hash", "n_links"])
 
 
-def _candidates(sets: list[np.ndarray], sizes: np.ndarray, scheme: ShingleSets) -> np.ndarray:
+def _candidates(prefixes: list[np.ndarray], sizes: np.ndarray, scheme: ShingleSets) -> np.ndarray:
     """Which members to verify: the pairs of groups that pass the prefix and size filters, expanded."""
     leaders: dict[tuple[int, bytes], int] = {}
-    led_by = [leaders.setdefault((len(own), scheme.prefix(own).tobytes()), at) for at, own in enumerate(sets)]
+    led_by = [leaders.setdefault((sizes[at], prefix.tobytes()), at) for at, prefix in enumerate(prefixes)]
     firsts, groups = np.unique(led_by, return_inverse=True)
     large_enough = scheme.reaches_threshold(sizes[firsts, None], sizes[firsts])
-    passing = large_enough & large_enough.T & (overlaps([scheme.prefix(sets[first]) for first in firsts]) > 0)
+    passing = large_enough & large_enough.T & (overlaps([prefixes[first] for first in firsts]) > 0)
     candidates = passing[np.ix_(groups, groups)]
     np.fill_diagonal(candidates, False)
     return candidates

@@ -1,76 +1,46 @@
-"""Texts as sets of word shingles in one corpus-wide order, rare shingles first."""
+"""Texts as sets of word shingles, and how much such sets overlap."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from storelens.llm.batches import run_bounds, text_chunks
+from storelens.llm.batches import run_bounds
 from storelens.llm.words import Words, window_hashes
 
-SKETCH_BITS = 20
-
-_SKETCH_SLICES = 1024
-_LEVEL_BITS = 4
 _DENSE_CELLS = 1 << 21
 
 
 @dataclass(frozen=True)
 class ShingleSets:
-    """How texts become ordered sets, and when two such sets are similar."""
+    """How texts become sets, and when two such sets are similar."""
 
     width: int
     threshold: Fraction
-    levels: np.ndarray
 
     def of(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """Each text's distinct shingles, sorted. The top bits of a shingle's hash hold its frequency level."""
-        sets = []
-        for hashes in _shingle_hashes(texts, self.width):
-            levels = self.levels[_cells(hashes, len(self.levels))].astype(np.uint64)
-            sets.append(_distinct(levels << np.uint64(64 - _LEVEL_BITS) | hashes >> np.uint64(_LEVEL_BITS)))
+        """The hashes of each text's distinct shingles, sorted."""
+        words = Words([text.lower() for text in texts])
+        windows, sets = window_hashes(words.hashes, self.width), []
+        for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
+            if count >= self.width:
+                hashes = np.sort(windows[first : first + count - self.width + 1])
+                sets.append(hashes[run_bounds(hashes)[:-1]])
+            else:
+                sets.append(window_hashes(words.hashes[first : first + count], max(count, 1)))
         return sets
 
-    def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        """The first shingles of a set. Two similar sets share at least one of them."""
-        least_overlap = -(-len(shingles) * self.threshold.numerator // self.threshold.denominator)
-        return shingles[: len(shingles) - least_overlap + 1]
+    def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
+        """How many first shingles, in any order common to all sets, hold one of every similar set's own."""
+        least_overlaps = -(-sizes * self.threshold.numerator // self.threshold.denominator)
+        return np.minimum(sizes - least_overlaps + 1, sizes)
 
     def reaches_threshold(self, part, whole):
         """Whether part / whole is the threshold or more, in whole numbers. Takes arrays or columns."""
         return part * self.threshold.denominator >= whole * self.threshold.numerator
 
 
-def frequency_levels(texts: DataFrame, width: int, sketch_bits: int = SKETCH_BITS) -> np.ndarray:
-    """Count the shingles of all texts in a hashed sketch, and grade its cells from 0 (rare) upwards.
-
-    Any order of the shingles gives the same links. This one keeps boilerplate out of the prefixes, and
-    needs one byte per cell however large the corpus is.
-    """
-    n_cells = max(1 << sketch_bits, _SKETCH_SLICES)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sketch = np.zeros(n_cells, np.float32)
-        for _, chunk in text_chunks(batches):
-            hashes = np.concatenate([_distinct(hashes) for hashes in _shingle_hashes(chunk, width)])
-            np.add.at(sketch, _cells(hashes, n_cells), np.float32(1))
-        yield _as_slices(sketch)
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _as_slices(_sum_slices(batches, n_cells))
-
-    schema = "slice long, counts binary"
-    slices = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)
-    sketch = _sum_slices(slices.toArrow().to_batches(), n_cells)
-    typical = np.median(sketch)
-    noise = 4 * max(np.quantile(sketch, 0.84) - typical, 1)
-    levels = np.log2(1 + np.maximum(sketch - typical, 0) / noise)
-    return np.minimum(levels, (1 << _LEVEL_BITS) - 1).astype(np.uint8)
-
-
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     """How many values every two of a few sets share, by products of incidence matrices of bounded size."""
     sizes = [len(values) for values in sets]
@@ -89,36 +59,3 @@ def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
         shared += (incidence @ incidence.T).astype(np.int64)
     np.fill_diagonal(shared, sizes)
     return shared
-
-
-def _shingle_hashes(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
-    words = Words([text.lower() for text in texts])
-    windows = window_hashes(words.hashes, width)
-    for first, count in zip(words.bounds.tolist(), words.counts.tolist()):
-        if count >= width:
-            yield windows[first : first + count - width + 1]
-        else:
-            yield window_hashes(words.hashes[first : first + count], max(count, 1))
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_bounds(values)[:-1]]
-
-
-def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
-    return hashes.view(np.int64) & (n_cells - 1)
-
-
-def _as_slices(sketch: np.ndarray) -> pa.RecordBatch:
-    slices = sketch.reshape(_SKETCH_SLICES, -1)
-    used = np.flatnonzero(slices.any(axis=1))
-    return pa.record_batch({"slice": used, "counts": pa.array([slices[at].tobytes() for at in used], pa.binary())})
-
-
-def _sum_slices(batches: Iterable[pa.RecordBatch], n_cells: int) -> np.ndarray:
-    slices = np.zeros((_SKETCH_SLICES, n_cells // _SKETCH_SLICES), np.float32)
-    for batch in batches:
-        for at, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-            slices[at] += np.frombuffer(counts.as_buffer(), np.float32)
-    return slices.ravel()

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from storelens.llm import prefixes
 from storelens.llm.components import connected_components
 from storelens.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from storelens.runtime.staging import stage
@@ -44,14 +45,15 @@ def test_odd_rows_match_brute_force(spark):
     assert unordered(result) == unordered(brute_force(rows, 4, 85))
 
 
-def test_large_families_and_chains_lose_no_link_between_blocks(spark, many_partitions):
+def test_large_families_and_chains_lose_no_link_between_blocks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(prefixes, "BLOCK_SHINGLES", 2000)
     base, words, chance = prose(1, 90), prose(2, 400).split(), random.Random(3)
     family = [edited(base, seed, seed % 4) for seed in range(150)]
     chain = [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
     boilerplate = [f"{base[:200]} {prose(seed, seed % 7)}" for seed in range(60)]
     texts = family + chain + boilerplate
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
-    result = jaccard_join(documents(spark, rows), block_members=16, sketch_bits=10)
+    result = jaccard_join(documents(spark, rows), block_members=16)
     assert unordered(result) == unordered(brute_force(rows, 5, 80))
 
 
@@ -75,6 +77,10 @@ def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
 
+def test_a_corpus_of_blank_texts_has_no_links(spark):
+    assert unordered(jaccard_join(documents(spark, [(1, ""), (2, None)]))) == [(1, 0, 1, 0), (2, 0, 2, 0)]
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join(documents(spark, []), threshold=0)
