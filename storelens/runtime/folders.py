@@ -25,10 +25,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location)]
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders directly under `path` that were written to their end."""
-    file_system, pattern = locate(spark, f"{path}/*/{SUCCESS_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
+    return sorted(marker.split("/")[-2] for marker in matching(spark, f"{path}/*/{SUCCESS_MARKER}"))
 
 
 def create(spark: SparkSession, path: str) -> None:

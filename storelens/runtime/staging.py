@@ -20,6 +20,7 @@ Stager = Callable[[DataFrame, str], DataFrame]
 _WORKSPACE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 _own_paths: list[str] = []
 
@@ -62,8 +63,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
     """A `stage` function for the inner steps of a job, whose tables are removed when the block ends.
 
-    Within the block, Spark splits every skewed join and frees each shuffle as soon as its result is
-    stored. The job's own result must be stored with `stage` before the block ends.
+    Within the block, Spark splits every skewed join, hands Python small batches, and frees each shuffle as
+    soon as its result is stored. The job's own result must be stored with `stage` before the block ends.
     """
     root = scratch_path(spark, label)
     try:
@@ -79,11 +80,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
 
 
 def lookup_side(rows: DataFrame, label: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow aggregate that is usually tiny, computed ahead of a join: broadcast if it is, else staged."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        return stage(rows, label)
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    """A narrow aggregate that is usually tiny, stored ahead of a join, and marked for broadcast if it is."""
+    stored = stage(rows, label)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
