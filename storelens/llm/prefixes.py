@@ -26,7 +26,7 @@ from storelens.llm.shingle_sets import ShingleSets
 from storelens.runtime.session import shuffle_partitions
 from storelens.runtime.staging import Stager, workspace
 
-BLOCK_SHINGLES = 1 << 20
+BLOCK_SHINGLES = 1 << 19
 
 _TYPICAL_WORD_BYTES = 6
 # A document takes up at least this much of its block, so that its place there fits 16 bits.
