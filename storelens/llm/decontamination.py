@@ -11,7 +11,7 @@ A verbatim quotation is always found. An edited one is found if one of its windo
 radius, which is nearly certain for one changed word in forty and about even for one in ten.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -158,17 +158,29 @@ class _ItemIndex:
     rules: MatchRules
 
     def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int | None, int, float]]:
-        """Every verified quotation: the place of its text, the item, its first word and the similarity."""
+        """The best quotation of each passage in each text: the text, the item, the first word and the similarity."""
         words = Words([normalise(text) for text in texts])
         shingles = window_hashes(words.hashes, SHINGLE_WORDS)
         sizes = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
-        for owner, start, number in set(self._candidates(shingles, words.bounds[:-1], sizes)):
+        starts = defaultdict(set)
+        for owner, start, number in self._candidates(shingles, words.bounds[:-1], sizes):
+            starts[owner, number].add(start)
+        for (owner, number), proposed in starts.items():
             passage = self.passages[number]
-            own = shingles[words.bounds[owner] :][: sizes[owner]]
-            similarity = self._similarity(passage, own[max(start, 0) : start + len(passage.shingles)])
+            start, similarity = self._best_alignment(passage, shingles[words.bounds[owner] :][: sizes[owner]], proposed)
             if similarity >= self.rules.min_similarity:
                 yield owner, passage.item_id, max(start, 0), similarity
 
+    def _best_alignment(self, passage: _Passage, text: np.ndarray, starts: set[int]) -> tuple[int, float]:
+        """A close window can be a word or two off, so the best start moves on while a neighbouring one is better."""
+        tried = {}
+        while starts:
+            for start in starts:
+                tried[start] = self._similarity(passage, text[max(start, 0) : start + len(passage.shingles)])
+            best = max(sorted(tried), key=tried.get)
+            starts = {best - 1, best + 1} - tried.keys() if tried[best] else set()
+        return best, tried[best]
+
     def _candidates(self, shingles: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
         """For each close window: its text, where the passage would start in that text, and the passage."""
         for low in range(0, len(shingles), _SHINGLES_AT_ONCE):
