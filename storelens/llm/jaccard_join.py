@@ -7,7 +7,10 @@ A family of near copies must not be written out as pairs. Each group therefore m
 most shared shingle of its prefix, and homes are cut into blocks of bounded size. A *tile* brings two
 blocks together, with just those groups that share a prefix shingle with the other side. Its task
 filters the group pairs, expands them to members, verifies those, and returns one row per member.
+
 Counting every link of a family takes time in the square of its size, spread evenly over its tiles.
+Components alone come cheaper. Each block then first meets only its neighbours, which connects most of
+a family, and a second round compares just the members that are not yet known to be connected.
 """
 
 from fractions import Fraction
@@ -27,12 +30,17 @@ BLOCK_MEMBERS = 512
 
 # A member with more shingles than this takes up several places of its block.
 _SHINGLES_PER_PLACE = 512
+_NODE = "struct<row_id: long, text_hash: long>"
 
 
 def jaccard_join(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
-    """Per row of `docs`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """Per row of `docs`: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Texts are split at ASCII whitespace with A-Z lower-cased, and shingles are compared by their hashes.
     Two rows link if the Jaccard similarity of their sets is `threshold` or more, so a tie links.
@@ -43,14 +51,17 @@ def jaccard_join(
     share only an id are separate documents. A null id is the component's id only if it has no other.
     Other columns are ignored, and no rows give no rows. `block_members` does not affect the result.
     """
-    classes = _classes(docs, shingle_words, threshold, block_members)
-    component_id = doc_id_of(F.col("root.row_id")).alias("component_id")
-    return classes.select(doc_id_of(F.col("row_id")).alias("doc_id"), "n_shingles", component_id, "n_links")
+    return _classes(docs, shingle_words, threshold, count_links, block_members).select(
+        doc_id_of(F.col("row_id")).alias("doc_id"),
+        "n_shingles",
+        doc_id_of(F.col("root.row_id")).alias("component_id"),
+        *(["n_links"] if count_links else []),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row of each component of `jaccard_join`, the one with the least id, with all its columns."""
-    classes = _classes(docs, shingle_words, threshold, BLOCK_MEMBERS)
+    classes = _classes(docs, shingle_words, threshold, count_links=False, block_members=BLOCK_MEMBERS)
     roots = classes.where(F.col("root") == F.struct(*ROW_KEY)).groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"))
     roots = stage(roots, "representatives")
     kept = carry(docs, *row_key()).join(roots, ROW_KEY, "left_semi")
@@ -58,8 +69,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return release(kept.dropDuplicates(ROW_KEY) if has_repeated_rows else kept)
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, block_members: int) -> DataFrame:
-    """Per row: its key, `n_shingles`, `n_links`, and the key of its component's `root`."""
+def _classes(docs: DataFrame, width: int, threshold: float, count_links: bool, block_members: int) -> DataFrame:
+    """Per row: its key, `n_shingles`, the `n_links` seen, and the key of its component's `root`."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must lie in (0, 1], and a shingle needs at least one word")
     scheme = ShingleSets(width, Fraction(threshold).limit_denominator(10**6))
@@ -72,10 +83,18 @@ def _classes(docs: DataFrame, width: int, threshold: float, block_members: int)
             F.count("*").alias("copies"), F.min(F.struct(*ROW_KEY)).alias("node")
         )
         members = store(members, "members")
-        visits = _visits(members, scheme, store)
-        links = store(_verify(_tiles(members, visits, block_members, store), texts, scheme), "links")
+        travellers = store(members.join(_visits(members, scheme, store), "group"), "travellers")
 
+        def verify(routes: DataFrame) -> DataFrame:
+            return store(_verify(_tiles(routes), texts, scheme), "links")
+
+        routes = _routes(travellers.withColumn("family", F.lit(None).cast(_NODE)), block_members, store)
+        links = verify(routes if count_links else _to_neighbours(routes))
         roots = connected_components(links, store)
+        if not count_links and not routes.where(F.col("last_block") > 1).isEmpty():
+            further_links = verify(_routes(_with_family(travellers, roots, store), block_members, store))
+            roots = connected_components(roots.toDF("node", "other").union(further_links["node", "other"]), store)
+
         degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         outcomes = members.join(roots, "node", "left").join(degrees, "node", "left").select(
             "set_key",
@@ -112,15 +131,48 @@ def _visits(members: DataFrame, scheme: ShingleSets, store: Stager) -> DataFrame
     return store(visits.select("group", "home", "visited").distinct(), "visits")
 
 
-def _tiles(members: DataFrame, visits: DataFrame, block_members: int, store: Stager) -> DataFrame:
-    """Each member once for every block of the homes that its group visits. A tile is its `low` and `high` block."""
-    travellers = store(members.join(visits, "group"), "travellers")
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    at_home = travellers.where(F.col("home") == F.col("visited"))
-    sizes = store(at_home.groupBy("home").agg(F.ceil(places / block_members).alias("n_blocks")), "home-sizes")
-    placed = travellers.join(sizes, "home").withColumn("block", F.pmod(F.xxhash64("set_key"), "n_blocks"))
-    paired = placed.drop("n_blocks").join(sizes.withColumnRenamed("home", "visited"), "visited")
-    paired = paired.withColumn("visited_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+def _routes(travellers: DataFrame, block_members: int, store: Stager) -> DataFrame:
+    """Each traveller's `block` at home, and the `first_block` to the `last_block` that it meets in the visited home.
+
+    Members with a `family` are known to be connected. They fill a home's first blocks, and need not meet.
+    """
+    in_family, places = F.col("family").isNotNull(), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    homes = travellers.where(F.col("home") == F.col("visited")).groupBy("home").agg(
+        F.ceil(F.sum(places * in_family.cast("int")) / block_members).alias("family_blocks"),
+        F.ceil(F.sum(places * (~in_family).cast("int")) / block_members).alias("other_blocks"),
+        F.max("family").alias("home_family"),
+    )
+    homes = store(homes, "home-sizes")
+    draw, family_blocks, other_blocks = F.xxhash64("set_key"), F.col("family_blocks"), F.col("other_blocks")
+    block = F.when(in_family, F.pmod(draw, family_blocks)).otherwise(family_blocks + F.pmod(draw, other_blocks))
+    placed = travellers.join(homes, "home").select(*travellers.columns, block.alias("block"))
+    routes = placed.join(homes.withColumnRenamed("home", "visited"), "visited").select(
+        *placed.columns,
+        F.when(F.col("family") == F.col("home_family"), family_blocks).otherwise(0).alias("first_block"),
+        (family_blocks + other_blocks - 1).alias("last_block"),
+    )
+    return store(routes, "routes")
+
+
+def _to_neighbours(routes: DataFrame) -> DataFrame:
+    """Keep to the blocks whose number is next to a traveller's own. Between homes of up to two blocks, that is all."""
+    first, last = F.greatest("first_block", F.col("block") - 1), F.least("last_block", F.col("block") + 1)
+    return routes.withColumns({"first_block": first, "last_block": last})
+
+
+def _with_family(travellers: DataFrame, roots: DataFrame, store: Stager) -> DataFrame:
+    """Give the members of each home's largest component so far the root of that as their `family`."""
+    rooted = travellers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    components = rooted.where(F.col("home") == F.col("visited")).groupBy("home", "root").count()
+    largest = store(components.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest")), "largest")
+    family = F.when(F.col("root") == F.col("largest"), F.col("root")).alias("family")
+    return store(rooted.join(largest, "home").select(*travellers.columns, family), "families")
+
+
+def _tiles(routes: DataFrame) -> DataFrame:
+    """Each traveller once for every block that it meets. A tile is known by its `low` and its `high` block."""
+    paired = routes.where(F.col("first_block") <= F.col("last_block"))
+    paired = paired.withColumn("visited_block", F.explode(F.sequence("first_block", "last_block")))
     own, other = F.array("home", "block"), F.array("visited", "visited_block")
     return paired.select(
         "node.*",

@@ -45,7 +45,8 @@ def test_odd_rows_match_brute_force(spark):
     assert unordered(result) == unordered(brute_force(rows, 4, 85))
 
 
-def test_large_families_and_chains_lose_no_link_between_blocks(spark, many_partitions, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_large_families_and_chains_lose_no_link_between_blocks(spark, many_partitions, monkeypatch, count_links):
     monkeypatch.setattr(prefixes, "BLOCK_SHINGLES", 2000)
     base, words, chance = prose(1, 90), prose(2, 400).split(), random.Random(3)
     family = [edited(base, seed, seed % 4) for seed in range(150)]
@@ -53,8 +54,8 @@ def test_large_families_and_chains_lose_no_link_between_blocks(spark, many_parti
     boilerplate = [f"{base[:200]} {prose(seed, seed % 7)}" for seed in range(60)]
     texts = family + chain + boilerplate
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
-    result = jaccard_join(documents(spark, rows), block_members=16)
-    assert unordered(result) == unordered(brute_force(rows, 5, 80))
+    result = jaccard_join(documents(spark, rows), count_links=count_links, block_members=6)
+    assert unordered(result) == unordered(row[: len(result.columns)] for row in brute_force(rows, 5, 80))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
