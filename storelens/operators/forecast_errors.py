@@ -11,7 +11,7 @@ from storelens.functions.dates import month_start
 from storelens.operators.cleaning import facts, ungated_open_rows, usable_forecasts
 from storelens.operators.kpi import DECIMALS
 from storelens.operators.measures import when_open
-from storelens.plans.pairing import STORE_DAY, paired_errors
+from storelens.plans.pairing import STORE_DAY, date_span, paired_errors
 from storelens.runtime.staging import stage
 
 
@@ -45,7 +45,7 @@ def accuracy_by_cohort(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
 def error_vs_all_sales(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Per store-month, the forecasts' error relative to all open sales, including days never forecast."""
     forecasts = usable_forecasts(forecasts)
-    first, last = (forecasts.select(edge("sales_date")).scalar() for edge in (F.min, F.max))
+    first, last = date_span(forecasts)
     in_forecast_months = (F.col("sales_date") >= month_start(first)) & (F.col("sales_date") <= F.last_day(last))
     days = stage(
         facts(sales)

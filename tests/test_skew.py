@@ -1,5 +1,7 @@
 """The skew-proof plans give exactly the results of their one-task equivalents, and really do spread."""
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from storelens.queries import forecasts_sql
 from storelens.runtime.session import session_settings
 from storelens.runtime.staging import lookup_side, stage
 from storelens.sources.tables import read_sales, read_tables
-from tests.builders import MONDAY, sale, table, values
+from tests.builders import MONDAY, day, forecast, sale, table, values
 from tests.comparison import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -84,3 +86,30 @@ def test_ten_billion_pairs_of_one_store_day_are_scored_without_forming_them(spar
     pairs = paired_errors(one_day.withColumn("sales_amount", figure), one_day.withColumn("forecast_sales", figure))
     totals = pairs.agg(F.sum("n_pairs"), F.sum("abs_error"), F.sum("signed_error")).first()
     assert totals == (n * n, (n**3 - n) / 3, 0)
+
+
+def test_a_busy_store_day_with_a_million_amounts_in_cents_is_spread_over_tasks(spark):
+    one_day = spark.range(10**6).withColumns({"store": F.lit(1), "sales_date": F.lit(MONDAY), "promo": F.lit(0)})
+    sales = one_day.withColumn("sales_amount", 50_000 + F.col("id") / 100)
+    assert largest_task_share(paired_errors(sales, table(spark, [forecast(55_000)], "forecasts"))) < 0.25
+
+
+@pytest.mark.parametrize("max_day_rows", [60, 10**6], ids=["split", "whole"])
+def test_errors_of_amounts_in_cents_equal_those_of_the_plain_join(spark, max_day_rows):
+    chance = random.Random(1)
+
+    def figure():
+        return chance.choice([None, 19.99, *(chance.randrange(-500, 10**5) / 100 for _ in range(8))])
+
+    sales = table(spark, [sale(figure(), day(n % 9 // 6), n // 280, promo=n % 3 or None) for n in range(300)])
+    issues = [forecast(figure(), day(n % 2)) for n in range(40)] + [forecast(None, store=1)]
+    forecasts = table(spark, issues, "forecasts").drop("promo")
+    keys, error = ["store", "sales_date", "promo", "sales_amount"], F.col("forecast_sales") - F.col("sales_amount")
+    joined = sales.join(forecasts, keys[:2]).groupBy(keys).agg(
+        F.count("*").alias("n_pairs"),
+        F.sum("sales_amount").alias("paired_sales"),
+        F.nullifzero(F.count(error)).alias("n_errors"),
+        F.sum(F.abs(error)).alias("abs_error"),
+        F.sum(error).alias("signed_error"),
+    )
+    assert_same_rows(paired_errors(sales, forecasts, max_day_rows), joined)
