@@ -56,7 +56,7 @@ def forecast_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_kpi_refresh(spark: SparkSession, data_dir: str, published_at: str = "2015-06-02") -> DataFrame:
     """How the rows that arrived from `published_at` on restate the monthly growth published before it."""
     sales = read_sales(spark, data_dir)
-    was_published = F.col("loaded_at") < F.lit(published_at).cast("timestamp_ntz")
+    was_published = F.col("loaded_at").isNull() | (F.col("loaded_at") < F.lit(published_at).cast("timestamp_ntz"))
     table = MonthlyGrowth(spark, scratch_path(spark, "growth"))
     table.merge(sales.where(was_published), "published")
     table.merge(sales.where(~was_published), "late")

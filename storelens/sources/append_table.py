@@ -4,33 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storelens.runtime import folders
-from storelens.sources.sinks import write_table
-from storelens.sources.tables import small_table
+from storelens.sources.months import MONTH, Selection, stored_month, write_by_month
+from storelens.sources.tables import read_folders
 
 
 class AppendTable:
-    """A stored table that only grows."""
+    """A stored table that only grows. With `dated_by`, each load is split by the month of that column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._month = stored_month(dated_by)
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load unless it is already there, and return its rows as stored."""
         folders.check_load_id(load_id)
         folder = f"{self.path}/{_folder_name(load_id)}"
         if not folders.is_complete(self.spark, folder):
-            write_table(rows.select(StructType.fromDDL(self.schema).fieldNames()), folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """The rows of all complete loads, or of all but the one named."""
-        names = folders.complete_subfolders(self.spark, self.path)
-        paths = [f"{self.path}/{name}" for name in names if without is None or name != _folder_name(without)]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            write_by_month(rows.select(*StructType.fromDDL(self.schema).names, self._month.alias(MONTH)), folder)
+        return read_folders(self.spark, folders.matching(self.spark, f"{folder}/{MONTH}=*"), self.schema)
+
+    def read(self, without: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete loads, or of all but the one named.
+
+        `matching` holds some columns, the dated one among them. Only rows that share its values are read.
+        """
+        loads = set(folders.complete_subfolders(self.spark, self.path)) - {_folder_name(without or "")}
+        selection = Selection.of(matching, self._month) if loads and matching is not None else None
+        paths = []
+        for path in folders.matching(self.spark, f"{self.path}/*/{MONTH}=*"):
+            load, month = path.split("/")[-2], int(path.rpartition("=")[2])
+            if load in loads and (selection is None or month in selection.sizes):
+                paths.append(path)
+        rows = read_folders(self.spark, paths, self.schema)
+        return rows if selection is None else selection.apply(rows)
 
 
 def _folder_name(load_id: str) -> str:

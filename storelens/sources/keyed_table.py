@@ -1,12 +1,12 @@
 """Upserts on plain Parquet.
 
-A load writes only the rows that it changes, into a folder of its own, and readers take the newest
-version of each key. Late rows touch every part of history, so overwriting partitions instead would
-rewrite the whole table for each load. A folder counts once Spark has marked its write as finished,
-which makes a load all-or-nothing and safe to repeat. A table has one writer at a time.
+A load writes only the rows that it changes, into a folder of its own with a subfolder per month, and
+readers take the newest version of each key. A folder counts once Spark has marked its write as
+finished, which makes a load all-or-nothing and safe to repeat. A table has one writer at a time.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -14,66 +14,75 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.functions.arithmetic import ColumnOrName
 from storelens.runtime import folders
-from storelens.sources.sinks import write_table
-from storelens.sources.tables import small_table
+from storelens.sources.months import MONTH, Selection, stored_month, write_by_month
+from storelens.sources.tables import read_folders
 
 logger = logging.getLogger(__name__)
 
 DELETED = "is_deleted"
-_VERSION = "version"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_VERSION, _SNAPSHOT = "version", "is_snapshot"
 
 
-class _Load(NamedTuple):
-    version: int
-    kind: str
-    load_id: str
-
-    @classmethod
-    def from_folder(cls, name: str) -> "_Load":
-        version, kind, load_id = name.split("-", 2)
-        return cls(int(version), kind, load_id)
+class _Part(NamedTuple):
+    """What one load wrote for one month: its changes, or a snapshot of the whole month."""
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:010d}-{self.kind}-{self.load_id}"
+    month: int
+    version: int
+    is_snapshot: bool
+    path: str
 
 
 class KeyedTable:
     """A stored table with one row per key. Null is a key value like any other.
 
-    Every `snapshot_every`-th load writes the whole table, which bounds the versions that a reader merges.
+    `dated_by` gives a row's date from its key. A month that has gathered `snapshot_every` parts is
+    written whole by the next load, which bounds the versions that a reader merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 8,
+        dated_by: ColumnOrName | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self.snapshot_every = snapshot_every
+        self._month = stored_month(dated_by)
         self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} int"
 
     def has_load(self, load_id: str) -> bool:
         """Whether a load was applied to its end."""
-        return any(load.load_id == load_id for load in self._loads())
+        return load_id in self._load_ids()
 
-    def read(self, matching: DataFrame | None = None, as_of: str | None = None) -> DataFrame:
-        """The rows as they are now, or as they were after load `as_of`.
+    def read(self, matching: DataFrame | None = None, as_of: str | None = None, before: str | None = None) -> DataFrame:
+        """The rows as they are now, or as they were after load `as_of`, or just `before` a load.
 
-        `matching` holds some or all of the key columns. Only rows that share its values are read.
+        `matching` holds key columns, the dated one among them. Only rows that share its values are read.
         """
-        loads = _since_snapshot(self._loads(up_to=as_of))
-        versions = self._versions(loads)
-        if matching is not None:
-            same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
-            versions = versions.alias("stored").join(matching.distinct().alias("wanted"), same_key, "left_semi")
-        return (self._newest(versions) if len(loads) > 1 else versions).select(self.columns)
+        load_ids = self._load_ids()
+        n_loads = load_ids.index(as_of) + 1 if as_of else load_ids.index(before) if before else len(load_ids)
+        parts = _current(self._parts(load_ids[:n_loads]))
+        selection = Selection.of(matching, self._month) if parts and matching is not None else None
+        parts = [part for part in parts if selection is None or part.month in selection.sizes]
+        n_parts = Counter(part.month for part in parts)
+        settled = self._versions([part for part in parts if n_parts[part.month] == 1], selection)
+        revised = self._versions([part for part in parts if n_parts[part.month] > 1], selection)
+        return settled.unionByName(self._newest(revised)).where(~F.col(DELETED)).select(self.columns)
 
     def written_by(self, load_id: str) -> DataFrame:
         """The rows that a load inserted or replaced."""
-        load = self._loads(up_to=load_id)[-1]
-        return self._versions([load]).where((F.col(_VERSION) == load.version) & ~F.col(DELETED)).select(self.columns)
+        load_ids = self._load_ids()
+        version = load_ids.index(load_id)
+        rows = self._versions([part for part in self._parts(load_ids) if part.version == version])
+        return rows.where((F.col(_VERSION) == version) & ~F.col(DELETED)).select(self.columns)
 
     def upsert(self, changes: DataFrame, load_id: str) -> None:
         """Insert or replace one row per key, or delete the key where an `is_deleted` column says so.
@@ -81,36 +90,52 @@ class KeyedTable:
         Nothing happens if `load_id` was applied before.
         """
         folders.check_load_id(load_id)
-        if self.has_load(load_id):
+        load_ids = self._load_ids()
+        if load_id in load_ids:
             logger.info("%s already has load %s.", self.path, load_id)
             return
-        loads = self._loads()
-        version = loads[-1].version + 1 if loads else 0
-        kind = _CHANGES if version % self.snapshot_every else _SNAPSHOT
+        version, parts = len(load_ids), _current(self._parts(load_ids))
         is_deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         rows = changes.select(*self.columns, is_deleted.alias(DELETED), F.lit(version).alias(_VERSION))
-        if not loads:
-            rows = rows.where(~F.col(DELETED))
-        elif kind == _SNAPSHOT:
-            rows = self._newest(self._versions(_since_snapshot(loads)).unionByName(rows))
-        write_table(rows, f"{self.path}/{_Load(version, kind, load_id).folder}")
-
-    def _loads(self, up_to: str | None = None) -> list[_Load]:
-        loads = [_Load.from_folder(name) for name in folders.complete_subfolders(self.spark, self.path)]
-        return loads if up_to is None else loads[: [load.load_id for load in loads].index(up_to) + 1]
-
-    def _versions(self, loads: Sequence[_Load]) -> DataFrame:
-        if not loads:
-            return small_table(self.spark, [], self._stored_schema)
-        paths = [f"{self.path}/{load.folder}" for load in loads]
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
+        due = [month for month, count in Counter(part.month for part in parts).items() if count >= self.snapshot_every]
+        if due:
+            rows = self._newest(self._versions([part for part in parts if part.month in due]).unionByName(rows))
+            # This load's deletions are still written, so that a month that it empties gets its snapshot.
+            rows = rows.where(~F.col(DELETED) | (F.col(_VERSION) == version))
+        rows = rows.withColumns({MONTH: self._month, _SNAPSHOT: self._month.isin(due)})
+        write_by_month(rows, f"{self.path}/{_folder_name(version, load_id)}", _SNAPSHOT)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that snapshots have replaced. They can be expired, at the price of reading earlier states."""
+        parts = self._parts(self._load_ids())
+        return sorted(part.path for part in set(parts) - set(_current(parts)))
+
+    def _load_ids(self) -> list[str]:
+        return [name.partition("-")[2] for name in folders.complete_subfolders(self.spark, self.path)]
+
+    def _parts(self, load_ids: Sequence[str]) -> list[_Part]:
+        versions = {_folder_name(version, load_id): version for version, load_id in enumerate(load_ids)}
+        parts = []
+        for path in folders.matching(self.spark, f"{self.path}/*/{MONTH}=*/{_SNAPSHOT}=*"):
+            load, month, is_snapshot = (name.rpartition("=")[2] for name in path.split("/")[-3:])
+            if load in versions:
+                parts.append(_Part(int(month), versions[load], is_snapshot == "true", path))
+        return parts
+
+    def _versions(self, parts: Sequence[_Part], selection: Selection | None = None) -> DataFrame:
+        rows = read_folders(self.spark, [part.path for part in parts], self._stored_schema)
+        return rows if selection is None else selection.apply(rows)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.keys]
-        newest = versions.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
-        return newest.where(~F.col(DELETED))
+        return versions.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
+
+
+def _folder_name(version: int, load_id: str) -> str:
+    return f"{version:010d}-{load_id}"
 
 
-def _since_snapshot(loads: list[_Load]) -> list[_Load]:
-    snapshots = [index for index, load in enumerate(loads) if load.kind == _SNAPSHOT]
-    return loads[max(snapshots, default=0) :]
+def _current(parts: Sequence[_Part]) -> list[_Part]:
+    """Each month's parts from its last snapshot on."""
+    last_snapshots = {part.month: part.version for part in sorted(parts) if part.is_snapshot}
+    return [part for part in parts if part.version >= last_snapshots.get(part.month, 0)]

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from storelens.runtime import folders
 from storelens.runtime.concurrency import map_concurrently
 
 logger = logging.getLogger(__name__)
@@ -13,14 +14,18 @@ logger = logging.getLogger(__name__)
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def _overwriting(rows: DataFrame) -> DataFrameWriter:
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole target, and marks it when it is finished."""
     return rows.write.mode("overwrite").options(**_WRITE_OPTIONS)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table."""
     logger.info("Writing %s.", path)
-    _overwriting(rows).parquet(path, partitionBy=list(partition_by) or None)
+    overwriting(rows).parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and not folders.matching(rows.sparkSession, f"{path}/{partition_by[0]}=*"):
+        # Without rows there are no partitions, and no file that later readers could take the columns from.
+        overwriting(rows.limit(0)).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(rows.columns) if partition_by else stored
 
@@ -33,5 +38,5 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a JSON Lines dataset. Null fields are spelled out, so every record has the same shape."""
     logger.info("Writing %s.", path)
-    _overwriting(rows).json(path, ignoreNullFields=False)
+    overwriting(rows).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)

@@ -1,12 +1,14 @@
 """The input tables. Each lies in the data folder as `<name>.parquet`, a file or a folder of files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelens.runtime import folders
+
 _DELIVERED_FILES = "file_id bigint, file_name string, delivered_at timestamp_ntz, content string"
 
 SCHEMAS = {
@@ -35,8 +37,21 @@ SCHEMAS = {
 ARRIVAL_COLUMNS = {"store_sales": "loaded_at", "forecasts": "issued_at", "sales_files": "delivered_at"}
 
 
+class DataFolder(str):
+    """The path of a data folder, some of whose tables are to be read from `elsewhere`."""
+
+    elsewhere: Mapping[str, str]
+
+    def __new__(cls, path: str, **elsewhere: str) -> "DataFolder":
+        folder = super().__new__(cls, path)
+        folder.elsewhere = elsewhere
+        return folder
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
+    if isinstance(data_dir, DataFolder) and name in data_dir.elsewhere:
+        return data_dir.elsewhere[name]
     return f"{data_dir}/{name}.parquet"
 
 
@@ -55,14 +70,32 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "store_sales")
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stream of the files that land in an input table's folder."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(data_dir, name), recursiveFileLookup=True)
+def watch_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the files that land in an input table's folder, in batches of about `batch_bytes` at most.
+
+    A folder of CSV files called `sales_files` or `store_files` stands in for the table of their texts.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if SCHEMAS[name] != _DELIVERED_FILES or folders.exists(spark, table_path(data_dir, name)):
+        return reader.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return reader.text(f"{data_dir}/{name}", wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
+        F.col("value").alias("content"),
+    )
 
 
 def read_with_extra_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with every column that its files hold, declared or not."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """An input table with every column that any of its files holds, declared or not."""
+    return conform(spark.read.parquet(table_path(data_dir, name), mergeSchema=True), name)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of some Parquet folders, which may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """KPIs that follow the live feeds."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import accuracy, bands
@@ -8,11 +8,12 @@ from storelens.functions.dates import month_start
 from storelens.operators import kpi
 from storelens.operators.cleaning import trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_bias, paired_wape
-from storelens.plans.pairing import STORE_DAY, paired_errors, within_dates_of
-from storelens.runtime.staging import broadcast_if_small
+from storelens.plans.pairing import STORE_DAY, paired_errors
+from storelens.runtime.staging import workspace
 from storelens.sources.append_table import AppendTable
 from storelens.sources.keyed_table import DELETED, KeyedTable
 from storelens.streaming.job import StreamJob, store_updates
+from storelens.streaming.series import StoreSeries
 
 
 class WeeklyRevenueIndex(StreamJob):
@@ -22,20 +23,17 @@ class WeeklyRevenueIndex(StreamJob):
         super().__init__(spark, folder)
         keys, totals_schema = ["store", "week_start"], "store bigint, week_start date, weekly_sales double"
         index_schema = f"{totals_schema}, rolling_4wk_avg double, weekly_revenue_index double, index_status string"
-        self.totals = KeyedTable(spark, f"{folder}/weekly_sales", totals_schema, keys)
-        self.index = KeyedTable(spark, f"{folder}/weekly_revenue_index", index_schema, keys)
+        self.totals = StoreSeries(spark, f"{folder}/weekly_sales", totals_schema, "week_start")
+        self.index = KeyedTable(spark, f"{folder}/weekly_revenue_index", index_schema, keys, dated_by="week_start")
 
     def transform(self, sales: DataFrame) -> DataFrame:
         return kpi.weekly_sales(trading_rows(sales))
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        revised = store_updates(self.totals, batch, load_id).select(*self.totals.keys, F.lit(True).alias("is_revised"))
-        week_and_trend = Window.partitionBy("store").orderBy("week_start").rowsBetween(-kpi.TREND_WEEKS, 0)
+        store_updates(self.totals, batch, load_id)
         changes = (
-            self.totals.read(matching=revised.select("store"))
-            .join(revised, self.totals.keys, "left")
+            self.totals.around(load_id, kpi.TREND_WEEKS)
             .transform(kpi.with_revenue_index)
-            .withColumn("is_affected", F.bool_or("is_revised").over(week_and_trend))
             .where("is_affected")
             .withColumn("index_status", bands.index_status("weekly_revenue_index"))
             .withColumn(DELETED, F.col("weekly_revenue_index").isNull())
@@ -63,6 +61,7 @@ class ForecastAccuracy(StreamJob):
             spark,
             f"{folder}/ledger",
             "store bigint, sales_date date, promo int, sales_amount double, forecast_sales double",
+            dated_by="sales_date",
         )
         self.accuracy = KeyedTable(
             spark,
@@ -70,6 +69,7 @@ class ForecastAccuracy(StreamJob):
             "month_start date, promo int, n_pairs bigint, wape_pct double, bias_pct double, "
             "on_target boolean, paired_sales double, abs_error double, signed_error double",
             keys=["month_start", "promo"],
+            dated_by="month_start",
         )
 
     def transform(self, sales: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -78,13 +78,15 @@ class ForecastAccuracy(StreamJob):
         return sold.unionByName(expected, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        new, old = self.ledger.append(batch, load_id), self.ledger.read(without=load_id)
-        touched_days = broadcast_if_small(new.select(*STORE_DAY))
-        if touched_days is not None:
-            old = old.join(touched_days, list(STORE_DAY), "left_semi")
+        new = self.ledger.append(batch, load_id)
+        old = self.ledger.read(without=load_id, matching=new.select(*STORE_DAY))
+        with workspace(self.spark, "accuracy") as store:
+            self.accuracy.upsert(self._revised_totals(new, store(old, "waiting")), load_id)
+
+    def _revised_totals(self, new: DataFrame, old: DataFrame) -> DataFrame:
         completed = _errors(new, old.unionByName(new)).unionByName(_errors(old, new))
-        totals = (
-            completed.unionByName(self.accuracy.read(), allowMissingColumns=True)
+        return (
+            completed.unionByName(self.accuracy.read(matching=new.select(month_start())), allowMissingColumns=True)
             .groupBy(self.accuracy.keys)
             .agg(
                 *(F.sum(name).alias(name) for name in ("n_pairs", *self._SUMS)),
@@ -93,7 +95,6 @@ class ForecastAccuracy(StreamJob):
             )
             .withColumn("on_target", accuracy.wape_on_target("wape_pct") & accuracy.bias_on_target("bias_pct"))
         )
-        self.accuracy.upsert(totals, load_id)
 
     def result(self) -> DataFrame:
         return self.accuracy.read().drop(*self._SUMS).withColumnRenamed("n_pairs", "n_rows")
@@ -103,4 +104,4 @@ def _errors(sales_from: DataFrame, forecasts_from: DataFrame) -> DataFrame:
     """The errors between the sales in one part of the ledger and the forecasts in another."""
     sales = sales_from.where(F.col("sales_amount").isNotNull())
     forecasts = forecasts_from.where(F.col("forecast_sales").isNotNull())
-    return paired_errors(sales, within_dates_of(forecasts, sales)).select("*", month_start())
+    return paired_errors(sales, forecasts).select("*", month_start())

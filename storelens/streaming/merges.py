@@ -9,9 +9,9 @@ from storelens.functions.arithmetic import add_present, nan_to_null
 from storelens.operators import kpi
 from storelens.operators.cleaning import facts, trading_rows, usable_forecasts
 from storelens.plans.pairing import STORE_DAY
-from storelens.runtime.staging import broadcast_if_small
 from storelens.sources.keyed_table import DELETED, KeyedTable
 from storelens.sources.tables import SCHEMAS
+from storelens.streaming.series import StoreSeries
 
 
 class StoreDays(KeyedTable):
@@ -24,7 +24,7 @@ class StoreDays(KeyedTable):
             "store bigint, sales_date date, sales_amount double, customers bigint, is_open int, promo int, "
             "loaded_at timestamp_ntz, n_reports bigint"
         )
-        super().__init__(spark, path, schema, STORE_DAY)
+        super().__init__(spark, path, schema, STORE_DAY, dated_by="sales_date")
 
     def merge(self, sales: DataFrame, load_id: str) -> None:
         """Take in a load of sales rows. Loads may come in any order."""
@@ -38,7 +38,7 @@ class CurrentForecasts(KeyedTable):
     _PRECEDENCE = ("issued_at", "forecast_sales", "promo", "actual_sales")
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["forecasts"], STORE_DAY)
+        super().__init__(spark, path, SCHEMAS["forecasts"], STORE_DAY, dated_by="sales_date")
 
     def merge(self, forecasts: DataFrame, load_id: str) -> None:
         """Take in a load of issued forecasts. Loads may come in any order."""
@@ -52,8 +52,8 @@ class MonthlyGrowth(KeyedTable):
     def __init__(self, spark: SparkSession, folder: str):
         totals_schema = "store bigint, month_start date, monthly_sales double"
         schema = f"{totals_schema}, prev_month_sales double, mom_growth_pct double"
-        super().__init__(spark, f"{folder}/mom_growth", schema, ["store", "month_start"])
-        self.totals = KeyedTable(spark, f"{folder}/monthly_sales", totals_schema, self.keys)
+        super().__init__(spark, f"{folder}/mom_growth", schema, ["store", "month_start"], dated_by="month_start")
+        self.totals = StoreSeries(spark, f"{folder}/monthly_sales", totals_schema, "month_start")
 
     def merge(self, sales: DataFrame, load_id: str) -> None:
         """Take in a load of sales rows. If stopped between its two writes, a rerun does only the second.
@@ -61,15 +61,13 @@ class MonthlyGrowth(KeyedTable):
         A late row restates its own month and the next. If it opens a month that sold nothing, the next
         month loses its base, and its row is deleted.
         """
-        known = _rivals(self.totals, sales, ["store"]).withColumnRenamed("monthly_sales", "known_sales")
-        added = kpi.monthly_sales(trading_rows(sales)).join(known, self.keys, "left")
-        total = add_present(F.col("known_sales"), F.col("monthly_sales"))
-        self.totals.upsert(added.withColumn("monthly_sales", total), load_id)
+        added = kpi.monthly_sales(trading_rows(sales))
+        known = self.totals.read(matching=added.select(self.keys))
+        totals = added.unionByName(known).groupBy(self.keys).agg(F.sum("monthly_sales").alias("monthly_sales"))
+        self.totals.upsert(totals, load_id)
 
-        stores = self.totals.written_by(load_id).select("store")
-        current = kpi.with_mom_growth(self.totals.read(matching=stores)).dropna(subset="mom_growth_pct")
-        changed = self._compare(self.read(matching=stores), current).where(F.col("change_kind") != "unchanged")
-        self.upsert(changed.select(*self.keys, "new.*", F.col("new").isNull().alias(DELETED)), load_id)
+        restated = kpi.with_mom_growth(self.totals.around(load_id, reach=1)).where("is_affected")
+        self.upsert(restated.withColumn(DELETED, F.col("mom_growth_pct").isNull()), load_id)
 
     def restatements(self, since: str) -> DataFrame:
         """Every figure as it was published after load `since` and as it is now, with the kind of change."""
@@ -91,16 +89,12 @@ class MonthlyGrowth(KeyedTable):
         )
 
 
-def _rivals(table: KeyedTable, load: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that a load may collide with. A small load's keys spare the rest of the table a shuffle."""
-    return table.read(matching=broadcast_if_small(load.select(*keys)))
-
-
 def _winners(table: KeyedTable, load: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """For each key in a load: the values that rank highest, the load's `n_rows`, and the `stored` row."""
     values = [name for name in table.columns if name not in table.keys]
     rank = F.struct(*precedence)
-    stored = _rivals(table, load, table.keys).select(*table.keys, rank.alias("old"), F.struct(*values).alias("stored"))
+    rivals = table.read(matching=load.select(table.keys))
+    stored = rivals.select(*table.keys, rank.alias("old"), F.struct(*values).alias("stored"))
     return (
         load.groupBy(table.keys)
         .agg(F.max(rank).alias("new"), F.count("*").alias("n_rows"))

@@ -19,6 +19,7 @@ class StoreWeekRouting(StreamJob):
             f"{folder}/routes",
             "store bigint, week_start date, n_rows bigint, readiness_score double, route string",
             keys=["store", "week_start"],
+            dated_by="week_start",
         )
 
     def transform(self, sales: DataFrame) -> DataFrame:
@@ -41,6 +42,7 @@ class DuplicateMonitor(StreamJob):
             f"{folder}/day_blocks",
             "store bigint, block_start int, n_rows bigint, days bigint, first_date date, last_date date",
             keys=["store", "block_start"],
+            dated_by=F.date_from_unix_date("block_start"),
         )
         self.monitor = KeyedTable(
             spark,
@@ -55,7 +57,21 @@ class DuplicateMonitor(StreamJob):
 
     def store(self, batch: DataFrame, load_id: str) -> None:
         changed = store_updates(self.blocks, batch, load_id)
-        stores = continuity.store_coverage(self.blocks.read(matching=changed.select("store")))
+        # A store's totals gain its changed blocks and lose what those held before. Other blocks are not read.
+        replaced = continuity.store_coverage(self.blocks.read(changed.select(self.blocks.keys), before=load_id))
+        stores = (
+            self.monitor.read(matching=changed.select("store"))
+            .select(replaced.columns)
+            .union(continuity.store_coverage(changed))
+            .union(replaced.withColumns({name: -F.col(name) for name in ("n_rows", "days_present")}))
+            .groupBy("store")
+            .agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.sum("days_present").alias("days_present"),
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+            )
+        )
         own_span = continuity.days_spanned(F.col("first_date"), F.col("last_date"))
         counts = {
             "duplicate_rows": F.col("n_rows") - F.col("days_present"),

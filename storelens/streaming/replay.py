@@ -49,10 +49,9 @@ def _load_ids(n_loads: int) -> list[str]:
 
 
 def _arrival_spans(rows: DataFrame, arrived_at: str, n_loads: int) -> list[Column]:
-    """One condition per load. Every row meets exactly one."""
+    """One condition per load. Every row meets exactly one, and a row without an arrival time meets the first."""
     first, last = rows.agg(F.min(arrived_at), F.max(arrived_at)).first()
-    if first is None:
-        return [F.lit(False)] * n_loads
-    cuts = (F.lit(str(first + (last - first) / n_loads * n)).cast("timestamp_ntz") for n in range(1, n_loads))
-    has_reached = [F.lit(True), *(F.col(arrived_at) >= cut for cut in cuts), F.lit(False)]
+    cuts = (first and str(first + (last - first) / n_loads * n) for n in range(1, n_loads))
+    after_cuts = (F.coalesce(F.col(arrived_at) >= F.lit(cut).cast("timestamp_ntz"), F.lit(False)) for cut in cuts)
+    has_reached = [F.lit(True), *after_cuts, F.lit(False)]
     return [own_start & ~next_start for own_start, next_start in pairwise(has_reached)]

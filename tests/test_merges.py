@@ -32,7 +32,11 @@ def test_shuffled_and_repeated_loads(spark, tmp_path, messy_dir, monkeypatch, ma
 
 @pytest.mark.parametrize(
     ("arrivals", "sizes"),
-    [([datetime.min, datetime(5000, 1, 1), datetime.max], [1, 1, 1]), ([datetime(2024, 1, 1)] * 2, [0, 0, 2])],
+    [
+        ([datetime.min, datetime(5000, 1, 1), datetime.max, None], [2, 1, 1]),
+        ([datetime(2024, 1, 1)] * 2, [0, 0, 2]),
+        ([None] * 2, [2, 0, 0]),
+    ],
 )
 def test_backfill_loads_hold_every_row_once(spark, tmp_path, arrivals, sizes):
     folder = write_data_folder(tmp_path, store_sales=[sale(loaded_at=arrival) for arrival in arrivals])

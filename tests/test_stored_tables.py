@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -10,7 +11,7 @@ from storelens.sources.append_table import AppendTable
 from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.sinks import write_table
 from storelens.sources.tables import conform, small_table
-from tests.builders import values
+from tests.builders import day, values
 
 SCHEMA = "store bigint, label string"
 
@@ -46,6 +47,28 @@ def test_upserts_insert_update_and_delete(spark, tmp_path, snapshot_every):
     assert values(stored.read(matching=rows(spark, (None, ""), (1, "")).select("store")), "label") == ["e"]
 
 
+def test_months_are_compacted_on_their_own_and_their_old_parts_can_be_expired(spark, tmp_path):
+    schema = "sales_date date, label string"
+    stored = KeyedTable(spark, str(tmp_path), schema, ["sales_date"], snapshot_every=2, dated_by="sales_date")
+    loads = [[(day(0), "a"), (day(1), "b"), (day(40), "c"), (None, "d")], [(day(0), "e")], [(day(2), "f")]]
+    for number, load in enumerate(loads):
+        stored.upsert(small_table(spark, load, schema), f"load-{number}")
+
+    superseded = [Path(urlparse(folder).path) for folder in stored.superseded_folders()]
+    assert len(superseded) == 2 and len({folder.parent.name for folder in superseded}) == 1
+    assert not {Path(urlparse(file).path).parent for file in stored.read().inputFiles()} & set(superseded)
+    assert values(stored.read(), "label") == ["b", "c", "d", "e", "f"]
+    assert values(stored.written_by("load-2"), "label") == ["f"]
+
+
+def test_a_workspace_removes_its_own_tables_and_keeps_the_result(spark):
+    shared = Path(spark.conf.get(staging.CHECKPOINT_SETTING))
+    with staging.workspace(spark, "inner") as store:
+        result = staging.stage(store(rows(spark, (1, "a")), "step"), "result")
+        assert list(shared.glob("storelens-inner-*"))
+    assert not list(shared.glob("storelens-inner-*")) and result.count() == 1
+
+
 def test_an_unfinished_upsert_is_invisible_and_can_be_redone(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["store"])
     stored.upsert(rows(spark, (1, "a")), "first")

@@ -72,3 +72,15 @@ def test_quarantined_lines_can_be_traced_to_their_file(spark, tmp_path):
         (1, 3, "negative_sales", False),
         (1, 4, "missing_sales", True),
     ]
+
+
+def test_a_folder_of_csv_files_can_be_streamed_in_small_batches(spark, tmp_path):
+    (tmp_path / "sales_files").mkdir()
+    # Made-up files with different column orders.
+    (tmp_path / "sales_files" / "north.csv").write_text("Store,Sales,Customers\n1,5,1")
+    (tmp_path / "sales_files" / "south.csv").write_text("Customers,Sales,Store\r\n1,7,2\r\n")
+    job = CsvIngest(spark, str(tmp_path / "job"))
+    files = watch_table(spark, str(tmp_path), "sales_files", batch_bytes=1)
+    job.writer(files).trigger(availableNow=True).start().awaitTermination()
+    assert values(job.result(), "store", "clean_sales") == [(1, 5), (2, 7)]
+    assert len(list((tmp_path / "job" / "clean").iterdir())) == 2
