@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -16,7 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.forecasting.features import FULL_HISTORY, feature_names
+from storelens.forecasting.features import FULL_HISTORY, HORIZON, feature_names
 from storelens.functions.codes import COHORTS, translate
 from storelens.runtime.concurrency import map_concurrently
 from storelens.runtime.staging import checkpoint, stage
@@ -140,9 +140,10 @@ def predict_cohorts(rows: DataFrame, models: CohortModels) -> DataFrame:
 
 
 def forecast_table(predicted: DataFrame) -> DataFrame:
-    """Predictions in the shape that the operators of `forecast_errors` read."""
+    """Predictions with every column of the `forecasts` table. Each is issued a week ahead, as its features allow."""
     actual = F.col("sales_amount").alias("actual_sales")
-    return predicted.select("store", "seq", "sales_date", "promo", "cohort", actual, "forecast_sales")
+    issued_at = F.date_sub("sales_date", HORIZON).cast("timestamp_ntz").alias("issued_at")
+    return predicted.select("store", "seq", "sales_date", "promo", "cohort", actual, "forecast_sales", issued_at)
 
 
 def save_models(spark: SparkSession, models: CohortModels, folder: str) -> None:
@@ -171,5 +172,6 @@ def _is_eligible(features: DataFrame) -> Column:
 
 
 def _n_tasks(rows: DataFrame) -> int:
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(ceil(n_rows / _MIN_ROWS_PER_TASK), cores), ceil(n_rows / _MAX_ROWS_PER_TASK), 2)
+    """Tasks grow in number and in size alike. The cluster has no say, because the layout affects the model."""
+    n_rows = rows.count()
+    return max(ceil(sqrt(n_rows / _MIN_ROWS_PER_TASK)), ceil(n_rows / _MAX_ROWS_PER_TASK), 2)

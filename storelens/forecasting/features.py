@@ -16,6 +16,7 @@ from storelens.plans.sequences import MAX_STORE_ROWS, with_look_back
 HORIZON = 7
 LAGS = {"lag_1w": 7, "lag_2w": 14, "lag_4w": 28, "lag_52w": 364}
 SHORT_FRAME, LONG_FRAME = 28, 84
+MIN_BASELINE_ROWS = 7
 FULL_HISTORY = max(LAGS.values())
 
 ROW_ORDER = ("sales_date", "loaded_at", "sales_amount", "promo")
@@ -32,16 +33,29 @@ def frame(window: WindowSpec, n_rows: int) -> WindowSpec:
     return window.rowsBetween(-(HORIZON + n_rows - 1), -HORIZON)
 
 
+def naive_forecast(window: WindowSpec) -> Column:
+    """The mean of the short frame, once it holds at least `MIN_BASELINE_ROWS`."""
+    has_enough_rows = F.row_number().over(window) >= HORIZON + MIN_BASELINE_ROWS
+    return F.when(has_enough_rows, F.avg("sales_amount").over(frame(window, SHORT_FRAME)))
+
+
 def forecast_features(
     sales: DataFrame, stores: DataFrame | None = None, max_store_rows: int = MAX_STORE_ROWS
 ) -> DataFrame:
     """Every trading row with its position `seq` and its features. Without `stores`, rows carry the attributes."""
+    return features_and_baseline(sales, stores, max_store_rows).drop("baseline_sales")
+
+
+def features_and_baseline(
+    sales: DataFrame, stores: DataFrame | None = None, max_store_rows: int = MAX_STORE_ROWS
+) -> DataFrame:
+    """`forecast_features` with the naive forecast as `baseline_sales`, from the same sort."""
     carried = [name for name in STORE_ATTRIBUTES if stores is None and name in sales.columns]
     order = [*ROW_ORDER, *carried]
     rows = trading_rows(sales).select("store", *order)
     rows = with_look_back(rows, order, _history_features, FULL_HISTORY, max_store_rows)
     rows = with_advance_features(rows if stores is None else with_store_attributes(rows, stores))
-    return rows.select("store", "seq", "sales_date", "sales_amount", *feature_names(rows))
+    return rows.select("store", "seq", "sales_date", "sales_amount", *feature_names(rows), "baseline_sales")
 
 
 def with_advance_features(rows: DataFrame) -> DataFrame:
@@ -76,4 +90,5 @@ def _history_features(window: WindowSpec) -> dict[str, Column]:
         "rolling_mean_4w": over_full_frame(F.avg("sales_amount"), SHORT_FRAME),
         "rolling_std_4w": over_full_frame(F.stddev_samp("sales_amount"), SHORT_FRAME),
         "rolling_mean_12w": over_full_frame(F.avg("sales_amount"), LONG_FRAME),
+        "baseline_sales": naive_forecast(window),
     }

@@ -1,5 +1,7 @@
 """Segments of stores that trade alike, as fairer peer groups than size or format alone."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,12 +11,17 @@ from storelens.functions.arithmetic import percent, percent_change
 from storelens.functions.codes import ASSORTMENTS, STORE_TYPES, translate, when_promo
 from storelens.functions.dates import SATURDAY
 from storelens.operators.cleaning import trading_rows
-from storelens.runtime.staging import stage
+from storelens.runtime.concurrency import map_concurrently
+from storelens.runtime.staging import checkpoint, stage
 
 BEHAVIOUR = ("avg_daily_sales", "sales_per_customer", "promo_lift_pct", "weekend_share_pct", "variation_pct")
 
 # In standard deviations. Without the limit, one freak store would take a whole segment for itself.
 _FURTHEST_SCORE = 3.0
+# Rounding hides the last digits, which depend on the order in which figures were added up.
+_SCORE_DECIMALS = 6
+_STARTS = 5
+_STORES_PER_TASK = 100_000
 
 
 def store_profiles(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -40,6 +47,7 @@ def segment_stores(profiles: DataFrame, n_segments: int = 6, seed: int = 42) ->
     """Cluster `store_profiles` with k-means, and set each store beside the mean of its segment.
 
     Segments are numbered from 1, smallest stores first. An unknown figure counts as average.
+    `explained_pct`, the same on every row, is the share of the stores' spread that lies between segments.
     """
     profiles = stage(profiles, "store-profiles")
     segmented = _with_segment(profiles, n_segments, seed)
@@ -50,22 +58,29 @@ def segment_stores(profiles: DataFrame, n_segments: int = 6, seed: int = 42) ->
         F.avg("sales_per_customer").alias("segment_sales_per_customer"),
     )
     gap = percent_change("avg_daily_sales", "segment_avg_daily_sales").alias("vs_segment_pct")
-    return segmented.join(F.broadcast(peers), "segment_no").select(*profiles.columns, *peers.columns, gap)
+    with_peers = segmented.join(F.broadcast(peers), "segment_no")
+    return with_peers.select(*profiles.columns, *peers.columns, gap, "explained_pct")
 
 
 def _with_segment(profiles: DataFrame, n_segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
-        return profiles.limit(0).withColumn("segment_no", F.lit(1))
+        return profiles.limit(0).withColumns({"segment_no": F.lit(1), "explained_pct": F.lit(0.0)})
     coordinates = {**_standard_scores(profiles), **_format_flags()}
-    points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(
-        profiles.withColumns(coordinates)
-    )
+    assembler = VectorAssembler(inputCols=list(coordinates), outputCol="features")
+    # The starting centres are drawn partition by partition, so the layout must follow from the stores alone.
+    laid_out = profiles.repartition(ceil(profiles.count() / _STORES_PER_TASK), "store").sortWithinPartitions("store")
+    points = checkpoint(assembler.transform(laid_out.withColumns(coordinates)))
     # The default solver fails if there are fewer distinct stores than segments.
-    model = KMeans(k=n_segments, seed=seed, solver="row").fit(points)
+    starts = [KMeans(k=n_segments, seed=seed + start, solver="row") for start in range(_STARTS)]
+    fitted = map_concurrently(lambda start: starts[start].fit(points), range(_STARTS))
+    model = min(fitted.values(), key=lambda candidate: round(candidate.summary.trainingCost, _SCORE_DECIMALS))
+    spread = points.agg(F.count("*") * sum(F.var_pop(name) for name in coordinates)).first()[0]
+    explained = 100 * (1 - model.summary.trainingCost / spread) if spread else 100.0
     centres = model.clusterCenters()
     smallest_first = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
     numbers = {cluster: number for number, cluster in enumerate(smallest_first, start=1)}
-    return model.transform(points).select(*profiles.columns, translate("prediction", numbers).alias("segment_no"))
+    segment = translate("prediction", numbers).alias("segment_no")
+    return model.transform(points).select(*profiles.columns, segment, F.lit(explained).alias("explained_pct"))
 
 
 def _standard_scores(profiles: DataFrame) -> dict[str, Column]:
@@ -74,7 +89,7 @@ def _standard_scores(profiles: DataFrame) -> dict[str, Column]:
     moments = profiles.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in figures.values())).first()
     scores = {}
     for (name, value), (mean, deviation) in zip(figures.items(), moments, strict=True):
-        score = F.coalesce(F.try_divide(value - mean, F.lit(deviation)), F.lit(0.0))
+        score = F.round(F.coalesce(F.try_divide(value - mean, F.lit(deviation)), F.lit(0.0)), _SCORE_DECIMALS)
         scores[f"{name}_score"] = F.greatest(F.least(score, F.lit(_FURTHEST_SCORE)), F.lit(-_FURTHEST_SCORE))
     return scores
 

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.forecasting import baseline, cohorts, evaluation, features, planning, seasonal
+from storelens.forecasting import (
+    baseline,
+    cohorts,
+    evaluation,
+    features,
+    importance,
+    intervals,
+    new_stores,
+    planning,
+    seasonal,
+)
 from storelens.jobs import demand
 from storelens.queries.analysis import mom_volatility
 from storelens.runtime.staging import scratch_path
@@ -43,7 +53,24 @@ def cohort_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort models' forecasts for the test period, as written to the forecast table."""
     folder = scratch_path(spark, "demand")
     demand.publish(forecast_features(spark, data_dir), folder)
-    return demand.read_forecasts(spark, folder)
+    return demand.read_forecasts(spark, folder).drop("issued_at")
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort forecasts with 90% prediction intervals, which are wider in the volatile months."""
+    uncertain = intervals.uncertain_months(mom_volatility(spark, data_dir))
+    return intervals.forecast_intervals(_model_rows(spark, data_dir), uncertain)
+
+
+def cohort_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each cohort model's test error rises when one of its inputs is shuffled."""
+    rows = _model_rows(spark, data_dir)
+    return importance.permutation_importance(rows, cohorts.fit_cohorts(rows))
+
+
+def short_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-period forecasts for stores too new for the cohort models, learned from the other stores."""
+    return new_stores.short_history_forecast(*read_tables(spark, data_dir, "store_sales", "stores"))
 
 
 def cohort_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +109,8 @@ def planned_days_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def planned_days_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model forecasts for the planned days, with the rolling mean wherever no model applies."""
     models = cohorts.fit_cohorts(_model_rows(spark, data_dir))
-    return demand.run_plan(spark, data_dir, scratch_path(spark, "demand"), models)
+    stored = demand.run_plan(spark, data_dir, scratch_path(spark, "demand"), models)
+    return stored.select("plan_id", "store", "sales_date", "basis", "forecast_sales")
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:

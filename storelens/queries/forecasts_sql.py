@@ -80,3 +80,11 @@ SELECT *, avg(actual_sales) FILTER (sales_date < DATE '2015-01-01') OVER history
 FROM (SELECT store, sales_date, sum(sales_amount) AS actual_sales FROM {TRADING} GROUP BY ALL)
 WINDOW history AS (PARTITION BY store)
 QUALIFY sales_date >= DATE '2015-01-01' AND count_if(sales_date < DATE '2015-01-01') OVER history >= 56"""
+
+SHORT_HISTORY_ROWS = f"""
+WITH naive AS ({BASELINE_FORECAST}),
+chain AS (SELECT promo, avg(sales_amount) AS mean_sales FROM naive WHERE sales_date < DATE '2015-01-01' GROUP BY promo)
+SELECT store, seq, sales_date, promo, sales_amount AS actual_sales,
+       coalesce(forecast_sales, mean_sales, 0) AS naive_sales
+FROM naive LEFT JOIN chain USING (promo)
+WHERE sales_date >= DATE '2015-01-01' AND seq <= 364 AND promo IN (0, 1)"""

@@ -84,6 +84,14 @@ def test_segments_recover_planted_kinds_of_store(spark):
     assert found == {1: {"a"}, 2: {"b"}, 3: {"d"}}
 
 
+def test_segments_do_not_depend_on_how_the_profiles_are_partitioned(spark):
+    sales = large_chain(spark, 20_000, 1001).withColumn("promo", F.dayofmonth("sales_date") % 2)
+    profiles = segmentation.store_profiles(sales, table(spark, [], "stores"))
+    first, second = (segmentation.segment_stores(profiles.repartition(n)) for n in (1, 8))
+    assert values(first, "store", "segment_no") == values(second, "store", "segment_no")
+    assert 0 < first.first().explained_pct < 100
+
+
 def test_identical_stores_share_a_single_segment(spark):
     profiles = segmentation.store_profiles(table(spark, [sale(store=n) for n in range(9)]), table(spark, [], "stores"))
     assert values(segmentation.segment_stores(profiles), "segment_no") == [1] * 9
