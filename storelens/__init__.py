@@ -1,3 +1,3 @@
 """Data quality, KPIs, reporting and demand forecasts for retail chains, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,14 +15,14 @@ from storelens.queries.catalog import all_queries
 from storelens.runtime.session import build_session
 from storelens.runtime.staging import discard_scratch
 from storelens.sources.sinks import write_table
-from storelens.sources.tables import read_table, watch_table
+from storelens.sources.tables import DataFolder, read_table, watch_table
 from storelens.streaming import ingest, live_kpis, merges, monitors
 
 EXIT_RED_GATE = 3
+DEFAULT_BATCH_BYTES = 8 << 30
 
 BATCH_JOBS = {
     "load": load.run,
-    "gate": gate.run,
     "kpis": kpis.run,
     "explore": exploration.run,
     "plan": demand.run_plan,
@@ -58,6 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.show(truncate=60)
         is_blocked = options.command in ("gate", "refresh") and result.first().gate_status == RED
         return EXIT_RED_GATE if is_blocked else 0
+    except star_schema.GateIsRed as blocked:
+        logging.getLogger(__name__).error("Nothing was published: %s.", blocked)
+        return EXIT_RED_GATE
     finally:
         discard_scratch(spark)
 
@@ -77,15 +80,21 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, job in BATCH_JOBS.items():
         add(name, _run_batch, job)
-    for name, job in TRAINING_JOBS.items():
-        training = add(name, _run_training, job)
-        training.add_argument("--cutoff", type=date.fromisoformat, default=Split.cutoff, help="the first test day")
-        training.add_argument("--trees", type=int, default=Boosting.trees, help="the size of each cohort model")
-    _add_name(add("query", _run_query), all_queries())
-    stream = add("stream", _run_stream)
+    gated = add("gate", _run_gate, gate.run)
+    gated.add_argument("--keep-extra-columns", action="store_true", help="carry unknown CSV columns along")
+    training = [add(name, _run_training, job) for name, job in TRAINING_JOBS.items()]
+    for command in (*training, add("evaluate", _run_evaluation, demand.run_evaluation)):
+        command.add_argument("--cutoff", type=date.fromisoformat, default=Split.cutoff, help="the first test day")
+    for command in training:
+        command.add_argument("--trees", type=int, default=Boosting.trees, help="the size of each cohort model")
+
+    query, stream, merge = add("query", _run_query), add("stream", _run_stream), add("merge", _run_merge)
+    for command in (query, stream, merge):
+        command.add_argument("--forecasts", help="a forecast table to use instead of the planners', such as a model's")
+    _add_name(query, all_queries())
     _add_name(stream, STREAM_JOBS)
     stream.add_argument("--follow", action="store_true", help="keep running, instead of stopping once caught up")
-    merge = add("merge", _run_merge)
+    stream.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="how much one batch may read")
     _add_name(merge, {name: table_type for name, (table_type, _) in MERGES.items()})
     merge.add_argument("--load-id", required=True, help="names the load, so that repeating it changes nothing")
     return parser
@@ -102,6 +111,14 @@ def _run_batch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return BATCH_JOBS[options.command](spark, options.input, options.output)
 
 
+def _run_gate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return gate.run(spark, options.input, options.output, keep_extras=options.keep_extra_columns)
+
+
+def _run_evaluation(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return demand.run_evaluation(spark, options.input, options.output, Split(options.cutoff))
+
+
 def _run_training(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     split, boosting = Split(options.cutoff), Boosting(options.trees)
     return TRAINING_JOBS[options.command](spark, options.input, options.output, split=split, boosting=boosting)
@@ -109,13 +126,13 @@ def _run_training(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the result of one ready-made query as a Parquet table."""
-    return write_table(all_queries()[options.name](spark, options.input), f"{options.output}/{options.name}")
+    return write_table(all_queries()[options.name](spark, _data_folder(options)), f"{options.output}/{options.name}")
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a streaming job up to date with the files that have landed in its input tables."""
     job = STREAM_JOBS[options.name](spark, f"{options.output}/{options.name}")
-    writer = job.writer(*(watch_table(spark, options.input, name) for name in job.inputs))
+    writer = job.writer(*(watch_table(spark, _data_folder(options), name, options.batch_bytes) for name in job.inputs))
     (writer if options.follow else writer.trigger(availableNow=True)).start().awaitTermination()
     return job.result()
 
@@ -124,5 +141,9 @@ def _run_merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Merge the rows in the input folder into a stored table, as one load."""
     table_type, source = MERGES[options.name]
     table = table_type(spark, f"{options.output}/{options.name}")
-    table.merge(read_table(spark, options.input, source), options.load_id)
+    table.merge(read_table(spark, _data_folder(options), source), options.load_id)
     return table.read()
+
+
+def _data_folder(options: argparse.Namespace) -> str:
+    return DataFolder(options.input, forecasts=options.forecasts) if options.forecasts else options.input

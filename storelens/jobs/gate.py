@@ -7,24 +7,43 @@ from pyspark.sql import functions as F
 
 from storelens.operators import cleaning, quality
 from storelens.operators.quality import NULL_PCT_COLUMNS, REQUIRED_COLUMNS, Thresholds
+from storelens.runtime.concurrency import map_concurrently
 from storelens.runtime.staging import stage
-from storelens.sources.deliveries import LINE_COLUMNS, read_lines
+from storelens.sources.deliveries import FIELDS, LINE_COLUMNS, read_lines
+from storelens.sources.extra_columns import spread_extras
 from storelens.sources.sinks import write_json, write_table
 
 REPORT, CLEAN, QUARANTINE, ROUTES, ROUTED = "dq_report", "clean", "quarantine", "routes", "routed"
+STORE_LIST = "store_list"
 
 
-def run(spark: SparkSession, input_dir: str, output_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    thresholds: Thresholds = Thresholds(),
+    keep_extras: bool = False,
+) -> DataFrame:
     """Check the delivered files and return the report. The clean table is written whatever the status.
 
     `input_dir` holds either the tables `sales_files` and `store_files`, or folders of CSV files by those names.
+    The clean table is stored by year, with each store's latest listing beside it. With `keep_extras` it
+    also has every other column of the files, and says which file and line each row came from.
     """
     # Both outputs read the typed rows, and reading them back is far cheaper than parsing them again.
-    sales = stage(read_lines(spark, input_dir, "sales_files").drop(*LINE_COLUMNS), "typed-sales")
-    stores = stage(read_lines(spark, input_dir, "store_files").drop(*LINE_COLUMNS, "loaded_at"), "typed-stores")
+    typed = map_concurrently(lambda name: stage(read_lines(spark, input_dir, name, keep_extras), name), FIELDS)
+    sales, stores = typed["sales_files"].drop("is_malformed"), typed["store_files"].drop(*LINE_COLUMNS, "loaded_at")
+    if keep_extras:
+        sales, stores = spread_extras(sales, "sales"), spread_extras(stores, "store")
+    else:
+        sales = sales.drop(*LINE_COLUMNS)
     rows = cleaning.with_store_attributes(sales, stores)
-    publish_clean_table(rows, output_dir)
-    return publish_report(rows, output_dir, thresholds)
+    outputs = {
+        CLEAN: lambda: publish_clean_table(rows, output_dir, partition_by=["year_no"]),
+        STORE_LIST: lambda: write_table(cleaning.latest_listings(typed["store_files"]), f"{output_dir}/{STORE_LIST}"),
+        REPORT: lambda: publish_report(rows, output_dir, thresholds),
+    }
+    return map_concurrently(lambda name: outputs[name](), outputs)[REPORT]
 
 
 def publish_clean_table(sales: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +56,16 @@ def read_clean_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{CLEAN}")
 
 
+def read_store_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's latest listing, as a gate run left it in a folder."""
+    return spark.read.parquet(f"{folder}/{STORE_LIST}")
+
+
+def read_status(spark: SparkSession, folder: str) -> str:
+    """The gate status that a run left in a folder."""
+    return spark.read.schema("gate_status string").json(f"{folder}/{REPORT}").first().gate_status
+
+
 def publish_report(sales: DataFrame, output_dir: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Save the quality report as one nested JSON record, and return it as a flat row."""
     report = quality.report(sales, thresholds)

@@ -1,7 +1,7 @@
 """Publishes the five governed KPI tables from the clean table."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,13 @@ from storelens.jobs.gate import CLEAN, read_clean_table
 from storelens.operators import kpi, tiers
 from storelens.plans import ranking
 from storelens.runtime.concurrency import map_concurrently
+from storelens.runtime.staging import stage
 from storelens.sources.sinks import write_table
 
+# Each takes the rows of `kpi.condense`.
 KPIS = {
     "weekly_revenue_index": kpi.weekly_revenue_index,
-    "promo_lift": kpi.promo_lift,
+    "promo_lift": partial(kpi.promo_lift, weight="n_rows"),
     "customer_conversion": kpi.customer_conversion,
     "mom_growth": kpi.mom_growth,
     "store_tiers": tiers.store_tiers,
@@ -25,13 +27,18 @@ KPIS = {
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Publish the KPI tables, and return a `figure` per `dataset` and `statistic` about what was written."""
-    return summarise(read_clean_table(spark, input_dir), publish(spark, input_dir, output_dir))
+    condensed = condense_once(read_clean_table(spark, input_dir))
+    return summarise(condensed, _write(condensed, output_dir))
 
 
 def publish(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Overwrite the KPI tables, and return them by name."""
-    clean = read_clean_table(spark, input_dir)
-    return map_concurrently(lambda name: write_table(KPIS[name](clean), f"{output_dir}/{name}"), KPIS)
+    return _write(condense_once(read_clean_table(spark, input_dir)), output_dir)
+
+
+def condense_once(sales: DataFrame) -> DataFrame:
+    """The one scan of the sales rows that a job needs, stored for all its KPIs."""
+    return stage(kpi.condense(sales), "condensed-sales")
 
 
 def read_kpi_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -39,12 +46,12 @@ def read_kpi_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return map_concurrently(lambda name: spark.read.parquet(f"{folder}/{name}"), KPIS)
 
 
-def summarise(clean: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def summarise(condensed: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's size and its typical value, as a first check that a run is plausible."""
     lifts = tables["promo_lift"].select("promo_lift_pct", "store", "month_start")
-    datasets = {CLEAN: clean, **tables, "promo_lift": ranking.with_position(lifts, lifts.columns)}
+    datasets = {CLEAN: condensed, **tables, "promo_lift": ranking.with_position(lifts, lifts.columns)}
     statistics = {
-        CLEAN: {"stores": F.count_distinct("store")},
+        CLEAN: {"rows": F.zeroifnull(F.sum("n_rows")), "stores": F.count_distinct("store")},
         "weekly_revenue_index": {"mean": mean_of_rounded("weekly_revenue_index", kpi.INDEX_DECIMALS)},
         "promo_lift": {"median": ranking.median("promo_lift_pct")},
         "customer_conversion": {"mean": mean_of_rounded("sales_per_customer", kpi.DECIMALS)},
@@ -54,6 +61,10 @@ def summarise(clean: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (_describe(name, datasets[name], statistics[name]) for name in datasets))
 
 
+def _write(condensed: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    return map_concurrently(lambda name: write_table(KPIS[name](condensed), f"{output_dir}/{name}"), KPIS)
+
+
 def _describe(name: str, table: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
     statistics = {"rows": F.count("*"), **statistics}
     figures = table.agg(*(value.cast("double").alias(label) for label, value in statistics.items()))

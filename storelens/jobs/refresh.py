@@ -56,7 +56,7 @@ def run(
     inputs = repr((deliveries.fingerprint(spark, input_dir), thresholds, split, boosting))
     publish_gate = partial(_publish_gate, spark, input_dir, output_dir, thresholds)
     receipts = _run_stage(spark, output_dir, "gate", publish_gate, built_on=inputs)
-    status = spark.read.schema("gate_status string").json(f"{output_dir}/{gate.REPORT}").first().gate_status
+    status = gate.read_status(spark, output_dir)
     if status == RED:
         logger.warning("The gate is red, so the later stages do not run. See %s/%s.", output_dir, gate.REPORT)
     else:

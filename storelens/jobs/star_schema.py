@@ -6,10 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import kpi, star, tiers
+from storelens.functions.bands import RED
+from storelens.jobs import demand, gate, kpis
+from storelens.operators import star
 from storelens.operators.cleaning import clean_rows
-from storelens.sources.sinks import write_tables
-from storelens.sources.tables import read_tables
+from storelens.runtime import folders
+from storelens.sources.sinks import write_table, write_tables
+from storelens.sources.tables import SCHEMAS, read_folders, read_tables, table_path
 
 DIMENSION_KEYS = {"dim_store": "store", "dim_date": "calendar_date", "dim_promo": "promo"}
 
@@ -24,29 +27,65 @@ FACT_LINKS = {
     "fact_kpi_conversion": ("store",),
 }
 
+KPI_FACTS = {
+    "fact_kpi_index": "weekly_revenue_index",
+    "fact_kpi_lift": "promo_lift",
+    "fact_kpi_conversion": "customer_conversion",
+}
+
+
+class GateIsRed(RuntimeError):
+    """The refresh was blocked. Its folder may still hold older KPIs, which must not be published with its sales."""
+
 
 def run(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Publish the star schema, and return each table's size and how many of its rows find no dimension row."""
-    sales, stores, forecasts = read_tables(spark, input_dir, "store_sales", "stores", "forecasts")
+    """Publish the star schema, and return each table's size and how many of its rows find no dimension row.
+
+    `input_dir` is a data folder, or the output of a refresh. From a refresh, the stored KPIs and tiers
+    are reused, and the cohort models' forecasts become `fact_forecasts`.
+    """
+    if folders.exists(spark, table_path(input_dir, "store_sales")):
+        return publish(*read_tables(spark, input_dir, "store_sales", "stores", "forecasts"), output_dir)
+    if gate.read_status(spark, input_dir) == RED:
+        raise GateIsRed(f"the gate of {input_dir} is red")
+    sales, stores = gate.read_clean_table(spark, input_dir), gate.read_store_list(spark, input_dir)
+    forecasts = read_folders(spark, [f"{input_dir}/{demand.FORECASTS}"], SCHEMAS["forecasts"])
+    return publish(sales, stores, forecasts, output_dir, kpis.read_kpi_tables(spark, input_dir))
+
+
+def publish(
+    sales: DataFrame,
+    stores: DataFrame,
+    forecasts: DataFrame,
+    output_dir: str,
+    kpi_tables: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Write the eight tables and audit them. The sales rows are read twice: to write them, and to condense those."""
+    fact_sales = write_table(clean_rows(sales).select(*star.FACT_COLUMNS), f"{output_dir}/fact_sales")
+    condensed = kpis.condense_once(fact_sales)
+    kpi_tables = kpi_tables or {name: compute(condensed) for name, compute in kpis.KPIS.items()}
     model = {
-        "fact_sales": clean_rows(sales).select(*star.FACT_COLUMNS),
         "fact_forecasts": forecasts,
-        "fact_kpi_index": kpi.weekly_revenue_index(sales),
-        "fact_kpi_lift": kpi.promo_lift(sales),
-        "fact_kpi_conversion": kpi.customer_conversion(sales),
-        "dim_store": star.dim_store(stores, tiers.store_tiers(sales)),
-        "dim_date": star.dim_date(sales, forecasts),
-        "dim_promo": star.dim_promo(spark),
+        **{fact: kpi_tables[name] for fact, name in KPI_FACTS.items()},
+        "dim_store": star.dim_store(stores, kpi_tables["store_tiers"]),
+        "dim_date": star.dim_date(condensed, forecasts),
+        "dim_promo": star.dim_promo(sales.sparkSession),
     }
     stored = write_tables(model, output_dir)
     check_unique_keys(stored)
-    return reduce(DataFrame.unionByName, (_audit(name, stored) for name in stored))
+    counted = {"fact_sales": condensed} | {name: rows.withColumn("n_rows", F.lit(1)) for name, rows in stored.items()}
+    return reduce(DataFrame.unionByName, (_audit(name, counted) for name in counted))
+
+
+def read_model(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of a published model, by name."""
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in (*FACT_LINKS, *DIMENSION_KEYS)}
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
     """Offer a published model to `spark.sql`, each table under its own name."""
-    for name in (*FACT_LINKS, *DIMENSION_KEYS):
-        spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
+    for name, table in read_model(spark, folder).items():
+        table.createOrReplaceTempView(name)
 
 
 def check_unique_keys(tables: Mapping[str, DataFrame]) -> None:
@@ -58,10 +97,14 @@ def check_unique_keys(tables: Mapping[str, DataFrame]) -> None:
 
 
 def _audit(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    unmatched = {f"unmatched_{link}": F.lit(None).cast("long") for link in LINKS}
-    for link in FACT_LINKS.get(name, ()):
+    """One pass over a table whose rows each stand for `n_rows`."""
+    links = FACT_LINKS.get(name, ())
+    keys = tables[name].groupBy(*(LINKS[link][0] for link in links)).agg(F.sum("n_rows").alias("n_rows"))
+    counts = {"n_rows": F.zeroifnull(F.sum("n_rows"))} | {f"unmatched_{link}": F.lit(None) for link in LINKS}
+    for link in links:
         column, dimension = LINKS[link]
-        known = tables[dimension].select(F.col(DIMENSION_KEYS[dimension]).alias(column))
-        strays = tables[name].groupBy(column).count().join(known, column, "left_anti")
-        unmatched[f"unmatched_{link}"] = strays.select(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    return tables[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows")).withColumns(unmatched)
+        known = tables[dimension].select(F.col(DIMENSION_KEYS[dimension]).alias(dimension))
+        keys = keys.join(known, F.col(column) == F.col(dimension), "left")
+        counts[f"unmatched_{link}"] = F.zeroifnull(F.sum(F.when(F.col(dimension).isNull(), F.col("n_rows"))))
+    figures = (count.cast("long").alias(label) for label, count in counts.items())
+    return keys.agg(F.lit(name).alias("table_name"), *figures)

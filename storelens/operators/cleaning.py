@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import nan_to_null
 from storelens.functions.dates import calendar_columns
+from storelens.functions.names import unused_name
 
 
 def is_open() -> Column:
@@ -101,9 +102,14 @@ def with_store_attributes(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Attach the store list's columns. Rows of null and unlisted stores stay, without attributes.
 
     The list grows with the chain, so it carries no broadcast hint. Spark broadcasts it while it is
-    small, and beyond that splits the partitions of hot stores.
+    small, and beyond that splits the partitions of hot stores. A store column whose name the rows have
+    already gets the prefix `store_`.
     """
-    return rows.join(stores, "store", "left")
+    taken, renamed = {name.lower() for name in rows.columns}, {}
+    for name in stores.columns:
+        if name != "store" and name.lower() in taken:
+            renamed[name] = unused_name(f"store_{name}", [*taken, *stores.columns, *renamed.values()])
+    return rows.join(stores.withColumnsRenamed(renamed), "store", "left")
 
 
 def clean_table(sales: DataFrame) -> DataFrame:

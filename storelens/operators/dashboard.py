@@ -1,20 +1,30 @@
 """The tables behind the dashboard's panels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions import bands
+from storelens.functions import bands, bitsets
+from storelens.functions.arithmetic import ColumnOrName, add_present, as_column, percent, percent_change
 from storelens.functions.dates import month_start
-from storelens.operators import measures, periods
+from storelens.operators import measures, periods, slices
 from storelens.operators.cleaning import clean_rows, facts, trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_wape
 from storelens.operators.periods import PER_STORE
 from storelens.operators.star import dim_store
 from storelens.operators.tiers import tiers_by
-from storelens.plans.pairing import paired_errors
+from storelens.plans.pairing import date_span, paired_errors
 from storelens.plans.ranking import POSITION, with_position
 from storelens.runtime.staging import stage
 
+_CARD_BANDS = {
+    "sales_ytd": lambda _: F.lit(None),
+    "yoy_growth": bands.yoy_card_status,
+    "revenue_index": bands.index_card_status,
+    "promo_lift": bands.lift_card_status,
+    "wape": bands.wape_card_status,
+    "bias": bands.bias_card_status,
+}
+
 
 def kpi_cards(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The five headline cards of the whole chain for every month with sales, each with its status."""
@@ -25,18 +35,55 @@ def kpi_cards(sales: DataFrame, forecasts: DataFrame) -> DataFrame:
         .groupBy(month_start())
         .agg(paired_wape().alias("wape_pct"))
     )
-    cards = {
-        "sales_ytd": (F.col("sales_ytd"), lambda _: F.lit(None)),
-        "yoy_growth": (F.col("ytd_growth_pct"), bands.yoy_card_status),
-        "revenue_index": (F.col("revenue_index"), bands.index_card_status),
-        "promo_lift": (measures.monthly_lift(), bands.lift_card_status),
-        "wape": (F.col("wape_pct"), bands.wape_card_status),
-    }
-    rows = (
-        F.struct(F.lit(card).alias("card"), value.alias("card_value"), band(value).alias("card_status"))
-        for card, (value, band) in cards.items()
+    cards = _cards(
+        sales_ytd=F.col("sales_ytd"),
+        yoy_growth=F.col("ytd_growth_pct"),
+        revenue_index=F.col("revenue_index"),
+        promo_lift=measures.monthly_lift(),
+        wape=F.col("wape_pct"),
+    )
+    return chain.join(errors, "month_start", "left").select("month_start", cards)
+
+
+def preset_cards(sales: DataFrame, stores: DataFrame, forecasts: DataFrame, presets: DataFrame) -> DataFrame:
+    """The headline cards and the forecast bias of every preset, each with its status and colour.
+
+    Year-to-date figures and the trend behind the index are those of the preset's *anchor*: the latest
+    month that it selects in which the chain traded. The other figures cover all that it selects.
+    """
+    errors = (
+        paired_errors(trading_rows(sales), usable_forecasts(forecasts))
+        .groupBy("store", "promo", month_start())
+        .agg(*(F.sum(name).alias(name) for name in ("paired_sales", "abs_error", "signed_error")))
     )
-    return chain.join(errors, "month_start", "left").select("month_start", F.inline(F.array(*rows)))
+    months = slices.preset_months(slices.store_month_cells(sales, stores, errors), presets)
+    months = months.withColumn("mondays", F.when(F.col("is_selected"), measures.week_starts()))
+    month, anchor = F.col("month_start"), F.col("anchor")
+
+    def total(figure: ColumnOrName, where: Column = F.col("is_selected")) -> Column:
+        return F.sum(F.when(where, as_column(figure)))
+
+    def year_to(last_month: Column) -> Column:
+        return total("total_sales", month.between(F.trunc(last_month, "year"), last_month))
+
+    trailing_sales = add_present(
+        total("own_trailing_sales", month == anchor), total("next_trailing_sales", F.add_months(month, 1) == anchor)
+    )
+    avg_weekly_sales = F.try_divide(total("total_sales"), measures.count_weeks("mondays"))
+    promo, other = (
+        F.try_divide(total(f"{side}_sales"), total(bitsets.size(f"{side}_dates"))) for side in ("promo", "non_promo")
+    )
+    figures = {
+        "sales_ytd": year_to(anchor),
+        "yoy_growth": percent_change(year_to(anchor), year_to(F.add_months(anchor, -12))),
+        "revenue_index": F.try_divide(avg_weekly_sales, trailing_sales / periods.TRAILING_WEEKS),
+        "promo_lift": percent_change(promo, other),
+        "wape": percent(total("abs_error"), total("paired_sales")),
+        "bias": percent(total("signed_error"), total("paired_sales")),
+    }
+    per_preset = months.groupBy("preset_id").agg(*(figure.alias(card) for card, figure in figures.items()))
+    cards = per_preset.select("preset_id", _cards(**{card: F.col(card) for card in figures}))
+    return cards.withColumn("card_color", bands.status_colour("card_status"))
 
 
 def store_action_list(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -67,7 +114,7 @@ def store_action_list(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
     """Each store's drill-through page: sales, index and lift in the chain's latest months, gaps included."""
-    first_month = trading_rows(sales).select(F.add_months(month_start(F.max("sales_date")), 1 - n_months)).scalar()
+    first_month = F.add_months(month_start(date_span(trading_rows(sales))[1]), 1 - n_months)
     # The first month's index looks back into the month before it.
     recent = facts(sales).where(F.col("sales_date") >= F.add_months(first_month, -1))
     figures = F.struct(
@@ -89,3 +136,12 @@ def store_detail(sales: DataFrame, n_months: int = 12) -> DataFrame:
         .withColumn("figures", F.try_element_at("page", "month_start"))
         .select("store", "month_start", "figures.*")
     )
+
+
+def _cards(**figures: Column) -> Column:
+    """One row of `card`, `card_value` and `card_status` per figure."""
+    rows = (
+        F.struct(F.lit(card).alias("card"), value.alias("card_value"), _CARD_BANDS[card](value).alias("card_status"))
+        for card, value in figures.items()
+    )
+    return F.inline(F.array(*rows))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.arithmetic import percent_change, round_half_even
 from storelens.functions.codes import when_promo
 from storelens.functions.dates import month_start, week_start
-from storelens.operators.cleaning import trading_rows, ungated_open_rows
+from storelens.operators.cleaning import clean_rows, trading_rows, ungated_open_rows
 
 TREND_WEEKS = 4
 MIN_TREND_WEEKS = 2
@@ -21,6 +21,18 @@ INDEX_DECIMALS = 3
 DECIMALS = 2
 
 
+def condense(sales: DataFrame) -> DataFrame:
+    """Clean rows added up as far as no governed KPI can tell, each standing for `n_rows` of them.
+
+    The rows of a store within one week and month become one, dated at the start of that span, unless
+    they differ in a flag. One scan of the sales can thus feed all KPIs.
+    """
+    span_start = F.greatest(week_start(), month_start()).alias("sales_date")
+    spans = clean_rows(sales).groupBy("store", span_start, "is_open", "promo", has_customers().alias("has_customers"))
+    totals = (F.sum(name).alias(name) for name in ("sales_amount", "customers"))
+    return spans.agg(*totals, F.count("*").alias("n_rows")).drop("has_customers")
+
+
 def weekly_revenue_index(sales: DataFrame) -> DataFrame:
     """Each store-week against the store's own recent trend, which makes stores of any size comparable."""
     return with_revenue_index(weekly_sales(trading_rows(sales))).dropna(subset="weekly_revenue_index")
@@ -32,9 +44,12 @@ def warehouse_revenue_index(sales: DataFrame) -> DataFrame:
     return with_revenue_index(weeks, min_weeks=1).dropna(subset="rolling_4wk_avg")
 
 
-def promo_lift(sales: DataFrame) -> DataFrame:
-    """Per store-month, how much more the mean promotion day sells than the mean ordinary day."""
-    return _monthly_lift(trading_rows(sales)).dropna(subset="promo_lift_pct")
+def promo_lift(sales: DataFrame, weight: str | None = None) -> DataFrame:
+    """Per store-month, how much more the mean promotion day sells than the mean ordinary day.
+
+    For condensed rows, `weight` names the column that says how many days each stands for.
+    """
+    return _monthly_lift(trading_rows(sales), weight).dropna(subset="promo_lift_pct")
 
 
 def warehouse_promo_lift(sales: DataFrame) -> DataFrame:
@@ -102,11 +117,14 @@ def with_mom_growth(months: DataFrame) -> DataFrame:
     return months.withColumn("prev_month_sales", previous).withColumn("mom_growth_pct", growth)
 
 
-def _monthly_lift(rows: DataFrame) -> DataFrame:
+def _monthly_lift(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    def mean(flag: int) -> Column:
+        return F.sum(when_promo(flag)) / F.sum(when_promo(flag, weight)) if weight else F.avg(when_promo(flag))
+
     lift = round_half_even(percent_change("sales_promo", "sales_no_promo"), DECIMALS)
     return (
         rows.groupBy("store", month_start())
-        .agg(F.avg(when_promo(0)).alias("sales_no_promo"), F.avg(when_promo(1)).alias("sales_promo"))
+        .agg(mean(0).alias("sales_no_promo"), mean(1).alias("sales_promo"))
         .withColumn("promo_lift_pct", lift)
     )
 

@@ -70,10 +70,13 @@ def monthly_summary(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roll_up(months: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A `monthly_summary` at coarser keys. Store attributes can thus be joined to months instead of facts."""
-    return months.groupBy(*by, "month_start").agg(
-        *(F.sum(name).alias(name) for name in (*TOTALS, *_TRAILING_PARTS) if name in months.columns),
-        *(F.bit_or(name).alias(name) for name in _SETS if name in months.columns),
-    )
+    figures = (name for name in (*TOTALS, *_TRAILING_PARTS, *_SETS) if name in months.columns)
+    return months.groupBy(*by, "month_start").agg(*map(combined, figures))
+
+
+def combined(figure: str) -> Column:
+    """Aggregate: one figure of several summary rows. Sets are united, and anything else is added up."""
+    return (F.bit_or if figure in _SETS else F.sum)(figure).alias(figure)
 
 
 def week_starts() -> Column:
@@ -82,6 +85,11 @@ def week_starts() -> Column:
     return F.transform(weeks, lambda week: F.date_add(week_start("month_start"), 7 * week))
 
 
+def count_weeks(mondays: ColumnOrName) -> Column:
+    """Aggregate over `week_starts`. Rows of a month share a handful of lists, so the calendar bounds what is held."""
+    return F.size(F.array_distinct(F.flatten(F.collect_set(mondays))))
+
+
 def monthly_lift() -> Column:
     """The promotion lift of one summary row: mean sales per promotion date against other dates."""
     promo, other = (

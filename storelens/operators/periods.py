@@ -18,7 +18,7 @@ from storelens.operators.measures import TRAILING_DAYS, monthly_summary
 
 PER_STORE = ("store",)
 ABOVE_TREND = 1.0
-_TRAILING_WEEKS = TRAILING_DAYS // 7
+TRAILING_WEEKS = TRAILING_DAYS // 7
 # A year is one or two days longer than 52 weeks, so a week's dates recur in two weeks of the next year.
 _WEEKS_TO_NEXT_YEAR = (52, 53)
 
@@ -48,7 +48,7 @@ def weekly_measures(facts: DataFrame, by: Sequence[str] = PER_STORE) -> DataFram
         *by,
         "week_start",
         "weekly_sales",
-        (trailing_sales(MONDAY) / _TRAILING_WEEKS).alias("rolling_4wk_avg"),
+        (trailing_sales(MONDAY) / TRAILING_WEEKS).alias("rolling_4wk_avg"),
         trailing_sales(SATURDAY).alias("trailing_28d_sales"),
     )
     return spans.withColumns(
@@ -155,7 +155,7 @@ def with_monthly_index(months: DataFrame, by: Sequence[str]) -> DataFrame:
     trailing_sales = add_present(F.col("own_trailing_sales"), carried_over)
     return (
         months.withColumn("avg_weekly_sales", F.try_divide("total_sales", bitsets.size("weeks")))
-        .withColumn("rolling_4wk_avg", trailing_sales / _TRAILING_WEEKS)
+        .withColumn("rolling_4wk_avg", trailing_sales / TRAILING_WEEKS)
         .withColumn("revenue_index", F.try_divide("avg_weekly_sales", "rolling_4wk_avg"))
         .withColumn("index_status", bands.index_status("revenue_index"))
     )

@@ -23,29 +23,29 @@ STORE_SLICERS = ("store_type", "tier")
 _OTHER_SLICERS = ("year_no", "month_no", "promo")
 
 
-def store_month_cells(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    """The totals and weeks per store, month and promotion flag, with the store's type and tier.
+def store_month_cells(sales: DataFrame, stores: DataFrame, further: DataFrame | None = None) -> DataFrame:
+    """The `monthly_summary` per store and promotion flag, with the store's type and tier.
 
     Sales are scanned once. Tiers come from the stored totals, which is why these include undated rows.
+    `further` sums with the same keys are added as rows of their own.
     """
     summary = measures.monthly_summary(clean_rows(sales).where(F.col("store").isNotNull()), ["store", "promo"])
-    months = stage(summary.select("store", "promo", "month_start", "weeks", *measures.TOTALS), "store-months")
+    months = stage(summary, "store-months")
     dimension = dim_store(stores, tiers_by(months, "total_sales")).select("store", *STORE_SLICERS)
-    return months.where(F.col("month_start").isNotNull()).join(dimension, "store", "left")
+    cells = months if further is None else months.unionByName(further, allowMissingColumns=True)
+    return cells.where(F.col("month_start").isNotNull()).join(dimension, "store", "left")
 
 
 def slice_totals(cells: DataFrame) -> DataFrame:
     """The additive measures and `n_weeks` of every slice. `sliced_by` names the slicers that are set."""
     finest = _with_year_and_month(measures.roll_up(cells, [*STORE_SLICERS, "promo"]))
-    # Rows of a month share a handful of distinct week lists, so the calendar bounds what is collected.
-    n_weeks = F.size(F.array_distinct(F.flatten(F.collect_set("week_starts"))))
     return (
         finest.withColumn("week_starts", measures.week_starts())
         .cube(*SLICERS)
         .agg(
             _sliced_by(_names_of_grouped(SLICERS)),
             *(F.sum(name).alias(name) for name in measures.TOTALS),
-            n_weeks.alias("n_weeks"),
+            measures.count_weeks("week_starts").alias("n_weeks"),
         )
     )
 
@@ -113,6 +113,32 @@ def preset_time_comparison(slices: DataFrame, presets: DataFrame) -> DataFrame:
     )
 
 
+def preset_months(cells: DataFrame, presets: DataFrame) -> DataFrame:
+    """For every preset, the figures of the stores and the promotion flag that it selects, month by month.
+
+    All months are given. `is_selected` marks those that its date slicers select, and `anchor` is the
+    latest of these in which any store traded. A preset that selects no store has one row of nulls.
+    """
+    undated = (*STORE_SLICERS, "promo")
+    figures = [name for name in cells.columns if name not in ("store", "month_start", *undated)]
+    finest = stage(cells.groupBy("month_start", *undated).agg(*map(measures.combined, figures)), "slice-months")
+    months = _group_by_subsets(finest, undated, ["month_start"], *map(measures.combined, figures))
+    setting = F.struct(_sliced_by([F.col(f"by_{name}") for name in undated]), *undated).alias("setting")
+
+    dates = F.struct("year_no", "month_no").alias("dates")
+    traded = _with_year_and_month(finest.where(F.col("open_days") > 0))
+    anchors = traded.cube("year_no", "month_no").agg(F.max("month_start").alias("anchor")).select(dates, "anchor")
+
+    wanted = _normalised(presets).select("preset_id", dates, F.struct(_set_slicers(undated), *undated).alias("setting"))
+    same_dates = (F.year("month_start") == F.col("dates.year_no")) & (F.month("month_start") == F.col("dates.month_no"))
+    return (
+        wanted.join(anchors, "dates", "left")
+        .join(months.select(setting, "month_start", *figures), "setting", "left")
+        .withColumn("is_selected", F.coalesce(same_dates, F.lit(True)))
+        .drop("dates", "setting")
+    )
+
+
 def selection_label() -> Column:
     """A report title for the year and store type settings, such as '2015 | All Types'."""
     year = F.coalesce(F.col("year_no").cast("string"), F.lit("All Years"))
@@ -149,6 +175,11 @@ def _sliced_by(names_if_set: Sequence[Column]) -> Column:
     return F.when(listed == "", "all").otherwise(listed).alias("sliced_by")
 
 
+def _set_slicers(slicers: Sequence[str]) -> Column:
+    """`sliced_by` for a preset: which of these slicers it sets."""
+    return _sliced_by([F.when(F.col(name).isNotNull(), F.lit(name)) for name in slicers])
+
+
 def _with_year_and_month(months: DataFrame) -> DataFrame:
     return months.withColumns(calendar_columns("month_start", "year_no", "month_no"))
 
@@ -163,6 +194,5 @@ def _slice_key() -> Column:
 
 
 def _look_up(settings: DataFrame, slices: DataFrame, figures: Sequence[str]) -> DataFrame:
-    sliced_by = _sliced_by([F.when(F.col(name).isNotNull(), F.lit(name)) for name in SLICERS])
-    wanted = settings.select("*", sliced_by).withColumn("slice", _slice_key())
+    wanted = settings.select("*", _set_slicers(SLICERS)).withColumn("slice", _slice_key())
     return wanted.join(slices.select(_slice_key().alias("slice"), *figures), "slice", "left")

@@ -1,18 +1,23 @@
 """The reporting model: the sales fact and its store, date and promotion dimensions."""
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.arithmetic import nan_to_null
 from storelens.functions.codes import PROMO_LABELS, translate
-from storelens.functions.dates import calendar_columns
-from storelens.operators.cleaning import clean_rows, with_store_attributes
+from storelens.functions.dates import calendar_columns, month_start
+from storelens.operators.cleaning import clean_rows, is_open, with_store_attributes
 from storelens.operators.tiers import store_tiers
 from storelens.runtime.staging import stage
 
 FACT_COLUMNS = ("store", "sales_date", "sales_amount", "customers", "is_open", "promo")
+MONTHLY_REPORT_SCHEMA = (
+    "month_start date, store_type string, tier string, total_sales double, avg_index double, avg_lift_pct double, "
+    "avg_sales_per_customer double, n_forecasts bigint, total_actual double, total_forecast double"
+)
 
 
 def store_types(stores: DataFrame) -> DataFrame:
@@ -58,3 +63,29 @@ def sales_star(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return with_store_attributes(fact, dimension).withColumns(
         {**calendar, "promo_label": translate("promo", PROMO_LABELS)}
     )
+
+
+def monthly_report(model: Mapping[str, DataFrame]) -> DataFrame:
+    """From a published star schema: sales, mean KPIs and forecasts per month, store type and tier."""
+    facts = [
+        model["fact_sales"].where(is_open()).select("store", month_start(), "sales_amount"),
+        model["fact_kpi_index"].select("store", month_start("week_start"), "weekly_revenue_index"),
+        model["fact_kpi_lift"].select("store", "month_start", "promo_lift_pct"),
+        model["fact_kpi_conversion"].select("store", month_start("week_start"), "sales_per_customer"),
+        model["fact_forecasts"].select("store", month_start(), "actual_sales", "forecast_sales"),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    return (
+        with_store_attributes(stacked, model["dim_store"])
+        .groupBy("month_start", "store_type", "tier")
+        .agg(
+            F.sum("sales_amount").alias("total_sales"),
+            F.avg("weekly_revenue_index").alias("avg_index"),
+            F.avg("promo_lift_pct").alias("avg_lift_pct"),
+            F.avg("sales_per_customer").alias("avg_sales_per_customer"),
+            F.count("forecast_sales").alias("n_forecasts"),
+            F.sum("actual_sales").alias("total_actual"),
+            F.sum("forecast_sales").alias("total_forecast"),
+        )
+        .where(F.col("total_sales").isNotNull())
+    )

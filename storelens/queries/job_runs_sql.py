@@ -1,8 +1,8 @@
 """What the jobs in `job_runs` report, as DuckDB SQL, wherever no fitted model is involved."""
 
-from storelens.queries import analysis_sql, kpis_sql
-from storelens.queries.common_sql import CLEAN, TRADING
-from storelens.queries.quality_sql import DQ_REPORT, READ_SALES_CSV, READ_STORE_CSV, report_on
+from storelens.queries import analysis_sql, kpis_sql, quality_sql
+from storelens.queries.common_sql import CLEAN, IS_CLEAN, MONTH, TRADING
+from storelens.queries.quality_sql import DQ_REPORT, READ_SALES_CSV, READ_STORE_CSV, extra_values, report_on
 from storelens.queries.reporting_sql import DIM_DATE
 
 _DELIVERED_ROWS = f"""(
@@ -19,6 +19,20 @@ _KPIS = {
 
 QUALITY_GATE_JOB = report_on(_DELIVERED_ROWS)
 
+GATE_EXTRA_COLUMNS = f"""
+WITH clean AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, sales.file_id, sales.line_no, store, sales_date, sales_amount, store_type,
+        listed.file_id AS list_id, listed.line_no AS list_line
+    FROM ({READ_SALES_CSV}) sales LEFT JOIN ({READ_STORE_CSV}) listed USING (store) WHERE {IS_CLEAN}
+), extras AS (
+    SELECT row_no, 'sales' AS extra_source, extra_name, extra_value FROM clean
+    JOIN ({extra_values("sales_files", "Store,Date,Sales,Customers,Open,Promo,StateHoliday")}) USING (file_id, line_no)
+    UNION ALL SELECT row_no, 'store', extra_name, extra_value FROM clean
+    JOIN ({extra_values("store_files", "Store,StoreType,Assortment,CompetitionDistance,SiteNotes")}) listed
+        ON listed.file_id = list_id AND listed.line_no = list_line
+)
+SELECT * EXCLUDE (row_no, list_id, list_line) FROM clean LEFT JOIN extras USING (row_no)"""
+
 _STATISTICS = [
     *((dataset, "rows", "count(*)") for dataset in ("clean", *_KPIS)),
     ("clean", "stores", "count(DISTINCT store)"),
@@ -75,7 +89,7 @@ _ANALYSES = {
 }
 _TEST_ROWS = f"""
     WITH eligible AS (
-        SELECT promo, sales_date >= DATE '2015-01-01' AS is_test FROM {TRADING}
+        SELECT store, sales_date, sales_amount, promo, sales_date >= DATE '2015-01-01' AS is_test FROM {TRADING}
         QUALIFY row_number() OVER (PARTITION BY store ORDER BY
             sales_date, loaded_at, sales_amount, promo NULLS FIRST, competition_distance NULLS FIRST) > 364
             AND competition_distance IS NOT NULL AND promo IN (0, 1)
@@ -97,3 +111,21 @@ WITH store_sales AS MATERIALIZED {_DELIVERED_ROWS}, report AS MATERIALIZED ({DQ_
 )
 SELECT * FROM (SELECT *, (SELECT gate_status FROM report) AS gate_status FROM sizes)
 WHERE stage = 'gate' OR gate_status <> 'RED'"""
+
+# The rows of `reporting_model_job` behind a gate that is not red, without the total of the forecasts.
+MONTHLY_MODEL_REPORT = f"""
+WITH store_sales AS MATERIALIZED {_DELIVERED_ROWS}, facts AS (
+    SELECT store, sales_date, sales_amount FROM {CLEAN} WHERE is_open = 1
+    UNION ALL BY NAME SELECT store, week_start AS sales_date, weekly_revenue_index FROM ({kpis_sql.WEEKLY_REVENUE_INDEX})
+    UNION ALL BY NAME SELECT store, month_start AS sales_date, promo_lift_pct FROM ({kpis_sql.PROMO_LIFT})
+    UNION ALL BY NAME SELECT store, week_start AS sales_date, sales_per_customer FROM ({kpis_sql.CUSTOMER_CONVERSION})
+    UNION ALL BY NAME SELECT store, sales_date, sales_amount AS actual_sales FROM ({_TEST_ROWS})
+), listed AS (
+    SELECT store, upper(store_type) AS store_type, tier
+    FROM ({quality_sql.CURRENT_STORE_LIST}) LEFT JOIN ({kpis_sql.STORE_TIERS}) USING (store)
+)
+SELECT {MONTH} AS month_start, store_type, tier, sum(sales_amount) AS total_sales,
+    avg(weekly_revenue_index) AS avg_index, avg(promo_lift_pct) AS avg_lift_pct,
+    avg(sales_per_customer) AS avg_sales_per_customer, count(actual_sales) AS n_forecasts,
+    sum(actual_sales) AS total_actual
+FROM facts LEFT JOIN listed USING (store) GROUP BY ALL HAVING total_sales IS NOT NULL"""

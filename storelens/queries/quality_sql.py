@@ -37,6 +37,14 @@ def _csv_value(header: str, data_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
 
 
+def extra_values(table: str, known_headers: str) -> str:
+    """The non-null values of each line of a table of files, under the header names that are not known."""
+    return f"""
+    SELECT file_id, line_no, extra_name, trim(cells[list_position(names, extra_name)], ' ') AS extra_value
+    FROM (SELECT *, unnest(list_distinct(names)) AS extra_name FROM ({_csv_lines(table)}) WHERE NOT is_malformed)
+    WHERE extra_name NOT IN string_split(',{known_headers}', ',') AND extra_value NOT IN ('', 'NA', 'NaN', 'n/a', 'null')"""
+
+
 def report_on(rows: str) -> str:
     """The quality report on any sales rows that hold no NaN."""
     rates = ", ".join(f"{hundredths} / 100 AS {name}_null_pct" for name, hundredths in _MISSING.items())

@@ -110,6 +110,11 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.kpi_cards(*read_tables(spark, data_dir, "store_sales", "forecasts"))
 
 
+def preset_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures and the forecast bias of each saved slicer setting, with bands and colours."""
+    return dashboard.preset_cards(*read_tables(spark, data_dir, "store_sales", "stores", "forecasts", "slicer_presets"))
+
+
 def store_action_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest month's stores, those most in need of attention first."""
     return dashboard.store_action_list(*read_tables(spark, data_dir, "store_sales", "stores"))

@@ -253,6 +253,47 @@ UNION ALL SELECT month_start, 'revenue_index', revenue_index, {band("revenue_ind
 UNION ALL SELECT month_start, 'promo_lift', lift, {band("lift", "> 10", ">= 0")} FROM chain
 UNION ALL SELECT month_start, 'wape', wape, {band("wape", "< 20", "<= 30")} FROM chain"""
 
+_MATCHES_DATES = "(p.year_no IS NULL OR p.year_no = f.year_no) AND (p.month_no IS NULL OR p.month_no = f.month_no)"
+
+PRESET_KPI_CARDS = f"""
+WITH facts AS MATERIALIZED {_STAR_FACTS}, anchors AS (
+    SELECT preset_id, max({MONTH}) AS anchor
+    FROM slicer_presets p JOIN facts f ON is_open = 1 AND {_MATCHES_DATES} GROUP BY ALL
+), kept AS (
+    SELECT preset_id, anchor, store, sales_date, f.promo, if(is_open = 1, sales_amount, NULL) AS sold,
+        {_MATCHES_DATES} AS selected, year(anchor) - f.year_no AS years_back, f.month_no <= month(anchor) AS to_date
+    FROM slicer_presets p JOIN anchors USING (preset_id)
+    JOIN facts f ON (p.promo IS NULL OR p.promo = f.promo) AND {_MATCHES_STORE}
+), totals AS (
+    SELECT preset_id,
+        sum(sold) FILTER (to_date AND years_back = 0) AS ytd, sum(sold) FILTER (to_date AND years_back = 1) AS last_ytd,
+        sum(sold) FILTER (selected) / count(DISTINCT {WEEK}) FILTER (selected) AS weekly,
+        sum(sold) FILTER (date_trunc('week', last_day(anchor))::DATE - sales_date BETWEEN 0 AND 27) / 4 AS trend,
+        sum(sold) FILTER (selected AND promo = 1)
+            / count(DISTINCT sales_date) FILTER (selected AND promo = 1 AND sold IS NOT NULL) AS promoted,
+        sum(sold) FILTER (selected AND promo = 0)
+            / count(DISTINCT sales_date) FILTER (selected AND promo = 0 AND sold IS NOT NULL) AS ordinary
+    FROM kept GROUP BY preset_id
+), errors AS (
+    SELECT preset_id, {percent("sum(abs(forecast_sales - sold))", "sum(sold)")} AS wape,
+        {percent("sum(forecast_sales - sold)", "sum(sold)")} AS bias
+    FROM kept JOIN {FIGURES} USING (store, sales_date) WHERE selected GROUP BY preset_id
+), figures AS (
+    SELECT *, {change("ytd", "last_ytd")} AS growth, weekly / nullif(trend, 0) AS ratio,
+        {change("promoted", "ordinary")} AS lift
+    FROM slicer_presets LEFT JOIN totals USING (preset_id) LEFT JOIN errors USING (preset_id)
+), cards AS (
+    SELECT preset_id, 'sales_ytd' AS card, ytd AS card_value, NULL AS card_status FROM figures
+    UNION ALL SELECT preset_id, 'yoy_growth', growth, {band("growth", "> 5", ">= 0")} FROM figures
+    UNION ALL SELECT preset_id, 'revenue_index', ratio, {band("ratio", "> 1.05", ">= 0.9")} FROM figures
+    UNION ALL SELECT preset_id, 'promo_lift', lift, {band("lift", "> 10", ">= 0")} FROM figures
+    UNION ALL SELECT preset_id, 'wape', wape, {band("wape", "< 20", "<= 30")} FROM figures
+    UNION ALL SELECT preset_id, 'bias', bias, {band("abs(bias)", "< 5", "<= 10")} FROM figures
+)
+SELECT *, CASE card_status WHEN 'GREEN' THEN '#1A7A4A' WHEN 'AMBER' THEN '#E59B1C' WHEN 'RED' THEN '#B03A2E' END
+    AS card_color
+FROM cards"""
+
 STORE_ACTION_LIST = f"""
 SELECT row_number() OVER (ORDER BY revenue_index NULLS LAST, store) AS rank_no,
     store, month_start, tier, monthly_sales, revenue_index, index_status, mom_growth_pct

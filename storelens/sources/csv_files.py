@@ -41,6 +41,8 @@ STORE_FIELDS = (
     Field("SiteNotes", "site_notes", "string"),
 )
 
+EXTRAS = "extras"
+
 # What senders write for a missing value.
 MISSING_VALUES = ("", "NA", "NaN", "n/a", "null")
 
@@ -53,15 +55,16 @@ _WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?\z"
 _CELL_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 
-def read_deliveries(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def read_deliveries(files: DataFrame, fields: Sequence[Field], keep_extras: bool = False) -> DataFrame:
     """Typed rows from a table or stream that holds each delivered file's text in `content`.
 
-    Returns `file_id`, `line_no`, the fields, `is_malformed`, and the delivery time as `loaded_at`.
+    Returns `file_id`, `line_no`, the fields, `is_malformed`, and the delivery time as `loaded_at`. With
+    `keep_extras`, the map `extras` holds the text under every other name of the file's header.
     """
     files = files.select("file_id", "delivered_at", F.split("content", "\r?\n").alias("lines"))
     chunk_starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(_LINES_PER_CHUNK))
     in_chunks = F.transform(chunk_starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK))
-    chunks = files.withColumn("layout", _layout(F.col("lines")[0], fields)).select(
+    chunks = files.withColumn("layout", _layout(F.col("lines")[0], fields, keep_extras)).select(
         "file_id", "delivered_at", "layout", F.posexplode(in_chunks).alias("chunk_no", "lines")
     )
     lines = _spread(chunks).select("*", F.posexplode("lines").alias("offset", "line"))
@@ -69,7 +72,7 @@ def read_deliveries(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return _typed_rows(lines.withColumn("line_no", line_no), fields)
 
 
-def read_folder(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, fields: Sequence[Field], keep_extras: bool = False) -> DataFrame:
     """The same rows from a CSV file, or from all files under a folder. Large files are read in splits.
 
     `file_id` is a hash of the file's path, and `loaded_at` its modification time.
@@ -98,7 +101,7 @@ def read_folder(spark: SparkSession, path: str, fields: Sequence[Field]) -> Data
             (lines_before + 1 - F.col("first_id")).alias("id_to_number"),
             F.first("first_line").over(in_file).alias("header"),
         )
-        .withColumn("layout", _layout(F.col("header"), fields))
+        .withColumn("layout", _layout(F.col("header"), fields, keep_extras))
         .drop("header")
     )
     numbered = lines.join(lookup_side(splits, "csv-splits"), ["file_path", "split"]).withColumns(
@@ -115,10 +118,14 @@ def _spread(chunks: DataFrame) -> DataFrame:
     return chunks.repartition(cores, "file_id", "chunk_no")
 
 
-def _layout(header: Column, fields: Sequence[Field]) -> Column:
-    """How many cells a file's lines should have, and where each field stands (0 if it is absent)."""
+def _layout(header: Column, fields: Sequence[Field], keep_extras: bool) -> Column:
+    """How many cells a file's lines should have, where each field stands (0 if it is absent), and the extras."""
     names = _cells(F.regexp_replace(header, _BYTE_ORDER_MARK, ""))
-    places = (F.array_position(names, field.header).cast("int").alias(field.name) for field in fields)
+    places = [F.array_position(names, field.header).cast("int").alias(field.name) for field in fields]
+    if keep_extras:
+        others = F.array_except(names, F.lit(["", *(field.header for field in fields)]))
+        first_places = F.transform(others, lambda name: F.array_position(names, name).cast("int"))
+        places.append(F.map_from_arrays(others, first_places).alias(EXTRAS))
     return F.struct(F.size(names).alias("width"), *places)
 
 
@@ -127,16 +134,19 @@ def _typed_rows(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     cells = body.withColumn("cells", _cells(F.col("line")))
     checked = cells.withColumn("is_malformed", F.size("cells") != F.col("layout.width"))
 
-    def text(field: Field) -> Column:
-        cell = F.get("cells", F.col("layout")[field.name] - 1)
-        return F.when(~F.col("is_malformed"), F.trim(cell))
+    def text(place: Column) -> Column:
+        return F.when(~F.col("is_malformed"), F.trim(F.get("cells", place - 1)))
 
-    return checked.withColumns({field.name: text(field) for field in fields}).select(
+    extras = []
+    if EXTRAS in lines.schema["layout"].dataType.names:
+        extras = [F.transform_values(F.col("layout")[EXTRAS], lambda _, at: _typed(text(at), "string")).alias(EXTRAS)]
+    return checked.withColumns({field.name: text(F.col("layout")[field.name]) for field in fields}).select(
         "file_id",
         "line_no",
         *(_typed(F.col(field.name), field.data_type).alias(field.name) for field in fields),
         "is_malformed",
         F.col("delivered_at").alias("loaded_at"),
+        *extras,
     )
 
 

@@ -11,12 +11,12 @@ FIELDS = {"sales_files": csv_files.SALES_FIELDS, "store_files": csv_files.STORE_
 LINE_COLUMNS = ("file_id", "line_no", "is_malformed")
 
 
-def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_lines(spark: SparkSession, data_dir: str, name: str, keep_extras: bool = False) -> DataFrame:
     """The typed lines of `sales_files` or `store_files`, with the `LINE_COLUMNS` and `loaded_at`."""
     path = _location(spark, data_dir, name)
     if path == table_path(data_dir, name):
-        return csv_files.read_deliveries(read_table(spark, data_dir, name), FIELDS[name])
-    return csv_files.read_folder(spark, path, FIELDS[name])
+        return csv_files.read_deliveries(read_table(spark, data_dir, name), FIELDS[name], keep_extras)
+    return csv_files.read_folder(spark, path, FIELDS[name], keep_extras)
 
 
 def fingerprint(spark: SparkSession, data_dir: str) -> int | None:

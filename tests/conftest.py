@@ -6,7 +6,7 @@ import pytest
 
 from storelens.runtime.session import build_session, session_settings
 from tests.builders import write_data_folder
-from tests.messy_chain import messy_tables
+from tests.messy_chain import messy_tables, with_cents
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
@@ -34,6 +37,12 @@ def messy_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
+@pytest.fixture(scope="session")
+def cents_dir(tmp_path_factory):
+    """The messy chain with amounts in cents, whose sums depend on the order in which they are added."""
+    return write_data_folder(tmp_path_factory.mktemp("cents"), **with_cents(messy_tables()))
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Plans as on a cluster: shuffles keep all their partitions, and nothing is broadcast unasked."""

@@ -26,6 +26,17 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def with_cents(tables: dict[str, list[dict]], seed: int = 7) -> dict[str, list[dict]]:
+    """The same tables, with some cents added to every positive amount and forecast."""
+    rng = random.Random(seed)
+
+    def add_cents(row: dict, column: str) -> dict:
+        return row | {column: round(row[column] + rng.randrange(100) / 100, 2)} if (row[column] or 0) > 0 else row
+
+    money = {"store_sales": "sales_amount", "forecasts": "forecast_sales"}
+    return tables | {name: [add_cents(row, column) for row in tables[name]] for name, column in money.items()}
+
+
 def _sales(rng: random.Random) -> list[dict]:
     every_day = range(N_DAYS)
     reported_days = {

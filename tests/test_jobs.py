@@ -2,17 +2,30 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from storelens import cli
-from storelens.forecasting.cohorts import Boosting
+from storelens.forecasting.cohorts import Boosting, Split
 from storelens.jobs import demand, exploration, gate, kpis, load, refresh, star_schema
+from storelens.operators import star
 from storelens.operators.cleaning import with_store_attributes
-from storelens.queries import analysis, forecasts_sql, job_runs_sql, kpis_sql
-from storelens.sources.tables import read_sales, read_tables
-from tests.builders import SALES_HEADER, STORE_HEADER, listing, sale, table, values, write_data_folder
+from storelens.queries import analysis, forecasts_sql, job_runs, job_runs_sql, kpis_sql, quality
+from storelens.sources.tables import read_sales, read_tables, small_table, table_path
+from tests.builders import (
+    SALES_HEADER,
+    STORE_HEADER,
+    arrow_table,
+    day,
+    deliveries,
+    listing,
+    sale,
+    table,
+    values,
+    write_data_folder,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 FEW_TREES = Boosting(trees=3)
@@ -33,7 +46,7 @@ def fail(*_):
 
 def data_files(folder):
     """Spark names its files afresh on every write, so equal names mean an untouched dataset."""
-    return sorted(path.name for path in folder.glob("part-*"))
+    return sorted(path.name for path in folder.rglob("part-*"))
 
 
 def test_the_gate_saves_a_nested_report_and_can_be_rerun(spark, tmp_path):
@@ -56,6 +69,39 @@ def test_unknown_columns_pass_into_the_clean_table(spark, tmp_path):
     assert (tmp_path / gate.CLEAN / "year_no=2024").is_dir()
 
 
+def test_columns_of_a_later_file_and_namesakes_in_the_store_list_reach_the_clean_table(spark, tmp_path):
+    folder = write_data_folder(tmp_path, store_sales=[sale()], stores=[])
+    for name, row, note in [("store_sales", sale(), "of the day"), ("stores", listing(), "of the store")]:
+        pq.write_table(arrow_table(name, [row]).append_column("note", [[note]]), f"{table_path(folder, name)}/9.parquet")
+    expected = [(None, "of the store"), ("of the day", "of the store")]
+    assert values(quality.clean_sales_table(spark, folder), "note", "store_note") == expected
+
+
+@pytest.mark.parametrize("as_folders", [False, True], ids=["table of texts", "folders of files"])
+def test_extra_csv_columns_reach_the_clean_table(spark, tmp_path, as_folders):
+    # Made-up files whose extra names repeat, are empty, differ only in case, or are the same in both kinds.
+    contents = {
+        "sales_files": [
+            'Store,Sales,Customers,Note,note,Note,,"a.b `c",date\n1,5,1, x ,"Y,é",z,z,NA,d\n1,-5,1,x,x,x,x,x,x',
+            "Store,Sales,Customers\n2,7,1",
+        ],
+        "store_files": ["Store,StoreType,Note\n1,a,first\n1,B,"],
+    }
+    for name, texts in contents.items():
+        if as_folders:
+            (tmp_path / name).mkdir()
+            for number, text in enumerate(texts):
+                (tmp_path / name / f"{number}.csv").write_text(text, encoding="utf-8")
+        else:
+            write_data_folder(tmp_path, **{name: deliveries(*texts)})
+
+    own = [("sales", "Note", "x"), ("sales", "date", "d"), ("sales", "note", "Y,é")]
+    expected = [(1, kind, *extra) for kind in "Ba" for extra in own] + [(1, "a", "store", "Note", "first")]
+    result = job_runs.gate_extra_columns(spark, str(tmp_path))
+    found = values(result, "store", "store_type", "extra_source", "extra_name", "extra_value")
+    assert found == [*expected, (2, None, None, None, None)]
+
+
 def test_every_row_is_routed_exactly_once(spark, tmp_path, messy_dir):
     sales = read_sales(spark, messy_dir)
     routes = gate.publish_routing(sales, str(tmp_path))
@@ -87,7 +133,9 @@ def test_the_forecast_job_scores_its_models_and_leaves_them_for_planning(spark,
     assert {cohort: card.n_rows for cohort, card in cards.items()} == sizes
     assert all(card.model_wape_pct < card.baseline_wape_pct for card in cards.values())
     assert demand.read_forecasts(spark, folder).count() == sum(sizes.values())
-    assert "model" in values(demand.run_plan(spark, sample_dir, folder), "basis")
+    plan = demand.run_plan(spark, sample_dir, folder)
+    assert "model" in values(plan, "basis")
+    assert set(plan.dtypes) >= set(table(spark, [], "forecasts").dtypes) and plan.where("issued_at IS NULL").isEmpty()
 
 
 def test_the_star_schema_answers_sql(spark, tmp_path):
@@ -100,6 +148,23 @@ def test_the_star_schema_answers_sql(spark, tmp_path):
     assert answer.collect() == [("Bottom Tier", "Promo", "Jan")]
 
 
+def test_the_star_schema_is_built_from_what_a_refresh_stored(spark, tmp_path, monkeypatch):
+    lines = [f"2,{day(n, Split.cutoff)},{100 + 10 * (n % 7)},10,1,0,0" for n in range(-900, 120)]
+    source, refreshed, published = csv_folder(tmp_path / "in", *lines), str(tmp_path / "out"), str(tmp_path / "star")
+    assert cli.main(["refresh", "--input", source, "--output", refreshed, "--trees", "2"]) == 0
+    monkeypatch.setattr(kpis, "KPIS", dict.fromkeys(kpis.KPIS, fail))
+    assert cli.main(["star", "--input", refreshed, "--output", published]) == 0
+
+    report = star.monthly_report(star_schema.read_model(spark, published))
+    assert report.dtypes == small_table(spark, [], star.MONTHLY_REPORT_SCHEMA).dtypes
+    # The store's two listings double its 28 days of 130 on average. The later one gives its type.
+    february = report.where("month_start = '2015-02-01'").first()
+    assert february[1:] == pytest.approx(("B", "Bottom Tier", 7280, 1, None, 13, 56, 7280, 7280))
+
+    assert cli.main(["evaluate", "--input", refreshed, "--output", str(tmp_path / "findings")]) == 0
+    assert spark.read.parquet(str(tmp_path / "findings" / "learning_curve")).count() == 2
+
+
 def test_the_star_schema_refuses_a_repeated_dimension_key(spark, tmp_path):
     source = write_data_folder(tmp_path / "in", store_sales=[sale()], stores=[listing()] * 2, forecasts=[])
     with pytest.raises(ValueError, match="dim_store has 2 rows for store 1"):
@@ -134,7 +199,9 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_it_must(spark, tmp_path,
 def test_a_red_gate_blocks_the_refresh_until_the_files_are_corrected(spark, tmp_path):
     source, output = csv_folder(tmp_path / "in", "1,2024-01-01,5,1,1,0,0", "broken"), tmp_path / "out"
     assert cli.main(["refresh", "--input", source, "--output", str(output)]) == cli.EXIT_RED_GATE
-    assert sorted(path.name for path in output.iterdir()) == ["clean", "dq_report", "receipts"]
+    assert sorted(path.name for path in output.iterdir()) == ["clean", "dq_report", "receipts", "store_list"]
+    assert cli.main(["star", "--input", str(output), "--output", str(tmp_path / "star")]) == cli.EXIT_RED_GATE
+    assert not (tmp_path / "star").exists()
     listed = refresh.run(spark, source, str(output))
     assert values(listed, "dataset", "n_rows", "gate_status") == [("clean", 1, "RED"), ("dq_report", 1, "RED")]
 

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from storelens.queries import forecasts, kpis, reporting
+from storelens.queries import forecasts, job_runs, kpis, reporting
 from storelens.queries.catalog import all_queries
 from storelens.sources.tables import SCHEMAS
 from tests.builders import write_data_folder
+from tests.recording import computed_tables, physical_plans
 
 RUN_PYTHON_IN_TASKS = {"store_seasonal_forecast", "planned_days_baseline", "model_comparison"}
 
@@ -44,9 +45,10 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_no_query_pairs_all_rows_leaves_the_jvm_or_fails_on_empty_tables(spark, empty_dir, plan_of, name):
-    result = all_queries()[name](spark, empty_dir)
-    plan = plan_of(result)
+def test_no_step_pairs_all_rows_leaves_the_jvm_or_fails_on_empty_tables(spark, empty_dir, name):
+    with computed_tables(spark) as steps:
+        result = all_queries()[name](spark, empty_dir)
+    plan = physical_plans([*steps, result])
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
     assert name in RUN_PYTHON_IN_TASKS or not re.search("InPandas|InArrow", plan)
     assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
@@ -58,6 +60,35 @@ def test_filters_and_column_pruning_reach_the_scan(spark, sample_dir, plan_of):
     assert "remark" not in plan and "loaded_at" not in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "first_date"),
+    [
+        (kpis.forecast_accuracy, "2014-12-01"),
+        (reporting.forecast_error_vs_all_sales, "2014-12-01"),
+        (reporting.store_detail, "2014-06-01"),
+    ],
+)
+def test_date_bounds_reach_the_scan(spark, sample_dir, plan_of, query, first_date):
+    with computed_tables(spark) as steps:
+        result = query(spark, sample_dir)
+    plans = "".join(map(plan_of, [*steps, result]))
+    assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\(sales_date,{first_date}\)", plans)
+
+
+@pytest.mark.parametrize("query", [job_runs.kpi_engine_job, job_runs.star_schema_job])
+def test_jobs_scan_the_sales_rows_once_to_store_them_and_once_more(spark, messy_dir, plan_of, query):
+    with computed_tables(spark) as steps:
+        result = query(spark, messy_dir)
+    plans = "".join(map(plan_of, [*steps, result]))
+    assert len(re.findall(r"Location: .*/(?:store_sales.parquet|clean|fact_sales)]", plans)) == 2
+
+
+def test_the_forecasting_job_sorts_the_sales_rows_once(spark, empty_dir):
+    with computed_tables(spark) as steps:
+        result = job_runs.forecasting_job(spark, empty_dir)
+    assert sum("windowspecdefinition(store" in physical_plans([step]) for step in [*steps, result]) == 1
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

@@ -25,3 +25,10 @@ def test_on_the_sample_chain(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_messy_chain(spark, messy_dir, name):
     assert_same_rows(QUERIES[name](spark, messy_dir), run_sql(STATEMENTS[name], messy_dir))
+
+
+@pytest.mark.parametrize(
+    "name", ["forecast_accuracy", "kpi_cards", "kpi_engine_job", "stream_forecast_accuracy", "incremental_kpi_refresh"]
+)
+def test_on_amounts_with_cents(spark, cents_dir, name):
+    assert_same_rows(QUERIES[name](spark, cents_dir), run_sql(STATEMENTS[name], cents_dir))
