@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.arithmetic import whole_quotient
 from storelens.llm.batches import binary_column, expand, offsets, share, text_chunks, with_columns
 from storelens.llm.configuration_lp import Configuration, plan_sequences
 from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, doc_id_of, row_key, text_bytes
 from storelens.llm.tokenizer import TextEncoder, default_tokenizer_path
 from storelens.runtime.session import shuffle_partitions
-from storelens.runtime.staging import stage, workspace
+from storelens.runtime.staging import stage
 from storelens.sources.tables import small_table
 
 _SLOTS = "length long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long"
@@ -45,27 +46,25 @@ def pack_documents(
     encoder = TextEncoder(tokenizer_path or default_tokenizer_path())
     salt = F.pmod(F.xxhash64(*ROW_KEY, "piece"), F.lit(shuffle_partitions(spark)))
     pieces = _pieces(docs, encoder, capacity, end_id).withColumns({"ids": keep_of_ids(F.col("ids")), "salt": salt})
-    with workspace(spark, "packing") as store:
-        pieces = store(pieces, "pieces")
-        tallies = store(pieces.groupBy("length", "salt").agg(F.count("*").alias("n")), "tallies")
-        demand = np.zeros(capacity + 1, np.int64)
-        for length, count in tallies.groupBy("length").sum("n").collect():
-            demand[length] = count
-        # The plan has a few configurations per length, however many pieces there are.
-        slots = F.broadcast(small_table(spark, list(_slots(plan_sequences(demand))), _SLOTS))
-
-        place = F.col("rank") - F.col("first_rank")
-        placed = _ranked(pieces, tallies).join(slots, "length")
-        placed = placed.where((place >= 0) & (F.col("rank") < F.col("end_rank"))).select(
-            doc_id_of(F.col("row_id")).alias("doc_id"),
-            "piece",
-            "start",
-            "length",
-            "ids",
-            (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
-            (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
-        )
-        return stage(placed, "packed-pieces")
+    pieces = stage(pieces, "pieces")
+    tallies = stage(pieces.groupBy("length", "salt").agg(F.count("*").alias("n")), "piece-tallies")
+    demand = np.zeros(capacity + 1, np.int64)
+    for length, count in tallies.groupBy("length").sum("n").collect():
+        demand[length] = count
+    # The plan has a few configurations per length, however many pieces there are.
+    slots = F.broadcast(small_table(spark, list(_slots(plan_sequences(demand))), _SLOTS))
+
+    place = F.col("rank") - F.col("first_rank")
+    placed = _ranked(pieces, tallies).join(slots, "length").where((place >= 0) & (F.col("rank") < F.col("end_rank")))
+    return placed.select(
+        doc_id_of(F.col("row_id")).alias("doc_id"),
+        "piece",
+        "start",
+        "length",
+        "ids",
+        (F.col("first_sequence") + whole_quotient(place, F.col("per_sequence"))).alias("sequence_id"),
+        (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),
+    )
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
