@@ -116,8 +116,10 @@ def _sums_and_counts() -> list[Column]:
 
 
 def _tier_means(stores: DataFrame) -> DataFrame:
-    means = stores.groupBy("tier").agg(
+    every_tier = small_table(stores.sparkSession, [(tier,) for tier in TIERS.values()], "tier string")
+    means = stores.unionByName(every_tier, allowMissingColumns=True).groupBy("tier").agg(
         *(F.try_divide(F.sum(f"sum_{figure}"), F.sum(f"n_{figure}")).alias(to) for figure, to in _TIER_MEANS.items())
     )
-    every_tier = small_table(stores.sparkSession, [(tier,) for tier in TIERS.values()], "tier string")
-    return every_tier.join(F.broadcast(means.dropna()), "tier", "left").fillna(0.0)
+    has_all = sum(F.col(name) for name in _TIER_MEANS.values()).isNotNull()
+    shown = (F.when(has_all, F.col(name)).otherwise(0.0).alias(name) for name in _TIER_MEANS.values())
+    return means.select("tier", *shown)

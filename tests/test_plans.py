@@ -10,7 +10,7 @@ from storelens.sources.tables import SCHEMAS
 from tests.builders import write_data_folder
 from tests.recording import computed_tables, physical_plans
 
-RUN_PYTHON_IN_TASKS = {"store_seasonal_forecast", "planned_days_baseline", "model_comparison"}
+RUN_PYTHON_IN_TASKS = {"store_seasonal_forecast", "planned_days_baseline", "planned_days_forecast", "model_comparison"}
 
 # How many rows a query returns for empty tables, where that is not none.
 SUMMARY_ROWS = {
