@@ -26,6 +26,7 @@ from storelens.llm.batches import (
     binary_column,
     binary_values,
     count_keys,
+    gather,
     offsets,
     share,
     text_chunks,
@@ -41,6 +42,9 @@ MAX_VOCABULARY = (1 << ID_BITS) - UNKNOWN_ID - 1
 BLOCK_TOKENS = 1 << 19
 
 _DOCUMENTS = "doc_id long, in_target boolean, n_tokens long"
+_DOCUMENT = pa.struct({"doc_id": pa.int64(), "in_target": pa.bool_(), "n_tokens": pa.int64()})
+# What a document weighs beside its tokens, so that a block of empty ones is bounded too.
+_ROW_TOKENS = 16
 
 
 def cross_entropy_difference(
@@ -73,8 +77,8 @@ def cross_entropy_difference(
         vocabulary = _vocabulary(texts.where("in_target"), max_vocabulary, store)
         encoded = store(_encode(texts, vocabulary, block_tokens), "encoded")
         tokens = F.col("n_tokens")
-        sizes = encoded.agg(F.sum(tokens), F.sum(F.when(F.col("in_target"), tokens))).fillna(0)
-        n_tokens, n_target = sizes.first()
+        sizes = encoded.select(F.inline("documents")).agg(F.sum(tokens), F.sum(F.when(F.col("in_target"), tokens)))
+        n_tokens, n_target = sizes.fillna(0).first()
         n_shards = max(shuffle_partitions(spark), order * n_tokens // (2 * block_tokens))
         model = Smoothing(len(vocabulary) + 1, backoff_weight, n_target, scale=1.0)
         background = replace(model, n_tokens=n_tokens, scale=n_target / max(n_tokens, 1))
@@ -104,37 +108,40 @@ def _vocabulary(texts: DataFrame, max_size: int, store: Stager) -> np.ndarray:
 
 
 def _encode(texts: DataFrame, vocabulary: np.ndarray, block_tokens: int) -> DataFrame:
-    """Each document's token `ids`, and its `block`: neighbouring documents of about `block_tokens` in all."""
+    """One row per `block` of about `block_tokens`: its `documents`, and their token `ids` end to end."""
     known = share(texts.sparkSession, pd.Index(vocabulary))
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens_before = 0
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
         for rows, chunk in text_chunks(batches):
             words = _words(chunk)
             ids = (known.value.get_indexer(words.hashes) + UNKNOWN_ID + 1).astype("<u4")
-            filled = tokens_before + offsets(words.counts + 1)
-            tokens_before = filled[-1]
-            yield with_columns(
-                rows, n_tokens=words.counts, ids=binary_column(ids, words.bounds), block=filled[:-1] // block_tokens
+            yield from zip(with_columns(rows, n_tokens=words.counts).to_pylist(), np.split(ids, words.bounds[1:-1]))
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in gather(documents(batches), lambda document: len(document[1]) + _ROW_TOKENS, block_tokens):
+            listed, ids = zip(*block)
+            yield pa.record_batch(
+                {"documents": pa.array([listed], pa.list_(_DOCUMENT)), "ids": [np.concatenate(ids).tobytes()]}
             )
 
-    encoded = texts.mapInArrow(encode, f"{_DOCUMENTS}, ids binary, block long")
-    return encoded.withColumn("block", F.shiftleft(F.spark_partition_id().cast("long"), 32) + F.col("block"))
+    encoded = texts.mapInArrow(encode, f"documents array<struct<{_DOCUMENTS}>>, ids binary")
+    return encoded.withColumn("block", F.monotonically_increasing_id())
 
 
-def _open_block(rows: pa.Table, order: int, n_shards: int) -> tuple[NgramBlock, np.ndarray]:
-    block = NgramBlock(binary_values(rows["ids"], "<u4"), rows["n_tokens"].to_numpy(), order, n_shards)
-    return block, rows["in_target"].to_numpy()
+def _open_block(row: pa.Table | pa.RecordBatch, order: int, n_shards: int) -> tuple[NgramBlock, pa.Table]:
+    documents = pa.Table.from_struct_array(row["documents"][0].values)
+    return NgramBlock(binary_values(row["ids"], "<u4"), documents["n_tokens"].to_numpy(), order, n_shards), documents
 
 
 def _corpus_counts(encoded: DataFrame, order: int, n_shards: int) -> DataFrame:
     """Per `block` and `shard`: the `target` and `background` counts of the block's keys, over the whole corpus."""
 
-    def ask(rows: pa.Table) -> pa.Table:
-        block, in_target = _open_block(rows, order, n_shards)
-        return pa.table(
+    def ask(row: pa.RecordBatch) -> pa.RecordBatch:
+        block, documents = _open_block(row, order, n_shards)
+        in_target = documents["in_target"].to_numpy()
+        return pa.record_batch(
             {
-                "block": np.full(len(block.shards), rows["block"][0].as_py()),
+                "block": np.full(len(block.shards), row["block"][0].as_py()),
                 "shard": block.shards.astype(np.int64),
                 "target": binary_column(block.counts(in_target).astype("<u4"), block.shard_bounds),
                 "background": binary_column(block.counts(np.ones_like(in_target)).astype("<u4"), block.shard_bounds),
@@ -152,16 +159,19 @@ def _corpus_counts(encoded: DataFrame, order: int, n_shards: int) -> DataFrame:
         return answers
 
     counts = "block long, shard long, target binary, background binary"
-    asked = encoded.groupBy("block").applyInArrow(ask, f"{counts}, keys binary")
+    asked = encoded.mapInArrow(
+        lambda batches: (ask(batch.slice(at, 1)) for batch in batches for at in range(len(batch))),
+        f"{counts}, keys binary",
+    )
     return asked.groupBy("shard").applyInArrow(answer, counts)
 
 
 def _losses(
     encoded: DataFrame, totals: DataFrame, order: int, n_shards: int, target: Smoothing, background: Smoothing
 ) -> DataFrame:
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, in_target = _open_block(rows, order, n_shards)
-        answers, scored = answers.sort_by("shard"), rows.select(["doc_id", "in_target", "n_tokens"])
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block, scored = _open_block(row, order, n_shards)
+        answers, in_target = answers.sort_by("shard"), scored["in_target"].to_numpy()
         for name, counted, model in ("target", in_target, target), ("background", np.ones_like(in_target), background):
             losses = block.losses(binary_values(answers[name], "<f4"), counted, model)
             scored = scored.append_column(f"{name}_loss", pa.array(losses, pa.float64()))
