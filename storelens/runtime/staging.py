@@ -21,6 +21,7 @@ _WORKSPACE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 _own_paths: list[str] = []
 
