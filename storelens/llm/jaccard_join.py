@@ -164,9 +164,9 @@ def _with_family(travellers: DataFrame, roots: DataFrame, store: Stager) -> Data
     """Give the members of each home's largest component so far the root of that as their `family`."""
     rooted = travellers.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = rooted.where(F.col("home") == F.col("visited")).groupBy("home", "root").count()
-    largest = store(components.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest")), "largest")
+    largest = components.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     family = F.when(F.col("root") == F.col("largest"), F.col("root")).alias("family")
-    return store(rooted.join(largest, "home").select(*travellers.columns, family), "families")
+    return store(rooted.join(store(largest, "largest"), "home").select(*travellers.columns, family), "families")
 
 
 def _tiles(routes: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ _SLICE_BYTES = 1 << 15
 _ANCHOR_CHUNK_BYTES = 1 << 16
 _POSITION_MASK = np.uint64((1 << 17) - 1)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_BROKEN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 _PLACE = [*ROW_KEY, "origin"]
 _SPANS = "array<struct<start: long, stop: long>>"
 
@@ -56,7 +57,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = IND
         {"n_bytes": F.length("text").cast("long"), "removed_spans": F.coalesce("spans", F.array().cast(_SPANS))}
     )
     pieces = _kept_pieces(F.col("text"), F.col("n_bytes"), F.col("removed_spans"))
-    whole_characters = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")))
+    whole_characters = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit(_BROKEN_CHARACTER)))
     untouched = F.col("spans").isNull()
     return release(
         rows,

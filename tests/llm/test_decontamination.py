@@ -28,7 +28,8 @@ def test_window_fingerprints_are_the_majority_of_each_bit(size):
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     chance = np.random.default_rng(2)
     indexed = chance.integers(0, 2**64, 200, np.uint64)
-    probes = chance.choice(indexed, 3000) ^ np.packbits(chance.random((3000, 64)) < chance.random((3000, 1)) / 4).view("u8")
+    flipped = chance.random((3000, 64)) < chance.random((3000, 1)) / 4
+    probes = chance.choice(indexed, 3000) ^ np.packbits(flipped).view(np.uint64)
     expected = np.argwhere(np.bitwise_count(probes[:, None] ^ indexed) <= radius)
     assert np.array_equal(np.unique(HammingIndex(indexed, radius).within_radius(probes).T, axis=0), expected)
 

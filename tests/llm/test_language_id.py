@@ -56,7 +56,8 @@ def test_padding_and_neighbours_do_not_change_a_text(model):
 
 
 def test_odd_rows_have_defined_results(spark, model):
-    rows = [(None, "жиша", "wide"), (1, None, "und"), (2, "", "und"), (3, "12 !? 🙂", "und"), *[(4, "ABCDEF", "forth")] * 2]
+    rows = [(None, "жиша", "wide"), (1, None, "und"), (2, "", "und"), (3, "12 !? 🙂", "und")]
+    rows += [(4, "ABCDEF", "forth")] * 2
     found = identify_languages(with_clashing_columns(documents(spark, rows, "lang string")), model)
     assert unordered(found.select("doc_id", "text", "lang_pred")) == unordered(rows)
     assert all((row.score == 0) == (row.lang == "und") for row in found.collect())

@@ -37,8 +37,8 @@ def test_every_page_gets_a_verdict(spark, sample_dir):
 
 
 def test_languages_of_held_out_documents(spark, sample_dir):
-    found = queries.document_languages(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
-    rows = found.select("doc_id", "held_out", "lang", "lang_pred").collect()
+    known = read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang")
+    rows = queries.document_languages(spark, sample_dir).join(known, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert mean(row.lang == row.lang_pred for row in rows if row.held_out) > 0.98
 
@@ -46,7 +46,8 @@ def test_languages_of_held_out_documents(spark, sample_dir):
 def test_exactly_the_documents_that_hold_a_benchmark_item_are_flagged(spark, sample_dir):
     items = [item.text.casefold() for item in read_corpus_table(spark, sample_dir, "benchmark").collect()]
     expected = [(doc_id, any(item in text.casefold() for item in items)) for doc_id, text in texts(spark, sample_dir)]
-    assert unordered(queries.benchmark_contamination(spark, sample_dir)["doc_id", "contaminated"]) == unordered(expected)
+    flagged = queries.benchmark_contamination(spark, sample_dir)
+    assert unordered(flagged.select("doc_id", "contaminated")) == unordered(expected)
 
 
 def test_toxicity_of_held_out_documents(spark, sample_dir):
