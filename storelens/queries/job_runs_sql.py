@@ -116,7 +116,8 @@ WHERE stage = 'gate' OR gate_status <> 'RED'"""
 MONTHLY_MODEL_REPORT = f"""
 WITH store_sales AS MATERIALIZED {_DELIVERED_ROWS}, facts AS (
     SELECT store, sales_date, sales_amount FROM {CLEAN} WHERE is_open = 1
-    UNION ALL BY NAME SELECT store, week_start AS sales_date, weekly_revenue_index FROM ({kpis_sql.WEEKLY_REVENUE_INDEX})
+    UNION ALL BY NAME SELECT store, week_start AS sales_date, weekly_revenue_index
+        FROM ({kpis_sql.WEEKLY_REVENUE_INDEX})
     UNION ALL BY NAME SELECT store, month_start AS sales_date, promo_lift_pct FROM ({kpis_sql.PROMO_LIFT})
     UNION ALL BY NAME SELECT store, week_start AS sales_date, sales_per_customer FROM ({kpis_sql.CUSTOMER_CONVERSION})
     UNION ALL BY NAME SELECT store, sales_date, sales_amount AS actual_sales FROM ({_TEST_ROWS})

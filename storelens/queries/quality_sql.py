@@ -42,7 +42,8 @@ def extra_values(table: str, known_headers: str) -> str:
     return f"""
     SELECT file_id, line_no, extra_name, trim(cells[list_position(names, extra_name)], ' ') AS extra_value
     FROM (SELECT *, unnest(list_distinct(names)) AS extra_name FROM ({_csv_lines(table)}) WHERE NOT is_malformed)
-    WHERE extra_name NOT IN string_split(',{known_headers}', ',') AND extra_value NOT IN ('', 'NA', 'NaN', 'n/a', 'null')"""
+    WHERE extra_name NOT IN string_split(',{known_headers}', ',')
+        AND extra_value NOT IN ('', 'NA', 'NaN', 'n/a', 'null')"""
 
 
 def report_on(rows: str) -> str:

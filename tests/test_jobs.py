@@ -72,7 +72,8 @@ def test_unknown_columns_pass_into_the_clean_table(spark, tmp_path):
 def test_columns_of_a_later_file_and_namesakes_in_the_store_list_reach_the_clean_table(spark, tmp_path):
     folder = write_data_folder(tmp_path, store_sales=[sale()], stores=[])
     for name, row, note in [("store_sales", sale(), "of the day"), ("stores", listing(), "of the store")]:
-        pq.write_table(arrow_table(name, [row]).append_column("note", [[note]]), f"{table_path(folder, name)}/9.parquet")
+        later_file = arrow_table(name, [row]).append_column("note", [[note]])
+        pq.write_table(later_file, f"{table_path(folder, name)}/9.parquet")
     expected = [(None, "of the store"), ("of the day", "of the store")]
     assert values(quality.clean_sales_table(spark, folder), "note", "store_note") == expected
 
