@@ -28,7 +28,7 @@ from storelens.runtime.staging import Stager, stage, workspace
 
 BLOCK_MEMBERS = 512
 
-# A member with more shingles than this takes up several places of its block.
+# A member with more shingles than this takes up several places of its block, and at most all of them.
 _SHINGLES_PER_PLACE = 512
 _NODE = "struct<row_id: long, text_hash: long>"
 
@@ -136,7 +136,8 @@ def _routes(travellers: DataFrame, block_members: int, store: Stager) -> DataFra
 
     Members with a `family` are known to be connected. They fill a home's first blocks, and need not meet.
     """
-    in_family, places = F.col("family").isNotNull(), F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    in_family = F.col("family").isNotNull()
+    places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(block_members))
     homes = travellers.where(F.col("home") == F.col("visited")).groupBy("home").agg(
         F.ceil(F.sum(places * in_family.cast("int")) / block_members).alias("family_blocks"),
         F.ceil(F.sum(places * (~in_family).cast("int")) / block_members).alias("other_blocks"),
