@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         text=F.when(untouched, F.col("text")).otherwise(F.col("kept_text")),
         n_chars=F.when(untouched, F.col("n_chars")).otherwise(F.length("kept_text")),
     )
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
