@@ -41,6 +41,7 @@ class Boosting:
     row_sampling: float = 0.8
     feature_sampling: float = 0.8
     min_leaf_rows: int = 20
+    bins: int = 32
     seed: int = 42
 
 
@@ -110,6 +111,7 @@ def fit(training_rows: DataFrame, boosting: Boosting = Boosting()) -> PipelineMo
         subsamplingRate=boosting.row_sampling,
         featureSubsetStrategy=str(float(boosting.feature_sampling)),
         minInstancesPerNode=boosting.min_leaf_rows,
+        maxBins=boosting.bins,
         seed=boosting.seed,
     )
     # Row sampling depends on the layout. Fixing it makes a fit repeatable, also after a lost executor.
