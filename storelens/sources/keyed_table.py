@@ -73,9 +73,10 @@ class KeyedTable:
         selection = Selection.of(matching, self._month) if parts and matching is not None else None
         parts = [part for part in parts if selection is None or part.month in selection.sizes]
         n_parts = Counter(part.month for part in parts)
-        settled = self._versions([part for part in parts if n_parts[part.month] == 1], selection)
-        revised = self._versions([part for part in parts if n_parts[part.month] > 1], selection)
-        return settled.unionByName(self._newest(revised)).where(~F.col(DELETED)).select(self.columns)
+        rows = self._versions([part for part in parts if n_parts[part.month] == 1], selection)
+        if revised := [part for part in parts if n_parts[part.month] > 1]:
+            rows = rows.unionByName(self._newest(self._versions(revised, selection)))
+        return rows.where(~F.col(DELETED)).select(self.columns)
 
     def written_by(self, load_id: str) -> DataFrame:
         """The rows that a load inserted or replaced."""

@@ -44,8 +44,8 @@ class StreamJob(ABC):
         """The current result, read from the job's tables."""
 
 
-def store_updates(table: KeyedTable, batch: DataFrame, load_id: str) -> DataFrame:
-    """Upsert the groups that a streaming aggregation changed, and return them as stored.
+def store_updates(table: KeyedTable, batch: DataFrame, load_id: str) -> None:
+    """Upsert the groups that a streaming aggregation changed.
 
     Spark's state only advances when a batch is computed, so that happens once even if the batch is a repeat.
     """
@@ -53,4 +53,3 @@ def store_updates(table: KeyedTable, batch: DataFrame, load_id: str) -> DataFram
         batch.write.format("noop").mode("append").save()
     else:
         table.upsert(batch, load_id)
-    return table.written_by(load_id)

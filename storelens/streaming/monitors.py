@@ -56,7 +56,8 @@ class DuplicateMonitor(StreamJob):
         return continuity.day_blocks(sales.where(has_store_day()))
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        changed = store_updates(self.blocks, batch, load_id)
+        store_updates(self.blocks, batch, load_id)
+        changed = self.blocks.written_by(load_id)
         # A store's totals gain its changed blocks and lose what those held before. Other blocks are not read.
         replaced = continuity.store_coverage(self.blocks.read(changed.select(self.blocks.keys), before=load_id))
         stores = (
