@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.batches import bounded_slices, offsets, run_bounds, text_chunks, with_columns
-from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carry, release, row_key, text_bytes
+from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carried, carry, release, row_key, text_bytes
 from storelens.llm.run_index import RunLengthIndex
 from storelens.llm.words import eight_bytes_at, mix
 from storelens.runtime.staging import Stager, stage, workspace
@@ -52,7 +52,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = IND
     repeats of each other. Ids may be null or shared. Results replace columns of the same name, and no
     rows give no rows. `index_bytes` bounds the memory of a task and does not affect the result.
     """
-    rows = carry(docs, *row_key(), text_bytes()).join(_repeated_spans(docs, min_bytes, index_bytes), ROW_KEY, "left")
+    # Spans grow with the corpus and compress too well for their stored size to make a broadcast safe.
+    spans = _repeated_spans(docs, min_bytes, index_bytes).hint("shuffle_hash")
+    rows = carry(docs, *row_key()).join(spans, ROW_KEY, "left").withColumn("text", text_bytes(carried("text")))
     rows = rows.withColumns(
         {"n_bytes": F.length("text").cast("long"), "removed_spans": F.coalesce("spans", F.array().cast(_SPANS))}
     )

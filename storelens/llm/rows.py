@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.arithmetic import ColumnOrName, as_column
+
 # Ids may be null or repeated, so a row is known by its id and its text together. Rows that agree in
 # both get the same result. A null id sorts last.
 ROW_KEY = ["row_id", "text_hash"]
@@ -11,9 +13,9 @@ _NULL_ID = 2**63 - 1
 _CARRIED = "carried"
 
 
-def text_bytes() -> Column:
-    """The `text` column as UTF-8 bytes, with null as the empty text."""
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
+def text_bytes(text: ColumnOrName = "text") -> Column:
+    """A text as UTF-8 bytes, with null as the empty text."""
+    return F.coalesce(as_column(text).cast("binary"), F.lit(b"")).alias("text")
 
 
 def row_key() -> list[Column]:
@@ -32,11 +34,16 @@ def carry(rows: DataFrame, *working: Column) -> DataFrame:
     return rows.select(*working, F.struct("*").alias(_CARRIED))
 
 
+def carried(name: str) -> Column:
+    """One of the input columns that `carry` packed away."""
+    return F.col(_CARRIED)[name]
+
+
 def release(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The carried input columns followed by results, which replace input columns of the same name."""
     results = {name: F.col(name) for name in names} | results
     replaced = [name for name in rows.schema[_CARRIED].dataType.names if name.lower() in results]
-    carried = F.col(_CARRIED).dropFields(*replaced) if replaced else F.col(_CARRIED)
+    kept = F.col(_CARRIED).dropFields(*replaced) if replaced else F.col(_CARRIED)
     # Results are computed before the input is unpacked, or a name in a lambda could bind to an input column.
-    computed = rows.select(carried.alias(_CARRIED), *(result.alias(name) for name, result in results.items()))
+    computed = rows.select(kept.alias(_CARRIED), *(result.alias(name) for name, result in results.items()))
     return computed.select(f"{_CARRIED}.*", *results)
