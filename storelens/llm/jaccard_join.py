@@ -189,7 +189,8 @@ def _tiles(routes: DataFrame) -> DataFrame:
 def _verify(tiles: DataFrame, texts: DataFrame, scheme: ShingleSets) -> DataFrame:
     """Per tile and linked member: its `node`, its `n_links` there, and the least `other` node that they lead to."""
     schema = f"{ROW_KEY_SCHEMA}, other_id long, other_hash long, n_links long"
-    filled = tiles.join(texts, ROW_KEY).distinct()
+    # Spark's estimate of the tiles misses how often each member is repeated, so it must not broadcast them.
+    filled = tiles.hint("merge").join(texts, ROW_KEY).distinct()
     links = filled.groupBy("low", "high").applyInArrow(lambda tile: _link_tile(tile, scheme), schema)
     other = F.struct(F.col("other_id").alias("row_id"), F.col("other_hash").alias("text_hash"))
     return links.select(F.struct(*ROW_KEY).alias("node"), other.alias("other"), "n_links")
