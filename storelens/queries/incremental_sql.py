@@ -34,7 +34,8 @@ QUALIFY row_number() OVER (same_day ORDER BY
     loaded_at DESC, sales_amount DESC, customers DESC, is_open DESC NULLS LAST, promo DESC NULLS LAST) = 1"""
 
 FORECAST_UPSERT = f"""
-SELECT * FROM (SELECT * REPLACE (if(isnan(actual_sales), NULL, actual_sales) AS actual_sales) FROM {FIGURES})
+SELECT store, sales_date, promo, forecast_sales, actual_sales, issued_at
+FROM (SELECT * REPLACE (if(isnan(actual_sales), NULL, actual_sales) AS actual_sales) FROM {FIGURES})
 QUALIFY row_number() OVER (PARTITION BY store, sales_date ORDER BY
     issued_at DESC, forecast_sales DESC, promo DESC NULLS LAST, actual_sales DESC NULLS LAST) = 1"""
 
