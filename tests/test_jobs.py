@@ -196,6 +196,10 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_it_must(spark, tmp_path,
     assert_same_rows(run(), expected)
     assert [before == after for before, after in zip(finished, files())] == [True, False, False]
 
+    star_schema.run(spark, str(tmp_path), str(tmp_path / "star"))
+    report = star.monthly_report(star_schema.read_model(spark, str(tmp_path / "star")))
+    assert_same_rows(report.drop("total_forecast"), run_sql(job_runs_sql.MONTHLY_MODEL_REPORT, sample_dir))
+
 
 def test_a_red_gate_blocks_the_refresh_until_the_files_are_corrected(spark, tmp_path):
     source, output = csv_folder(tmp_path / "in", "1,2024-01-01,5,1,1,0,0", "broken"), tmp_path / "out"
