@@ -1,17 +1,30 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.batches import gather
 from storelens.runtime.staging import Stager
 
+EDGES_PER_BATCH = 100_000
+
 
-def connected_components(edges: DataFrame, store: Stager) -> DataFrame:
-    """For edges (`node`, `other`) of any ordered type: each `node` and the `root`, or least node, of its component.
+def connected_components(edges: DataFrame, store: Stager, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
+    """For edges (`node`, `other`) of numbers or structs: each `node` and the `root`, or least node, of its component.
 
-    Roots themselves have no row. Every step keeps at most one row per edge and finds minima by partial
-    aggregation, so no task gathers the neighbours of a hub. A path of n nodes takes about log n rounds.
+    Roots themselves have no row. Bounded batches of edges are first contracted to stars, which saves
+    rounds. Every step then keeps at most one row per edge and finds minima by partial aggregation, so no
+    task gathers the neighbours of a hub. A path of n nodes takes about log n rounds.
     """
+
+    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_stars(pa.concat_batches(group)) for group in gather(batches, len, edges_per_batch))
+
+    edges = edges.select("node", "other")
+    edges = edges.coalesce(edges.count() // edges_per_batch + 1).mapInArrow(contract, edges.schema.simpleString())
     edges = edges.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
     edges = store(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while True:
@@ -28,6 +41,24 @@ def connected_components(edges: DataFrame, store: Stager) -> DataFrame:
         edges = store(handed_on.distinct(), "edges")
 
 
+def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """The same connections as edges from each node to the least one that it reaches, by union-find."""
+    parents = {}
+
+    def root(node):
+        node = tuple(node.values()) if isinstance(node, dict) else node
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parent
+        return node
+
+    for ends in zip(edges["node"].to_pylist(), edges["other"].to_pylist()):
+        low, high = sorted(map(root, ends))
+        parents[high] = low
+    nodes, kind = list(parents), edges["node"].type
+    return pa.record_batch({"node": pa.array(nodes, kind), "other": pa.array(list(map(root, nodes)), kind)})
+
+
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return ends.groupBy("node").agg(

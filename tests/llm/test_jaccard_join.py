@@ -67,10 +67,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 8, 9, 10]
 
 
-def test_components_of_a_shuffled_path_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_batch", [5, 1000])
+def test_components_of_a_shuffled_path_and_a_ring(spark, edges_per_batch):
     path = random.Random(1).sample(range(40), 40)
     edges = [*zip(path, path[1:]), (51, 52), (52, 50), (50, 51), (60, 60)]
-    roots = connected_components(small_table(spark, edges, "node long, other long"), stage)
+    scattered = small_table(spark, edges, "node long, other long").repartition(8)
+    roots = connected_components(scattered, stage, edges_per_batch)
     assert dict(roots.collect()) == dict.fromkeys(range(1, 40), 0) | {51: 50, 52: 50}
 
 
