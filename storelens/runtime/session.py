@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for. Every operator also runs on a session of your own."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,6 +23,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting: its value outside any block, then that of each open block, oldest first.
+_layers: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_layers_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `SETTINGS`, overridden by `settings`. Under spark-submit, leave `master` out."""
@@ -38,12 +43,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply settings for the length of a block. Blocks may overlap, as the batches of concurrent streams do."""
+    block = object()
+    with _layers_lock:
+        current = {name: spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            _layers.setdefault((spark, name), {None: current[name]})[block] = value
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _layers_lock:
+            for name in settings:
+                values = _layers[spark, name]
+                del values[block]
+                spark.conf.set(name, next(reversed(values.values())))
+                if len(values) == 1:
+                    del _layers[spark, name]

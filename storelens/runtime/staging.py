@@ -57,7 +57,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     only if it is small, and is otherwise a plain shuffle join, which Spark can split on a hot key.
     A join straight onto an aggregate cannot be split.
     """
-    return _store(rows, scratch_path(rows.sparkSession, label))
+    return _store(rows.sparkSession, rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
@@ -70,7 +70,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Stager]:
     root = scratch_path(spark, label)
     try:
         with session_settings(spark, _WORKSPACE_SETTINGS):
-            yield lambda rows, name: _store(rows, f"{root}/{name}-{uuid.uuid4().hex}")
+            yield lambda rows, name: _store(spark, rows, f"{root}/{name}-{uuid.uuid4().hex}")
     finally:
         _discard(spark, root)
 
@@ -94,9 +94,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _discard(spark: SparkSession, own_path: str) -> None:

@@ -35,7 +35,7 @@ class AppendTable:
         paths = []
         for path in folders.matching(self.spark, f"{self.path}/*/{MONTH}=*"):
             load, month = path.split("/")[-2], int(path.rpartition("=")[2])
-            if load in loads and (selection is None or month in selection.sizes):
+            if load in loads and (selection is None or month in selection.months):
                 paths.append(path)
         rows = read_folders(self.spark, paths, self.schema)
         return rows if selection is None else selection.apply(rows)

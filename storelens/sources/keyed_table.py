@@ -58,10 +58,6 @@ class KeyedTable:
         self._month = stored_month(dated_by)
         self._stored_schema = f"{schema}, {DELETED} boolean, {_VERSION} int"
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether a load was applied to its end."""
-        return load_id in self._load_ids()
-
     def read(self, matching: DataFrame | None = None, as_of: str | None = None, before: str | None = None) -> DataFrame:
         """The rows as they are now, or as they were after load `as_of`, or just `before` a load.
 
@@ -71,7 +67,7 @@ class KeyedTable:
         n_loads = load_ids.index(as_of) + 1 if as_of else load_ids.index(before) if before else len(load_ids)
         parts = _current(self._parts(load_ids[:n_loads]))
         selection = Selection.of(matching, self._month) if parts and matching is not None else None
-        parts = [part for part in parts if selection is None or part.month in selection.sizes]
+        parts = [part for part in parts if selection is None or part.month in selection.months]
         n_parts = Counter(part.month for part in parts)
         rows = self._versions([part for part in parts if n_parts[part.month] == 1], selection)
         if revised := [part for part in parts if n_parts[part.month] > 1]:

@@ -24,18 +24,21 @@ def write_by_month(rows: DataFrame, path: str, *further_levels: str) -> None:
 
 
 class Selection(NamedTuple):
-    """Distinct values of some key columns, and how many of them lie in each month."""
+    """Values of some key columns, and the months that they lie in."""
 
     keys: DataFrame
-    sizes: dict[int, int]
+    months: set[int]
 
     @classmethod
     def of(cls, keys: DataFrame, month: Column) -> "Selection":
-        distinct = keys.distinct()
-        return cls(distinct, dict(distinct.withColumn(MONTH, month).groupBy(MONTH).count().collect()))
+        """Keys are marked for broadcast if there are few distinct ones, however many rows repeat them."""
+        n_rows = dict(keys.withColumn(MONTH, month).groupBy(MONTH).count().collect())
+        if sum(n_rows.values()) <= staging.MAX_BROADCAST_ROWS:
+            return cls(F.broadcast(keys), set(n_rows))
+        few = staging.broadcast_if_small(keys.distinct())
+        return cls(keys.distinct() if few is None else few, set(n_rows))
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. If the keys are few, the other rows are never shuffled."""
-        keys = F.broadcast(self.keys) if sum(self.sizes.values()) <= staging.MAX_BROADCAST_ROWS else self.keys
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in keys.columns]
-        return rows.alias("stored").join(keys.alias("wanted"), same_key, "left_semi")
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in self.keys.columns]
+        return rows.alias("stored").join(self.keys.alias("wanted"), same_key, "left_semi")

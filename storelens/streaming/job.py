@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from storelens.runtime.staging import workspace
 from storelens.sources.keyed_table import KeyedTable
 
 
@@ -48,8 +49,7 @@ def store_updates(table: KeyedTable, batch: DataFrame, load_id: str) -> None:
     """Upsert the groups that a streaming aggregation changed.
 
     Spark's state only advances when a batch is computed, so that happens once even if the batch is a repeat.
+    Such a batch runs without adaptive execution. Upserted directly, it would leave a file per task in every month.
     """
-    if table.has_load(load_id):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.upsert(batch, load_id)
+    with workspace(table.spark, "updates") as store:
+        table.upsert(store(batch, "batch"), load_id)

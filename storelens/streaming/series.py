@@ -24,7 +24,7 @@ class StoreSeries(KeyedTable):
 
         `is_affected` marks the written rows and those that have one among the `reach` rows before them.
         """
-        written = self.written_by(load_id).select(*self.keys, F.lit(True).alias("is_revised"))
+        written = self.written_by(load_id)
         revised = written.groupBy("store").agg(F.collect_list(self._period).alias("revised"))
         known = self._directory.read(matching=written.select("store")).drop("revised")
         periods = F.sort_array(F.array_union(F.coalesce("periods", "revised"), "revised"))
@@ -35,7 +35,10 @@ class StoreSeries(KeyedTable):
 
         places = F.transform("revised", lambda period: F.array_position("periods", period).cast("int"))
         near = F.array_distinct(F.flatten(F.transform(places, within_reach)))
-        wanted = self._directory.written_by(load_id).select("store", F.explode(near).alias(self._period))
+        stores = self._directory.written_by(load_id)
+        rows = self.read(matching=stores.select("store", F.explode(near).alias(self._period)))
+        # Joining by store alone lets the join and the windows share one shuffle.
+        is_revised = F.array_contains("revised", F.col(self._period)).alias("is_revised")
+        rows = rows.join(stores.select("store", "revised"), "store").select(*self.columns, is_revised)
         look_back = Window.partitionBy("store").orderBy(self._period).rowsBetween(-reach, 0)
-        rows = self.read(matching=wanted).join(written, self.keys, "left")
-        return rows.withColumn("is_affected", F.count("is_revised").over(look_back) > 0).drop("is_revised")
+        return rows.withColumn("is_affected", F.bool_or("is_revised").over(look_back)).drop("is_revised")

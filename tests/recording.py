@@ -6,8 +6,11 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from storelens.runtime.session import session_settings
+
 _ACTIONS = ("collect", "count", "isEmpty", "toArrow", "checkpoint")
 _WRITES = ("parquet", "json", "save")
 
@@ -38,3 +41,17 @@ def rows_in_opened_files(tables: Sequence[DataFrame]) -> int:
     """The rows of all Parquet files that the tables read, counting a file once per table."""
     files = (unquote(urlparse(file).path) for table in tables for file in table.inputFiles())
     return sum(pq.read_metadata(file).num_rows for file in files if "storelens-" not in file)
+
+
+def rows_shuffled(table: DataFrame) -> int:
+    """Compute a table again, and count the rows that its shuffles write."""
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        plan = table.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    return _shuffle_records(plan)
+
+
+def _shuffle_records(plan: JavaObject) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(_shuffle_records(children.apply(place)) for place in range(children.size()))

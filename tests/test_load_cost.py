@@ -1,12 +1,13 @@
-"""A night's load reads what it touches, however much older history is stored."""
+"""A night's load reads and shuffles what it touches, however much older history is stored."""
 
 import pytest
 
+from storelens.runtime import staging
 from storelens.streaming.live_kpis import ForecastAccuracy, WeeklyRevenueIndex
 from storelens.streaming.merges import CurrentForecasts, MonthlyGrowth, StoreDays
 from storelens.streaming.monitors import DuplicateMonitor
 from tests.builders import day, forecast, sale, table
-from tests.recording import computed_tables, rows_in_opened_files
+from tests.recording import computed_tables, rows_in_opened_files, rows_shuffled
 
 
 def apply_load(job, days, load_id):
@@ -21,12 +22,17 @@ def apply_load(job, days, load_id):
 @pytest.mark.parametrize(
     "job_type", [WeeklyRevenueIndex, ForecastAccuracy, DuplicateMonitor, StoreDays, CurrentForecasts, MonthlyGrowth]
 )
-def test_rows_read_stay_level_when_history_doubles(spark, tmp_path, job_type):
-    def rows_read(n_days):
+def test_rows_read_and_shuffled_stay_level_when_history_doubles(spark, tmp_path, monkeypatch, job_type):
+    # Intermediate tables have to outlast the load, so that its steps can be computed again.
+    monkeypatch.setattr(staging, "_discard", lambda spark, path: None)
+
+    def cost(n_days):
         job = job_type(spark, str(tmp_path / str(n_days)))
         apply_load(job, range(-n_days, 10), "history")
         with computed_tables(spark) as tables:
             apply_load(job, [10, -20], "night")
-        return rows_in_opened_files(tables)
+        return rows_in_opened_files(tables), sum(map(rows_shuffled, tables))
 
-    assert 0 < rows_read(150) == rows_read(300)
+    read, shuffled = cost(150)
+    assert read > 0 and shuffled > 0
+    assert cost(300) == (read, shuffled)

@@ -1,5 +1,6 @@
 """Sinks, tables that take loads, and the shared scratch folder."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from storelens.sources.keyed_table import KeyedTable
 from storelens.sources.sinks import write_table
 from storelens.sources.tables import conform, small_table
 from tests.builders import day, values
+from tests.recording import physical_plans
 
 SCHEMA = "store bigint, label string"
 
@@ -61,6 +63,16 @@ def test_months_are_compacted_on_their_own_and_their_old_parts_can_be_expired(sp
     assert values(stored.written_by("load-2"), "label") == ["f"]
 
 
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(6, True), (2, True), (1, False)])
+def test_keys_are_broadcast_while_few_are_distinct(spark, many_partitions, tmp_path, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", limit)
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["store"])
+    stored.upsert(rows(spark, (1, "a"), (2, "b"), (None, "c")), "first")
+    found = stored.read(matching=rows(spark, (None, ""), *[(1, "")] * 5).select("store"))
+    assert ("Broadcast" in physical_plans([found])) == is_broadcast
+    assert values(found, "label") == ["a", "c"]
+
+
 def test_a_workspace_removes_its_own_tables_and_keeps_the_result(spark):
     shared = Path(spark.conf.get(staging.CHECKPOINT_SETTING))
     with staging.workspace(spark, "inner") as store:
@@ -69,6 +81,16 @@ def test_a_workspace_removes_its_own_tables_and_keeps_the_result(spark):
     assert not list(shared.glob("storelens-inner-*")) and result.count() == 1
 
 
+def test_overlapping_workspaces_keep_their_settings_until_the_last_one_ends(spark):
+    setting = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(setting)
+    with ExitStack() as later:
+        with staging.workspace(spark, "earlier"):
+            later.enter_context(staging.workspace(spark, "later"))
+        assert spark.conf.get(setting) == "zstd" != before
+    assert spark.conf.get(setting) == before
+
+
 def test_an_unfinished_upsert_is_invisible_and_can_be_redone(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["store"])
     stored.upsert(rows(spark, (1, "a")), "first")

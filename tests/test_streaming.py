@@ -57,6 +57,12 @@ def test_a_late_row_rewrites_its_week_and_the_next_four_only(spark, tmp_path):
     assert values(job.index.written_by("batch-1"), "week_start") == [day(7 * n) for n in range(3, 8)]
 
 
+def test_a_small_batch_leaves_one_file_in_each_month(spark, tmp_path):
+    job = WeeklyRevenueIndex(spark, str(tmp_path / "job"))
+    catch_up(job, tmp_path, store_sales=[sale(on=day(n), store=store) for n in (0, 35) for store in range(40)])
+    assert len(job.totals.read().inputFiles()) == 2
+
+
 def test_late_rows_can_unblock_a_week(spark, tmp_path):
     job = StoreWeekRouting(spark, str(tmp_path / "job"))
     assert values(catch_up(job, tmp_path, store_sales=[sale(None, customers=None)]), "route") == ["block"]
