@@ -52,15 +52,28 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
 
     The measures count words, code points in words, symbols, lines with a word that repeat an earlier
     line, and words in three-word windows that occur twice. A row is kept if it passes the base rules and
-    its host is not rejected. Texts are measured twice, so that they need not be stored in between.
+    its host is not rejected. Texts are measured twice, so that they need not be stored in between. If the
+    result needs no texts, store `measure_documents` without them and pass that to `judge_measures`.
 
     Null and empty texts have no words and fail, and long texts are measured whole. A null host is no
     host: its rate is null and it is never rejected. Repeated rows each count and each come back. A value
     exactly at a limit passes. Results replace columns of the same name, and no rows give no rows.
     """
-    measured = _measured(docs, host)
-    verdicts = host_verdicts(docs, host, rules).select(F.xxhash64("host").alias("host_key"), "rate", "rejected")
-    judged = look_up(measured.withColumn("host_key", F.xxhash64("host")), verdicts, ["host_key"], F.col("doc_id"))
+    return judge_measures(measure_documents(docs), host, rules)
+
+
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """Every row of `docs` with the `MEASURES` of its `text`, which replace columns of the same name."""
+    measure = text_udf(_measure, ", ".join(f"{name} long" for name in MEASURES))
+    rows = carry(docs, measure(text_bytes()).alias("measures"))
+    return release(rows, **{name: F.col("measures")[name] for name in MEASURES})
+
+
+def judge_measures(measured: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+    """The verdicts of `judge_documents`, for rows that already have their `MEASURES`."""
+    rows = carry(measured, F.col("doc_id"), F.xxhash64(host).alias("host_key"), *map(F.col, MEASURES))
+    verdicts = host_verdicts(measured, host, rules).select(F.xxhash64("host").alias("host_key"), "rate", "rejected")
+    judged = look_up(rows, verdicts, ["host_key"], F.col("doc_id"))
     rejected = F.coalesce("rejected", F.lit(False))
     return release(
         judged,
@@ -72,13 +85,13 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: QualityRules =
     )
 
 
-def host_verdicts(docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
+def host_verdicts(measured: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
     """Per `host`: `n_docs`, `n_failed`, the shrunk failure `rate`, and whether it is `rejected`.
 
     It is if that rate lies above both the limit and the rate of the whole corpus, by a margin of
     `host_margin_sds` posterior standard deviations.
     """
-    with_host = _measured(docs, host).where(F.col("host").isNotNull())
+    with_host = measured.select(F.col(host).alias("host"), *MEASURES).where(F.col("host").isNotNull())
     tallies = with_host.groupBy("host").agg(
         F.count("*").alias("n_docs"), F.count_if(rules.any_failed()).alias("n_failed")
     )
@@ -112,12 +125,6 @@ def beta_prior(tallies: DataFrame) -> tuple[float, float]:
     return mean, min(max(typical_size * within / (between - within), weakest), strongest)
 
 
-def _measured(docs: DataFrame, host: str) -> DataFrame:
-    measure = text_udf(_measure, ", ".join(f"{name} long" for name in MEASURES))
-    rows = carry(docs, F.col("doc_id"), F.col(host).alias("host"), measure(text_bytes()).alias("measures"))
-    return rows.select("*", "measures.*").drop("measures")
-
-
 def _measure(texts: list[bytes]) -> pa.Array:
     words = Words(texts)
     word_chars = [len(text.translate(None, WHITESPACE + _UTF8_CONTINUATIONS)) for text in texts]

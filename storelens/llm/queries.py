@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.decontamination import flag_contamination
-from storelens.llm.host_quality import judge_documents
+from storelens.llm.host_quality import judge_measures, measure_documents
 from storelens.llm.jaccard_join import jaccard_join
 from storelens.llm.language_id import fit_language_model, identify_languages
 from storelens.llm.lm_scoring import cross_entropy_difference
@@ -95,7 +95,8 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it passes the base rules and the verdict on its source."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return judge_documents(docs, host="source").drop("text", "source")
+    measured = stage(measure_documents(docs).drop("text"), "measures")
+    return judge_measures(measured, host="source").drop("source")
 
 
 def _in_fold(fold: int, of: int) -> Column:
