@@ -10,7 +10,7 @@ from storelens.llm.language_id import fit_language_model, identify_languages
 from storelens.llm.lm_scoring import cross_entropy_difference
 from storelens.llm.packing import pack_documents
 from storelens.llm.repeats import remove_repeats
-from storelens.llm.tables import read_corpus_table
+from storelens.llm.tables import read_corpus_table, read_documents
 from storelens.llm.toxicity import fit_toxicity_model, score_toxicity
 from storelens.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, url_path
 from storelens.plans.lookups import look_up
@@ -38,20 +38,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents are held out of training."""
-    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
     model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes a benchmark item, and which one most closely."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic. The labels of a fifth of the documents are held out."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(0, of=5)
     model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
@@ -65,25 +65,25 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates: four-word shingles, linked from a Jaccard similarity of 0.85."""
-    return jaccard_join(read_corpus_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    return jaccard_join(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return pack_documents(docs, capacity=2048, end_id=0, keep_of_ids=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy under the documents reviewed as good, minus that under the whole corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     reviewed = look_up(docs, _reviews(spark, data_dir), ["doc_id"], F.col("text"))
     return cross_entropy_difference(reviewed.withColumn("in_target", ~F.col("is_bad")))
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, with a digest of what remains."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_bytes=400).select(
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
@@ -94,7 +94,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it passes the base rules and the verdict on its source."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "source")
     measured = stage(measure_documents(docs).drop("text"), "measures")
     return judge_measures(measured, host="source").drop("source")
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.runtime import folders
 from storelens.sources.tables import table_path
 
 SCHEMAS = {
@@ -11,7 +12,21 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+_SPLIT_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a corpus table."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` table, dealt out to all cores if its few, small files would leave half of them idle.
+
+    Spark cannot split a row group, so a small file is often one task's work. Larger tables are not shuffled.
+    """
+    docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    file_system, location = folders.locate(spark, table_path(data_dir, "documents"))
+    stored = file_system.getContentSummary(location)
+    n_splits = max(stored.getFileCount(), stored.getLength() // _SPLIT_BYTES)
+    return docs.repartition(cores) if 2 * n_splits <= cores else docs
