@@ -35,7 +35,8 @@ _SLICE_BYTES = 1 << 15
 _ANCHOR_CHUNK_BYTES = 1 << 16
 _POSITION_MASK = np.uint64((1 << 17) - 1)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
-_BROKEN_CHARACTER = "\N{REPLACEMENT CHARACTER}"
+# In UTF-8: the last bytes of a character at the start of a piece, or the first bytes of one at its end.
+_PARTIAL_CHARACTERS = r"^[\x80-\xBF]+|(?:[\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 _PLACE = [*ROW_KEY, "origin"]
 _SPANS = "array<struct<start: long, stop: long>>"
 
@@ -59,7 +60,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = IND
         {"n_bytes": F.length("text").cast("long"), "removed_spans": F.coalesce("spans", F.array().cast(_SPANS))}
     )
     pieces = _kept_pieces(F.col("text"), F.col("n_bytes"), F.col("removed_spans"))
-    whole_characters = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit(_BROKEN_CHARACTER)))
+    whole_characters = F.transform(pieces, _without_partial_characters)
     untouched = F.col("spans").isNull()
     return release(
         rows,
@@ -76,6 +77,11 @@ def _kept_pieces(text: Column, n_bytes: Column, spans: Column) -> Column:
     return F.zip_with(starts, stops, lambda start, stop: F.substring(text, start + 1, stop - start).cast("string"))
 
 
+def _without_partial_characters(piece: Column) -> Column:
+    trimmed = F.regexp_replace(F.decode(piece.cast("binary"), "ISO-8859-1"), _PARTIAL_CHARACTERS, "")
+    return F.when(F.is_valid_utf8(piece), piece).otherwise(F.encode(trimmed, "ISO-8859-1").cast("string"))
+
+
 def _repeated_spans(docs: DataFrame, min_bytes: int, index_bytes: int) -> DataFrame:
     """The `spans` of each row key that has any."""
     if not _SHORTEST_ANCHOR <= min_bytes <= _SLICE_BYTES:

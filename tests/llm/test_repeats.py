@@ -88,3 +88,11 @@ def test_no_rows_give_no_rows(spark):
 def test_a_window_shorter_than_an_anchor_is_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeats(documents(spark, []), min_bytes=4)
+
+
+def test_only_the_characters_that_a_cut_splits_are_left_out_of_the_text(spark):
+    # Made-up texts that already hold the marks of an earlier decoding error, at their ends and beside the cut.
+    mark, passage = "\N{REPLACEMENT CHARACTER}", prose(1, 20)
+    rows = [(1, f"{mark}one{mark}é{passage}🙂{mark}two{mark}"), (2, f"{mark}six©{passage}🙃ten")]
+    kept = remove_repeats(documents(spark, rows), 50).select("doc_id", "kept_text")
+    assert unordered(kept) == [(1, f"{mark}one{mark}{mark}two{mark}"), (2, f"{mark}sixten")]
