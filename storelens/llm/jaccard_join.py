@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
 from storelens.llm.prefixes import set_profiles
-from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carry, doc_id_of, release, row_key, text_bytes
+from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carry, doc_id_of, one_per_key, release, row_key, text_bytes
 from storelens.llm.shingle_sets import ShingleSets, overlaps
 from storelens.runtime.staging import Stager, stage, workspace
 
@@ -60,13 +60,16 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each component of `jaccard_join`, the one with the least id, with all its columns."""
+    """One row of each component of `jaccard_join`, the one with the least id, with all its columns.
+
+    Of rows that agree in id and text, the one whose JSON form sorts first stays, however they are partitioned.
+    """
     classes = _classes(docs, shingle_words, threshold, count_links=False, block_members=BLOCK_MEMBERS)
     roots = classes.where(F.col("root") == F.struct(*ROW_KEY)).groupBy(*ROW_KEY).agg(F.count("*").alias("n_rows"))
     roots = stage(roots, "representatives")
     kept = carry(docs, *row_key()).join(roots, ROW_KEY, "left_semi")
     has_repeated_rows = not roots.where(F.col("n_rows") > 1).isEmpty()
-    return release(kept.dropDuplicates(ROW_KEY) if has_repeated_rows else kept)
+    return release(one_per_key(kept) if has_repeated_rows else kept)
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, count_links: bool, block_members: int) -> DataFrame:

@@ -39,6 +39,11 @@ def carried(name: str) -> Column:
     return F.col(_CARRIED)[name]
 
 
+def one_per_key(rows: DataFrame) -> DataFrame:
+    """Of the carried rows of each `ROW_KEY`, the one whose JSON form sorts first."""
+    return rows.groupBy(*ROW_KEY).agg(F.min_by(_CARRIED, F.to_json(_CARRIED)).alias(_CARRIED))
+
+
 def release(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The carried input columns followed by results, which replace input columns of the same name."""
     results = {name: F.col(name) for name in names} | results

@@ -87,3 +87,9 @@ def test_a_corpus_of_blank_texts_has_no_links(spark):
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join(documents(spark, []), threshold=0)
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_the_same_one_of_rows_with_equal_id_and_text_stays_in_any_order(spark, sources):
+    docs = documents(spark, [(1, prose(1, 30), source) for source in sources], "source string")
+    assert drop_near_duplicates(docs).collect() == [(1, prose(1, 30), "a")]
