@@ -3,10 +3,11 @@
 Each stage takes what the one before it kept. All but the last return the columns that they were given.
 Odd rows are treated as the docstrings of the operators in `storelens.llm` say, and no rows give no rows.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--stages-dir STAGES_DIR]
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from storelens.llm.jaccard_join import drop_near_duplicates
 from storelens.llm.packing import assemble_sequences, pack_documents
 from storelens.llm.repeats import remove_repeats
 from storelens.llm.rows import carry, release
-from storelens.llm.tables import read_corpus_table
+from storelens.llm.stages import resume_stages, stage_report
+from storelens.llm.tables import read_corpus_table, read_documents
 from storelens.runtime.session import build_session
-from storelens.runtime.staging import discard_scratch, stage, workspace
+from storelens.runtime.staging import discard_scratch, scratch_path, stage, workspace
 
 # Short enough for a passage of fifty short words.
 REPEAT_BYTES = 200
@@ -74,7 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of a folder's documents. Each stage's result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     with workspace(spark, "corpus-pipeline") as store:
         for name, apply in STAGES[:-1]:
             docs = store(apply(spark, docs, sf_dir), name)
@@ -82,14 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stage(apply(spark, docs, sf_dir), name)
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write the training sequences of a data folder, and show what each stage removed."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output_dir", help="new folder for the sequences, as Parquet")
-    arguments = parser.parse_args()
+    parser.add_argument("--stages-dir", help="keep each stage's result here, so that a stopped run can be resumed")
+    options = parser.parse_args(arguments)
     spark = build_session()
     try:
-        assemble_sequences(run(spark, arguments.data_dir)).write.parquet(arguments.output_dir)
+        results = resume_stages(spark, STAGES, options.data_dir, options.stages_dir or scratch_path(spark, "stages"))
+        _, pieces = results.popitem()
+        assemble_sequences(pieces).write.parquet(options.output_dir)
+        stage_report(results).show(truncate=False)
     finally:
         discard_scratch(spark)
 
