@@ -63,3 +63,10 @@ def test_every_stage_takes_odd_rows_extra_columns_and_no_rows(spark, corpus_dir,
     assert len(result.collect()) == n_rows
     assert apply is corpus_pipeline.pack or result.dtypes == docs.dtypes
     assert apply(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+def test_the_command_writes_sequences_and_reports_on_its_stages(spark, corpus_dir, tmp_path, capsys):
+    corpus_pipeline.main([corpus_dir, str(tmp_path / "sequences"), "--stages-dir", str(tmp_path / "stages")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert {doc_id for sequence in sequences for doc_id in sequence.doc_ids} == {1, 2, 30, 31}
+    assert "benchmark_decontamination" in capsys.readouterr().out
