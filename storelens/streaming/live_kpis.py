@@ -9,10 +9,11 @@ from storelens.operators import kpi
 from storelens.operators.cleaning import trading_rows, usable_forecasts
 from storelens.operators.forecast_errors import paired_bias, paired_wape
 from storelens.plans.pairing import STORE_DAY, paired_errors
+from storelens.runtime.concurrency import map_concurrently
 from storelens.runtime.staging import workspace
 from storelens.sources.append_table import AppendTable
 from storelens.sources.keyed_table import DELETED, KeyedTable
-from storelens.streaming.job import StreamJob, store_updates
+from storelens.streaming.job import StreamJob
 from storelens.streaming.series import StoreSeries
 
 
@@ -30,15 +31,19 @@ class WeeklyRevenueIndex(StreamJob):
         return kpi.weekly_sales(trading_rows(sales))
 
     def store(self, batch: DataFrame, load_id: str) -> None:
-        store_updates(self.totals, batch, load_id)
-        changes = (
-            self.totals.around(load_id, kpi.TREND_WEEKS)
+        with workspace(self.spark, "index") as store:
+            totals = store(batch, "batch")
+            changes = {self.totals: totals, self.index: self._restated(totals, load_id)}
+            map_concurrently(lambda table: table.upsert(changes[table], load_id), changes)
+
+    def _restated(self, totals: DataFrame, load_id: str) -> DataFrame:
+        return (
+            self.totals.around(totals, load_id, kpi.TREND_WEEKS)
             .transform(kpi.with_revenue_index)
             .where("is_affected")
             .withColumn("index_status", bands.index_status("weekly_revenue_index"))
             .withColumn(DELETED, F.col("weekly_revenue_index").isNull())
         )
-        self.index.upsert(changes, load_id)
 
     def result(self) -> DataFrame:
         return self.index.read()

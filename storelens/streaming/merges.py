@@ -66,7 +66,8 @@ class MonthlyGrowth(KeyedTable):
         totals = added.unionByName(known).groupBy(self.keys).agg(F.sum("monthly_sales").alias("monthly_sales"))
         self.totals.upsert(totals, load_id)
 
-        restated = kpi.with_mom_growth(self.totals.around(load_id, reach=1)).where("is_affected")
+        months = self.totals.around(self.totals.written_by(load_id), load_id, reach=1)
+        restated = kpi.with_mom_growth(months).where("is_affected")
         self.upsert(restated.withColumn(DELETED, F.col("mom_growth_pct").isNull()), load_id)
 
     def restatements(self, since: str) -> DataFrame:

@@ -16,29 +16,35 @@ class StoreSeries(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
         super().__init__(spark, path, schema, ["store", period], dated_by=period)
         self._period = period
-        directory_schema = "store bigint, periods array<date>, revised array<date>"
+        directory_schema = "store bigint, periods array<date>, neighbours array<date>"
         self._directory = KeyedTable(spark, f"{path}_periods", directory_schema, ["store"], snapshot_every=3)
 
-    def around(self, load_id: str, reach: int) -> DataFrame:
-        """The rows that a load wrote and `reach` of the store's rows on either side. Call it after every load.
+    def around(self, revised: DataFrame, load_id: str, reach: int) -> DataFrame:
+        """The `revised` rows of a load, and `reach` of the store's rows on either side. Call it for every load.
 
-        `is_affected` marks the written rows and those that have one among the `reach` rows before them.
+        `is_affected` marks the revised rows and those that have one among the `reach` rows before them.
+        Only rows that the load leaves alone are read, so it does not matter whether it is stored yet.
         """
-        written = self.written_by(load_id)
-        revised = written.groupBy("store").agg(F.collect_list(self._period).alias("revised"))
-        known = self._directory.read(matching=written.select("store")).drop("revised")
-        periods = F.sort_array(F.array_union(F.coalesce("periods", "revised"), "revised"))
-        self._directory.upsert(revised.join(known, "store", "left").withColumn("periods", periods), load_id)
+        neighbours = self.read(matching=self._neighbours(revised, load_id, reach))
+        rows = revised.select(*self.columns, F.lit(True).alias("is_revised"))
+        rows = rows.unionByName(neighbours.withColumn("is_revised", F.lit(False)))
+        look_back = Window.partitionBy("store").orderBy(self._period).rowsBetween(-reach, 0)
+        return rows.withColumn("is_affected", F.bool_or("is_revised").over(look_back)).drop("is_revised")
+
+    def _neighbours(self, revised: DataFrame, load_id: str, reach: int) -> DataFrame:
+        """Enter a load's periods in the directory, and return the keys of the other rows within reach of them."""
 
         def within_reach(place: Column) -> Column:
             return F.slice("periods", F.greatest(place - reach, F.lit(1)), F.least(place, F.lit(reach + 1)) + reach)
 
+        known = self._directory.read(matching=revised.select("store")).drop("neighbours")
         places = F.transform("revised", lambda period: F.array_position("periods", period).cast("int"))
-        near = F.array_distinct(F.flatten(F.transform(places, within_reach)))
-        stores = self._directory.written_by(load_id)
-        rows = self.read(matching=stores.select("store", F.explode(near).alias(self._period)))
-        # Joining by store alone lets the join and the windows share one shuffle.
-        is_revised = F.array_contains("revised", F.col(self._period)).alias("is_revised")
-        rows = rows.join(stores.select("store", "revised"), "store").select(*self.columns, is_revised)
-        look_back = Window.partitionBy("store").orderBy(self._period).rowsBetween(-reach, 0)
-        return rows.withColumn("is_affected", F.bool_or("is_revised").over(look_back)).drop("is_revised")
+        stores = (
+            revised.groupBy("store")
+            .agg(F.collect_list(self._period).alias("revised"))
+            .join(known, "store", "left")
+            .withColumn("periods", F.sort_array(F.array_union(F.coalesce("periods", "revised"), "revised")))
+            .withColumn("neighbours", F.array_except(F.flatten(F.transform(places, within_reach)), "revised"))
+        )
+        self._directory.upsert(stores, load_id)
+        return self._directory.written_by(load_id).select("store", F.explode("neighbours").alias(self._period))

@@ -2,12 +2,13 @@
 
 import pytest
 
+from storelens.operators import kpi
 from storelens.queries import incremental_sql
 from storelens.sources.tables import watch_table
 from storelens.streaming.ingest import CsvIngest
 from storelens.streaming.live_kpis import ForecastAccuracy, WeeklyRevenueIndex
 from storelens.streaming.monitors import DuplicateMonitor, StoreWeekRouting
-from tests.builders import day, deliveries, sale, values, write_data_folder
+from tests.builders import day, deliveries, sale, table, values, write_data_folder
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy_chain import messy_tables
 
@@ -57,6 +58,21 @@ def test_a_late_row_rewrites_its_week_and_the_next_four_only(spark, tmp_path):
     assert values(job.index.written_by("batch-1"), "week_start") == [day(7 * n) for n in range(3, 8)]
 
 
+@pytest.mark.parametrize("unfinished", ["weekly_sales", "weekly_revenue_index"])
+def test_the_index_recovers_whichever_of_its_two_writes_was_cut_short(spark, tmp_path, unfinished):
+    job = WeeklyRevenueIndex(spark, str(tmp_path))
+    history, late = [sale(100.0, day(7 * n)) for n in range(10)], [sale(100.0, day(21))]
+    job.store(job.transform(table(spark, history)), "history")
+    revised_week = job.transform(table(spark, [history[3], *late]))
+    job.store(revised_week, "late")
+    next(tmp_path.glob(f"{unfinished}/*late/_SUCCESS")).unlink()
+    job.store(revised_week, "late")
+
+    figures = ("week_start", "weekly_sales", "weekly_revenue_index")
+    assert values(job.result(), *figures) == values(kpi.weekly_revenue_index(table(spark, history + late)), *figures)
+    assert sum(values(job.totals.read(), "weekly_sales")) == 1100
+
+
 def test_a_small_batch_leaves_one_file_in_each_month(spark, tmp_path):
     job = WeeklyRevenueIndex(spark, str(tmp_path / "job"))
     catch_up(job, tmp_path, store_sales=[sale(on=day(n), store=store) for n in (0, 35) for store in range(40)])
