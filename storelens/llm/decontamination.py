@@ -1,17 +1,17 @@
-"""Finding documents that quote benchmark items, by the SimHash of item-sized windows.
+"""Finding documents that quote benchmark items, by the similarity of item-sized windows.
 
-Texts are compared as two-word shingles, without case or punctuation. Item lengths are rounded down
-to a ladder of window sizes, a fifth apart. An item is fingerprinted at every offset of its window,
-and a document at strides short enough that a quotation always lines up with one of those offsets.
-A Hamming index returns every pair of fingerprints within the radius. The stretch of the document that
-lines up with the whole item is then verified by exact weighted Jaccard similarity, in which shingles
-that many items have count for less.
+Texts are compared as two-word shingles, without case or punctuation, by exact weighted Jaccard
+similarity, in which shingles that many items have count for less. A window can only be as similar as
+the share of the item's weight that it holds. An inverted index returns every window, at any offset, that
+may hold enough, and each is verified. So every quotation of `min_similarity` is found, edited or not.
 
-A verbatim quotation is always found. An edited one is found if one of its windows stays within the
-radius, which is nearly certain for one changed word in forty and about even for one in ten.
+Giving a `radius` selects an approximate search by SimHash instead. Item lengths are rounded down to a
+ladder of window sizes, a fifth apart. An item is fingerprinted at every offset of its window, a document
+at strides, and only pairs within the radius are verified. That finds all verbatim quotations, but misses
+many edited ones.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -22,7 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.batches import expand, gather, offsets, share, text_chunks, with_columns
+from storelens.llm.batches import expand, gather, offsets, run_bounds, share, text_chunks, with_columns
+from storelens.llm.overlap_index import OverlapIndex
 from storelens.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, carry, release, row_key, text_bytes
 from storelens.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
 from storelens.llm.words import Words, normalise, window_hashes
@@ -34,6 +35,7 @@ SHINGLE_WORDS = 2
 
 _CHUNK_BYTES = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 14
+_STARTS_AT_ONCE = 1 << 9
 _MATCHES = f"{ROW_KEY_SCHEMA}, item_id long, first_word long, similarity double"
 
 
@@ -42,7 +44,7 @@ class MatchRules:
     """What counts as a quotation. The benchmark is searched in blocks of `block_shingles`, one corpus scan each."""
 
     min_similarity: float = 0.6
-    radius: int = 11
+    radius: int | None = None
     min_item_words: int = 5
     block_shingles: int = 1 << 17
 
@@ -162,8 +164,13 @@ class _ItemIndex:
         words = Words([normalise(text) for text in texts])
         shingles = window_hashes(words.hashes, SHINGLE_WORDS)
         sizes = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
+        if self.rules.radius is None:
+            owners, places = expand(sizes)
+            candidates = self._overlaps.windows(shingles[words.bounds[owners] + places], owners, places)
+        else:
+            candidates = self._candidates(shingles, words.bounds[:-1], sizes)
         starts = defaultdict(set)
-        for owner, start, number in self._candidates(shingles, words.bounds[:-1], sizes):
+        for owner, start, number in candidates:
             starts[owner, number].add(start)
         for (owner, number), proposed in starts.items():
             passage = self.passages[number]
@@ -175,8 +182,9 @@ class _ItemIndex:
         """A close window can be a word or two off, so the best start moves on while a neighbouring one is better."""
         tried = {}
         while starts:
-            for start in starts:
-                tried[start] = self._similarity(passage, text[max(start, 0) : start + len(passage.shingles)])
+            ordered = np.array(sorted(starts))
+            for nearby in np.split(ordered, run_bounds((ordered - ordered[0]) // _STARTS_AT_ONCE)[1:-1]):
+                tried.update(zip(nearby.tolist(), self._similarities(passage, text, nearby).tolist()))
             best = max(sorted(tried), key=tried.get)
             starts = {best - 1, best + 1} - tried.keys() if tried[best] else set()
         return best, tried[best]
@@ -195,15 +203,22 @@ class _ItemIndex:
                 lined_up = starts[asking] - skips[filed]
                 yield from zip(owners[asking].tolist(), lined_up.tolist(), numbers[filed].tolist())
 
-    def _similarity(self, passage: _Passage, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of the two multisets. Shingles foreign to the passage weigh the most."""
-        weights = dict(zip(passage.shingles.tolist(), passage.weights.tolist()))
-        wanted, seen = Counter(passage.shingles.tolist()), Counter(window.tolist())
-        shared, either = (
-            sum(count * weights.get(shingle, self.unseen_weight) for shingle, count in counts.items())
-            for counts in (wanted & seen, wanted | seen)
-        )
-        return shared / either
+    def _similarities(self, passage: _Passage, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Weighted multiset Jaccard similarity at ascending `starts`. Shingles foreign to the passage weigh most."""
+        distinct, firsts, wanted = np.unique(passage.shingles, return_index=True, return_counts=True)
+        lows, highs = (np.clip(edges, 0, len(text)) for edges in (starts, starts + len(passage.shingles)))
+        running = np.zeros((highs[-1] - lows[0] + 1, len(distinct)), np.int64)
+        np.cumsum(text[lows[0] : highs[-1], None] == distinct, axis=0, out=running[1:])
+        seen = running[highs - lows[0]] - running[lows - lows[0]]
+        weights, foreign = passage.weights[firsts], highs - lows - seen.sum(axis=1)
+        shared, either = ((pick(seen, wanted) * weights).sum(axis=1) for pick in (np.minimum, np.maximum))
+        # Rounded, so that the order of summing decides neither a tie nor a similarity exactly at the limit.
+        return np.round(shared / (either + foreign * self.unseen_weight), 12)
+
+    @cached_property
+    def _overlaps(self) -> OverlapIndex:
+        shingles, weights = zip(*((passage.shingles, passage.weights) for passage in self.passages))
+        return OverlapIndex(shingles, weights, self.rules.min_similarity)
 
     @cached_property
     def _by_window(self) -> dict[tuple[int, int], tuple[HammingIndex, np.ndarray, np.ndarray]]:

@@ -1,6 +1,8 @@
 """Fingerprints and the Hamming index against brute force, and quotations planted in made-up documents."""
 
 import math
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from storelens.llm.decontamination import MatchRules, flag_contamination, window_for
 from storelens.llm.simhash import MAX_WINDOW, HammingIndex, WindowFingerprints
 from storelens.sources.tables import small_table
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, unordered, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, edited, prose, unordered, with_clashing_columns
 
 
 def benchmark(spark, rows):
@@ -58,6 +60,41 @@ def test_lightly_edited_quotations_are_found_with_their_exact_similarity(spark):
     assert {round(row.similarity, 9) for row in found} == {round(38 / 42, 9), round(39 / 41, 9)}
 
 
+@pytest.mark.parametrize("n_words, n_edits", [(41, 5), (37, 4), (19, 1)])
+def test_no_quotation_is_missed_down_to_the_least_similarity(spark, n_words, n_edits):
+    # The edits are made up for the test. Five in 41 words leave a similarity of exactly 0.6 at worst.
+    item = " ".join(f"w{number}" for number in range(n_words))
+    rows = [(n, f"{prose(n, n % 50)} {edited(item, n, n_edits)} {prose(n, n % 7)}") for n in range(300)]
+    flagged = flag_contamination(documents(spark, rows), benchmark(spark, [(1, item)]))
+    assert flagged.where("contaminated").count() == 300
+
+
+def test_the_best_match_is_that_of_trying_every_item_at_every_offset(spark):
+    # Made-up items of few different words, so that shingles repeat, quoted with made-up edits and cuts.
+    items = [prose(n, 6 + 3 * n, SYLLABLES[:2]) for n in range(10)]
+    quoted = [edited(items[n % 10], n, n % 7)[n % 3 * 8 :] for n in range(120)]
+    texts = [f"{prose(n, n % 4 * 9, SYLLABLES[:2])} {text} {prose(n, n % 3)}" for n, text in enumerate(quoted)]
+    wanted = [Counter(pairwise(item.split())) for item in items]
+    n_holders = Counter(shingle for own in wanted for shingle in own)
+
+    def weight(counts, own):
+        return sum(n * math.log1p(len(items) / (n_holders[key] if key in own else 1)) for key, n in counts.items())
+
+    expected = []
+    for doc_id, text in enumerate(texts):
+        shingles, matches = list(pairwise(text.split())), []
+        for item_id, own in enumerate(wanted):
+            for start in range(1 - own.total(), len(shingles)):
+                seen = Counter(shingles[max(start, 0) : start + own.total()])
+                if (similarity := round(weight(own & seen, own) / weight(own | seen, own), 12)) >= 0.6:
+                    matches.append((-similarity, item_id, max(start, 0)))
+        if matches:
+            expected.append((doc_id, len({match[1] for match in matches}), *min(matches)[1:]))
+    found = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    found = found.where("contaminated").select("doc_id", "n_items", "item_id", "first_word")
+    assert expected and unordered(found) == unordered(expected)
+
+
 def test_shingles_that_many_items_share_weigh_less(spark):
     items = [(1, "which of these is one"), (2, "which of these is two")]
     docs = documents(spark, [(1, "so which of these is six then")])
