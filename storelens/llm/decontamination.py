@@ -4,6 +4,7 @@ Texts are compared as two-word shingles, without case or punctuation, by exact w
 similarity, in which shingles that many items have count for less. A window can only be as similar as
 the share of the item's weight that it holds. An inverted index returns every window, at any offset, that
 may hold enough, and each is verified. So every quotation of `min_similarity` is found, edited or not.
+In scripts that are written without spaces, every character is a word.
 
 Giving a `radius` selects an approximate search by SimHash instead. Item lengths are rounded down to a
 ladder of window sizes, a fifth apart. An item is fingerprinted at every offset of its window, a document
@@ -11,6 +12,7 @@ at strides, and only pairs within the radius are verified. That finds all verbat
 many edited ones.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -37,6 +39,13 @@ _CHUNK_BYTES = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 14
 _STARTS_AT_ONCE = 1 << 9
 _MATCHES = f"{ROW_KEY_SCHEMA}, item_id long, first_word long, similarity double"
+# Chinese, Japanese and Yi, in which a character is a syllable and says as much as several letters.
+_SYLLABIC = "぀-ㄯㆠ-ㇿ㐀-꓏豈-﫿ｦ-ﾟ\U00020000-\U0003ffff"
+_SYLLABLE = re.compile(f"[{_SYLLABIC}]")
+_LETTERS_PER_SYLLABLE = 3
+# Thai, Lao, Tibetan, Burmese, Khmer, the Tai scripts, Balinese and Javanese have no spaces either.
+_UNSPACED = re.compile(f"[{_SYLLABIC}฀-႟ក-៿ᥐ-᧿ᨠ-᪯ᬀ-᭿ꦀ-꧿]+")
+_FULL_WIDTH_PUNCTUATION = re.compile("[・！-／：-＠［-｀｛-･]")
 
 
 @dataclass(frozen=True)
@@ -47,6 +56,7 @@ class MatchRules:
     radius: int | None = None
     min_item_words: int = 5
     block_shingles: int = 1 << 17
+    min_item_letters: int = 30
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -55,10 +65,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: MatchRules
     That match has an `item_id`, a `similarity` and the `first_word` of the quotation, all null in a clean
     row. Ties go to the least item id and then the earliest place.
 
-    Null and empty texts quote nothing, and long texts are searched whole. Items with fewer than
-    `min_item_words` would match by chance and are ignored. An item of more than 256 words is searched in
-    equal parts, each of which is a match on its own. Ids may be null or shared, and repeated rows each
-    come back. Results replace columns of the same name. An empty benchmark flags nothing, and no
+    Null and empty texts quote nothing, and long texts are searched whole. Items with both fewer than
+    `min_item_words` between spaces or punctuation and fewer than `min_item_letters` would match by chance
+    and are ignored. A Chinese or Japanese character counts as three letters. An item of more than 256 words
+    is searched in equal parts, each of which is a match on its own. Ids may be null or shared, and repeated
+    rows each come back. Results replace columns of the same name. An empty benchmark flags nothing, and no
     documents give no rows.
     """
     best = F.min(F.struct((-F.col("similarity")).alias("negated"), "item_id", "first_word"))
@@ -79,7 +90,7 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = M
     spark = docs.sparkSession
     texts = docs.select(*row_key(), text_bytes())
     with workspace(spark, "decontamination") as store:
-        passages, unseen_weight = _weighted_passages(benchmark, rules.min_item_words, store)
+        passages, unseen_weight = _weighted_passages(benchmark, rules, store)
         found = [small_table(spark, [], _MATCHES)]
         for block in gather(passages.toLocalIterator(), lambda row: len(row.shingles), rules.block_shingles):
             items = share(spark, _ItemIndex([_Passage.of(*row) for row in block], unseen_weight, rules))
@@ -103,15 +114,34 @@ def _stride(size: int) -> int:
     return max(size // 5, 1)
 
 
-def _weighted_passages(benchmark: DataFrame, min_words: int, store: Stager) -> tuple[DataFrame, float]:
+def _plain(text: bytes) -> str:
+    return _FULL_WIDTH_PUNCTUATION.sub(" ", normalise(text).decode())
+
+
+def _spaced(text: bytes) -> bytes:
+    """A normalised text, with spaces around each character of the scripts that have none."""
+    if text.isascii():
+        return normalise(text)
+    return _UNSPACED.sub(lambda run: f" {' '.join(run[0])} ", _plain(text)).encode()
+
+
+def _long_enough(item: bytes, rules: MatchRules) -> bool:
+    words = _plain(item).encode().split()
+    letters = b"".join(words).decode()
+    n_letters = len(letters) + (_LETTERS_PER_SYLLABLE - 1) * len(_SYLLABLE.findall(letters))
+    return len(words) >= max(rules.min_item_words, 1) or n_letters >= max(rules.min_item_letters, 1)
+
+
+def _weighted_passages(benchmark: DataFrame, rules: MatchRules, store: Stager) -> tuple[DataFrame, float]:
     """Items or their parts as `shingles` with inverse-frequency `weights`, and the weight of any other shingle."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_chunks(batches):
-            words = Words([normalise(text) for text in texts])
+            words = Words([_spaced(text) for text in texts])
             owners, parts = [], []
-            for owner in np.flatnonzero(words.counts >= max(min_words, SHINGLE_WORDS)):
-                shingles = window_hashes(words.hashes[words.bounds[owner] : words.bounds[owner + 1]], SHINGLE_WORDS)
+            for owner in np.flatnonzero([_long_enough(text, rules) for text in texts]):
+                own = words.hashes[words.bounds[owner] : words.bounds[owner + 1]]
+                shingles = window_hashes(own, SHINGLE_WORDS) if len(own) > 1 else own
                 parts += np.array_split(shingles.view(np.int64), -(-len(shingles) // MAX_WINDOW))
                 owners += [owner] * (len(parts) - len(owners))
             if parts:
@@ -161,7 +191,8 @@ class _ItemIndex:
 
     def matches(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int | None, int, float]]:
         """The best quotation of each passage in each text: the text, the item, the first word and the similarity."""
-        words = Words([normalise(text) for text in texts])
+        words = Words([_spaced(text) for text in texts])
+        yield from self._single_word_matches(words)
         shingles = window_hashes(words.hashes, SHINGLE_WORDS)
         sizes = np.maximum(words.counts - SHINGLE_WORDS + 1, 0)
         if self.rules.radius is None:
@@ -178,6 +209,13 @@ class _ItemIndex:
             if similarity >= self.rules.min_similarity:
                 yield owner, passage.item_id, max(start, 0), similarity
 
+    def _single_word_matches(self, words: Words) -> Iterator[tuple[int, int | None, int, float]]:
+        """An item of one word has that word for its only shingle, and is quoted wherever the word stands."""
+        for word in np.flatnonzero(np.isin(words.hashes, np.fromiter(self._by_only_shingle, np.uint64))).tolist():
+            owner = int(words.owners[word])
+            for item_id in self._by_only_shingle[int(words.hashes[word])]:
+                yield owner, item_id, word - int(words.bounds[owner]), 1.0
+
     def _best_alignment(self, passage: _Passage, text: np.ndarray, starts: set[int]) -> tuple[int, float]:
         """A close window can be a word or two off, so the best start moves on while a neighbouring one is better."""
         tried = {}
@@ -215,6 +253,14 @@ class _ItemIndex:
         # Rounded, so that the order of summing decides neither a tie nor a similarity exactly at the limit.
         return np.round(shared / (either + foreign * self.unseen_weight), 12)
 
+    @cached_property
+    def _by_only_shingle(self) -> dict[int, list[int | None]]:
+        item_ids = defaultdict(list)
+        for passage in self.passages:
+            if len(passage.shingles) == 1:
+                item_ids[int(passage.shingles[0])].append(passage.item_id)
+        return item_ids
+
     @cached_property
     def _overlaps(self) -> OverlapIndex:
         shingles, weights = zip(*((passage.shingles, passage.weights) for passage in self.passages))

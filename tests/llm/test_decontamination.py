@@ -103,6 +103,18 @@ def test_shingles_that_many_items_share_weigh_less(spark):
     assert row.similarity == pytest.approx(3 * math.log(2) / (3 * math.log(2) + 2 * math.log(3)))
 
 
+def test_long_items_of_few_words_are_searched(spark):
+    # The questions and the edit are made up for the test.
+    chinese, japanese = "一列火车每小时行驶八十公里，三个半小时后它离出发的车站有多远？", "りんごが五つあります。二つ食べると残りはいくつですか。"
+    items = [chinese, japanese, "รถไฟวิ่งด้วยความเร็วแปดสิบกิโลเมตรต่อชั่วโมง", "badefigohu kaleminopu rasetivowu", "badefigo" * 5]
+    quoting = [f"请问{chinese.replace('，', ', ')}谢谢", japanese.replace("五", "六"), *(f"so {item}" for item in items[2:])]
+    short = ["我也不知道", "two words"]
+    docs = documents(spark, enumerate(quoting + short))
+    flagged = flag_contamination(docs, benchmark(spark, enumerate(items + short)))
+    found = flagged.where("contaminated").selectExpr("doc_id", "item_id", "first_word", "similarity = 1")
+    assert unordered(found) == [(0, 0, 2, True), (1, 1, 0, False), (2, 2, 1, True), (3, 3, 1, True), (4, 4, 1, True)]
+
+
 def test_odd_rows_have_defined_results(spark):
     item, long_item = prose(1, 30), prose(2, 1000)
     items = [(None, item), (None, item), (2, long_item), (3, None), (4, ""), (5, "two words")]
