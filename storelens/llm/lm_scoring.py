@@ -9,6 +9,9 @@ Neither model is pruned, and neither is ever in one place. N-grams are hashed to
 grows with the corpus. Each block of documents sends its distinct n-grams and their counts to the
 shards. A shard adds them up and answers every block with the totals, and the block scores itself.
 A frequent n-gram therefore travels once per block, not once per occurrence.
+
+The vocabulary has no limit either. Its most frequent words are broadcast and get small ids. The others
+are found by a join, and their 64-bit hashes serve as their ids.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,10 +41,11 @@ from storelens.llm.words import Words
 from storelens.runtime.session import shuffle_partitions
 from storelens.runtime.staging import Stager, stage, workspace
 
-MAX_VOCABULARY = (1 << ID_BITS) - UNKNOWN_ID - 1
+BROADCAST_WORDS = (1 << ID_BITS) - UNKNOWN_ID - 1
 BLOCK_TOKENS = 1 << 19
 
 _DOCUMENTS = "doc_id long, in_target boolean, n_tokens long"
+_BLOCKS = f"documents array<struct<{_DOCUMENTS}>>, ids binary, other_ids binary"
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "in_target": pa.bool_(), "n_tokens": pa.int64()})
 # What a document weighs beside its tokens, so that a block of empty ones is bounded too.
 _ROW_TOKENS = 16
@@ -52,14 +56,14 @@ def cross_entropy_difference(
     target: str = "in_target",
     order: int = 2,
     backoff_weight: float = 200.0,
-    max_vocabulary: int = MAX_VOCABULARY,
+    broadcast_words: int = BROADCAST_WORDS,
     block_tokens: int = BLOCK_TOKENS,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_tokens`, `target_entropy`, `background_entropy` and their difference, `score`.
 
     The boolean column `target` marks the rows to resemble; add an outside corpus as further rows.
     Tokens are split at ASCII whitespace, with A-Z lower-cased. The vocabulary holds those that the
-    target has twice or more, or as many times more as keeps it within `max_vocabulary`. All others are
+    target has twice or more, however many; `broadcast_words` affects the cost alone. All others are
     one unknown token, which is counted and scored like any. Entropies are in bits per token, and leave
     a row's own text out of the counts, so that no row is favoured for having been learned.
 
@@ -68,19 +72,22 @@ def cross_entropy_difference(
     repeated rows each count and come back with equal scores. Other columns are ignored, and no rows
     give no rows.
     """
-    if not 1 <= order <= MAX_ORDER or max_vocabulary > MAX_VOCABULARY:
-        raise ValueError(f"the order must be 1 to {MAX_ORDER}, and the vocabulary at most {MAX_VOCABULARY}")
+    if not 1 <= order <= MAX_ORDER or not 0 <= broadcast_words <= BROADCAST_WORDS:
+        raise ValueError(f"the order must be 1 to {MAX_ORDER}, and the broadcast words 0 to {BROADCAST_WORDS}")
     spark = docs.sparkSession
     in_target = F.coalesce(F.col(target), F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), in_target, text_bytes())
     with workspace(spark, "lm-scoring") as store:
-        vocabulary = _vocabulary(texts.where("in_target"), max_vocabulary, store)
-        encoded = store(_encode(texts, vocabulary, block_tokens), "encoded")
+        frequent, rare, n_words = _vocabulary(texts.where("in_target"), broadcast_words, store)
+        has_rare = n_words > len(frequent)
+        encoded = store(_encode(texts, frequent, has_rare, block_tokens), "encoded")
+        if has_rare:
+            encoded = store(_resolve_rare_words(encoded, rare, store), "resolved")
         tokens = F.col("n_tokens")
         sizes = encoded.select(F.inline("documents")).agg(F.sum(tokens), F.sum(F.when(F.col("in_target"), tokens)))
         n_tokens, n_target = sizes.fillna(0).first()
         n_shards = max(shuffle_partitions(spark), order * n_tokens // (2 * block_tokens))
-        model = Smoothing(len(vocabulary) + 1, backoff_weight, n_target, scale=1.0)
+        model = Smoothing(n_words + 1, backoff_weight, n_target, scale=1.0)
         background = replace(model, n_tokens=n_tokens, scale=n_target / max(n_tokens, 1))
 
         totals = store(_corpus_counts(encoded, order, n_shards), "totals")
@@ -94,7 +101,9 @@ def _words(texts: list[bytes]) -> Words:
     return Words([text.lower() for text in texts])
 
 
-def _vocabulary(texts: DataFrame, max_size: int, store: Stager) -> np.ndarray:
+def _vocabulary(texts: DataFrame, max_frequent: int, store: Stager) -> tuple[np.ndarray, DataFrame, int]:
+    """The hashes of the frequent words, a table with the `key` of each other word, and the number of both."""
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return count_keys(_words(chunk).hashes for _, chunk in text_chunks(batches))
 
@@ -102,35 +111,61 @@ def _vocabulary(texts: DataFrame, max_size: int, store: Stager) -> np.ndarray:
     counts = store(counts.where(F.col("n") > 1), "word-counts")
     # There are fewer different frequencies than the square root of twice the number of tokens.
     frequencies, n_words = np.array(sorted(counts.groupBy("n").count().collect(), reverse=True)).reshape(-1, 2).T
-    too_rare = frequencies[np.cumsum(n_words) > max_size].max(initial=0)
+    too_rare = frequencies[np.cumsum(n_words) > max_frequent].max(initial=0)
     kept = counts.where(F.col("n") > int(too_rare)).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    return kept["key"].to_numpy().view(np.uint64)
+    rare = counts.where(F.col("n") <= int(too_rare)).select("key")
+    return kept["key"].to_numpy().view(np.uint64), rare, int(n_words.sum())
 
 
-def _encode(texts: DataFrame, vocabulary: np.ndarray, block_tokens: int) -> DataFrame:
-    """One row per `block` of about `block_tokens`: its `documents`, and their token `ids` end to end."""
-    known = share(texts.sparkSession, pd.Index(vocabulary))
+def _encode(texts: DataFrame, frequent: np.ndarray, has_rare: bool, block_tokens: int) -> DataFrame:
+    """One row per `block` of about `block_tokens`: its `documents`, and their token `ids` end to end.
 
-    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
+    If the vocabulary has rare words too, `other_ids` holds the hash of each token that is unknown in `ids`.
+    """
+    known = share(texts.sparkSession, pd.Index(frequent))
+
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
         for rows, chunk in text_chunks(batches):
             words = _words(chunk)
             ids = (known.value.get_indexer(words.hashes) + UNKNOWN_ID + 1).astype("<u4")
-            yield from zip(with_columns(rows, n_tokens=words.counts).to_pylist(), np.split(ids, words.bounds[1:-1]))
+            others, cuts = np.flatnonzero((ids == UNKNOWN_ID) & has_rare), words.bounds[1:-1]
+            hashes = np.split(words.hashes[others], np.searchsorted(others, cuts))
+            yield from zip(with_columns(rows, n_tokens=words.counts).to_pylist(), np.split(ids, cuts), hashes)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in gather(documents(batches), lambda document: len(document[1]) + _ROW_TOKENS, block_tokens):
-            listed, ids = zip(*block)
-            yield pa.record_batch(
-                {"documents": pa.array([listed], pa.list_(_DOCUMENT)), "ids": [np.concatenate(ids).tobytes()]}
-            )
+            listed, *columns = zip(*block)
+            packed = {name: [np.concatenate(parts).tobytes()] for name, parts in zip(("ids", "other_ids"), columns)}
+            yield pa.record_batch({"documents": pa.array([listed], pa.list_(_DOCUMENT)), **packed})
+
+    return texts.mapInArrow(encode, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+
+
+def _resolve_rare_words(encoded: DataFrame, rare: DataFrame, store: Stager) -> DataFrame:
+    """The blocks, with the unknown id in place of those `other_ids` that are no `rare` words."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, hashes in zip(batch["block"], batch["other_ids"]):
+                keys = pd.unique(np.frombuffer(hashes.as_py(), "<i8"))
+                yield pa.record_batch({"block": np.full(len(keys), block.as_py()), "key": keys})
+
+    def resolve(row: pa.Table, found: pa.Table) -> pa.Table:
+        hashes = binary_values(row["other_ids"], "<i8")
+        ids = np.where(pd.Index(hashes).isin(found["key"].to_numpy()), hashes, UNKNOWN_ID)
+        return row.drop_columns(["other_ids"]).append_column("other_ids", pa.array([ids.tobytes()]))
 
-    encoded = texts.mapInArrow(encode, f"documents array<struct<{_DOCUMENTS}>>, ids binary")
-    return encoded.withColumn("block", F.monotonically_increasing_id())
+    asked = encoded.select("block", "other_ids").mapInArrow(ask, "block long, key long")
+    found = store(asked.join(rare, "key", "left_semi"), "rare-words")
+    return encoded.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(resolve, f"{_BLOCKS}, block long")
 
 
 def _open_block(row: pa.Table | pa.RecordBatch, order: int, n_shards: int) -> tuple[NgramBlock, pa.Table]:
     documents = pa.Table.from_struct_array(row["documents"][0].values)
-    return NgramBlock(binary_values(row["ids"], "<u4"), documents["n_tokens"].to_numpy(), order, n_shards), documents
+    ids = binary_values(row["ids"], "<u4").astype(np.uint64)
+    if len(other_ids := binary_values(row["other_ids"], "<u8")):
+        ids[ids == UNKNOWN_ID] = other_ids
+    return NgramBlock(ids, documents["n_tokens"].to_numpy(), order, n_shards), documents
 
 
 def _corpus_counts(encoded: DataFrame, order: int, n_shards: int) -> DataFrame:

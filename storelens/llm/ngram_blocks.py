@@ -11,7 +11,7 @@ from storelens.llm.words import mix
 
 ID_BITS = 21
 MAX_ORDER = 64 // ID_BITS
-# No id is zero, so n-grams of different lengths never have the same key.
+# No id is zero, so packed n-grams of different lengths never have the same key.
 UNKNOWN_ID = 1
 
 
@@ -87,7 +87,12 @@ class NgramBlock:
         return found
 
     def _ngrams(self, ids: np.ndarray) -> Iterator[np.ndarray]:
-        keys = ids
-        for n in range(self._order):
+        """Small ids are packed into a key, which compresses well. An n-gram with a larger id is hashed to 64 bits."""
+        keys, large = ids, ids >= 1 << ID_BITS
+        hashed = large
+        yield keys
+        for n in range(1, self._order):
+            contexts, hashed = np.roll(keys, 1), np.roll(hashed, 1) | large
+            keys = contexts << np.uint64(ID_BITS) | ids
+            keys[hashed] = mix(mix(contexts[hashed]) + ids[hashed])
             yield keys[self._places >= n]
-            keys = np.roll(keys, 1) << np.uint64(ID_BITS) | ids

@@ -49,6 +49,16 @@ def test_odd_rows_in_many_blocks_match_brute_force(spark, many_partitions, order
         assert row.score == (row.target_entropy - row.background_entropy if row.n_tokens else None)
 
 
+@pytest.mark.parametrize("order, broadcast_words", [(2, 0), (3, 20)])
+def test_words_beyond_the_broadcast_ones_stay_in_the_vocabulary(spark, many_partitions, order, broadcast_words):
+    texts = [*ODD_TEXTS, *(prose(n, 2 * n, SYLLABLES[:6]) for n in range(40))]
+    rows = [(n, text, n % 2 == 0) for n, text in enumerate(texts)]
+    docs = documents(spark, rows, "in_target boolean")
+    scored = cross_entropy_difference(docs, order=order, broadcast_words=broadcast_words, block_tokens=100).collect()
+    for row, wanted in zip(sorted(scored), brute_force(rows, order, 200), strict=True):
+        assert row[:4] == pytest.approx(wanted)
+
+
 def test_unmarked_documents_like_the_target_score_lowest(spark):
     rows = [(n, prose(n, 100, SYLLABLES[:4] if n % 2 else SYLLABLES[2:8]), n % 4 == 1) for n in range(80)]
     scores = dict(cross_entropy_difference(documents(spark, rows, "in_target boolean"))["doc_id", "score"].collect())
