@@ -3,16 +3,22 @@
 A *configuration* is a multiset of lengths that fits one sequence. The program asks for the fewest
 configurations, in fractions, that cover the demand for every length. Work and memory depend on the
 capacity of a sequence alone, not on the number of pieces.
+
+The better of a greedy cover and best fit is the start. The simplex method improves it, with configurations
+from knapsack pricing, until a dual solution proves it optimal, to a sequence or to `RELATIVE_GAP`.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 
 Configuration = tuple[int, ...]
 
 COLUMNS_PER_ROUND = 256
+RELATIVE_GAP = 1e-4
 
 # The share of a length's demand that one round may cover.
 _STEP = 0.5
@@ -20,7 +26,10 @@ _STEP = 0.5
 _LEARNING_RATE = 0.02
 # Starting prices grow a little faster than length, because long pieces are the hard ones to place.
 _PRICE_EXPONENT = 1.2
+# Simplex prices swing widely, so pricing first tries them clipped and blended with the best dual solution so far.
+_BLENDS = (0.01, 0.0)
 _TOLERANCE = 1e-6
+_ROUNDING_ERROR = 1e-9
 
 
 def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
@@ -33,7 +42,92 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
-    """A fractional cover by multiplicative weights.
+    """A fractional cover that needs as many whole sequences as the optimum, or is within `RELATIVE_GAP` of it."""
+    solution = min(_greedy_cover(demand), _best_fit(Counter(), demand), key=lambda cover: sum(cover.values()))
+    dual = np.arange(len(demand)) / (len(demand) - 1) * (demand > 0)
+    if _meets(sum(solution.values()), demand @ dual):
+        return solution
+    basis = _Basis(demand)
+    for configuration, amount in solution.items():
+        basis.enter(configuration, amount)
+    # No dual solution prices a length above its share of a sequence that is filled with that length alone.
+    highest = 1 / ((len(demand) - 1) // np.arange(len(demand)).clip(1))
+    while not _meets(basis.amounts.sum(), demand @ dual):
+        for configuration in _short_configurations(basis.prices, np.flatnonzero(demand)):
+            basis.enter(configuration)
+        for blend in _BLENDS:
+            prices = blend * dual + (1 - blend) * (basis.prices.clip(0, highest) if blend else basis.prices)
+            prices[prices < _ROUNDING_ERROR] = 0
+            offers = price_configurations(prices, COLUMNS_PER_ROUND)
+            # Scaled so that no configuration is worth more than a sequence, any prices solve the dual program.
+            dual = max(dual, prices / prices[list(offers[0])].sum(), key=demand.dot)
+            if sum(basis.enter(configuration) for configuration in offers):
+                break
+        else:
+            break
+    return basis.solution()
+
+
+def _short_configurations(prices: np.ndarray, lengths: np.ndarray) -> Iterator[Configuration]:
+    """The best configuration of up to three pieces around each length, at the prices that hold when it is asked for."""
+    for length in lengths[::-1].tolist():
+        fitting = np.maximum(prices[: len(prices) - length], 0)
+        second = int((fitting + np.maximum.accumulate(fitting)[::-1]).argmax())
+        third = int(fitting[: len(fitting) - second].argmax())
+        yield tuple(sorted(filter(None, (length, second, third)), reverse=True))
+
+
+def _meets(n_sequences: float, bound: float) -> bool:
+    return n_sequences - _TOLERANCE <= max(ceil(bound - _TOLERANCE), bound * (1 + RELATIVE_GAP))
+
+
+class _Basis:
+    """The revised simplex method: one configuration per demanded length, their `amounts`, and the dual `prices`."""
+
+    def __init__(self, demand: np.ndarray):
+        self._lengths = np.flatnonzero(demand)
+        self._configurations = [(length,) for length in self._lengths.tolist()]
+        self._inverse = np.eye(len(self._lengths))
+        # Ties are broken as if the demand were larger by a vanishing random amount, so that pivots never cycle.
+        self._nudges = np.random.default_rng(0).uniform(1, 2, len(self._lengths))
+        self.amounts = np.zeros(len(self._lengths))
+        self.prices = (demand > 0).astype(float)
+
+    def enter(self, configuration: Configuration, amount: float = 0.0) -> bool:
+        """Use a configuration as much as pays, given that the cover has `amount` of it. True if the basis changes."""
+        gain = self.prices[list(configuration)].sum() - 1
+        sign = 1 if gain > _ROUNDING_ERROR else -1
+        if sign < 0 and not amount:
+            return False
+        column = self._inverse[:, np.searchsorted(self._lengths, configuration)].sum(axis=1)
+        column[np.abs(column) < _ROUNDING_ERROR] = 0
+        falling = np.flatnonzero(sign * column > _TOLERANCE)
+        steps, nudges = (values[falling] / (sign * column[falling]) for values in (self.amounts, self._nudges))
+        step = steps.min(initial=np.inf if sign > 0 else amount)
+        self.amounts -= sign * step * column
+        self.amounts[self.amounts < _ROUNDING_ERROR] = 0
+        if sign < 0 and step == amount:
+            return False
+        first = np.where((steps == step) | (self.amounts[falling] == 0), nudges, np.inf).argmin()
+        leaving = falling[first]
+        self._nudges -= sign * nudges[first] * column
+        self._nudges[leaving] = nudges[first]
+        if amount:
+            np.abs(self._nudges, out=self._nudges)
+        self._configurations[leaving], self.amounts[leaving] = configuration, amount + sign * step
+        row = self._inverse[leaving] / column[leaving]
+        for other in np.flatnonzero(column).tolist():
+            self._inverse[other] -= column[other] * row
+        self._inverse[leaving] = row
+        self.prices[self._lengths] -= gain * row
+        return True
+
+    def solution(self) -> dict[Configuration, float]:
+        return {used: amount for used, amount in zip(self._configurations, self.amounts.tolist()) if amount}
+
+
+def _greedy_cover(demand: np.ndarray) -> dict[Configuration, float]:
+    """A quick fractional cover, which wastes next to nothing if there are enough short pieces.
 
     Every length has a price. Each round buys the configurations that are worth most at those prices, and
     multiplies the prices down by how much of their demand that covered. A covered length drops out.

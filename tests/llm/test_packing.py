@@ -65,6 +65,17 @@ def test_the_program_beats_best_fit_on_its_classic_hard_case():
     assert plan_sequences(demand).total() == 9000
 
 
+@pytest.mark.parametrize(
+    "counts, fewest",
+    [({1100: 3000, 680: 3000}, 3000), ({1030: 4000, 510: 4000, 500: 4000}, 4000), ({1100: 3000, 680: 9000}, 5000)],
+)
+def test_a_few_hot_lengths_are_packed_into_the_fewest_sequences(counts, fewest):
+    demand = np.zeros(2049, np.int64)
+    demand[list(counts)] = list(counts.values())
+    assert sum(solve_relaxation(demand).values()) == pytest.approx(fewest)
+    assert plan_sequences(demand).total() == fewest
+
+
 def test_typical_lengths_are_packed_almost_without_padding():
     lengths = np.random.default_rng(1).lognormal(4.5, 1, 100_000).astype(int) % 512 + 1
     demand, least = np.bincount(lengths, minlength=513), lengths.sum() / 512
