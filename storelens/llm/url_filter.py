@@ -44,13 +44,16 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """`smoothing` is the parent's weight in labels. Whatever lies below `max_depth` is one wildcard, `**`."""
+    """`smoothing` is the parent's weight in labels.
+
+    Below `spelled_depth`, the tree goes on wherever a branch could still stand out. Other tails become `**`.
+    """
 
     block_purity: float = 0.7
     smoothing: float = 5.0
     min_branch_pages: int = 3
     min_z_score: float = 2.5
-    max_depth: int = 5
+    spelled_depth: int = 5
 
 
 def url_host(url: Column) -> Column:
@@ -78,7 +81,7 @@ def filter_urls(
     """
     shapes = learn_templates(pages, label, settings)
     shapes = shapes.select(F.xxhash64("host", "shape").alias("shape_key"), "template", "purity", "blocked")
-    rows = _parsed(pages, label, settings).withColumn("shape_key", F.xxhash64("host", "shape"))
+    rows = _parsed(pages, label).withColumn("shape_key", F.xxhash64("host", "shape"))
     rows = look_up(rows, shapes, ["shape_key"], F.col("url")).withColumn("rule", _longest_rule(rules))
     return release(
         rows,
@@ -94,7 +97,7 @@ def filter_urls(
 def learn_templates(pages: DataFrame, label: str = "is_bad", settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Per `host` and path `shape`: its `template`, the template's `purity`, and whether it is `blocked`."""
     with workspace(pages.sparkSession, "url-templates") as store:
-        shapes = _parsed(pages, label, settings).groupBy("host", "shape").agg(
+        shapes = _parsed(pages, label).groupBy("host", "shape").agg(
             F.count("*").alias("n_pages"), F.count("is_bad").alias("n_labelled"), F.count_if("is_bad").alias("n_bad")
         )
         shapes = store(shapes, "shapes")
@@ -102,21 +105,23 @@ def learn_templates(pages: DataFrame, label: str = "is_bad", settings: TreeSetti
         depth, base_rate = shapes.agg(F.max(F.size("shape")), overall).fillna(0).first()
         # A host must not be blocked on the record of other hosts alone.
         start = {"template": F.lit(""), "prior": F.lit(min(base_rate, settings.block_purity / 2))}
-        shapes = shapes.withColumns(start)
-        for level in range(depth):
-            shapes = store(_descend(shapes, level, settings, store), "shapes")
+        shapes = shapes.withColumns(start | {"rest": F.col("shape")})
+        for _ in range(min(depth, settings.spelled_depth)):
+            shapes = store(_descend(shapes, settings, store), "shapes")
+        while depth > settings.spelled_depth and not shapes.where(F.size("rest") > 0).isEmpty():
+            shapes = store(_shorten_tails(shapes, settings, store), "shapes")
+            shapes = store(_descend(shapes, settings, store), "shapes")
         judged = shapes.join(store(_nodes(shapes, settings), "leaves"), _NODE)
         blocked = (F.col("purity") >= settings.block_purity) & (F.col("host") != "")
         return stage(judged.select("host", "shape", "template", "purity", blocked.alias("blocked")), "url-templates")
 
 
-def _parsed(pages: DataFrame, label: str, settings: TreeSettings) -> DataFrame:
+def _parsed(pages: DataFrame, label: str) -> DataFrame:
     url = F.col("url")
     rows = carry(pages, url, url_host(url).alias("host"), url_path(url).alias("path"), F.col(label).alias("is_bad"))
     general = F.col("path")
     for pattern, wildcard in _WILDCARDS.items():
         general = F.regexp_replace(general, pattern, wildcard)
-    general = F.regexp_replace(general, rf"(?s)^((?:/[^/]*){{{settings.max_depth}}})/.*", "$1/**")
     return rows.withColumn("shape", F.regexp_extract_all(general, F.lit("/([^/]*)")))
 
 
@@ -127,9 +132,28 @@ def _nodes(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return shapes.groupBy(*_NODE).agg(labelled.alias("node_labelled"), bad.alias("node_bad"), purity.alias("purity"))
 
 
-def _descend(shapes: DataFrame, level: int, settings: TreeSettings, store: Stager) -> DataFrame:
-    """Extend the template of every shape that has a segment at this level."""
-    shapes = shapes.withColumn("segment", F.get("shape", level))
+def _shorten_tails(shapes: DataFrame, settings: TreeSettings, store: Stager) -> DataFrame:
+    """Make `**` of the `rest` below a node where nothing can stand out, and one step of a stretch that all share.
+
+    A z-score is zero between equal shares of bad labels, and its square is at most the number of labels.
+    """
+    rest, labelled = F.col("rest"), F.col("n_labelled") > 0
+    rate, tail = F.try_divide("n_bad", "n_labelled"), F.when(F.size(rest) > 0, rest)
+    may_split = (F.min(rate) < F.max(rate)) & (F.sum("n_labelled") >= settings.min_z_score**2)
+    may_split &= F.bool_or(labelled & tail.isNotNull())
+    # What the least and the greatest tail start with, all tails start with.
+    agree = F.zip_with(F.min(tail), F.max(tail), lambda least, greatest: least.eqNullSafe(greatest))
+    n_shared = F.array_position(F.array_append(agree, False), False) - 1
+    tails = store(shapes.groupBy(*_NODE).agg(may_split.alias("may_split"), n_shared.alias("n_shared")), "tails")
+    step = F.greatest("n_shared", F.lit(1)).cast("int")
+    joined = F.concat(F.array(F.array_join(F.slice(rest, 1, step), "/")), F.slice(rest, step + 1, F.size(rest)))
+    shorter = F.when(tail.isNull(), rest).when(F.col("may_split"), joined).otherwise(F.array(F.lit("**")))
+    return shapes.join(tails, _NODE).withColumn("rest", shorter).select(*shapes.columns)
+
+
+def _descend(shapes: DataFrame, settings: TreeSettings, store: Stager) -> DataFrame:
+    """Extend the template of every shape by the first segment of its `rest`, if it has one."""
+    shapes = shapes.withColumn("segment", F.get("rest", 0)).withColumn("rest", F.slice("rest", 2, F.size("rest")))
     ended, going_on = shapes.where(F.col("segment").isNull()), shapes.where(F.col("segment").isNotNull())
     branches = going_on.groupBy(*_NODE, "segment").agg(*(F.sum(name).alias(name) for name in _COUNTS))
     branches = store(branches, "branches").join(store(_nodes(shapes, settings), "nodes"), _NODE)

@@ -55,5 +55,12 @@ def test_similar_branches_merge_and_impure_templates_are_blocked(spark, monkeypa
     assert "Python" not in capsys.readouterr().out
 
 
+def test_sections_are_told_apart_at_any_depth(spark):
+    roots = ["http://a.example/a/b/c/d/e", "http://b.example" + "/a" * 2000]
+    rows = [(f"{root}/{name}/{n}", name == "spam") for root in roots for name in ("spam", "news") for n in range(30)]
+    judged = filter_urls(pages(spark, rows))
+    assert unordered(judged.select("url", "verdict")) == unordered((url, BLOCK if bad else ALLOW) for url, bad in rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert filter_urls(pages(spark, []), URL_RULES).collect() == []
