@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 
 from storelens.forecasting import boosting, cohorts
 from storelens.forecasting.binned_rows import Block, BlockScan
@@ -77,3 +77,16 @@ def test_sums_over_many_blocks_and_tasks_lose_no_row(rows, monkeypatch):
     spread = boosting.boost(points.repartition(3, "promo"), edges, settings)
     assert [tree.leaf_rows.sum() for tree in spread] == [2000] * 3
     assert np.allclose(*([tree.leaf_values for tree in trees] for trees in (whole, spread)))
+
+
+@pytest.fixture(scope="module")
+def model(rows):
+    return cohorts.fit(rows, UNSAMPLED)
+
+
+def test_rows_are_scored_in_blocks_as_mllib_scores_them_one_by_one(spark, rows, model, monkeypatch):
+    many = model.transform(rows).drop("features").crossJoin(spark.range(60)).coalesce(1)
+    monkeypatch.setattr(GBTRegressionModel, "transform", None)
+    scored = cohorts.predict(many, model).select("prediction", "forecast_sales").toPandas()
+    assert len(scored) == 120_000
+    assert np.allclose(scored["forecast_sales"], scored["prediction"], rtol=1e-12)
