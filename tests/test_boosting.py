@@ -7,8 +7,9 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import functions as F
 
-from storelens.forecasting import boosting, cohorts
+from storelens.forecasting import boosting, cohorts, evaluation
 from storelens.forecasting.binned_rows import Block, BlockScan
 from storelens.forecasting.boosting import Boosting
 
@@ -90,3 +91,16 @@ def test_rows_are_scored_in_blocks_as_mllib_scores_them_one_by_one(spark, rows,
     scored = cohorts.predict(many, model).select("prediction", "forecast_sales").toPandas()
     assert len(scored) == 120_000
     assert np.allclose(scored["forecast_sales"], scored["prediction"], rtol=1e-12)
+
+
+def test_the_learning_curve_is_summed_in_blocks_and_equals_that_of_mllib(rows, model, monkeypatch):
+    sales_date = F.date_add(F.lit(cohorts.Split().cutoff), F.col("seq").cast("int") - 1500)
+    dated = rows.withColumns({"sales_date": sales_date, "cohort": F.lit("Promo"), "rolling_mean_4w": F.lit(0.0)})
+    assembler, trees = model.stages
+    expected = [
+        trees.evaluateEachIteration(assembler.transform(rows.where(part)), "squared")
+        for part in ("seq < 1500", "seq >= 1500")
+    ]
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+    curve = evaluation.learning_curve(dated.repartition(3), {"Promo": model}).orderBy("n_trees")
+    assert np.allclose(curve.select("train_rmse", "test_rmse").collect(), np.sqrt(expected).T, rtol=1e-9)
