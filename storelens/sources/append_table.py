@@ -31,14 +31,13 @@ class AppendTable:
         `matching` holds some columns, the dated one among them. Only rows that share its values are read.
         """
         loads = set(folders.complete_subfolders(self.spark, self.path)) - {_folder_name(without or "")}
-        selection = Selection.of(matching, self._month) if loads and matching is not None else None
-        paths = []
-        for path in folders.matching(self.spark, f"{self.path}/*/{MONTH}=*"):
-            load, month = path.split("/")[-2], int(path.rpartition("=")[2])
-            if load in loads and (selection is None or month in selection.months):
-                paths.append(path)
-        rows = read_folders(self.spark, paths, self.schema)
-        return rows if selection is None else selection.apply(rows)
+        paths = folders.matching(self.spark, f"{self.path}/*/{MONTH}=*")
+        months = {path: int(path.rpartition("=")[2]) for path in paths if path.split("/")[-2] in loads}
+        if matching is None or not months:
+            return read_folders(self.spark, list(months), self.schema)
+        selection = Selection.of(matching, self._month, set(months.values()))
+        touched = [path for path, month in months.items() if month in selection.months]
+        return selection.apply(read_folders(self.spark, touched, self.schema))
 
 
 def _folder_name(load_id: str) -> str:

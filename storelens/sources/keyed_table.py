@@ -66,7 +66,8 @@ class KeyedTable:
         load_ids = self._load_ids()
         n_loads = load_ids.index(as_of) + 1 if as_of else load_ids.index(before) if before else len(load_ids)
         parts = _current(self._parts(load_ids[:n_loads]))
-        selection = Selection.of(matching, self._month) if parts and matching is not None else None
+        months = {part.month for part in parts}
+        selection = Selection.of(matching, self._month, months) if parts and matching is not None else None
         parts = [part for part in parts if selection is None or part.month in selection.months]
         n_parts = Counter(part.month for part in parts)
         rows = self._versions([part for part in parts if n_parts[part.month] == 1], selection)

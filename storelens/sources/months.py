@@ -1,5 +1,8 @@
 """Tables that take loads are stored by month, so that a load reads only the months that it touches."""
 
+from collections.abc import Collection, Mapping
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,22 +26,48 @@ def write_by_month(rows: DataFrame, path: str, *further_levels: str) -> None:
     overwriting(rows.hint("rebalance", MONTH)).parquet(path, partitionBy=[MONTH, *further_levels])
 
 
+def rows_per_month(rows: DataFrame, month: Column) -> dict[int, int]:
+    """How many rows each month has, if any."""
+    return dict(rows.groupBy(month.alias(MONTH)).count().collect())
+
+
+def lightest_months(n_rows: Mapping[int, int]) -> list[int]:
+    """As many months as possible whose rows can be broadcast together."""
+    months = sorted(n_rows, key=lambda month: (n_rows[month], month))
+    totals = accumulate(n_rows[month] for month in months)
+    return [month for month, total in zip(months, totals, strict=True) if total <= staging.MAX_BROADCAST_ROWS]
+
+
+def match_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that have one of the keys, or with 'left_anti' the others. Null matches null."""
+    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in keys.columns]
+    return rows.alias("stored").join(keys.alias("wanted"), same_key, how)
+
+
 class Selection(NamedTuple):
-    """Values of some key columns, and the months that they lie in."""
+    """Values of some key columns, in groups that each apply to some of the rows, and the months that they lie in."""
 
-    keys: DataFrame
+    groups: list[tuple[Column, DataFrame]]
     months: set[int]
 
     @classmethod
-    def of(cls, keys: DataFrame, month: Column) -> "Selection":
-        """Keys are marked for broadcast if there are few distinct ones, however many rows repeat them."""
-        n_rows = dict(keys.withColumn(MONTH, month).groupBy(MONTH).count().collect())
-        if sum(n_rows.values()) <= staging.MAX_BROADCAST_ROWS:
-            return cls(F.broadcast(keys), set(n_rows))
-        few = staging.broadcast_if_small(keys.distinct())
-        return cls(keys.distinct() if few is None else few, set(n_rows))
+    def of(cls, keys: DataFrame, month: Column, stored: Collection[int]) -> "Selection":
+        """The keys in the `stored` months, marked for broadcast if few are distinct, however many rows repeat them.
+
+        Otherwise the months with the fewest keys are still served by a broadcast, so that the late rows of a large
+        load do not get all of history shuffled.
+        """
+        n_rows = {number: count for number, count in rows_per_month(keys, month).items() if number in stored}
+        keys, light = keys.where(month.isin(sorted(n_rows))), lightest_months(n_rows)
+        few = F.broadcast(keys) if len(light) == len(n_rows) else staging.broadcast_if_small(keys.distinct())
+        if few is not None:
+            return cls([(F.lit(True), few)], set(n_rows))
+        is_light = month.isin(light)
+        groups = [(~is_light, keys.where(~is_light).distinct())]
+        if light:
+            groups.append((is_light, F.broadcast(keys.where(is_light))))
+        return cls(groups, set(n_rows))
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. If the keys are few, the other rows are never shuffled."""
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in self.keys.columns]
-        return rows.alias("stored").join(self.keys.alias("wanted"), same_key, "left_semi")
+        """The rows that have one of the keys. In months with few keys, the other rows are never shuffled."""
+        return reduce(DataFrame.union, (match_keys(rows.where(applies), keys) for applies, keys in self.groups))
