@@ -23,6 +23,15 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Sales rows take up to twenty times their stored size in a sort. These settings cut every scan and every large
+# partition of a join into pieces that sort in memory.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "24m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
+}
+
 # Per session and setting: its value outside any block, then that of each open block, oldest first.
 _layers: dict[tuple[SparkSession, str], dict[object, str]] = {}
 _layers_lock = threading.Lock()

@@ -7,16 +7,25 @@ finished, which makes a load all-or-nothing and safe to repeat. A table has one
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.functions.arithmetic import ColumnOrName
-from storelens.runtime import folders
-from storelens.sources.months import MONTH, Selection, stored_month, write_by_month
+from storelens.runtime import folders, staging
+from storelens.runtime.session import SMALL_TASKS, session_settings
+from storelens.sources.months import (
+    MONTH,
+    Selection,
+    lightest_months,
+    match_keys,
+    rows_per_month,
+    stored_month,
+    write_by_month,
+)
 from storelens.sources.tables import read_folders
 
 logger = logging.getLogger(__name__)
@@ -72,7 +81,8 @@ class KeyedTable:
         n_parts = Counter(part.month for part in parts)
         rows = self._versions([part for part in parts if n_parts[part.month] == 1], selection)
         if revised := [part for part in parts if n_parts[part.month] > 1]:
-            rows = rows.unionByName(self._newest(self._versions(revised, selection)))
+            newest = self._patched(revised) if selection is None else self._newest(self._versions(revised, selection))
+            rows = rows.unionByName(newest)
         return rows.where(~F.col(DELETED)).select(self.columns)
 
     def written_by(self, load_id: str) -> DataFrame:
@@ -82,10 +92,19 @@ class KeyedTable:
         rows = self._versions([part for part in self._parts(load_ids) if part.version == version])
         return rows.where((F.col(_VERSION) == version) & ~F.col(DELETED)).select(self.columns)
 
-    def upsert(self, changes: DataFrame, load_id: str) -> None:
+    def fold_in(self, load: DataFrame, combined: Column, load_id: str) -> None:
+        """Upsert a load whose keys may repeat. `combined` aggregates a key's new and stored rows into a struct."""
+        n_rows = rows_per_month(load, self._month)
+        large_months = [month for month, count in n_rows.items() if count > staging.MAX_BROADCAST_ROWS]
+        with session_settings(self.spark, SMALL_TASKS):
+            rows = load.select(self.columns).unionByName(self.read(matching=load.select(self.keys)))
+            changes = rows.groupBy(self.keys).agg(combined.alias("combined")).select(*self.keys, "combined.*")
+            self.upsert(changes, load_id, large_months)
+
+    def upsert(self, changes: DataFrame, load_id: str, large_months: Collection[int] = ()) -> None:
         """Insert or replace one row per key, or delete the key where an `is_deleted` column says so.
 
-        Nothing happens if `load_id` was applied before.
+        Nothing happens if `load_id` was applied before. Rows of the `large_months` are written where they lie.
         """
         folders.check_load_id(load_id)
         load_ids = self._load_ids()
@@ -101,7 +120,7 @@ class KeyedTable:
             # This load's deletions are still written, so that a month that it empties gets its snapshot.
             rows = rows.where(~F.col(DELETED) | (F.col(_VERSION) == version))
         rows = rows.withColumns({MONTH: self._month, _SNAPSHOT: self._month.isin(due)})
-        write_by_month(rows, f"{self.path}/{_folder_name(version, load_id)}", _SNAPSHOT)
+        write_by_month(rows, f"{self.path}/{_folder_name(version, load_id)}", _SNAPSHOT, large_months=large_months)
 
     def superseded_folders(self) -> list[str]:
         """Folders that snapshots have replaced. They can be expired, at the price of reading earlier states."""
@@ -124,6 +143,19 @@ class KeyedTable:
         rows = read_folders(self.spark, [part.path for part in parts], self._stored_schema)
         return rows if selection is None else selection.apply(rows)
 
+    def _patched(self, parts: Sequence[_Part]) -> DataFrame:
+        """The newest rows of whole months. Where later loads changed few keys, only those keys are shuffled."""
+        oldest = {part.month: part for part in sorted(parts, reverse=True)}
+        later = [part for part in parts if part != oldest[part.month]]
+        light = lightest_months(rows_per_month(self._versions(later), self._month))
+        if not light:
+            return self._newest(self._versions(parts))
+        bases = [oldest[month] for month in light]
+        base_rows, others = self._versions(bases), self._versions([part for part in parts if part not in bases])
+        changed = F.broadcast(self._versions([part for part in later if part.month in light]).select(self.keys))
+        contested = others.unionByName(match_keys(base_rows, changed))
+        return match_keys(base_rows, changed, "left_anti").unionByName(self._newest(contested))
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in versions.columns if name not in self.keys]
         return versions.groupBy(self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))

@@ -21,9 +21,16 @@ def stored_month(dated_by: ColumnOrName | None) -> Column:
     return F.lit(0) if dated_by is None else F.zeroifnull(month_ordinal(dated_by))
 
 
-def write_by_month(rows: DataFrame, path: str, *further_levels: str) -> None:
-    """Write rows under their `MONTH`, in few files. Spark splits a month that is too large for one task."""
-    overwriting(rows.hint("rebalance", MONTH)).parquet(path, partitionBy=[MONTH, *further_levels])
+def write_by_month(rows: DataFrame, path: str, *further_levels: str, large_months: Collection[int] = ()) -> None:
+    """Write rows under their `MONTH`, in few files. Spark splits a month that is too large for one task.
+
+    The `large_months` have enough rows for a file from every task, and are written without another shuffle.
+    """
+    is_large = F.col(MONTH).isin(sorted(large_months))
+    laid_out = rows.where(~is_large).hint("rebalance", MONTH)
+    if large_months:
+        laid_out = laid_out.union(rows.where(is_large))
+    overwriting(laid_out).parquet(path, partitionBy=[MONTH, *further_levels])
 
 
 def rows_per_month(rows: DataFrame, month: Column) -> dict[int, int]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.arithmetic import add_present, nan_to_null
+from storelens.functions.arithmetic import nan_to_null
 from storelens.operators import kpi
 from storelens.operators.cleaning import facts, trading_rows, usable_forecasts
 from storelens.plans.pairing import STORE_DAY
@@ -28,8 +28,8 @@ class StoreDays(KeyedTable):
 
     def merge(self, sales: DataFrame, load_id: str) -> None:
         """Take in a load of sales rows. Loads may come in any order."""
-        n_reports = add_present(F.col("stored.n_reports"), F.col("n_rows"))
-        self.upsert(_winners(self, facts(sales), self._PRECEDENCE).withColumn("n_reports", n_reports), load_id)
+        winner = F.max(F.struct(*self._PRECEDENCE)).withField("n_reports", F.sum("n_reports"))
+        self.fold_in(facts(sales).withColumn("n_reports", F.lit(1)), winner, load_id)
 
 
 class CurrentForecasts(KeyedTable):
@@ -43,7 +43,7 @@ class CurrentForecasts(KeyedTable):
     def merge(self, forecasts: DataFrame, load_id: str) -> None:
         """Take in a load of issued forecasts. Loads may come in any order."""
         issues = usable_forecasts(forecasts).withColumn("actual_sales", nan_to_null("actual_sales"))
-        self.upsert(_winners(self, issues, self._PRECEDENCE), load_id)
+        self.fold_in(issues, F.max(F.struct(*self._PRECEDENCE)), load_id)
 
 
 class MonthlyGrowth(KeyedTable):
@@ -88,18 +88,3 @@ class MonthlyGrowth(KeyedTable):
             .join(after.select(*self.keys, figures.alias("new")), self.keys, "full")
             .withColumn("change_kind", kind.otherwise("unchanged"))
         )
-
-
-def _winners(table: KeyedTable, load: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    """For each key in a load: the values that rank highest, the load's `n_rows`, and the `stored` row."""
-    values = [name for name in table.columns if name not in table.keys]
-    rank = F.struct(*precedence)
-    rivals = table.read(matching=load.select(table.keys))
-    stored = rivals.select(*table.keys, rank.alias("old"), F.struct(*values).alias("stored"))
-    return (
-        load.groupBy(table.keys)
-        .agg(F.max(rank).alias("new"), F.count("*").alias("n_rows"))
-        .join(stored, table.keys, "left")
-        .withColumn("winner", F.greatest("old", "new"))
-        .select(*table.keys, "winner.*", "n_rows", "stored")
-    )

@@ -2,8 +2,9 @@
 
 from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
-from tests.builders import day, sale, table
-from tests.recording import rows_shuffled
+from storelens.streaming.merges import StoreDays
+from tests.builders import day, sale, table, values
+from tests.recording import computed_tables, rows_shuffled
 
 
 def sales_of(spark, days, n_stores=5):
@@ -17,3 +18,14 @@ def test_late_rows_in_a_large_load_do_not_get_history_shuffled(spark, many_parti
     found = ledger.read(matching=sales_of(spark, [-80, -50, -20, *range(60)]).select("store", "sales_date"))
     assert found.count() == 5 * 9
     assert rows_shuffled(found) <= 5 * (31 + 6)
+
+
+def test_a_large_load_is_shuffled_once_and_history_not_at_all(spark, many_partitions, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", 20)
+    stored = StoreDays(spark, str(tmp_path))
+    stored.merge(sales_of(spark, range(-60, 0)), "history")
+    with computed_tables(spark) as steps:
+        stored.merge(sales_of(spark, [-50, -20, *range(60)]), "large")
+    assert sum(map(rows_shuffled, steps)) < 1.5 * 310
+    assert rows_shuffled(stored.read()) <= 20
+    assert values(stored.read().groupBy("n_reports").count(), "n_reports", "count") == [(1, 590), (2, 10)]
