@@ -15,6 +15,7 @@ from storelens.functions.arithmetic import add_present, percent_change
 from storelens.functions.dates import MONDAY, SATURDAY, month_ordinal, month_start, week_start
 from storelens.operators.cleaning import is_open
 from storelens.operators.measures import TRAILING_DAYS, monthly_summary
+from storelens.plans.sizing import tasks_for
 
 PER_STORE = ("store",)
 ABOVE_TREND = 1.0
@@ -108,7 +109,8 @@ def year_on_year(facts: DataFrame, by: Sequence[str] = PER_STORE) -> DataFrame:
     """Every week, month and quarter with sales against the same calendar dates a year earlier.
 
     Sales are added up once, per piece of a week within a month. Each piece is then credited to its own
-    periods and, as prior-year sales, to the periods that look back on it.
+    periods and, as prior-year sales, to the periods that look back on it. That multiplies the rows by seven,
+    so it happens after the last shuffle, in tasks whose number grows with the input.
     """
     pieces = (
         facts.where(is_open())
@@ -118,6 +120,8 @@ def year_on_year(facts: DataFrame, by: Sequence[str] = PER_STORE) -> DataFrame:
             *(_sales_recurring_after(weeks).alias(f"recurring_{weeks}") for weeks in _WEEKS_TO_NEXT_YEAR),
         )
     )
+    if by:
+        pieces = pieces.repartition(tasks_for(facts), *by)
     week, month, quarter = F.col("week_start"), F.col("month_start"), F.trunc("month_start", "quarter")
 
     def credit(grain: str, period_start: Column, amount: str, is_prior: bool) -> Column:

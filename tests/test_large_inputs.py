@@ -1,9 +1,11 @@
 """What keeps shuffles, files and task memory small on a large chain, shown on small tables."""
 
+from storelens.plans import sizing
+from storelens.queries import reporting
 from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
 from storelens.streaming.merges import StoreDays
-from tests.builders import day, sale, table, values
+from tests.builders import day, sale, table, values, write_data_folder
 from tests.recording import computed_tables, rows_shuffled
 
 
@@ -29,3 +31,13 @@ def test_a_large_load_is_shuffled_once_and_history_not_at_all(spark, many_partit
     assert sum(map(rows_shuffled, steps)) < 1.5 * 310
     assert rows_shuffled(stored.read()) <= 20
     assert values(stored.read().groupBy("n_reports").count(), "n_reports", "count") == [(1, 590), (2, 10)]
+
+
+def test_year_on_year_gets_more_tasks_for_more_input(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "INPUT_BYTES_PER_TASK", 1)
+
+    def n_tasks_after_another_file():
+        folder = write_data_folder(tmp_path / "two words", store_sales=[sale()])
+        return reporting.yoy_growth(spark, folder).rdd.getNumPartitions()
+
+    assert 2 * n_tasks_after_another_file() == n_tasks_after_another_file()
