@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import cleaning, quality
 from storelens.operators.quality import NULL_PCT_COLUMNS, REQUIRED_COLUMNS, Thresholds
 from storelens.runtime.concurrency import map_concurrently
+from storelens.runtime.session import SMALL_TASKS, session_settings
 from storelens.runtime.staging import stage
 from storelens.sources.deliveries import FIELDS, LINE_COLUMNS, read_lines
 from storelens.sources.extra_columns import spread_extras
@@ -46,9 +47,17 @@ def run(
     return map_concurrently(lambda name: outputs[name](), outputs)[REPORT]
 
 
-def publish_clean_table(sales: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the clean table. Columns that the gate does not know pass through."""
-    return write_table(cleaning.clean_table(sales), f"{output_dir}/{CLEAN}", partition_by)
+def publish_clean_table(
+    sales: DataFrame, output_dir: str, partition_by: Sequence[str] = (), stores: DataFrame | None = None
+) -> DataFrame:
+    """Overwrite the clean table, with the attributes of any `stores`. Columns that the gate does not know pass through.
+
+    A merge join leaves each store's rows together, so a file holds its free text once. In order of arrival, the
+    texts of a large chain overflow Parquet's dictionary, and are then stored again with every row.
+    """
+    rows = sales if stores is None else cleaning.with_store_attributes(sales, stores.hint("merge"))
+    with session_settings(sales.sparkSession, {} if stores is None else SMALL_TASKS):
+        return write_table(cleaning.clean_table(rows), f"{output_dir}/{CLEAN}", partition_by)
 
 
 def read_clean_table(spark: SparkSession, folder: str) -> DataFrame:

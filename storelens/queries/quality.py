@@ -27,7 +27,7 @@ def current_store_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table with store attributes and calendar keys, as written and read back."""
     sales, stores = (read_with_extra_columns(spark, data_dir, name) for name in ("store_sales", "stores"))
-    return gate.publish_clean_table(cleaning.with_store_attributes(sales, stores), scratch_path(spark, "gate"))
+    return gate.publish_clean_table(sales, scratch_path(spark, "gate"), stores=stores)
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """What keeps shuffles, files and task memory small on a large chain, shown on small tables."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+
 from storelens.plans import sizing
-from storelens.queries import reporting
+from storelens.queries import quality, reporting
 from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
 from storelens.streaming.merges import StoreDays
-from tests.builders import day, sale, table, values, write_data_folder
+from tests.builders import day, listing, sale, table, values, write_data_folder
 from tests.recording import computed_tables, rows_shuffled
 
 
@@ -41,3 +45,14 @@ def test_year_on_year_gets_more_tasks_for_more_input(spark, tmp_path, monkeypatc
         return reporting.yoy_growth(spark, folder).rdd.getNumPartitions()
 
     assert 2 * n_tasks_after_another_file() == n_tasks_after_another_file()
+
+
+def stores_by_file(rows):
+    return [pq.ParquetFile(urlparse(file).path).read()["store"].to_pylist() for file in rows.inputFiles()]
+
+
+def test_the_clean_table_keeps_the_rows_of_a_store_together(spark, tmp_path):
+    sales = [sale(on=day(n), store=store) for n in range(4) for store in range(5)]
+    folder = write_data_folder(tmp_path, store_sales=sales, stores=map(listing, range(4)))
+    files = stores_by_file(quality.clean_sales_table(spark, folder))
+    assert sum(map(len, files)) == 20 and all(stores == sorted(stores) for stores in files)
