@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from storelens.runtime import folders
 from storelens.runtime.concurrency import map_concurrently
+from storelens.runtime.session import session_settings
 
 logger = logging.getLogger(__name__)
 
 # Whatever the cluster's defaults are: no stale partition survives, and finished output is marked as such.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# With a file open per partition, a task need not sort its rows. Spark falls back on sorting if it meets more.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def overwriting(rows: DataFrame) -> DataFrameWriter:
@@ -22,7 +25,8 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table."""
     logger.info("Writing %s.", path)
-    overwriting(rows).parquet(path, partitionBy=list(partition_by) or None)
+    with session_settings(rows.sparkSession, _UNSORTED_WRITE if partition_by else {}):
+        overwriting(rows).parquet(path, partitionBy=list(partition_by) or None)
     if partition_by and not folders.matching(rows.sparkSession, f"{path}/{partition_by[0]}=*"):
         # Without rows there are no partitions, and no file that later readers could take the columns from.
         overwriting(rows.limit(0)).parquet(path)

@@ -8,6 +8,7 @@ from storelens.plans import sizing
 from storelens.queries import quality, reporting
 from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
+from storelens.sources.sinks import write_table
 from storelens.streaming.merges import StoreDays
 from tests.builders import day, listing, sale, table, values, write_data_folder
 from tests.recording import computed_tables, rows_shuffled
@@ -56,3 +57,12 @@ def test_the_clean_table_keeps_the_rows_of_a_store_together(spark, tmp_path):
     folder = write_data_folder(tmp_path, store_sales=sales, stores=map(listing, range(4)))
     files = stores_by_file(quality.clean_sales_table(spark, folder))
     assert sum(map(len, files)) == 20 and all(stores == sorted(stores) for stores in files)
+
+
+def test_a_table_is_split_by_year_without_sorting_its_rows(spark, tmp_path):
+    rows = sales_of(spark, [-400, 0, -399, 400]).selectExpr("*", "year(sales_date) AS year_no")
+    stored = write_table(rows, str(tmp_path), partition_by=["year_no"])
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert values(stored.groupBy("year_no").count(), "count") == [5, 5, 10]
