@@ -38,11 +38,10 @@ def run(
         sales, stores = spread_extras(sales, "sales"), spread_extras(stores, "store")
     else:
         sales = sales.drop(*LINE_COLUMNS)
-    rows = cleaning.with_store_attributes(sales, stores)
     outputs = {
-        CLEAN: lambda: publish_clean_table(rows, output_dir, partition_by=["year_no"]),
+        CLEAN: lambda: publish_clean_table(sales, output_dir, partition_by=["year_no"], stores=stores),
         STORE_LIST: lambda: write_table(cleaning.latest_listings(typed["store_files"]), f"{output_dir}/{STORE_LIST}"),
-        REPORT: lambda: publish_report(rows, output_dir, thresholds),
+        REPORT: lambda: publish_report(cleaning.with_store_attributes(sales, stores), output_dir, thresholds),
     }
     return map_concurrently(lambda name: outputs[name](), outputs)[REPORT]
 

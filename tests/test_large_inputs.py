@@ -5,12 +5,12 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 
 from storelens.plans import sizing
-from storelens.queries import quality, reporting
+from storelens.queries import job_runs, quality, reporting
 from storelens.runtime import staging
 from storelens.sources.append_table import AppendTable
 from storelens.sources.sinks import write_table
 from storelens.streaming.merges import StoreDays
-from tests.builders import day, listing, sale, table, values, write_data_folder
+from tests.builders import SALES_HEADER, STORE_HEADER, day, deliveries, listing, sale, table, values, write_data_folder
 from tests.recording import computed_tables, rows_shuffled
 
 
@@ -66,3 +66,16 @@ def test_a_table_is_split_by_year_without_sorting_its_rows(spark, tmp_path):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert values(stored.groupBy("year_no").count(), "count") == [5, 5, 10]
+
+
+def test_extra_columns_are_stored_in_the_same_compact_order(spark, tmp_path):
+    lines = [f"{store},{day(n)},100,10,1,0,0,till {n}" for n in range(4) for store in range(5)]
+    folder = write_data_folder(
+        tmp_path,
+        sales_files=deliveries("\n".join([f"{SALES_HEADER},Till", *lines])),
+        store_files=deliveries(f"{STORE_HEADER},Region\n1,a,a,500,,north"),
+    )
+    extras = job_runs.gate_extra_columns(spark, folder)
+    assert values(extras.groupBy("extra_name").count(), "extra_name", "count") == [("Region", 4), ("Till", 20)]
+    files = stores_by_file(extras)
+    assert sum(map(len, files)) == 20 and all(stores == sorted(stores) for stores in files)
