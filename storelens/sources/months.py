@@ -14,6 +14,7 @@ from storelens.runtime import staging
 from storelens.sources.sinks import overwriting
 
 MONTH = "stored_month"
+_PACKED_KEY = "_packed_key"
 
 
 def stored_month(dated_by: ColumnOrName | None) -> Column:
@@ -47,6 +48,8 @@ def lightest_months(n_rows: Mapping[int, int]) -> list[int]:
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows that have one of the keys, or with 'left_anti' the others. Null matches null."""
+    if keys.columns == [_PACKED_KEY]:
+        return rows.join(keys, F.struct(*keys.schema[_PACKED_KEY].dataType.names) == F.col(_PACKED_KEY), how)
     same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in keys.columns]
     return rows.alias("stored").join(keys.alias("wanted"), same_key, how)
 
@@ -70,7 +73,8 @@ class Selection(NamedTuple):
         if few is not None:
             return cls([(F.lit(True), few)], set(n_rows))
         is_light = month.isin(light)
-        groups = [(~is_light, keys.where(~is_light).distinct())]
+        # Packed into a struct, keys need one shuffle for both the removal of repeats and the null-safe join.
+        groups = [(~is_light, keys.where(~is_light).select(F.struct(*keys.columns).alias(_PACKED_KEY)).distinct())]
         if light:
             groups.append((is_light, F.broadcast(keys.where(is_light))))
         return cls(groups, set(n_rows))
