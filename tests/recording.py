@@ -7,8 +7,10 @@ from urllib.parse import unquote, urlparse
 import pyarrow.parquet as pq
 import pytest
 from py4j.java_gateway import JavaObject
+from pyspark import RDD, SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from storelens.forecasting import cohorts
 from storelens.runtime.session import session_settings
 
 _ACTIONS = ("collect", "count", "isEmpty", "toArrow", "checkpoint")
@@ -32,6 +34,17 @@ def computed_tables(spark: SparkSession) -> Iterator[list[DataFrame]]:
         yield seen
 
 
+@contextmanager
+def boosting_passes(cores: int) -> Iterator[list[int]]:
+    """A list that receives the tasks of every pass over training rows, laid out as if they were many."""
+    tasks, collect = [], RDD.collect
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(cohorts, "_MIN_ROWS_PER_TASK", 10)
+        patch.setattr(SparkContext, "defaultParallelism", cores)
+        patch.setattr(RDD, "collect", lambda sums: tasks.append(sums.getNumPartitions()) or collect(sums))
+        yield tasks
+
+
 def physical_plans(tables: Sequence[DataFrame]) -> str:
     """The plans of all the tables, as text."""
     return "\n".join(table._jdf.queryExecution().sparkPlan().toString() for table in tables)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from storelens.forecasting import boosting, cohorts, evaluation
 from storelens.forecasting.binned_rows import Block, BlockScan
 from storelens.forecasting.boosting import Boosting
+from storelens.forecasting.tree_arrays import to_arrays
+from tests.recording import boosting_passes
 
 UNSAMPLED = Boosting(trees=4, depth=4, row_sampling=1, feature_sampling=1, min_leaf_rows=150)
 FEATURES = ["promo", "day_of_week", "week_of_year", "month_no"]
@@ -80,6 +82,33 @@ def test_sums_over_many_blocks_and_tasks_lose_no_row(rows, monkeypatch):
     assert np.allclose(*([tree.leaf_values for tree in trees] for trees in (whole, spread)))
 
 
+def test_a_small_cluster_fits_the_very_same_trees_in_fewer_tasks(spark, rows):
+    fits = []
+    for cores, n_tasks in {2: 3, 64: 15}.items():
+        with boosting_passes(cores) as passes:
+            fits.append(to_arrays(spark, cohorts.fit(rows, Boosting(trees=3, depth=3))))
+        assert passes == [n_tasks] * 7
+    np.testing.assert_equal(*fits)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 7, 9])
+def test_histograms_hold_the_sampled_rows_of_the_wanted_nodes(depth):
+    chance, sizes = np.random.default_rng(2), [32, 32, 5]
+    bins, residuals = chance.integers(0, sizes, (3001, 3), np.uint8).T, chance.normal(size=3001)
+    levels = [chance.integers(0, 64, 2**level) for level in range(depth)]
+    width, nodes = max(2**depth // 2, 1), np.zeros(3001, int)
+    for tests in levels:
+        feature, cut = np.divmod(tests[nodes], 32)
+        nodes += len(tests) * (bins[feature, np.arange(3001)] > cut)
+    wanted = np.arange(width) + width * chance.integers(0, 2, width) * (depth > 0)
+    scan = BlockScan(Block((1, 0, 0), bins, residuals), sizes, row_sampling=0.8)
+    expected = np.zeros((1, width, 3, 32), complex)
+    for row in np.flatnonzero(scan._sample(4) & np.isin(nodes, wanted)):
+        expected[0, nodes[row] % width, range(3), bins[:, row]] += residuals[row] + 1j
+    for own in (scan, BlockScan(scan.with_samples([4]), sizes, row_sampling=0.8)):
+        assert np.allclose(own.histograms({4: levels}, wanted[None]), expected)
+
+
 @pytest.fixture(scope="module")
 def model(rows):
     return cohorts.fit(rows, UNSAMPLED)
