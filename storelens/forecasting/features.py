@@ -15,7 +15,8 @@ from storelens.plans.sequences import MAX_STORE_ROWS, with_look_back
 # Offsets and frame lengths, in rows.
 HORIZON = 7
 LAGS = {"lag_1w": 7, "lag_2w": 14, "lag_4w": 28, "lag_52w": 364}
-SHORT_FRAME, LONG_FRAME = 28, 84
+SHORT_FRAME = 28
+LONG_FRAME = 3 * SHORT_FRAME
 MIN_BASELINE_ROWS = 7
 FULL_HISTORY = max(LAGS.values())
 
@@ -82,13 +83,17 @@ def feature_names(rows: DataFrame) -> list[str]:
 
 
 def _history_features(window: WindowSpec) -> dict[str, Column]:
-    def over_full_frame(statistic: Column, n_rows: int) -> Column:
-        return F.when(F.row_number().over(window) >= HORIZON + n_rows, statistic.over(frame(window, n_rows)))
+    def if_full(statistic: Column, n_rows: int) -> Column:
+        return F.when(F.row_number().over(window) >= HORIZON + n_rows, statistic)
 
+    # Spark adds up a sliding frame anew for every row, so the long frame is pieced together from short ones.
+    short_frame = frame(window, SHORT_FRAME)
+    short_total = F.sum("sales_amount").over(short_frame)
+    totals = [F.lag(short_total, offset).over(window) for offset in range(0, LONG_FRAME, SHORT_FRAME)]
     return {
         **{name: F.lag("sales_amount", offset).over(window) for name, offset in LAGS.items()},
-        "rolling_mean_4w": over_full_frame(F.avg("sales_amount"), SHORT_FRAME),
-        "rolling_std_4w": over_full_frame(F.stddev_samp("sales_amount"), SHORT_FRAME),
-        "rolling_mean_12w": over_full_frame(F.avg("sales_amount"), LONG_FRAME),
+        "rolling_mean_4w": if_full(totals[0] / SHORT_FRAME, SHORT_FRAME),
+        "rolling_std_4w": if_full(F.stddev_samp("sales_amount").over(short_frame), SHORT_FRAME),
+        "rolling_mean_12w": if_full(sum(totals) / LONG_FRAME, LONG_FRAME),
         "baseline_sales": naive_forecast(window),
     }

@@ -1,5 +1,6 @@
 """Features, the baseline and the cohort split."""
 
+import re
 from datetime import date
 
 import pytest
@@ -11,6 +12,7 @@ from storelens.forecasting.features import forecast_features
 from storelens.sources.tables import read_sales
 from tests.builders import day, listing, sale, table, values
 from tests.comparison import assert_same_rows
+from tests.recording import physical_plans
 
 
 def test_each_figure_starts_once_its_frame_is_full(spark):
@@ -47,3 +49,12 @@ def test_only_exact_codes_are_encoded(spark):
 def test_a_cohort_needs_enough_rows_on_both_sides(spark, n_train, n_test, trained):
     sales = table(spark, [sale(on=day(n, cohorts.Split.cutoff)) for n in range(-364 - n_train, n_test)])
     assert cohorts.trainable_cohorts(forecast_features(sales)) == trained
+
+
+def test_the_long_mean_needs_no_long_frame_and_forgets_a_huge_amount(spark):
+    amounts = [1e18 if n == 20 else 100 + n * 0.37 for n in range(200)]
+    features = forecast_features(table(spark, [sale(amount, day(n)) for n, amount in enumerate(amounts)]))
+    means = [row.rolling_mean_12w for row in features.orderBy("seq").collect()]
+    assert means[90:] == pytest.approx([sum(amounts[n - 90 : n - 6]) / 84 for n in range(90, 200)], rel=1e-12)
+    frames = re.findall(r"RowFrame, (-\d+), (-\d+)", physical_plans([features]))
+    assert [int(last) - int(first) + 1 for first, last in frames if first != last] == [28, 28]
