@@ -101,5 +101,5 @@ def _publish_analyses(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _publish_forecasts(spark: SparkSession, folder: str, split: Split, boosting: Boosting) -> dict[str, DataFrame]:
-    demand.publish(forecast_features(gate.read_clean_table(spark, folder)), folder, split, boosting)
-    return {demand.FORECASTS: demand.read_forecasts(spark, folder)}
+    features = forecast_features(gate.read_clean_table(spark, folder))
+    return {demand.FORECASTS: demand.publish_forecasts(features, folder, split, boosting)}

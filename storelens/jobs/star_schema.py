@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.bands import RED
 from storelens.jobs import demand, gate, kpis
-from storelens.operators import star
+from storelens.operators import kpi, star
 from storelens.operators.cleaning import clean_rows
 from storelens.runtime import folders
 from storelens.sources.sinks import write_table, write_tables
@@ -62,13 +62,17 @@ def publish(
 ) -> DataFrame:
     """Write the eight tables and audit them. The sales rows are read twice: to write them, and to condense those."""
     fact_sales = write_table(clean_rows(sales).select(*star.FACT_COLUMNS), f"{output_dir}/fact_sales")
-    condensed = kpis.condense_once(fact_sales)
-    kpi_tables = kpi_tables or {name: compute(condensed) for name, compute in kpis.KPIS.items()}
+    if kpi_tables:
+        # Only the audit reads the condensed rows, so storing them would gain nothing.
+        condensed, dated = kpi.condense(fact_sales), fact_sales
+    else:
+        condensed = dated = kpis.condense_once(fact_sales)
+        kpi_tables = {name: compute(condensed) for name, compute in kpis.KPIS.items()}
     model = {
         "fact_forecasts": forecasts,
         **{fact: kpi_tables[name] for fact, name in KPI_FACTS.items()},
         "dim_store": star.dim_store(stores, kpi_tables["store_tiers"]),
-        "dim_date": star.dim_date(condensed, forecasts),
+        "dim_date": star.dim_date(dated, forecasts),
         "dim_promo": star.dim_promo(sales.sparkSession),
     }
     stored = write_tables(model, output_dir)

@@ -66,13 +66,18 @@ def sales_star(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def monthly_report(model: Mapping[str, DataFrame]) -> DataFrame:
-    """From a published star schema: sales, mean KPIs and forecasts per month, store type and tier."""
+    """From a published star schema: sales, mean KPIs and forecasts per month, store type and tier.
+
+    The daily facts are first added up per store and month, so that they need not be joined to the stores row by row.
+    """
+    sales, actual, forecast = (F.sum(name).alias(name) for name in ("sales_amount", "actual_sales", "forecast_sales"))
+    n_forecasts = F.count("forecast_sales").alias("n_forecasts")
     facts = [
-        model["fact_sales"].where(is_open()).select("store", month_start(), "sales_amount"),
+        model["fact_sales"].where(is_open()).groupBy("store", month_start()).agg(sales),
         model["fact_kpi_index"].select("store", month_start("week_start"), "weekly_revenue_index"),
         model["fact_kpi_lift"].select("store", "month_start", "promo_lift_pct"),
         model["fact_kpi_conversion"].select("store", month_start("week_start"), "sales_per_customer"),
-        model["fact_forecasts"].select("store", month_start(), "actual_sales", "forecast_sales"),
+        model["fact_forecasts"].groupBy("store", month_start()).agg(actual, forecast, n_forecasts),
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     return (
@@ -83,7 +88,7 @@ def monthly_report(model: Mapping[str, DataFrame]) -> DataFrame:
             F.avg("weekly_revenue_index").alias("avg_index"),
             F.avg("promo_lift_pct").alias("avg_lift_pct"),
             F.avg("sales_per_customer").alias("avg_sales_per_customer"),
-            F.count("forecast_sales").alias("n_forecasts"),
+            F.zeroifnull(F.sum("n_forecasts")).alias("n_forecasts"),
             F.sum("actual_sales").alias("total_actual"),
             F.sum("forecast_sales").alias("total_forecast"),
         )
