@@ -82,13 +82,19 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, with a digest of what remains."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    """How much of each document lies in repeated strings of 400 bytes, with a digest of what remains.
+
+    A passage of fifty words is usually too short to be removed, so `n_repeated` counts the bytes in repeated
+    strings of 200 bytes, removed or not.
+    """
+    n_repeated = F.aggregate("repeated_spans", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=400, report_bytes=200).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_repeated.alias("n_repeated"),
     )
 
 

@@ -41,7 +41,9 @@ _PLACE = [*ROW_KEY, "origin"]
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = INDEX_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, index_bytes: int = INDEX_BYTES, report_bytes: int | None = None
+) -> DataFrame:
     """Every row of `docs` with `n_bytes`, its `removed_spans`, and what remains as `kept_bytes` and `kept_text`.
 
     A byte is removed if a string of `min_bytes` covers it that also starts anywhere else, in the same
@@ -49,16 +51,24 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = IND
     Spans are maximal, in order, and given as UTF-8 offsets (`start`, `stop`). A span can end inside a
     character; `kept_text` leaves the rest of that character out.
 
+    Shorter repeats stay in the text. To see them, give a `report_bytes` of at most `min_bytes`: the rows then
+    also have `repeated_spans`, which hold every repeat of that length or more, removed or not.
+
     A null text is empty, and long texts are searched whole. Repeated rows each come back and are
     repeats of each other. Ids may be null or shared. Results replace columns of the same name, and no
     rows give no rows. `index_bytes` bounds the memory of a task and does not affect the result.
     """
-    # Spans grow with the corpus and compress too well for their stored size to make a broadcast safe.
-    spans = _repeated_spans(docs, min_bytes, index_bytes).hint("shuffle_hash")
-    rows = carry(docs, *row_key()).join(spans, ROW_KEY, "left").withColumn("text", text_bytes(carried("text")))
-    rows = rows.withColumns(
-        {"n_bytes": F.length("text").cast("long"), "removed_spans": F.coalesce("spans", F.array().cast(_SPANS))}
-    )
+    if not _SHORTEST_ANCHOR <= min_bytes <= _SLICE_BYTES:
+        raise ValueError(f"min_bytes must lie between {_SHORTEST_ANCHOR} and {_SLICE_BYTES}")
+    texts = docs.select(*row_key(), F.lit(0).cast("long").alias("origin"), text_bytes())
+    no_spans = F.array().cast(_SPANS)
+    if report_bytes is None:
+        spans, report = _repeated_spans(texts, min_bytes, index_bytes), {}
+    else:
+        spans = _nested_spans(texts, min_bytes, report_bytes, index_bytes)
+        report = {"repeated_spans": F.coalesce("reported", no_spans)}
+    rows = _with_spans(carry(docs, *row_key()), spans, "left").withColumn("text", text_bytes(carried("text")))
+    rows = rows.withColumns({"n_bytes": F.length("text").cast("long"), "removed_spans": F.coalesce("spans", no_spans)})
     pieces = _kept_pieces(F.col("text"), F.col("n_bytes"), F.col("removed_spans"))
     whole_characters = F.transform(pieces, _without_partial_characters)
     untouched = F.col("spans").isNull()
@@ -68,9 +78,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, index_bytes: int = IND
         "removed_spans",
         kept_bytes=F.when(untouched, F.col("text")).otherwise(F.array_join(pieces, "").cast("binary")),
         kept_text=F.when(untouched, F.col("text").cast("string")).otherwise(F.array_join(whole_characters, "")),
+        **report,
     )
 
 
+def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    # Spans grow with the corpus and compress too well for their stored size to make a broadcast safe.
+    return rows.join(spans.hint("shuffle_hash"), ROW_KEY, how)
+
+
 def _kept_pieces(text: Column, n_bytes: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["stop"], F.lit(0).cast("long"))
     stops = F.array_append(spans["start"], n_bytes)
@@ -82,13 +98,26 @@ def _without_partial_characters(piece: Column) -> Column:
     return F.when(F.is_valid_utf8(piece), piece).otherwise(F.encode(trimmed, "ISO-8859-1").cast("string"))
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, index_bytes: int) -> DataFrame:
-    """The `spans` of each row key that has any."""
-    if not _SHORTEST_ANCHOR <= min_bytes <= _SLICE_BYTES:
-        raise ValueError(f"min_bytes must lie between {_SHORTEST_ANCHOR} and {_SLICE_BYTES}")
+def _nested_spans(texts: DataFrame, min_bytes: int, report_bytes: int, index_bytes: int) -> DataFrame:
+    """The `reported` spans of each row key that has any, and the `spans` of the longer repeats among them."""
+    if not _SHORTEST_ANCHOR <= report_bytes <= min_bytes:
+        raise ValueError(f"report_bytes must lie between {_SHORTEST_ANCHOR} and {min_bytes}")
+    reported = _repeated_spans(texts, report_bytes, index_bytes).withColumnRenamed("spans", "reported")
+    # Every occurrence of a long repeat lies within one span of the shorter ones, so only those are searched again.
+    length = F.col("stop") - F.col("start")
+    passages = _with_spans(texts, reported, "inner").select(*ROW_KEY, "text", F.inline("reported"))
+    passages = passages.where(length >= min_bytes).select(
+        *ROW_KEY, F.col("start").alias("origin"), F.substring("text", F.col("start") + 1, length).alias("text")
+    )
+    with workspace(texts.sparkSession, "repeats") as store:
+        return _with_spans(reported, _repeated_spans(store(passages, "passages"), min_bytes, index_bytes), "left")
+
+
+def _repeated_spans(passages: DataFrame, min_bytes: int, index_bytes: int) -> DataFrame:
+    """The `spans` of each row key that has any. A passage is a `text` that starts at `origin` in its document."""
     anchor_lengths = sorted({max(min_bytes // 3, _SHORTEST_ANCHOR), min_bytes - min_bytes // 16, min_bytes})
-    with workspace(docs.sparkSession, "repeats") as store:
-        texts, found = _slices(docs, min_bytes), []
+    with workspace(passages.sparkSession, "repeats") as store:
+        texts, found = _slices(passages, min_bytes), []
         for anchor_bytes in anchor_lengths:
             excerpts = store(_excerpts(texts, min_bytes, anchor_bytes), "excerpts")
             copied, contested = _sort_out(excerpts, texts, store)
@@ -100,12 +129,12 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, index_bytes: int) -> DataFr
         return stage(_merge(reduce(DataFrame.union, found)), "repeated-spans")
 
 
-def _slices(docs: DataFrame, min_bytes: int) -> DataFrame:
+def _slices(passages: DataFrame, min_bytes: int) -> DataFrame:
     """The texts in overlapping slices of bounded size, such that each window lies in exactly one."""
-    texts = docs.select(*row_key(), text_bytes()).where(F.length("text") >= min_bytes)
-    origins = F.sequence(F.lit(0).cast("long"), F.length("text") - min_bytes, F.lit(_SLICE_BYTES))
-    piece = F.substring("text", F.col("origin") + 1, _SLICE_BYTES + min_bytes - 1)
-    return texts.withColumn("origin", F.explode(origins)).select(*_PLACE, piece.alias("text"))
+    skips = F.sequence(F.lit(0).cast("long"), F.length("text") - min_bytes, F.lit(_SLICE_BYTES))
+    texts = passages.where(F.length("text") >= min_bytes).withColumn("skip", F.explode(skips))
+    piece = F.substring("text", F.col("skip") + 1, _SLICE_BYTES + min_bytes - 1)
+    return texts.select(*ROW_KEY, (F.col("origin") + F.col("skip")).alias("origin"), piece.alias("text"))
 
 
 def _excerpts(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:

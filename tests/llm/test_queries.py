@@ -14,7 +14,7 @@ from storelens.llm import queries
 from storelens.llm.tables import read_corpus_table
 from storelens.llm.tokenizer import default_tokenizer_path
 from tests.llm import test_host_quality, test_jaccard_join, test_repeats
-from tests.llm.corpora import unordered
+from tests.llm.corpora import documents, prose, unordered
 
 
 @pytest.fixture(scope="module")
@@ -78,13 +78,26 @@ def test_bad_documents_are_less_like_the_target_than_good_ones(spark, sample_dir
 
 
 def test_repeat_removal(spark, small_dir):
+    rows = texts(spark, small_dir)
+    repeated = {doc_id: size - len(kept) for doc_id, size, _, kept in test_repeats.brute_force(rows, 200)}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in test_repeats.brute_force(texts(spark, small_dir), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), repeated[doc_id])
+        for doc_id, size, spans, kept in test_repeats.brute_force(rows, 400)
     ]
     assert unordered(queries.repeat_removal(spark, small_dir)) == unordered(expected)
 
 
+def test_a_shared_passage_too_short_to_remove_is_reported(spark, tmp_path):
+    short, long = prose(1, 51), prose(2, 120)
+    n_short, n_long = len(short.encode()), len(long.encode())
+    assert n_short < 400 < n_long
+    passages = [short, short, long, long, prose(3, 51)]
+    rows = [(n, f"{prose(10 + n, 80)}{n}{passage}{n}{prose(20 + n, 80)}") for n, passage in enumerate(passages)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeat_removal(spark, str(tmp_path)).select("doc_id", "n_removed", "n_repeated")
+    assert unordered(result) == [(0, 0, n_short), (1, 0, n_short), (2, n_long, n_long), (3, n_long, n_long), (4, 0, 0)]
+
+
 def test_document_quality(spark, sample_dir):
     measured = [(doc_id, *test_host_quality.brute_force(text)) for doc_id, text in texts(spark, sample_dir)]
     judged = queries.document_quality(spark, sample_dir).drop("host_failure_rate", "host_rejected")

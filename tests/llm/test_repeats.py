@@ -96,3 +96,36 @@ def test_only_the_characters_that_a_cut_splits_are_left_out_of_the_text(spark):
     rows = [(1, f"{mark}one{mark}é{passage}🙂{mark}two{mark}"), (2, f"{mark}six©{passage}🙃ten")]
     kept = remove_repeats(documents(spark, rows), 50).select("doc_id", "kept_text")
     assert unordered(kept) == [(1, f"{mark}one{mark}{mark}two{mark}"), (2, f"{mark}sixten")]
+
+
+@pytest.mark.parametrize("report_bytes", [24, 64])
+def test_reporting_shorter_repeats_removes_the_same_bytes(spark, many_partitions, report_bytes):
+    long_text, common, joined = prose(1, 15_000), prose(2, 40), prose(3, 40)[:90]
+    texts = [
+        *ODD_TEXTS,
+        long_text,
+        f"{prose(4, 30)} {long_text[5_000:45_000]}",
+        edited(long_text[:3000], 5, 60),
+        "a" * 64,
+        "b" * 65,
+        # Two short repeats cover this text from end to end, yet no long one lies in it.
+        *(joined, joined[:50], joined[40:]),
+        *(f"{edge}{prose(size, 40).replace('é', 'e')[:size]}{edge}" for size in (23, 24, 63, 64) for edge in "<>"),
+        *(f"{prose(n, 9)}{common[n % 7 :]}{n * 7919}" for n in range(100, 140)),
+    ]
+    rows = [*enumerate(texts), (None, common), (90, prose(6, 40)), (90, prose(6, 40)), (90, prose(7, 40))]
+    docs = with_clashing_columns(documents(spark, rows))
+    result = remove_repeats(docs, min_bytes=64, index_bytes=600, report_bytes=report_bytes)
+    assert outcome(result) == unordered(brute_force(rows, 64))
+    reported = [(row.doc_id, list(map(tuple, row.repeated_spans))) for row in result.collect()]
+    assert unordered(reported) == unordered((doc_id, spans) for doc_id, _, spans, _ in brute_force(rows, report_bytes))
+
+
+def test_a_corpus_without_repeats_has_none_to_report(spark):
+    result = remove_repeats(documents(spark, [(1, prose(1, 200)), (2, None)]), report_bytes=200)
+    assert unordered(result.select("doc_id", "removed_spans", "repeated_spans")) == [(1, [], []), (2, [], [])]
+
+
+def test_reported_repeats_cannot_be_longer_than_removed_ones(spark):
+    with pytest.raises(ValueError, match="report_bytes"):
+        remove_repeats(documents(spark, []), min_bytes=40, report_bytes=41)
